@@ -7,10 +7,11 @@ neither a ``lag`` nor a watermark can express the rule.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.times import MICROS_PER_DAY
+from hirelake.operators.groups import first_of_each
 from hirelake.sources.scratch import Materialise, materialise
 
 DEDUP_DAYS = 30
@@ -59,10 +60,8 @@ def kept_sightings(
 
 
 def _decide_earliest(pending: DataFrame, memory: DataFrame, days: int, limit: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy(*ARRIVAL))
     earliest = (
-        pending.withColumn("place", place)
-        .where(F.col("place") <= limit)
+        first_of_each(pending, ["fingerprint"], [F.col(name) for name in ARRIVAL], limit)
         .groupBy("fingerprint")
         .agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL))).alias("seen"))
     )

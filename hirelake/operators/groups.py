@@ -17,7 +17,10 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place`` from 1."""
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    Spark applies a limit of up to 1,000 before the shuffle too, so a huge group never meets in one task.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

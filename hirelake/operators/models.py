@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.groups import join_groups
+from hirelake.session import concurrently
 from hirelake.sources.scratch import Materialise, materialise
 from hirelake.vocabulary import LEVEL_CUES
 
@@ -144,8 +146,9 @@ def cluster_profiles(
     encoder = CountVectorizer(inputCol="skill_ids", outputCol="features", binary=True).fit(profiles)
     if encoder.vocabulary:
         points = encoder.transform(profiles)
-        starts = (KMeans(k=clusters, weightCol="postings", seed=seed).fit(points) for seed in range(restarts))
-        assigned = min(starts, key=lambda model: model.summary.trainingCost).transform(points)
+        starts = [KMeans(k=clusters, weightCol="postings", seed=seed) for seed in range(restarts)]
+        fitted = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     assigned = keep(assigned.select("skill_ids", "postings", F.col("prediction").alias("cluster_id")))

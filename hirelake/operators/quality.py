@@ -8,10 +8,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import json_type, member
+from hirelake.functions.json_values import as_number, json_type, member
 from hirelake.functions.times import iso_instant, whole_days_between
-from hirelake.operators.groups import join_groups
-from hirelake.schemas import ROW_KEY
+from hirelake.operators.groups import first_of_each, join_groups
+from hirelake.schemas import FEATURES, POSTING, ROW_KEY
 
 SALARY_COLUMNS = ("salary_min", "salary_avg", "salary_max")
 
@@ -31,7 +31,11 @@ FIELD_TYPES: Mapping[str, str] = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a row and a batch must satisfy. ``max_age_days=None`` turns the date warnings off."""
+    """What a row and a batch must satisfy.
+
+    ``max_age_days=None`` turns the date warnings off. ``typed_fields`` is for rows that came as JSON and
+    list their ``wrong_types``; see ``delivered_features``.
+    """
 
     required: Sequence[str] = ("job_id", "title", "company")
     min_salary: float = 1_000
@@ -39,14 +43,17 @@ class QualityRules:
     max_age_days: int | None = 90
     min_pass_rate: float = 0.8
     listed_rows: int = 50
+    typed_fields: Sequence[str] = ()
 
 
 DEFAULT_RULES = QualityRules()
+JSON_FILE_RULES = QualityRules(typed_fields=tuple(FIELD_TYPES))
 
 
 def _checks(rules: QualityRules) -> dict[str, Column]:
     """Problem code -> a condition that is true, never null, for a row with that problem."""
-    checks = {f"missing_{name}": F.col(name).isNull() | (F.length(name) == 0) for name in rules.required}
+    checks = {f"missing_{name}": F.isnull(name) | (F.octet_length(name) == 0) for name in rules.required}
+    checks |= {f"{name}_wrong_type": F.array_contains("wrong_types", name) for name in rules.typed_fields}
     # Spark orders NaN above every number, so it has to be kept out of the comparison.
     inverted = (F.col("salary_min") > F.col("salary_max")) & ~F.isnan("salary_min")
     checks["min_above_max"] = inverted.eqNullSafe(True)
@@ -104,9 +111,21 @@ def type_errors(records: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES
     )
 
 
-def count_distinct_rows(
-    rows: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]
-) -> DataFrame:
+def delivered_features(records: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+    """The records of JSON features files as feature rows, each with the fields that have ``wrong_types``."""
+    columns = {name: member("record", name, kind) for name, kind in (POSTING | FEATURES).items()}
+    columns |= {name: as_number(member("record", name)) for name in SALARY_COLUMNS}
+    wrong = (F.when(~json_type(member("record", name)).isin(kind, "null"), name) for name, kind in field_types.items())
+    return records.select(
+        F.col("object_key").alias("batch_id"),
+        "record_pos",
+        "landed_at",
+        *(column.alias(name) for name, column in columns.items()),
+        F.array_compact(F.array(*wrong)).alias("wrong_types"),
+    )
+
+
+def count_distinct_rows(rows: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
     """Per group: its earliest ``landed_at``, and how many distinct rows meet each named condition.
 
     Positions within a batch are dense, so 64 of them share one bit mask. Copies set the same bit, and
@@ -151,16 +170,12 @@ def quality_reports(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
     conditions = {"total": F.lit(True), "valid": F.col("valid"), "warning_count": F.col("warning")}
     verdicts = _with_verdict(count_distinct_rows(checked, ["batch_id"], conditions), rules)
 
-    # Spark applies the cap before the window's shuffle too, so a huge bad batch never meets in one task.
-    place = F.row_number().over(Window.partitionBy("batch_id", "valid").orderBy("record_pos"))
     problems = F.when(F.col("valid"), F.array("freshness")).otherwise(F.col("problems"))
+    flagged = checked.where(~F.col("valid") | F.col("warning"))
+    entries = flagged.select(*ROW_KEY, "valid", "job_id", problems.alias("problems")).distinct()
     entry = F.struct("record_pos", "job_id", "problems")
     listed = (
-        checked.where(~F.col("valid") | F.col("warning"))
-        .select(*ROW_KEY, "valid", "job_id", problems.alias("problems"))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= rules.listed_rows)
+        first_of_each(entries, ["batch_id", "valid"], [F.col("record_pos")], rules.listed_rows)
         .groupBy("batch_id")
         .agg(
             F.sort_array(F.collect_list(F.when(~F.col("valid"), entry))).alias("errors"),

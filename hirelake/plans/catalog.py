@@ -8,7 +8,6 @@ from hirelake.operators import reports, trends
 from hirelake.operators.envelopes import open_envelopes
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, TRENDS, trend_history
 from hirelake.sources.lake import Lake
-from hirelake.sources.warehouse import star_of
 from hirelake.star import StarSchema
 
 # The fields of a board record that the raw view shows as typed columns.
@@ -43,12 +42,9 @@ def views(
 
 def lake_views(lake: Lake) -> dict[str, DataFrame]:
     """``views`` of a lake as it now stands, with its stored reports, insights and job logs."""
-    warehouse = lake.warehouse.snapshot()
-    named = views(
-        lake.raw.read(), lake.processed.read(), lake.features.read(), star_of(warehouse), trend_history(lake.trends)
-    )
-    stores = (lake.reporting, lake.insights, lake.ingest_state, lake.transform_state, lake.features_state)
-    for snapshot in (warehouse, *(store.snapshot() for store in stores)):
+    zones = (zone.read() for zone in (lake.raw, lake.processed, lake.features))
+    named = views(*zones, lake.warehouse.star(), trend_history(lake.trends))
+    for snapshot in (store.snapshot() for store in lake.stores()):
         named |= {name: snapshot.read(name) for name in snapshot.tables}
     return named
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.ingest import envelopes, judge_calls, run_totals
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import scratch_tables
-from hirelake.sources.store import concurrently
+from hirelake.session import concurrently
 
 RUN_LOG = "runs"
 FAILED_CALLS = "failed_calls"

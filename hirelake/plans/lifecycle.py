@@ -10,8 +10,9 @@ from hirelake.schemas import DAY_FOLDER, FEATURE_POSTINGS, ROW_KEY
 from hirelake.sources.files import PathArgument
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import scratch_tables
-from hirelake.sources.store import TableStore, concurrently
-from hirelake.sources.zones import CuratedZone, read_json_lines
+from hirelake.session import concurrently
+from hirelake.sources.store import TableStore
+from hirelake.sources.zones import CuratedZone, Zone
 
 RETAINED_LAKE = "lake"
 INVENTORY = "inventory"
@@ -49,7 +50,7 @@ def compact_features(json_zone: PathArgument, target: TableStore) -> DataFrame:
     """
     spark = target.spark
     with scratch_tables(spark) as keep, target.transaction() as transaction:
-        lines = keep(read_json_lines(spark, json_zone, FEATURE_POSTINGS))
+        lines = keep(Zone(spark, json_zone).read_json_lines(FEATURE_POSTINGS))
         zone = CuratedZone(spark, transaction.replace_folder(COMPACTED_ZONE), FEATURE_POSTINGS)
         zone.copy_in(lines.where(~F.col("malformed")).dropDuplicates(ROW_KEY))
         return transaction.replace(COMPACTION_REPORT, _compaction_report(lines, zone.read()))

@@ -17,7 +17,8 @@ from hirelake.operators.quality import (
     validate,
 )
 from hirelake.schemas import FACT_JOB_POSTING, ROW_KEY
-from hirelake.sources.store import Snapshot, TableStore, Transaction, concurrently
+from hirelake.session import concurrently
+from hirelake.sources.store import Snapshot, TableStore, Transaction
 from hirelake.sources.warehouse import Warehouse, load_month, star_of, write_postings
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
 
@@ -29,6 +30,9 @@ VALIDATED_ROWS = "validated_postings"
 
 FIRST_ATTEMPT = "first"
 
+# Is told the names of tables as they are written. If it raises, the load stops and publishes nothing.
+Progress = Callable[[list[str]], None]
+
 
 def log_progress(tables: list[str]) -> None:
     """Note which tables a load has written so far."""
@@ -40,7 +44,7 @@ def load(
     warehouse: Warehouse,
     rules: QualityRules = DEFAULT_RULES,
     attempt: str = FIRST_ATTEMPT,
-    on_written: Callable[[list[str]], None] = log_progress,
+    on_written: Progress = log_progress,
 ) -> DataFrame:
     """Load the batches that the warehouse has not judged yet, and return their quality reports.
 
@@ -48,31 +52,40 @@ def load(
     the four tables. They are also the record of what has been done: a batch that is delivered again adds
     nothing and undoes no newer update. A rejected batch is judged anew only under another ``attempt``.
     """
-    spark = warehouse.spark
     with warehouse.transaction() as transaction:
         reports = transaction.append(QUALITY_REPORTS, _new_reports(features, transaction.base, rules, attempt))
-        rows = loadable_rows(features, reports, rules)
-
-        before = star_of(transaction.base)
-        months, *_ = concurrently(
-            spark,
-            lambda: _touched_months(rows, before.postings),
-            lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
-            lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
-            lambda: transaction.append(LOAD_METRICS, load_metrics(reports)),
-        )
-        on_written([COMPANIES, SKILLS])
-
-        grown = star_of(transaction.pending)
         concurrently(
-            spark,
-            lambda: _rewrite_months(transaction, rows, grown, months),
-            lambda: transaction.append(LINKS, merge.new_links(rows, grown.links, grown.skills)),
+            warehouse.spark,
+            lambda: transaction.append(LOAD_METRICS, load_metrics(reports)),
+            lambda: _merge_accepted(transaction, features, reports, rules, on_written),
         )
-        on_written([POSTINGS, LINKS])
     return reports
 
 
+def _merge_accepted(
+    transaction: Transaction, features: DataFrame, reports: DataFrame, rules: QualityRules, on_written: Progress
+) -> None:
+    """The dimensions are stored first, so that postings and links refer to ids that no retry can change."""
+    if reports.where("accepted").isEmpty():
+        return
+    rows, before = loadable_rows(features, reports, rules), star_of(transaction.base)
+    months, *_ = concurrently(
+        reports.sparkSession,
+        lambda: _touched_months(rows, before.postings),
+        lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
+        lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
+    )
+    on_written([COMPANIES, SKILLS])
+
+    grown = star_of(transaction.pending)
+    concurrently(
+        reports.sparkSession,
+        lambda: _rewrite_months(transaction, rows, grown, months),
+        lambda: transaction.append(LINKS, merge.new_links(rows, grown.links, grown.skills)),
+    )
+    on_written([POSTINGS, LINKS])
+
+
 def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, attempt: str) -> DataFrame:
     reports = quality_reports(features, rules).withColumns(
         {"loaded": loaded_rows(), "rejected": F.col("total") - loaded_rows(), "attempt": F.lit(attempt)}

@@ -4,3 +4,22 @@ Each function takes a session and the folder and returns a DataFrame. Those that
 work folder under ``spark.checkpoint.dir``, leave the tables untouched and return what the job stored.
 The ``*_sql`` module beside each one states the same results in DuckDB SQL, which the tests compare with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("raw", "features", "quality", "loads", "reports", "trends", "lake", "health", "market", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

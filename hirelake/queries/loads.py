@@ -14,7 +14,7 @@ from hirelake.plans.load import load
 from hirelake.plans.reporting import SKILL_DEMAND, refresh_changed_months
 from hirelake.plans.transform import seed_index
 from hirelake.queries.dates import SECOND_LOAD_FROM
-from hirelake.queries.raw import judged_files
+from hirelake.queries.common import dry_run, lake_with_warehouse, loadable_features
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.database import Database, embedded_database
 from hirelake.sources.lake import Lake
@@ -27,13 +27,6 @@ from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS
 SERVING_URL_SETTING = "spark.hirelake.serving.url"
 
 
-def lake_with_warehouse(spark: SparkSession, folder: str, purpose: str) -> Lake:
-    """A new lake whose warehouse starts as a copy of the folder's star schema."""
-    lake = Lake(spark, work_folder(spark, purpose))
-    lake.warehouse.seed(read_star(spark, folder))
-    return lake
-
-
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load job on the features zone, and return the fact table afterwards."""
     warehouse = lake_with_warehouse(spark, folder, "load").warehouse
@@ -57,7 +50,7 @@ def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_rejected_files(spark: SparkSession, folder: str, company_field: str = "employer.name") -> DataFrame:
     """Replay the rejected raw files with a further field for the company, and show which ones recover."""
-    outcomes, kept = judged_files(spark, folder)
+    outcomes, kept = dry_run(spark, folder)
     rejected = materialise(outcomes.where(F.col("status") == "rejected"))
     replayed = chain.replay_rejected(
         read_table(spark, folder, "landed_files"),
@@ -119,11 +112,6 @@ def refresh_reports_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.demand_changes(before, lake.reporting.read(SKILL_DEMAND))
 
 
-def _loadable(spark: SparkSession, folder: str) -> DataFrame:
-    features = read_table(spark, folder, "feature_postings")
-    return quality.loadable_rows(features, materialise(quality.gate(features)))
-
-
 def _store_grown(transaction: Transaction, name: str, stored: DataFrame, added: DataFrame) -> DataFrame:
     """Write a table as its stored rows plus the added ones, and return it with ``is_new``."""
     old, new = transaction.replace(name, stored), transaction.append(name, added)
@@ -133,14 +121,14 @@ def _store_grown(transaction: Transaction, name: str, stored: DataFrame, added:
 def project_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each row that a load would apply, in the types and with the defaults of the fact table."""
     columns = [*ROW_KEY, *merge.NAMED_FACT_COLUMNS]
-    return merge.fact_rows(_loadable(spark, folder).dropDuplicates(ROW_KEY)).select(columns)
+    return merge.fact_rows(loadable_features(spark, folder).dropDuplicates(ROW_KEY)).select(columns)
 
 
 def upsert_dim_company(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension with the unseen employers of the accepted features files added."""
     companies = read_table(spark, folder, COMPANIES)
     with Warehouse(spark, work_folder(spark, "companies")).transaction() as transaction:
-        added = merge.new_companies(_loadable(spark, folder), companies)
+        added = merge.new_companies(loadable_features(spark, folder), companies)
         grown = _store_grown(transaction, COMPANIES, companies, added)
     return grown.select("company_name", "company_id", "created_at", "is_new")
 
@@ -149,13 +137,13 @@ def upsert_dim_skill(spark: SparkSession, folder: str) -> DataFrame:
     """The skill dimension with the unseen skills of the accepted features files added."""
     skills = read_table(spark, folder, SKILLS)
     with Warehouse(spark, work_folder(spark, "skills")).transaction() as transaction:
-        grown = _store_grown(transaction, SKILLS, skills, merge.new_skills(_loadable(spark, folder), skills))
+        grown = _store_grown(transaction, SKILLS, skills, merge.new_skills(loadable_features(spark, folder), skills))
     return grown.select("skill_name", "skill_id", "category", "created_at", "is_new")
 
 
 def link_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge, by skill name, with the links of the accepted features files added and none removed."""
-    rows, skills, links = _loadable(spark, folder), read_table(spark, folder, SKILLS), read_table(spark, folder, LINKS)
+    rows, skills, links = loadable_features(spark, folder), read_table(spark, folder, SKILLS), read_table(spark, folder, LINKS)
     with Warehouse(spark, work_folder(spark, "links")).transaction() as transaction:
         skills = _store_grown(transaction, SKILLS, skills, merge.new_skills(rows, skills, [links])).drop("is_new")
         links = _store_grown(transaction, LINKS, links, merge.new_links(rows, links, skills))

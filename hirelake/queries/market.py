@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators import models, reposts, sketches, skill_sets
 from hirelake.queries.dates import TEST_FROM
 from hirelake.sources.scratch import materialise, scratch_tables, work_folder
-from hirelake.sources.store import TableStore, concurrently
+from hirelake.session import concurrently
+from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_star
 from hirelake.star import LINKS, POSTINGS, SKILLS, named_links

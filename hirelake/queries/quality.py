@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.operators import envelopes, quality
 from hirelake.operators.quality import DEFAULT_RULES, FIELD_TYPES, QualityRules
 from hirelake.plans.load import QUALITY_REPORTS, split_valid_rows
+from hirelake.queries.common import loadable_features
 from hirelake.schemas import FEATURES_PREFIX, ROW_KEY
 from hirelake.sources.scratch import work_folder
 from hirelake.sources.store import TableStore
@@ -33,10 +34,16 @@ def check_freshness(spark: SparkSession, folder: str, rules: QualityRules = DEFA
     return checked.select(*ROW_KEY, F.col("freshness").alias("status"), "age_days", "warning").distinct()
 
 
-def quality_gate(spark: SparkSession, folder: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+def gate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate's verdict on each JSON features file from other tools, where a wrong type fails a row too."""
+    files = envelopes.open_envelopes(read_table(spark, folder, "landed_files"), FEATURES_PREFIX)
+    rows = quality.delivered_features(envelopes.flatten(files))
+    return quality.gate(rows, quality.JSON_FILE_RULES).drop("landed_at")
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the gate lets through: the valid ones of the batches that pass as a whole."""
-    features = read_table(spark, folder, "feature_postings")
-    return quality.loadable_rows(features, quality.gate(features, rules), rules).select(*ROW_KEY, "job_id").distinct()
+    return loadable_features(spark, folder).select(*ROW_KEY, "job_id").distinct()
 
 
 def quality_report(spark: SparkSession, folder: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

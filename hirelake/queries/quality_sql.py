@@ -1,6 +1,6 @@
 """The results of the data-quality queries, stated in DuckDB SQL."""
 
-from hirelake.queries.common_sql import iso_instant, json_type_name, pass_rate, statement
+from hirelake.queries.common_sql import iso_instant, json_number, json_type_name, pass_rate, statement
 
 
 def judged(rows: str) -> str:
@@ -95,3 +95,19 @@ delivered AS (
 )"""
 
 CHECK_FIELD_TYPES = statement(_DELIVERED_RECORDS, "SELECT * FROM mistyped")
+
+GATE_DELIVERED_FILES = statement(
+    _DELIVERED_RECORDS,
+    f"""
+typed AS (
+    SELECT object_key AS batch_id, landed_at, record ->> 'title' AS title, record ->> 'company' AS company,
+           CASE WHEN (object_key, record_pos) NOT IN (SELECT object_key, record_pos FROM mistyped)
+                THEN record ->> 'job_id' END AS job_id,
+           {json_number("record", "'salary_min'")} AS salary_min,
+           {json_number("record", "'salary_max'")} AS salary_max,
+           {json_number("record", "'salary_avg'")} AS salary_avg
+    FROM delivered
+)""",
+    judged("typed"),
+    "SELECT * EXCLUDE (ts) FROM verdicts",
+)

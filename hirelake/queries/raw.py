@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.json_values import json_type
 from hirelake.functions.times import folder_date, iso_instant
-from hirelake.operators import accounting, dedup, envelopes, normalise, quality
+from hirelake.operators import accounting, dedup, envelopes, normalise
 from hirelake.operators.dedup import ARRIVAL, RECORD_KEY
 from hirelake.plans.ingest import ingest
 from hirelake.plans.transform import seed_index, transform
+from hirelake.queries.common import dry_dedup, dry_run
 from hirelake.schemas import DEDUP_INDEX
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import materialise, work_folder
@@ -89,23 +90,9 @@ def dedup_history(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.advert_history(sightings, dedup.kept_sightings(sightings, empty_table(spark, DEDUP_INDEX)))
 
 
-def _dry_run(spark: SparkSession, folder: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The files' contents, narrowed to what the dedup needs plus ``columns``, and the kept sightings."""
-    everything = accounting.file_contents(read_table(spark, folder, "landed_files"))
-    contents = materialise(everything.select(*ARRIVAL, "malformed", "fingerprint", *columns))
-    return contents, dedup.kept_sightings(accounting.sightings_in(contents), read_table(spark, folder, "dedup_index"))
-
-
-def judged_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """What a run would make of each raw file, and the sightings it would keep. No zone is written."""
-    contents, kept = _dry_run(spark, folder, *quality.DEFAULT_RULES.required, *SALARIES)
-    verdicts = quality.gate(accounting.as_batches(contents, kept))
-    return accounting.file_outcomes(accounting.transform_counts(contents, kept), verdicts), kept
-
-
 def dedup_against_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with the dedup's decision on it, starting from the stored index."""
-    contents, kept = _dry_run(spark, folder)
+    contents, kept = dry_dedup(spark, folder)
     marks = kept.select(*RECORD_KEY, F.lit(True).alias("kept"))
     decided = accounting.sightings_in(contents).join(marks, RECORD_KEY, "left")
     return decided.select(*RECORD_KEY, "fingerprint", F.col("kept").isNotNull().alias("kept"))
@@ -113,7 +100,7 @@ def dedup_against_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_dedup_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the live entries after all raw files as a new index, and account for every old and new entry."""
-    contents, kept = _dry_run(spark, folder)
+    contents, kept = dry_dedup(spark, folder)
     index = read_table(spark, folder, "dedup_index")
     entries = materialise(dedup.updated_index(index, kept, accounting.latest_landing(contents)))
     seed_index(Lake(spark, work_folder(spark, "index")), entries.where("live"))
@@ -122,7 +109,7 @@ def update_dedup_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw file: its records fetched, dropped as duplicates, written, invalid and loaded."""
-    return judged_files(spark, folder)[0]
+    return dry_run(spark, folder)[0]
 
 
 def transform_raw_files(spark: SparkSession, folder: str) -> DataFrame:

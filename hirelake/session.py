@@ -1,8 +1,11 @@
 """The Spark session and the settings that results depend on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -10,14 +13,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These only affect speed, and give way to values that the session already has.
+TUNING = {
     # One employer or file can hold a large part of all rows: split it even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing text and writing day folders cost much per byte, so a small daily run should use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Opening a table or a folder does this."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply this library's settings to a running session. Opening a table or a folder does this."""
+    unset = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 
@@ -36,3 +46,10 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

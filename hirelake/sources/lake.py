@@ -27,6 +27,10 @@ class Lake:
         self.transform_state = TableStore(spark, self.root / "state/transform")
         self.features_state = TableStore(spark, self.root / "state/features")
 
+    def stores(self) -> list[TableStore]:
+        """All of the lake's stores."""
+        return [part for part in vars(self).values() if isinstance(part, TableStore)]
+
     def checkpoint(self, stream: str) -> Location:
         """Where the named stream keeps its progress."""
         return self.root / "checkpoints" / stream

@@ -11,13 +11,11 @@ folders that no version lists. Stored files are never changed or removed. A stor
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +70,7 @@ class Snapshot:
     def slices(self, name: str) -> dict[str, str]:
         """The folder of each slice of a table. A slice gets a new folder whenever it is rewritten."""
         folders = self.tables[name].folders if name in self else []
-        return {folder.rpartition(f"/{_SLICE}=")[2]: folder for folder in folders}
+        return {label: folder for folder in folders if (label := folder.partition(f"/{_SLICE}=")[2])}
 
     def unlisted(self, rows: DataFrame, log: str, *key: str) -> DataFrame:
         """The rows whose key the table ``log`` does not hold yet."""
@@ -108,11 +106,10 @@ class Transaction:
         pending = self.pending
         return self._write(name, rows, kept=pending.tables[name].folders if name in pending else [])
 
-    def replace_slices(self, name: str, rows: DataFrame, label: Column, replaced: Collection[str] = ()) -> None:
-        """Store ``rows`` in one folder per ``label``. They replace those slices and the ``replaced`` ones."""
+    def replace_slices(self, name: str, rows: DataFrame, slice_of_row: Column, replaced: Collection[str] = ()) -> None:
+        """Store ``rows`` in one folder per slice. They replace those slices and the ``replaced`` ones."""
         folder = self._new_folder(name)
-        labelled = rows.withColumn(_SLICE, label)
-        labelled.write.partitionBy(_SLICE).parquet(folder.path)
+        rows.withColumn(_SLICE, slice_of_row).write.partitionBy(_SLICE).parquet(folder.path)
         kept = {label: path for label, path in self.pending.slices(name).items() if label not in replaced}
         written = {child.partition("=")[2]: self._relative(folder / child) for child in folder.children()}
         folders = [path for _, path in sorted((kept | written).items())]
@@ -170,6 +167,31 @@ class TableStore:
         if transaction.changed:
             self._publish(transaction.pending)
 
+    def create_if_missing(self, name: str, rows: DataFrame) -> None:
+        """Publish ``rows`` as the first version of a table. A table that exists is left alone."""
+        with self.transaction() as transaction:
+            if name not in transaction.base:
+                transaction.replace(name, rows)
+
+    def compact(self, max_folders: int = 32) -> list[str]:
+        """Rewrite into one folder each table that appends have spread over more; return their names."""
+        with self.transaction() as transaction:
+            for name, table in transaction.base.tables.items():
+                if len(table.folders) > max_folders and not transaction.base.slices(name):
+                    transaction.replace(name, transaction.base.read(name).hint("rebalance"))
+        return sorted(transaction.changed)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the latest version does not use, to be removed while no job or reader is running."""
+        used = {folder for table in self.snapshot().tables.values() for folder in table.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        tables = self.root.children()
+        obsolete = []
+        for write in (f"{table}/{name}" for table in tables for name in (self.root / table).children()):
+            parts = [f"{write}/{name}" for name in (self.root / write).children()] if write in partly_used else [write]
+            obsolete += [(self.root / part).path for part in parts if part not in used]
+        return obsolete
+
     def _publish(self, snapshot: Snapshot) -> None:
         draft = self._versions.unique_child("_draft-")
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
@@ -178,10 +200,3 @@ class TableStore:
             draft.move_to(self._versions / f"{snapshot.version:010d}.json")
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing") from taken
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

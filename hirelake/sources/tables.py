@@ -7,9 +7,13 @@ from hirelake.sources.files import Location, PathArgument
 
 
 def read_table(spark: SparkSession, folder: PathArgument, name: str) -> DataFrame:
-    """One table of the folder. Declared columns that the files lack are null."""
-    location = Location.of(spark, folder) / f"{name}.parquet"
-    return spark.read.schema(ddl(TABLES[name])).parquet(location.path)
+    """One table of the folder."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", TABLES[name])
+
+
+def read_parquet(spark: SparkSession, path: PathArgument, schema: Schema) -> DataFrame:
+    """A Parquet file or directory. Declared columns that the files lack are null."""
+    return spark.read.schema(ddl(schema)).parquet(Location.of(spark, path).path)
 
 
 def empty_table(spark: SparkSession, schema: Schema | str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import TABLES
 from hirelake.sources.files import PathArgument
-from hirelake.sources.store import Snapshot, TableStore, Transaction, concurrently
+from hirelake.session import concurrently
+from hirelake.sources.store import Snapshot, TableStore, Transaction
 from hirelake.sources.tables import read_table
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
 

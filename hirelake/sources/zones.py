@@ -12,8 +12,8 @@ from hirelake.schemas import DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Sche
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.tables import empty_table
 
-# The rows of a batch share one Parquet file up to this many; a larger batch is spread over several tasks.
-BATCH_ROWS_PER_FILE = 1_000_000
+# A batch of up to this many rows stays in one Parquet file; a larger one may be spread over several tasks.
+WHOLE_BATCH_ROWS = 10_000
 
 
 def day_label() -> Column:
@@ -31,30 +31,8 @@ def days_between(first: date, last: date) -> list[str]:
     return [f"{first + timedelta(days=offset):%Y/%m/%d}" for offset in range((last - first).days + 1)]
 
 
-def read_json_files(spark: SparkSession, folder: PathArgument, key_prefix: str) -> DataFrame:
-    """Every ``*.json`` file below a folder as a landed file, with its modification time as landing time."""
-    root = Location.of(spark, folder)
-    if not root.exists():
-        return empty_table(spark, LANDED_FILES)
-    files = spark.read.load(root.path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    relative_path = F.substr("path", F.lit(len(root.qualified()) + 2))
-    return files.select(
-        F.concat(F.lit(key_prefix), relative_path).alias("object_key"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def read_json_lines(spark: SparkSession, folder: PathArgument, schema: Schema) -> DataFrame:
-    """A curated zone stored as JSON lines. A line that is not a posting of the schema is ``malformed``."""
-    reader = spark.read.format("json").options(mode="PERMISSIVE", columnNameOfCorruptRecord="unreadable")
-    lines = Zone(spark, folder).scan(reader, {**schema, "unreadable": "string"})
-    malformed = F.col("unreadable").isNotNull() | F.col("batch_id").isNull() | F.col("record_pos").isNull()
-    return lines.select(*schema, malformed.alias("malformed"))
-
-
 class Zone:
-    """What the raw and the curated zones share: pruned scans and safe appends."""
+    """A folder of day folders: pruned scans and safe appends, whatever the files' format."""
 
     def __init__(self, spark: SparkSession, root: PathArgument):
         self.spark = spark
@@ -64,20 +42,49 @@ class Zone:
         """Whether nothing has been written yet."""
         return not self.root.children()
 
-    def scan(self, reader: DataFrameReader, schema: Schema, days: Collection[str] | None = None) -> DataFrame:
-        """Read the zone. Given ``days``, only their months are listed and only their files are opened."""
-        if self.is_empty():
-            return empty_table(self.spark, schema)
-        folders = [self.root.path] if days is None else self._month_folders(days)
+    def read_json_files(self, key_prefix: str, days: Collection[str] | None = None) -> DataFrame:
+        """Every ``*.json`` file as a landed file, with its modification time as the landing time."""
+        columns = {"path": "string", "modificationTime": "timestamp", "content": "binary"}
+        relative_path = F.substr("path", F.lit(len(self.root.qualified()) + 2))
+        return self._read_files("binaryFile", "*.json", columns, days).select(
+            F.concat(F.lit(key_prefix), relative_path).alias("object_key"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string").alias("body"),
+        )
+
+    def read_json_lines(self, schema: Schema) -> DataFrame:
+        """Postings stored as JSON lines. A line that is not a posting of the schema is ``malformed``."""
+        reader = self.spark.read.format("json").options(mode="PERMISSIVE", columnNameOfCorruptRecord="bad_line")
+        lines = self._read_partitioned(reader, {**schema, "bad_line": "string"}, None)
+        malformed = F.col("bad_line").isNotNull() | F.col("batch_id").isNull() | F.col("record_pos").isNull()
+        return lines.select(*schema, malformed.alias("malformed"))
+
+    def _read_partitioned(self, reader: DataFrameReader, schema: Schema, days: Collection[str] | None) -> DataFrame:
+        """With the folder columns. Given ``days``, only their months are listed and only their files opened."""
+        folders = self._folders(days, depth=2)
         if not folders:
             return empty_table(self.spark, schema)
         rows = reader.schema(ddl(schema)).option("basePath", self.root.path).load(folders)
         return rows if days is None else rows.where(day_label().isin(*days))
 
-    def _month_folders(self, days: Collection[str]) -> list[str]:
-        wanted = {"year={}/month={}".format(*day.split("/")) for day in days}
-        stored = (f"{year}/{month}" for year in self.root.children() for month in (self.root / year).children())
-        return [(self.root / month).path for month in stored if unquote(month) in wanted]
+    def _read_files(self, file_format: str, names: str, schema: Schema, days: Collection[str] | None) -> DataFrame:
+        """Without the folder columns, so that a file outside any day folder does no harm."""
+        folders = self._folders(days, depth=3)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(folders, file_format, ddl(schema), pathGlobFilter=names, recursiveFileLookup=True)
+
+    def _folders(self, days: Collection[str] | None, depth: int) -> list[str]:
+        """The existing folders, ``depth`` levels down, that lead to the given days."""
+        if days is None:
+            return [] if self.is_empty() else [self.root.path]
+        ways = [[f"{level}={part}" for level, part in zip(DAY_FOLDER, day.split("/"))] for day in days]
+        wanted = {tuple(way[:length]) for way in ways for length in range(1, depth + 1)}
+        found = {(): self.root}
+        for _ in range(depth):
+            below = (((*way, unquote(name)), at / name) for way, at in found.items() for name in at.children())
+            found = {way: folder for way, folder in below if way in wanted}
+        return [folder.path for folder in found.values()]
 
     @contextmanager
     def _staging(self) -> Iterator[str]:
@@ -107,7 +114,7 @@ class CuratedZone(Zone):
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The whole zone, or the given day folders. Days without a folder give no rows."""
-        return self.scan(self.spark.read.format("parquet"), self.schema, days)
+        return self._read_partitioned(self.spark.read.format("parquet"), self.schema, days)
 
     def append(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Add those of the distinct ``rows`` that their day folders do not hold yet.
@@ -119,7 +126,7 @@ class CuratedZone(Zone):
         """
         if not self.is_empty():
             rows = rows.join(self.read(days_of(rows)).select(ROW_KEY), ROW_KEY, "left_anti")
-        part_of_batch = F.floor(F.col("record_pos") / BATCH_ROWS_PER_FILE)
+        part_of_batch = F.floor(F.col("record_pos") / WHOLE_BATCH_ROWS)
         in_order = rows.repartitionByRange(*DAY_FOLDER, "landed_at", "batch_id", part_of_batch)
         self._write(complete(in_order))
 
@@ -139,17 +146,14 @@ class RawZone(Zone):
     envelope with its ``object_key`` per line. ``*.parquet``: archived files, malformed ones included.
     """
 
-    def read(self) -> DataFrame:
-        """Every file of the zone as ``object_key``, ``landed_at`` and ``body``."""
-        archive_reader = self.spark.read.format("parquet").option("pathGlobFilter", "*.parquet")
-        archived = self.scan(archive_reader, LANDED_FILES | DAY_FOLDER).select(*LANDED_FILES)
-        delivered = read_json_files(self.spark, self.root, RAW_PREFIX)
-        return self.read_ingested().unionByName(delivered).unionByName(archived)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The files of the whole zone, or of the given days, as ``object_key``, ``landed_at`` and ``body``."""
+        archived = self._read_files("parquet", "*.parquet", LANDED_FILES, days)
+        return self.read_ingested(days).union(self.read_json_files(RAW_PREFIX, days)).union(archived)
 
     def read_ingested(self, days: Collection[str] | None = None) -> DataFrame:
         """The envelopes that the ingest job wrote. They count as landed at the time of their run."""
-        reader = self.spark.read.format("text").option("pathGlobFilter", "*.txt")
-        lines = self.scan(reader, {"body": "string"} | DAY_FOLDER, days)
+        lines = self._read_files("text", "*.txt", {"body": "string"}, days)
         header = F.json_tuple("body", "object_key", "ingested_at").alias("object_key", "ingested_at")
         landed_at = F.col("ingested_at").try_cast("timestamp").alias("landed_at")
         return lines.select(header, "body").select("object_key", landed_at, "body")

@@ -8,7 +8,7 @@ from hirelake.operators.quality import DEFAULT_RULES, QualityRules, is_valid
 from hirelake.operators.reports import is_remote
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.store import TableStore
-from hirelake.streaming.runner import start
+from hirelake.streaming.runner import reading_once, start
 
 COUNTED_ROWS = "counted_rows"
 DEMAND = "skill_demand"
@@ -22,7 +22,10 @@ def start_skill_demand(
     features: DataFrame, store: TableStore, rules: QualityRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``current_demand(store)`` up to date from a stream of feature rows."""
-    return start(features, lambda rows: add_demand(rows, store, rules), store.root / "_checkpoint", every)
+    valid = features.where(is_valid(rules)).select(
+        *ROW_KEY, F.to_date("landed_at").alias("landed_date"), "skills", "work_mode", "salary_avg"
+    )
+    return start(valid, reading_once(lambda rows: _add_demand(rows, store)), store.root / "_checkpoint", every)
 
 
 def current_demand(store: TableStore) -> DataFrame:
@@ -30,16 +33,13 @@ def current_demand(store: TableStore) -> DataFrame:
     return store.read(DEMAND).drop("salaried", "salary_sum")
 
 
-def add_demand(features: DataFrame, store: TableStore, rules: QualityRules = DEFAULT_RULES) -> None:
-    """Add the valid rows that have not been counted before to the running totals.
+def _add_demand(rows: DataFrame, store: TableStore) -> None:
+    """Add the rows that have not been counted before to the running totals.
 
     A repeat may come at any time, so stream state would have to hold every key for ever. The counted
     rows are a table instead, of which an increment reads only its own landing dates. That table and the
     totals are published together, so a retried increment counts nothing twice.
     """
-    rows = features.where(is_valid(rules)).select(
-        *ROW_KEY, F.to_date("landed_at").alias("landed_date"), "skills", "work_mode", "salary_avg"
-    )
     with store.transaction() as transaction:
         stored, uncounted = transaction.base, rows.distinct()
         if COUNTED_ROWS in stored:
