@@ -34,6 +34,6 @@ def salary_amounts(text: Column | str) -> Column:
 def midpoint(low: Column, high: Column) -> Column:
     """The middle of a range, to the nearest cent."""
     middle = (low + high) / 2
-    # format_number rounds the exact binary value, where round and bround go by its shortest decimal form.
+    # format_number goes by the exact binary value, whereas bround goes by its shortest decimal form.
     in_cents = F.translate(F.format_number(middle, 2), ",", "").try_cast("double")
     return F.when(middle == F.rint(middle), middle).otherwise(in_cents)

@@ -35,7 +35,9 @@ class Scored:
     evaluation: DataFrame
 
 
-def estimate_salaries(postings: DataFrame, links: DataFrame, test_from: date, keep: Materialise = materialise) -> Scored:
+def estimate_salaries(
+    postings: DataFrame, links: DataFrame, test_from: date, keep: Materialise = materialise
+) -> Scored:
     """Predict every posting's salary from its skills, level, work mode, place and title.
 
     This is a ridge regression on the logarithm of pay, since each trait scales pay rather than adds to

@@ -62,7 +62,8 @@ def flooding_employers(features: DataFrame, min_share: float = 0.005, error: flo
         .groupBy("merge_group")
         .agg(_sketch_function("accumulate", "company", tracked).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail on an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         _sketch_function("combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("total_postings")
     )
     return (

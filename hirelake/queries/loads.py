@@ -13,11 +13,10 @@ from hirelake.plans.export import export_star, exported_profile
 from hirelake.plans.load import load
 from hirelake.plans.reporting import SKILL_DEMAND, refresh_changed_months
 from hirelake.plans.transform import seed_index
-from hirelake.queries.dates import SECOND_LOAD_FROM
 from hirelake.queries.common import dry_run, lake_with_warehouse, loadable_features
+from hirelake.queries.dates import SECOND_LOAD_FROM
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.database import Database, embedded_database
-from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import materialise, work_folder
 from hirelake.sources.store import TableStore, Transaction
 from hirelake.sources.tables import read_table
@@ -143,7 +142,8 @@ def upsert_dim_skill(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge, by skill name, with the links of the accepted features files added and none removed."""
-    rows, skills, links = loadable_features(spark, folder), read_table(spark, folder, SKILLS), read_table(spark, folder, LINKS)
+    rows = loadable_features(spark, folder)
+    skills, links = read_table(spark, folder, SKILLS), read_table(spark, folder, LINKS)
     with Warehouse(spark, work_folder(spark, "links")).transaction() as transaction:
         skills = _store_grown(transaction, SKILLS, skills, merge.new_skills(rows, skills, [links])).drop("is_new")
         links = _store_grown(transaction, LINKS, links, merge.new_links(rows, links, skills))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.json_values import json_type
 from hirelake.functions.times import folder_date, iso_instant
 from hirelake.operators import accounting, dedup, envelopes, normalise
-from hirelake.operators.dedup import ARRIVAL, RECORD_KEY
+from hirelake.operators.dedup import RECORD_KEY
 from hirelake.plans.ingest import ingest
 from hirelake.plans.transform import seed_index, transform
 from hirelake.queries.common import dry_dedup, dry_run

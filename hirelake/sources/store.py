@@ -80,7 +80,8 @@ class Snapshot:
         """The table with ``rows`` added, each in place of the stored row with the same key."""
         if name not in self:
             return rows
-        both = self.read(name).withColumn("is_fresh", F.lit(False)).unionByName(rows.withColumn("is_fresh", F.lit(True)))
+        stored = self.read(name).withColumn("is_fresh", F.lit(False))
+        both = stored.unionByName(rows.withColumn("is_fresh", F.lit(True)))
         return both.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "is_fresh").alias("row")).select("row.*")
 
 

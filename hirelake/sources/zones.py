@@ -44,7 +44,7 @@ class Zone:
 
     def read_json_files(self, key_prefix: str, days: Collection[str] | None = None) -> DataFrame:
         """Every ``*.json`` file as a landed file, with its modification time as the landing time."""
-        columns = {"path": "string", "modificationTime": "timestamp", "content": "binary"}
+        columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
         relative_path = F.substr("path", F.lit(len(self.root.qualified()) + 2))
         return self._read_files("binaryFile", "*.json", columns, days).select(
             F.concat(F.lit(key_prefix), relative_path).alias("object_key"),

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import TABLES, Schema, ddl
+from hirelake.star import StarSchema
 
 DAY_ZERO = datetime(2025, 1, 15, 6, tzinfo=UTC)
 
@@ -72,6 +73,35 @@ def batch(batch_id: str, postings: list[dict], landed_at: datetime = DAY_ZERO) -
     ]
 
 
+def star_schema(spark: SparkSession, **records: list[dict]) -> StarSchema:
+    """A star schema from the rows of any of its four tables, given by their stored names."""
+    return StarSchema.read_with(lambda name: frame(spark, TABLES[name], records.get(name, [])))
+
+
+def star_of_postings(spark: SparkSession, postings: list[dict]) -> StarSchema:
+    """A star schema from fact rows that name their ``skills``. Job ids are their positions."""
+    names = sorted({name for posting in postings for name in posting.get("skills", ())})
+    return star_schema(
+        spark,
+        dim_skill=[{"skill_id": names.index(name), "skill_name": name} for name in names],
+        fact_job_posting=[{"job_id": str(number), **posting} for number, posting in enumerate(postings)],
+        bridge_job_skill=[
+            {"job_id": str(number), "skill_id": names.index(name)}
+            for number, posting in enumerate(postings)
+            for name in posting.get("skills", ())
+        ],
+    )
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_arguments, **_options):
+    """A replacement for any step, at which the job is killed."""
+    raise Stopped
+
+
 def sql_result(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
