@@ -16,12 +16,12 @@ from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
 
 def read_star(spark: SparkSession, folder: PathArgument) -> StarSchema:
     """The star schema from a folder of plain Parquet tables."""
-    return StarSchema.read_with(partial(read_table, spark, folder))
+    return StarSchema(partial(read_table, spark, folder))
 
 
 def star_of(snapshot: Snapshot) -> StarSchema:
     """The star schema in one version of a warehouse. Tables that were never written are empty."""
-    return StarSchema.read_with(lambda name: snapshot.read_or_empty(name, TABLES[name]))
+    return StarSchema(lambda name: snapshot.read_or_empty(name, TABLES[name]))
 
 
 def load_month() -> Column:

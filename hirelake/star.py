@@ -1,8 +1,8 @@
 """The star schema: one fact table, two dimensions and the bridge from postings to skills."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +13,43 @@ POSTINGS = "fact_job_posting"
 LINKS = "bridge_job_skill"
 
 
-@dataclass(frozen=True)
 class StarSchema:
-    """The four warehouse tables as of one moment."""
+    """The four warehouse tables, each opened on first use by a function that gives a table by its name."""
 
-    companies: DataFrame
-    skills: DataFrame
-    postings: DataFrame
-    links: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = cache(read)
 
-    @classmethod
-    def read_with(cls, read: Callable[[str], DataFrame]) -> "StarSchema":
-        """Assemble the schema from a function that gives a table by its name."""
-        return cls(read(COMPANIES), read(SKILLS), read(POSTINGS), read(LINKS))
+    @property
+    def companies(self) -> DataFrame:
+        """The company dimension."""
+        return self._read(COMPANIES)
+
+    @property
+    def skills(self) -> DataFrame:
+        """The skill dimension."""
+        return self._read(SKILLS)
+
+    @property
+    def postings(self) -> DataFrame:
+        """The fact table."""
+        return self._read(POSTINGS)
+
+    @property
+    def links(self) -> DataFrame:
+        """The bridge from postings to skills."""
+        return self._read(LINKS)
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables under their stored names."""
-        return {COMPANIES: self.companies, SKILLS: self.skills, POSTINGS: self.postings, LINKS: self.links}
+        return {name: self._read(name) for name in (COMPANIES, SKILLS, POSTINGS, LINKS)}
+
+    def with_postings(self, postings: DataFrame) -> "StarSchema":
+        """The same schema around another fact table."""
+        return StarSchema(lambda name: postings if name == POSTINGS else self._read(name))
 
     def loaded_between(self, first: date, last: date) -> "StarSchema":
         """The schema with only the postings loaded from ``first`` through ``last``."""
-        return replace(self, postings=self.postings.where(F.col("load_date").between(first, last)))
+        return self.with_postings(self.postings.where(F.col("load_date").between(first, last)))
 
     def skill_postings(self) -> DataFrame:
         """Each posting once per linked skill, with ``skill_name``. Links without both parents are left out."""

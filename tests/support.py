@@ -75,7 +75,7 @@ def batch(batch_id: str, postings: list[dict], landed_at: datetime = DAY_ZERO) -
 
 def star_schema(spark: SparkSession, **records: list[dict]) -> StarSchema:
     """A star schema from the rows of any of its four tables, given by their stored names."""
-    return StarSchema.read_with(lambda name: frame(spark, TABLES[name], records.get(name, [])))
+    return StarSchema(lambda name: frame(spark, TABLES[name], records.get(name, [])))
 
 
 def star_of_postings(spark: SparkSession, postings: list[dict]) -> StarSchema:

@@ -1,7 +1,6 @@
 """Reports, trends and the daily digest at their edges."""
 
 import json
-from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -60,8 +59,7 @@ def test_a_failed_refresh_keeps_the_old_reports_and_a_rerun_replaces_only_its_ow
     reports_before, rows_before = lake.reporting.snapshot(), values(lake.insights.read(reporting.DAILY_INSIGHT))
 
     later = star_of_postings(spark, [aged(0, "dbt")])
-    unreadable = later.links.withColumn("skill_id", F.raise_error("unreadable").cast("bigint"))
-    broken = replace(later, links=unreadable)
+    broken = later.with_postings(later.postings.withColumn("work_mode", F.raise_error("unreadable").cast("string")))
     failing_refresh = partial(reporting.refresh_reports, broken, lake.reporting)
     run = reporting.daily_insights(later, lake.insights, TODAY, failing_refresh)
 
