@@ -51,6 +51,11 @@ def is_string(value: Column | str) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def is_number(value: Column | str) -> Column:
+    """Whether the value is a JSON number."""
+    return F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+
+
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(is_string(value), value.try_cast("string"))
@@ -58,7 +63,7 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """The value as a double if it is a JSON number, else null."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(is_number(value), value.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:

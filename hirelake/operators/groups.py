@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.schemas import ROW_KEY
+
 # Values within about 0.4% of each other share a bin of the histogram behind exact quantiles.
 _BINS_PER_E_FOLD = 256
 
@@ -25,6 +27,11 @@ def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def without_copies(postings: DataFrame) -> DataFrame:
+    """The earliest delivery of each row of a curated zone. On wide rows this beats ``dropDuplicates``."""
+    return first_of_each(postings, ROW_KEY, [F.col("landed_at")], 1).drop("place")
+
+
 def quantile_neighbours(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
     """Per group of non-null values: the two between which the exact quantile lies.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import as_string, has_value, json_type, member
+from hirelake.functions.json_values import as_number, as_string, has_value, member
 from hirelake.functions.salary import midpoint, salary_amounts
 from hirelake.functions.text import clean
 from hirelake.functions.times import board_instant, epoch_instant, iso_text
@@ -79,14 +79,12 @@ def with_posted_dates(records: DataFrame) -> DataFrame:
     A JSON number is epoch seconds; a string of digits never is.
     """
     given = F.coalesce(*(F.when(has_value("record", key), member("record", key)) for key in DATE_KEYS))
-    value, text = F.col("posted_value"), F.col("posted_text")
-    instant = F.when(json_type(value) == "number", epoch_instant(value.try_cast("double"))).otherwise(
-        board_instant(text)
-    )
+    value, text, seconds = F.col("posted_value"), F.col("posted_text"), F.col("posted_seconds")
+    instant = F.when(seconds.isNull(), board_instant(text)).otherwise(epoch_instant(seconds))
     return (
         records.withColumn("posted_value", given)
-        .withColumn("posted_text", clean(value.try_cast("string")))
+        .withColumns({"posted_text": clean(value.try_cast("string")), "posted_seconds": as_number(value)})
         .withColumn("posted_at", instant)
         .withColumn("unparsed_text", F.when(F.col("posted_at").isNull(), text))
-        .drop("posted_value", "posted_text")
+        .drop("posted_value", "posted_text", "posted_seconds")
     )

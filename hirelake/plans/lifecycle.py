@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.times import day_folder_of
-from hirelake.operators.groups import join_groups
+from hirelake.operators.groups import join_groups, without_copies
 from hirelake.operators.retention import Retention, dated_postings, dated_raw_files, inventory
-from hirelake.schemas import DAY_FOLDER, FEATURE_POSTINGS, ROW_KEY
+from hirelake.schemas import DAY_FOLDER, FEATURE_POSTINGS
 from hirelake.session import concurrently
 from hirelake.sources.files import PathArgument
 from hirelake.sources.lake import Lake
@@ -52,7 +52,7 @@ def compact_features(json_zone: PathArgument, target: TableStore) -> DataFrame:
     with scratch_tables(spark) as keep, target.transaction() as transaction:
         lines = keep(Zone(spark, json_zone).read_json_lines(FEATURE_POSTINGS))
         zone = CuratedZone(spark, transaction.replace_folder(COMPACTED_ZONE), FEATURE_POSTINGS)
-        zone.copy_in(lines.where(~F.col("malformed")).dropDuplicates(ROW_KEY))
+        zone.copy_in(without_copies(lines.where(~F.col("malformed"))))
         return transaction.replace(COMPACTION_REPORT, _compaction_report(lines, zone.read()))
 
 

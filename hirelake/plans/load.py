@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import merge
 from hirelake.operators.accounting import loaded_rows
+from hirelake.operators.groups import without_copies
 from hirelake.operators.quality import (
     DEFAULT_RULES,
     QualityRules,
@@ -16,8 +17,9 @@ from hirelake.operators.quality import (
     quality_reports,
     validate,
 )
-from hirelake.schemas import FACT_JOB_POSTING, ROW_KEY
+from hirelake.schemas import FACT_JOB_POSTING
 from hirelake.session import concurrently
+from hirelake.sources.scratch import scratch_tables
 from hirelake.sources.store import Snapshot, TableStore, Transaction
 from hirelake.sources.warehouse import Warehouse, load_month, star_of, write_postings
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
@@ -68,22 +70,24 @@ def _merge_accepted(
     """The dimensions are stored first, so that postings and links refer to ids that no retry can change."""
     if reports.where("accepted").isEmpty():
         return
-    rows, before = loadable_rows(features, reports, rules), star_of(transaction.base)
-    months, *_ = concurrently(
-        reports.sparkSession,
-        lambda: _touched_months(rows, before.postings),
-        lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
-        lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
-    )
-    on_written([COMPANIES, SKILLS])
+    spark, rows, before = reports.sparkSession, loadable_rows(features, reports, rules), star_of(transaction.base)
+    with scratch_tables(spark) as keep:
+        arrivals, *_ = concurrently(
+            spark,
+            lambda: keep(rows.select("job_id", F.to_date("landed_at").alias("load_date")).distinct()),
+            lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
+            lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
+        )
+        on_written([COMPANIES, SKILLS])
 
-    grown = star_of(transaction.pending)
-    concurrently(
-        reports.sparkSession,
-        lambda: _rewrite_months(transaction, rows, grown, months),
-        lambda: transaction.append(LINKS, merge.new_links(rows, grown.links, grown.skills)),
-    )
-    on_written([POSTINGS, LINKS])
+        # Spark knows the size of the stored ids, so for a small load the bridge is filtered, not shuffled.
+        grown, their_links = star_of(transaction.pending), before.links.join(arrivals, "job_id", "left_semi")
+        concurrently(
+            spark,
+            lambda: _rewrite_months(transaction, rows, arrivals, grown),
+            lambda: transaction.append(LINKS, merge.new_links(rows, their_links, grown.skills)),
+        )
+        on_written([POSTINGS, LINKS])
 
 
 def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, attempt: str) -> DataFrame:
@@ -96,14 +100,10 @@ def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, att
     return reports.join(settled.select("batch_id"), "batch_id", "left_anti")
 
 
-def _touched_months(rows: DataFrame, postings: DataFrame) -> list[str]:
-    """The months that gain a posting, and those that a reloaded posting leaves."""
-    arriving = rows.select(F.to_date("landed_at").alias("load_date"))
-    leaving = postings.join(rows.select("job_id").distinct(), "job_id", "left_semi").select("load_date")
-    return [month for (month,) in arriving.union(leaving).select(load_month()).distinct().collect()]
-
-
-def _rewrite_months(transaction: Transaction, rows: DataFrame, star: StarSchema, months: list[str]) -> None:
+def _rewrite_months(transaction: Transaction, rows: DataFrame, arrivals: DataFrame, star: StarSchema) -> None:
+    """Rewrite the months that gain a posting and those that a reloaded posting leaves, and no others."""
+    leaving = star.postings.join(arrivals, "job_id", "left_semi").select(arrivals.columns)
+    months = [month for (month,) in arrivals.union(leaving).select(load_month()).distinct().collect()]
     stored = transaction.base.read_or_empty(POSTINGS, FACT_JOB_POSTING, months)
     write_postings(transaction, merge.upsert_postings(stored, merge.fact_rows(rows), star.companies), months)
 
@@ -121,7 +121,7 @@ def split_valid_rows(
     """Store each distinct row, with its problems, as either clean or rejected, and return both sets."""
     side = F.when(F.col("valid"), "clean").otherwise("rejected")
     with store.transaction() as transaction:
-        rows = validate(features.dropDuplicates(ROW_KEY), rules)
+        rows = validate(without_copies(features), rules)
         transaction.replace_slices(VALIDATED_ROWS, rows, side, ["clean", "rejected"])
     stored = transaction.pending
     return stored.read(VALIDATED_ROWS, ["clean"]), stored.read(VALIDATED_ROWS, ["rejected"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.functions.text import clean
 from hirelake.functions.times import folder_date, iso_instant
 from hirelake.operators import features
+from hirelake.operators.groups import without_copies
 from hirelake.operators.normalise import SOURCE_KEY, TEXT_KEYS
 from hirelake.plans import features as feature_job
 from hirelake.schemas import ROW_KEY
@@ -52,13 +53,13 @@ def classify_work_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_search_text(spark: SparkSession, folder: str) -> DataFrame:
     """The exact text in which each posting's cues are looked for, to explain a surprising label."""
-    postings = read_table(spark, folder, "processed_postings").dropDuplicates(ROW_KEY)
+    postings = without_copies(read_table(spark, folder, "processed_postings"))
     return postings.select(*ROW_KEY, features.search_text().alias("search_text"))
 
 
 def clean_text_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The text columns of the processed zone, stripped and with null for blanks, as other writers may not."""
-    postings = read_table(spark, folder, "processed_postings").dropDuplicates(ROW_KEY)
+    postings = without_copies(read_table(spark, folder, "processed_postings"))
     return postings.select(*ROW_KEY, *(clean(name).alias(name) for name in (SOURCE_KEY, *TEXT_KEYS)))
 
 

@@ -7,7 +7,7 @@ from hirelake.operators.alarms import DEFAULT_ALARMS, AlarmRules
 from hirelake.plans import monitoring
 from hirelake.sources.scratch import work_folder
 from hirelake.sources.store import TableStore
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, use_all_cores
 
 
 def error_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,4 +59,4 @@ def stage_run_stats(spark: SparkSession, folder: str) -> DataFrame:
 def extract_embedded_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store the metric records that jobs print into their logs as a table of metric points."""
     store = TableStore(spark, work_folder(spark, "metrics"))
-    return monitoring.collect_embedded_metrics(read_table(spark, folder, "log_lines"), store)
+    return monitoring.collect_embedded_metrics(use_all_cores(read_table(spark, folder, "log_lines")), store)

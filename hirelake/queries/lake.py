@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import lake_reports
+from hirelake.operators.groups import without_copies
 from hirelake.operators.retention import Retention
 from hirelake.plans import catalog, lifecycle
 from hirelake.queries.dates import LAKE_MONTH, LAKE_WEEK, RETENTION_DATE
@@ -58,7 +59,7 @@ def lake_work_mode_counts(spark: SparkSession, folder: str) -> DataFrame:
 def scan_zone_pruned(spark: SparkSession, folder: str, days: tuple[date, date] = LAKE_WEEK) -> DataFrame:
     """Store the processed postings in day folders, then fetch a range of days without opening any other."""
     zone = Lake(spark, work_folder(spark, "zone")).processed
-    zone.copy_in(read_table(spark, folder, "processed_postings").dropDuplicates(ROW_KEY))
+    zone.copy_in(without_copies(read_table(spark, folder, "processed_postings")))
     postings = zone.read(days_between(*days))
     return postings.select(*ROW_KEY, *DAY_FOLDER, "job_id", "title", "company", "salary_avg", "posted_at")
 

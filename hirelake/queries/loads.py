@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import audits, merge, quality, reports
+from hirelake.operators.groups import without_copies
 from hirelake.plans import chain
 from hirelake.plans.export import export_star, exported_profile
 from hirelake.plans.load import load
@@ -120,7 +121,7 @@ def _store_grown(transaction: Transaction, name: str, stored: DataFrame, added:
 def project_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each row that a load would apply, in the types and with the defaults of the fact table."""
     columns = [*ROW_KEY, *merge.NAMED_FACT_COLUMNS]
-    return merge.fact_rows(loadable_features(spark, folder).dropDuplicates(ROW_KEY)).select(columns)
+    return merge.fact_rows(without_copies(loadable_features(spark, folder))).select(columns)
 
 
 def upsert_dim_company(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ class StarSchema:
 
     def skill_postings(self) -> DataFrame:
         """Each posting once per linked skill, with ``skill_name``. Links without both parents are left out."""
-        return named_links(self.links, self.skills).join(self.postings, "job_id")
+        return self.links.join(self.postings, "job_id").join(self.skills.select("skill_id", "skill_name"), "skill_id")
 
 
 def named_links(links: DataFrame, skills: DataFrame) -> DataFrame:
