@@ -154,9 +154,7 @@ def cluster_profiles(
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     assigned = keep(assigned.select("skill_ids", "postings", F.col("prediction").alias("cluster_id")))
-    predictions = members.join(assigned, "skill_ids").select(
-        "job_id", F.size("skill_ids").cast("bigint").alias("link_count"), "cluster_id"
-    )
+    predictions = members.join(assigned, "skill_ids").select("job_id", "link_count", "cluster_id")
     return Scored(predictions, _cluster_makeup(assigned))
 
 
@@ -173,7 +171,8 @@ def _cluster_makeup(assigned: DataFrame) -> DataFrame:
 
 def _with_skill_ids(postings: DataFrame, links: DataFrame, how: str) -> DataFrame:
     skill_ids = F.sort_array(F.collect_set("skill_id")).cast("array<string>").alias("skill_ids")
-    return postings.join(links.repartition("job_id").groupBy("job_id").agg(skill_ids), "job_id", how)
+    per_posting = links.repartition("job_id").groupBy("job_id").agg(skill_ids, F.count("*").alias("link_count"))
+    return postings.join(per_posting, "job_id", how)
 
 
 def _split(labelled: Column, test_from: date) -> Column:

@@ -43,15 +43,16 @@ versions AS (
     SELECT *, count(*) OVER (PARTITION BY job_id) AS loads,
            row_number() OVER (PARTITION BY job_id ORDER BY landed_at NULLS FIRST, batch_id, record_pos) AS turn
     FROM versions
-), links AS (
+), stored_links AS (
     SELECT job_id, skill_name FROM bridge_job_skill JOIN dim_skill USING (skill_id) WHERE {onto_stored}
-    UNION SELECT job_id, skill_name FROM mentions
+), links AS (
+    FROM stored_links UNION ALL (SELECT job_id, skill_name FROM mentions EXCEPT FROM stored_links)
 ), merged AS (
     SELECT job_id, a.source, a.title, a.company_name, a.location, a.url, a.salary_min, a.salary_max,
            z.salary_avg, z.experience_level, z.work_mode, z.skill_count, a.posted_at, a.ingested_at,
            z.feature_extracted_at, z.load_date, coalesce(link_count, 0) AS link_count
     FROM ordered a JOIN ordered z USING (job_id)
-    LEFT JOIN (SELECT job_id, count(*) AS link_count FROM links GROUP BY job_id) USING (job_id)
+    LEFT JOIN (SELECT job_id, count(DISTINCT skill_name) AS link_count FROM links GROUP BY job_id) USING (job_id)
     WHERE a.turn = 1 AND z.turn = z.loads
 )"""
 

@@ -76,7 +76,7 @@ ODD_ROWS = {
         {"job_id": "orphan", "skill_id": 1},
         {"job_id": "orphan", "skill_id": 5000},
         {"job_id": "twin", "skill_id": 2},
-        {"job_id": "steady", "skill_id": 2},
+        *[{"job_id": "steady", "skill_id": 2}] * 2,
     ],
     "trend_skill_weekly": [
         {"week_start": date(2024, 12, 23), "skill_name": "Lonely", "posting_count": 0},
