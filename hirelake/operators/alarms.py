@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import reduce
 from operator import add
 
@@ -11,8 +12,20 @@ from pyspark.sql import functions as F
 from hirelake.functions.times import period_start
 from hirelake.operators.groups import exact_quantiles
 
-# The names under which the jobs and their platform report.
-STAGES = ("ingestor", "transformer", "feature_extractor", "loader", "insights")
+
+class Stage(StrEnum):
+    """The function names under which the jobs report."""
+
+    INGEST = "ingestor"
+    TRANSFORM = "transformer"
+    FEATURES = "feature_extractor"
+    LOAD = "loader"
+    INSIGHTS = "insights"
+
+
+STAGES = tuple(stage.value for stage in Stage)
+
+# The names of the metrics.
 INVOCATIONS, ERRORS, THROTTLES, DURATION = "Invocations", "Errors", "Throttles", "Duration"
 PASS_RATE, ROWS_LOADED = "dq_pass_rate", "rows_loaded"
 

@@ -4,7 +4,6 @@ A posting's set of skills is bounded by the skill dimension, and far fewer sets
 postings are first counted per distinct set, and the combinatorial work is done once per set.
 """
 
-import json
 import math
 from fractions import Fraction
 
@@ -12,9 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.schemas import ddl
 from hirelake.sources.scratch import Materialise, materialise
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import empty_table, small_table
 
 FREQUENT_SETS = {
     "skill_set": "string",
@@ -104,9 +102,7 @@ def learning_order(named_links: DataFrame, keep: Materialise = materialise) -> D
             .first()
         )
         if best is None:
-            break
+            return small_table(named_links.sparkSession, LEARNING_STEPS, steps)
         learned.append(best.skill)
         total_reached += best.reached
-        steps.append(dict(zip(LEARNING_STEPS, (len(learned), best.skill, best.reached, total_reached))))
-    rows = F.from_json(F.lit(json.dumps(steps)), f"array<struct<{ddl(LEARNING_STEPS)}>>")
-    return named_links.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
+        steps.append((len(learned), best.skill, best.reached, total_reached))

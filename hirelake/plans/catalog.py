@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.times import day_folder_of, key_date
 from hirelake.operators import reports, trends
 from hirelake.operators.envelopes import open_envelopes
+from hirelake.plans.monitoring import lake_metrics
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, TRENDS, trend_history
 from hirelake.sources.lake import Lake
 from hirelake.star import StarSchema
@@ -41,9 +42,10 @@ def views(
 
 
 def lake_views(lake: Lake) -> dict[str, DataFrame]:
-    """``views`` of a lake as it now stands, with its stored reports, insights and job logs."""
+    """``views`` of a lake as it now stands, with its stored reports, insights, job logs and metrics."""
     zones = (zone.read() for zone in (lake.raw, lake.processed, lake.features))
     named = views(*zones, lake.warehouse.star(), trend_history(lake.trends))
+    named["metric_points"] = lake_metrics(lake)
     for snapshot in (store.snapshot() for store in lake.stores()):
         named |= {name: snapshot.read(name) for name in snapshot.tables}
     return named

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import merge
 from hirelake.operators.accounting import loaded_rows
+from hirelake.operators.envelopes import flatten, open_envelopes
 from hirelake.operators.groups import without_copies
 from hirelake.operators.quality import (
     DEFAULT_RULES,
+    JSON_FILE_RULES,
     QualityRules,
+    delivered_features,
     load_metrics,
     loadable_rows,
     quality_reports,
     validate,
 )
-from hirelake.schemas import FACT_JOB_POSTING
+from hirelake.schemas import FACT_JOB_POSTING, FEATURES_PREFIX
 from hirelake.session import concurrently
-from hirelake.sources.scratch import scratch_tables
+from hirelake.sources.scratch import Materialise, scratch_tables
 from hirelake.sources.store import Snapshot, TableStore, Transaction
 from hirelake.sources.warehouse import Warehouse, load_month, star_of, write_postings
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
@@ -70,26 +73,40 @@ def _merge_accepted(
     """The dimensions are stored first, so that postings and links refer to ids that no retry can change."""
     if reports.where("accepted").isEmpty():
         return
-    spark, rows, before = reports.sparkSession, loadable_rows(features, reports, rules), star_of(transaction.base)
+    spark, before = reports.sparkSession, star_of(transaction.base)
+    rows = loadable_rows(features, reports, rules)
     with scratch_tables(spark) as keep:
-        arrivals, *_ = concurrently(
+        (months, their_links), *_ = concurrently(
             spark,
-            lambda: keep(rows.select("job_id", F.to_date("landed_at").alias("load_date")).distinct()),
+            lambda: _affected(rows, before, keep),
             lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
             lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
         )
         on_written([COMPANIES, SKILLS])
 
-        # Spark knows the size of the stored ids, so for a small load the bridge is filtered, not shuffled.
-        grown, their_links = star_of(transaction.pending), before.links.join(arrivals, "job_id", "left_semi")
+        grown = star_of(transaction.pending)
+        stored = transaction.base.read_or_empty(POSTINGS, FACT_JOB_POSTING, months)
+        postings = merge.upsert_postings(stored, merge.fact_rows(rows), grown.companies)
         concurrently(
             spark,
-            lambda: _rewrite_months(transaction, rows, arrivals, grown),
+            lambda: write_postings(transaction, postings, months),
             lambda: transaction.append(LINKS, merge.new_links(rows, their_links, grown.skills)),
         )
         on_written([POSTINGS, LINKS])
 
 
+def _affected(rows: DataFrame, star: StarSchema, keep: Materialise) -> tuple[list[str], DataFrame]:
+    """The months that gain a posting or lose a reloaded one, and the stored links of the arriving postings.
+
+    The arriving ids are stored so that Spark knows their size: a small load then only filters the fact
+    table and the bridge, without shuffling either.
+    """
+    arrivals = keep(rows.select("job_id", F.to_date("landed_at").alias("load_date")).distinct())
+    leaving = star.postings.join(arrivals, "job_id", "left_semi").select(arrivals.columns)
+    months = [month for (month,) in arrivals.union(leaving).select(load_month()).distinct().collect()]
+    return months, star.links.join(arrivals, "job_id", "left_semi")
+
+
 def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, attempt: str) -> DataFrame:
     reports = quality_reports(features, rules).withColumns(
         {"loaded": loaded_rows(), "rejected": F.col("total") - loaded_rows(), "attempt": F.lit(attempt)}
@@ -100,12 +117,10 @@ def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, att
     return reports.join(settled.select("batch_id"), "batch_id", "left_anti")
 
 
-def _rewrite_months(transaction: Transaction, rows: DataFrame, arrivals: DataFrame, star: StarSchema) -> None:
-    """Rewrite the months that gain a posting and those that a reloaded posting leaves, and no others."""
-    leaving = star.postings.join(arrivals, "job_id", "left_semi").select(arrivals.columns)
-    months = [month for (month,) in arrivals.union(leaving).select(load_month()).distinct().collect()]
-    stored = transaction.base.read_or_empty(POSTINGS, FACT_JOB_POSTING, months)
-    write_postings(transaction, merge.upsert_postings(stored, merge.fact_rows(rows), star.companies), months)
+def load_delivered(landed: DataFrame, warehouse: Warehouse, rules: QualityRules = JSON_FILE_RULES) -> DataFrame:
+    """``load`` for the JSON features files that other tools deliver, whose field types are checked too."""
+    with scratch_tables(warehouse.spark) as keep:
+        return load(keep(delivered_features(flatten(open_envelopes(landed, FEATURES_PREFIX)))), warehouse, rules)
 
 
 def final_verdicts(warehouse: Warehouse) -> DataFrame:

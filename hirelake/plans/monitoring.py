@@ -1,15 +1,52 @@
 """Monitoring jobs. They write tables for a pager or dashboard to read, and send nothing themselves."""
 
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
-from hirelake.operators.alarms import DEFAULT_ALARMS, AlarmRules, alarm_spells
+from hirelake.operators.alarms import DEFAULT_ALARMS, DURATION, ERRORS, INVOCATIONS, AlarmRules, alarm_spells
 from hirelake.operators.logs import embedded_metrics
+from hirelake.plans.load import LOAD_METRICS
+from hirelake.schemas import METRIC_POINTS, ddl
+from hirelake.sources.lake import Lake
 from hirelake.sources.store import TableStore
+from hirelake.sources.tables import small_table
+
+logger = logging.getLogger(__name__)
 
 NOTIFICATIONS = "alarm_notifications"
 EMBEDDED_METRICS = "embedded_metrics"
 
 
+@contextmanager
+def recorded_run(lake: Lake, job: str) -> Iterator[None]:
+    """Record the invocation, the duration and any failure of the job in the block as metric points."""
+    started_at, started, errors = datetime.now(UTC), time.monotonic(), 1
+    try:
+        yield
+        errors = 0
+    finally:
+        elapsed_ms = (time.monotonic() - started) * 1_000
+        figures = [(INVOCATIONS, 1, "Count"), (ERRORS, errors, "Count"), (DURATION, elapsed_ms, "Milliseconds")]
+        try:
+            points = small_table(lake.spark, METRIC_POINTS, [(started_at, *figure, job) for figure in figures])
+            points.write.parquet(lake.run_metrics.unique_child().path)
+        except Exception:
+            # Monitoring must neither fail a job that succeeded nor hide the error of one that failed.
+            logger.exception("could not record the run of %s", job)
+
+
+def lake_metrics(lake: Lake) -> DataFrame:
+    """The metric points of a lake's own jobs: their recorded runs and the loader's figures per file."""
+    reader = lake.spark.read.schema(ddl(METRIC_POINTS)).option("recursiveFileLookup", True)
+    loads = lake.warehouse.snapshot().read_or_empty(LOAD_METRICS, METRIC_POINTS).drop("batch_id")
+    return reader.parquet(lake.run_metrics.make_folder().path).unionByName(loads, allowMissingColumns=True)
+
+
 def evaluate_alarms(points: DataFrame, store: TableStore, rules: AlarmRules = DEFAULT_ALARMS) -> DataFrame:
     """Store and return one notification per spell of alarm.
 

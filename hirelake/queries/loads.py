@@ -11,7 +11,7 @@ from hirelake.operators import audits, merge, quality, reports
 from hirelake.operators.groups import without_copies
 from hirelake.plans import chain
 from hirelake.plans.export import export_star, exported_profile
-from hirelake.plans.load import load
+from hirelake.plans.load import load, load_delivered
 from hirelake.plans.reporting import SKILL_DEMAND, refresh_changed_months
 from hirelake.plans.transform import seed_index
 from hirelake.queries.common import dry_run, lake_with_warehouse, loadable_features
@@ -34,6 +34,13 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return merge.postings_overview(warehouse.star())
 
 
+def load_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load job on the JSON features files from other tools, and return the fact table afterwards."""
+    warehouse = lake_with_warehouse(spark, folder, "load").warehouse
+    load_delivered(read_table(spark, folder, "landed_files"), warehouse)
+    return merge.postings_overview(warehouse.star())
+
+
 def raw_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the raw files through all three stages, and return the fact table afterwards."""
     lake = lake_with_warehouse(spark, folder, "chain")

@@ -3,7 +3,7 @@
 from hirelake.queries.common_sql import cleaned, iso_instant, json_string, pass_rate, statement
 from hirelake.queries.dates import SECOND_LOAD_FROM
 from hirelake.queries.features_sql import enriched
-from hirelake.queries.quality_sql import JUDGED_FEATURES, judged
+from hirelake.queries.quality_sql import JUDGED_DELIVERIES, JUDGED_FEATURES, judged
 from hirelake.queries.raw_sql import JUDGED_FILES, NO_INDEX, kept
 from hirelake.queries.reports_sql import SKILL_DEMAND_DAILY, daily_demand
 from hirelake.schemas import TABLES
@@ -57,12 +57,15 @@ versions AS (
 )"""
 
 
-_FROM_FEATURES = f"{JUDGED_FEATURES}, {_incoming(iso_instant('posted_at'), iso_instant('feature_extracted_at'))}"
+_WITH_TEXT_TIMES = _incoming(iso_instant("posted_at"), iso_instant("feature_extracted_at"))
+_FROM_FEATURES = f"{JUDGED_FEATURES}, {_WITH_TEXT_TIMES}"
 
 PROJECT_FACT_ROWS = statement(_FROM_FEATURES, "SELECT * EXCLUDE (landed_at, skills) FROM incoming")
 
 LOAD_STAR_SCHEMA = statement(_FROM_FEATURES, _merged(), "SELECT * FROM merged")
 
+LOAD_DELIVERED_FILES = statement(JUDGED_DELIVERIES, _WITH_TEXT_TIMES, _merged(), "SELECT * FROM merged")
+
 RAW_TO_WAREHOUSE = statement(_from_raw("dedup_index"), _merged(), "SELECT * FROM merged")
 
 _MERGED_DEMAND = daily_demand("merged JOIN links USING (job_id)")

@@ -96,18 +96,21 @@ delivered AS (
 
 CHECK_FIELD_TYPES = statement(_DELIVERED_RECORDS, "SELECT * FROM mistyped")
 
-GATE_DELIVERED_FILES = statement(
-    _DELIVERED_RECORDS,
-    f"""
+_COPIED_TEXT = ("source", "title", "company", "location", "url", "experience_level", "work_mode")
+_COPIED_TIMES = ("posted_at", "ingested_at", "feature_extracted_at")
+
+# A row with a field of the wrong type is made invalid by withholding its id.
+JUDGED_DELIVERIES = f"""{_DELIVERED_RECORDS},
 typed AS (
-    SELECT object_key AS batch_id, landed_at, record ->> 'title' AS title, record ->> 'company' AS company,
+    SELECT object_key AS batch_id, record_pos, landed_at,
            CASE WHEN (object_key, record_pos) NOT IN (SELECT object_key, record_pos FROM mistyped)
                 THEN record ->> 'job_id' END AS job_id,
+           {", ".join(f"record ->> '{name}' AS {name}" for name in _COPIED_TEXT + _COPIED_TIMES)},
            {json_number("record", "'salary_min'")} AS salary_min,
            {json_number("record", "'salary_max'")} AS salary_max,
-           {json_number("record", "'salary_avg'")} AS salary_avg
+           {json_number("record", "'salary_avg'")} AS salary_avg,
+           record ->> '$.skills[*]' AS skills, try_cast(record ->> 'skill_count' AS INT) AS skill_count
     FROM delivered
-)""",
-    judged("typed"),
-    "SELECT * EXCLUDE (ts) FROM verdicts",
-)
+), {judged("typed")}"""
+
+GATE_DELIVERED_FILES = statement(JUDGED_DELIVERIES, "SELECT * EXCLUDE (ts) FROM verdicts")

@@ -7,6 +7,7 @@ from hirelake.functions.json_values import json_type
 from hirelake.functions.times import folder_date, iso_instant
 from hirelake.operators import accounting, dedup, envelopes, normalise
 from hirelake.operators.dedup import RECORD_KEY
+from hirelake.operators.ingest import judge_calls, run_totals
 from hirelake.plans.ingest import ingest
 from hirelake.plans.transform import seed_index, transform
 from hirelake.queries.common import dry_dedup, dry_run
@@ -35,6 +36,11 @@ def ingest_search_grid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_run_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest run: its calls to the board, those that gave nothing, and the envelopes and records landed."""
+    return run_totals(judge_calls(read_table(spark, folder, "search_responses")))
+
+
 def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw file: whether it is malformed, and whether it holds as many records as it declares."""
     return envelopes.describe_envelopes(envelopes.open_envelopes(read_table(spark, folder, "landed_files")))

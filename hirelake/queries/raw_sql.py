@@ -118,6 +118,18 @@ WHERE http_status BETWEEN 200 AND 299 AND record_count > 0
 QUALIFY response_id = max(response_id) OVER (PARTITION BY object_key)
 """
 
+INGEST_RUN_TOTALS = f"""
+SELECT run_at, count(*) AS calls,
+       calls - count(*) FILTER (
+           http_status BETWEEN 200 AND 299 AND json_array_length(try_cast(body AS JSON)) > 0
+       ) AS failed_calls,
+       coalesce(any_value(landed), 0) AS envelopes, coalesce(any_value(records), 0)::BIGINT AS total_records
+FROM search_responses LEFT JOIN (
+    SELECT ingested_at AS run_at, count(*) AS landed, sum(record_count) AS records
+    FROM ({INGEST_SEARCH_GRID}) GROUP BY ALL
+) USING (run_at) GROUP BY run_at
+"""
+
 SCAN_RAW_ZONE = statement(
     RECORDS,
     r"""

@@ -23,6 +23,13 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
+# These too only affect speed, but cannot be changed once a session has started.
+STARTUP_TUNING = {
+    # A stream repeats the same few hundred generated classes with every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's settings to a running session. Opening a table or a folder does this."""
@@ -34,7 +41,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "hirelake") -> SparkSession:
     """A configured session. Master, memory and shuffle sizes come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_TUNING).getOrCreate())
 
 
 @contextmanager

@@ -23,6 +23,8 @@ class Lake:
         self.reporting = TableStore(spark, self.root / "reporting")
         self.insights = TableStore(spark, self.root / "insights")
         self.trends = TableStore(spark, self.root / "trends")
+        self.monitoring = TableStore(spark, self.root / "monitoring")
+        self.run_metrics = self.root / "metrics"
         self.ingest_state = TableStore(spark, self.root / "state/ingest")
         self.transform_state = TableStore(spark, self.root / "state/transform")
         self.features_state = TableStore(spark, self.root / "state/features")
@@ -31,6 +33,10 @@ class Lake:
         """All of the lake's stores."""
         return [part for part in vars(self).values() if isinstance(part, TableStore)]
 
+    def live(self, feed: str) -> TableStore:
+        """The store of a table that a stream keeps current."""
+        return TableStore(self.spark, self.root / "live" / feed)
+
     def checkpoint(self, stream: str) -> Location:
         """Where the named stream keeps its progress."""
         return self.root / "checkpoints" / stream

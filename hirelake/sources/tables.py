@@ -1,6 +1,10 @@
 """A folder of ``<table>.parquet`` files or directories, read by their declared schemas."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.schemas import TABLES, Schema, ddl
 from hirelake.sources.files import Location, PathArgument
@@ -21,6 +25,12 @@ def empty_table(spark: SparkSession, schema: Schema | str) -> DataFrame:
     return spark.createDataFrame([], schema if isinstance(schema, str) else ddl(schema)).limit(0)
 
 
+def small_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a table. They travel as one JSON literal, which needs no Python worker to unpack."""
+    text = json.dumps([dict(zip(schema, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan with fewer splits than there are cores, ahead of costly per-row work.
 

@@ -16,6 +16,8 @@ from hirelake.sources.store import TableStore
 from hirelake.streaming.runner import start
 
 ALARMS = "alarms"
+ERROR_ALARM = {"function_name": "string", "metric": "string", "window_start": "timestamp", "total": "double"}
+QUALITY_ALARM = {"window_start": "timestamp", "points": "bigint", "avg_pass_rate": "double"}
 
 # Points are added up before the shuffle and the state is small, so more partitions only add state files.
 STATE_PARTITIONS = 8
@@ -36,6 +38,16 @@ def start_quality_alarms(
     return _watch(alarms.pass_rate_means(points, rules), ["window_start"], alarms.has_low_quality(rules), store, every)
 
 
+def current_error_alarms(store: TableStore) -> DataFrame:
+    """The error and throttle alarms as of the latest increment."""
+    return store.snapshot().read_or_empty(ALARMS, ERROR_ALARM)
+
+
+def current_quality_alarms(store: TableStore) -> DataFrame:
+    """The pass-rate alarms as of the latest increment."""
+    return store.snapshot().read_or_empty(ALARMS, QUALITY_ALARM)
+
+
 def _watch(
     periods: DataFrame, key: Sequence[str], alarming: Column, store: TableStore, every: str | None
 ) -> StreamingQuery:

@@ -12,6 +12,13 @@ from hirelake.streaming.runner import reading_once, start
 
 COUNTED_ROWS = "counted_rows"
 DEMAND = "skill_demand"
+DEMAND_COLUMNS = {
+    "landed_date": "date",
+    "skill": "string",
+    "posting_count": "bigint",
+    "remote_count": "bigint",
+    "avg_salary": "double",
+}
 
 # Sums of decimals, unlike sums of doubles, do not depend on how the stream was cut.
 _EXACT_MONEY = "decimal(38,12)"
@@ -30,7 +37,7 @@ def start_skill_demand(
 
 def current_demand(store: TableStore) -> DataFrame:
     """Per landing date and skill: the valid postings, the remote ones and their mean salary."""
-    return store.read(DEMAND).drop("salaried", "salary_sum")
+    return store.snapshot().read_or_empty(DEMAND, DEMAND_COLUMNS).select(*DEMAND_COLUMNS)
 
 
 def _add_demand(rows: DataFrame, store: TableStore) -> None:

@@ -3,26 +3,25 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from hirelake.session import configure
+from hirelake.session import STARTUP_TUNING, configure
 from hirelake.sources.lake import Lake
 from hirelake.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = (
+    session = configure(
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-    )
-    with pytest.MonkeyPatch.context() as environment:
+        .config("spark.driver.memory", "4g")
         # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
-        environment.setenv("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        session = configure(builder.getOrCreate())
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
