@@ -25,6 +25,8 @@ def parse_document(text: Column | str, schema: str) -> Column:
     Spark's parser ignores whatever follows the first value, so the text is parsed inside an array
     whose next element must be an end mark. The result is a one-row generator for use in ``select`` or
     ``withColumn``: filters cannot be pushed through it, which would repeat the parsing.
+
+    A variant holds at most 128 MB; a larger document gives null too.
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 

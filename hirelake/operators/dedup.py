@@ -55,7 +55,7 @@ def kept_sightings(
         memory = decided.where("unfinished").select("fingerprint", "kept_at")
         if memory.isEmpty():
             return reduce(DataFrame.unionByName, passes)
-        later = pending.join(memory, "fingerprint").where(has_lapsed("kept_at", "landed_at", days))
+        later = pending.join(keep(memory), "fingerprint").where(has_lapsed("kept_at", "landed_at", days))
         pending = keep(later.drop("kept_at"))
 
 

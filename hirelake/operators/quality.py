@@ -155,10 +155,18 @@ def _with_verdict(counts: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumn("accepted", F.col("pass_rate") >= rules.min_pass_rate)
 
 
-def loadable_rows(rows: DataFrame, verdicts: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The valid rows of the accepted batches. Copies stay: no merge is changed by them."""
-    accepted = verdicts.where("accepted").select("batch_id")
-    return rows.where(is_valid(rules)).join(accepted, "batch_id", "left_semi")
+def rejected_batches(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """The ``batch_id`` of every batch that fails the gate."""
+    return gate(rows, rules).where(~F.col("accepted")).select("batch_id")
+
+
+def loadable_rows(rows: DataFrame, refused: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """The valid rows outside the ``refused`` batches. Copies stay: no merge is changed by them.
+
+    Refused batches are few. Pass them as a stored table, and Spark broadcasts them for as long as their
+    size allows instead of shuffling the rows.
+    """
+    return rows.where(is_valid(rules)).join(refused, "batch_id", "left_anti")
 
 
 def quality_reports(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

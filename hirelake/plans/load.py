@@ -71,11 +71,13 @@ def _merge_accepted(
     transaction: Transaction, features: DataFrame, reports: DataFrame, rules: QualityRules, on_written: Progress
 ) -> None:
     """The dimensions are stored first, so that postings and links refer to ids that no retry can change."""
-    if reports.where("accepted").isEmpty():
+    accepted = reports.where("accepted")
+    if accepted.isEmpty():
         return
     spark, before = reports.sparkSession, star_of(transaction.base)
-    rows = loadable_rows(features, reports, rules)
     with scratch_tables(spark) as keep:
+        rejected_or_settled = features.select("batch_id").distinct().join(accepted, "batch_id", "left_anti")
+        rows = loadable_rows(features, keep(rejected_or_settled), rules)
         (months, their_links), *_ = concurrently(
             spark,
             lambda: _affected(rows, before, keep),

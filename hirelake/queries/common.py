@@ -35,4 +35,4 @@ def dry_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def loadable_features(spark: SparkSession, folder: str) -> DataFrame:
     """The valid feature rows of the batches that pass the gate."""
     features = read_table(spark, folder, "feature_postings")
-    return quality.loadable_rows(features, materialise(quality.gate(features)))
+    return quality.loadable_rows(features, materialise(quality.rejected_batches(features)))

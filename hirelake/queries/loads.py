@@ -127,8 +127,9 @@ def _store_grown(transaction: Transaction, name: str, stored: DataFrame, added:
 
 def project_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each row that a load would apply, in the types and with the defaults of the fact table."""
-    columns = [*ROW_KEY, *merge.NAMED_FACT_COLUMNS]
-    return merge.fact_rows(without_copies(loadable_features(spark, folder))).select(columns)
+    features = read_table(spark, folder, "feature_postings")
+    rows = quality.loadable_rows(without_copies(features), materialise(quality.rejected_batches(features)))
+    return merge.fact_rows(rows).select(*ROW_KEY, *merge.NAMED_FACT_COLUMNS)
 
 
 def upsert_dim_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,4 +184,5 @@ def audit_upsert_drift(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_lake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Per job id: whether it is held back, not loaded yet, out of date, in step or only in the warehouse."""
     features = read_table(spark, folder, "feature_postings")
-    return audits.reconcile(features, materialise(quality.gate(features)), read_table(spark, folder, POSTINGS))
+    rejected = materialise(quality.rejected_batches(features))
+    return audits.reconcile(features, rejected, read_table(spark, folder, POSTINGS))
