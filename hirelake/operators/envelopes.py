@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
 from hirelake.functions.json_values import as_integer, as_string, json_type, parse_document
 from hirelake.functions.times import key_date
 from hirelake.schemas import RAW_PREFIX
@@ -68,7 +69,7 @@ def schema_drift(records: DataFrame, known_keys: Collection[str]) -> DataFrame:
     """Per landing day, top-level key and JSON type: how many object records have it, and since when."""
     objects = records.select(
         F.to_date("landed_at").alias("landed_date"),
-        F.explode(F.array(F.col("record").try_cast("map<string, variant>"))).alias("members"),
+        once(F.col("record").try_cast("map<string, variant>")).alias("members"),
     ).where(F.col("members").isNotNull())
     members = objects.select("landed_date", F.posexplode_outer("members").alias("position", "field", "value"))
     # Each object has exactly one leading row, even without members, so these add up to the day's objects.

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
 from hirelake.functions.json_values import as_number, json_type, member
 from hirelake.functions.times import iso_instant, whole_days_between
 from hirelake.operators.groups import first_of_each, join_groups
@@ -86,10 +87,8 @@ def with_freshness(validated: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
         .otherwise("fresh")
     )
     doubtful = ~F.col("freshness").isin("missing", "fresh") & F.lit(rules.max_age_days is not None)
-    # A one-row generator, so that filters on the outcome do not parse the text over and over.
-    parsed_once = F.explode(F.array(iso_instant(F.col("posted_at"))))
     return (
-        validated.withColumn("posted_instant", parsed_once)
+        validated.withColumn("posted_instant", once(iso_instant(F.col("posted_at"))))
         .withColumn("age_days", whole_days_between("posted_instant", "landed_at"))
         .withColumn("freshness", freshness)
         .withColumn("warning", F.col("valid") & doubtful)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
 from hirelake.functions.text import clean, null_if_empty
 from hirelake.star import StarSchema
 
@@ -56,7 +57,7 @@ def flooding_employers(features: DataFrame, min_share: float = 0.005, error: flo
     # The sketch errs by at most 3.5 rows in every ``tracked``.
     tracked = int(4 / error)
     listed_share = min_share - error
-    named = features.select(clean("company").alias("company")).where(F.col("company").isNotNull())
+    named = features.select(once(clean("company")).alias("company")).where(F.col("company").isNotNull())
     partial = (
         named.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
