@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from hirelake.session import configure
 
+_TEMPORARY = "_tmp-"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -44,10 +46,11 @@ class Location:
 
     def children(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark skips too."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [name for name in self._names() if not name.startswith(("_", "."))]
+
+    def temporary_children(self) -> list["Location"]:
+        """The temporary folders in this one: those of running jobs, and those that killed jobs left."""
+        return [self / name for name in self._names() if name.startswith(_TEMPORARY)]
 
     def make_folder(self) -> "Location":
         """Create this folder and its parents if they are missing."""
@@ -80,12 +83,16 @@ class Location:
     @contextmanager
     def temporary_child(self) -> Iterator["Location"]:
         """A new hidden folder inside this one, removed on leaving. The library removes nothing else."""
-        folder = self.unique_child("_tmp-")
+        folder = self.unique_child(_TEMPORARY)
         try:
             yield folder
         finally:
             folder._file_system.delete(folder._hadoop_path, True)
 
+    def _names(self) -> list[str]:
+        listed = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in listed)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

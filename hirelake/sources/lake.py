@@ -30,9 +30,16 @@ class Lake:
         self.features_state = TableStore(spark, self.root / "state/features")
 
     def stores(self) -> list[TableStore]:
-        """All of the lake's stores."""
+        """The stores of the lake's batch jobs."""
         return [part for part in vars(self).values() if isinstance(part, TableStore)]
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded table folders and the leftovers of killed jobs. Only valid while no job is running."""
+        zones = (self.raw, self.processed, self.features, self.sightings)
+        stores = [*self.stores(), *map(self.live, (self.root / "live").children())]
+        leftovers = [folder.path for zone in zones for folder in zone.root.temporary_children()]
+        return leftovers + [folder for store in stores for folder in store.obsolete_folders()]
+
     def live(self, feed: str) -> TableStore:
         """The store of a table that a stream keeps current."""
         return TableStore(self.spark, self.root / "live" / feed)

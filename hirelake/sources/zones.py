@@ -121,8 +121,8 @@ class CuratedZone(Zone):
 
         ``complete`` adds costly columns row by row; it runs after the shuffle, on the new rows only.
 
-        Files cover consecutive ranges of whole batches and appear in that order. So whenever a writer is
-        stopped, the next stage finds no half batch and no gap before the newest batch.
+        Files cover consecutive ranges of batches and appear in that order. So whenever a writer is stopped,
+        the next stage finds no gap before the newest batch, and no half batch of up to ``WHOLE_BATCH_ROWS``.
         """
         if not self.is_empty():
             rows = rows.join(self.read(days_of(rows)).select(ROW_KEY), ROW_KEY, "left_anti")
