@@ -1,5 +1,7 @@
 """Names for everything that analysts query with SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,10 @@ def lake_views(lake: Lake) -> dict[str, DataFrame]:
     return named
 
 
-def register(named: dict[str, DataFrame]) -> None:
-    """Make the views available to ``spark.sql`` in their session."""
-    aliases = {alias: named[name] for alias, name in SERVING_NAMES.items()}
-    for name, view in (named | aliases).items():
+def register(named: Mapping[str, DataFrame], aliases: Mapping[str, str] | None = None) -> None:
+    """Make the views available to ``spark.sql``, also under the other names that existing SQL uses."""
+    renamed = {alias: named[name] for alias, name in {**SERVING_NAMES, **(aliases or {})}.items()}
+    for name, view in {**named, **renamed}.items():
         view.createOrReplaceTempView(name)
 
 

@@ -48,6 +48,11 @@ class Location:
         """The sorted names in this folder, without the hidden ones that Spark skips too."""
         return [name for name in self._names() if not name.startswith(("_", "."))]
 
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching all the others."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return matches[-1].getPath().getName() if matches else None
+
     def temporary_children(self) -> list["Location"]:
         """The temporary folders in this one: those of running jobs, and those that killed jobs left."""
         return [self / name for name in self._names() if name.startswith(_TEMPORARY)]

@@ -14,6 +14,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,10 @@ from hirelake.sources.tables import empty_table
 
 _SLICE = "slice"
 
+# This many appended folders are rewritten as one, and this many of those again, and so on. A table that a
+# stream appends to for years then still has only a few dozen folders.
+MERGE_FOLDERS = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this transaction is visible; it can be run again."""
@@ -55,13 +60,16 @@ class Snapshot:
         """A table, or only the named slices of a table that is stored in slices."""
         if name not in self:
             raise LookupError(f"{self.root} has no table {name}")
-        folders = self.tables[name].folders
-        if slices is not None:
-            folders = [folder for label, folder in self.slices(name).items() if label in slices]
+        if slices is None:
+            return self.read_folders(name, self.tables[name].folders)
+        return self.read_folders(name, [folder for label, folder in self.slices(name).items() if label in slices])
+
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """Some of a table's folders."""
         if not folders:
             return empty_table(self.root.spark, self.tables[name].schema)
         reader = self.root.spark.read.schema(self.tables[name].schema)
-        return reader.option("recursiveFileLookup", True).parquet(*((self.root / f).path for f in folders))
+        return reader.option("recursiveFileLookup", True).parquet(*(str(self.root / folder) for folder in folders))
 
     def read_or_empty(self, name: str, schema: Schema, slices: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, but a table that has not been written yet has the given schema and no rows."""
@@ -103,9 +111,16 @@ class Transaction:
         return self._write(name, rows, kept=[])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table without rewriting it, and return their stored copy."""
-        pending = self.pending
-        return self._write(name, rows, kept=pending.tables[name].folders if name in pending else [])
+        """Add ``rows`` to the table, and return their stored copy."""
+        earlier = self.pending.tables.get(name)
+        stored = self._write(name, rows, earlier.folders if earlier else [], prefix="added0-")
+        for level in count():
+            folders = self.changed[name].folders
+            alike = [folder for folder in folders if f"/added{level}-" in folder]
+            if len(alike) < MERGE_FOLDERS:
+                return stored
+            merged = self.pending.read_folders(name, alike).hint("rebalance")
+            self._write(name, merged, [folder for folder in folders if folder not in alike], f"added{level + 1}-")
 
     def replace_slices(self, name: str, rows: DataFrame, slice_of_row: Column, replaced: Collection[str] = ()) -> None:
         """Store ``rows`` in one folder per slice. They replace those slices and the ``replaced`` ones."""
@@ -122,14 +137,14 @@ class Transaction:
         self.changed[name] = StoredTable("", [self._relative(folder)])
         return folder
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = self._new_folder(name)
+    def _write(self, name: str, rows: DataFrame, kept: list[str], prefix: str = "") -> DataFrame:
+        folder = self._new_folder(name, prefix)
         stored = write_and_read(rows, folder)
         self.changed[name] = StoredTable(stored.schema.toDDL(), [*kept, self._relative(folder)])
         return stored
 
-    def _new_folder(self, name: str) -> Location:
-        return (self.base.root / name).unique_child()
+    def _new_folder(self, name: str, prefix: str = "") -> Location:
+        return (self.base.root / name).unique_child(prefix)
 
     def _relative(self, folder: Location) -> str:
         return folder.path.removeprefix(f"{self.base.root}/")
@@ -145,7 +160,7 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The latest published version. It stays readable whatever is published later."""
-        latest = max(self._versions.children(), default=None)
+        latest = self._versions.last_child("*.json")
         if latest is None:
             return Snapshot(self.root, 0, {}, {})
         listed = json.loads((self._versions / latest).read_text())
@@ -174,14 +189,6 @@ class TableStore:
             if name not in transaction.base:
                 transaction.replace(name, rows)
 
-    def compact(self, max_folders: int = 32) -> list[str]:
-        """Rewrite into one folder each table that appends have spread over more; return their names."""
-        with self.transaction() as transaction:
-            for name, table in transaction.base.tables.items():
-                if len(table.folders) > max_folders and not transaction.base.slices(name):
-                    transaction.replace(name, transaction.base.read(name).hint("rebalance"))
-        return sorted(transaction.changed)
-
     def obsolete_folders(self) -> list[str]:
         """The folders that the latest version does not use, to be removed while no job or reader is running."""
         used = {folder for table in self.snapshot().tables.values() for folder in table.folders}

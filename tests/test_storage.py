@@ -36,20 +36,30 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store.read("a").count() == 1
 
 
-def test_tidying_merges_appends_and_names_exactly_the_unused_folders(spark, store):
-    for first in (0, 1, 2):
+def test_appended_folders_are_merged_and_exactly_the_unused_ones_are_obsolete(spark, store, monkeypatch):
+    monkeypatch.setattr("hirelake.sources.store.MERGE_FOLDERS", 2)
+    store.create_if_missing("appended", spark.range(-1, 0))
+    seeded = store.snapshot().tables["appended"].folders
+    for first in range(5):
         with store.transaction() as transaction:
-            transaction.append("appended", spark.range(first, first + 1))
+            assert values(transaction.append("appended", spark.range(first, first + 1)), "id") == [first]
             transaction.replace_slices("sliced", spark.range(first, first + 2), F.col("id"))
-    assert store.compact(max_folders=2) == ["appended"]
-    assert values(store.read("appended"), "id") == [0, 1, 2]
-    assert values(store.read("sliced"), "id") == [0, 1, 2, 3]
+    *untouched, _first_four, _fifth = store.snapshot().tables["appended"].folders
+    assert untouched == seeded
+    assert values(store.read("appended"), "id") == [-1, 0, 1, 2, 3, 4]
+    assert values(store.read("sliced"), "id") == [0, 1, 2, 3, 4, 5]
 
     in_use = {Path(urlparse(file).path) for name in ("appended", "sliced") for file in store.read(name).inputFiles()}
     obsolete = {file for folder in store.obsolete_folders() for file in Path(folder).rglob("*.parquet")}
     assert obsolete == set(Path(store.root.path).rglob("*.parquet")) - in_use
 
 
+def test_what_a_killed_job_left_in_a_zone_is_obsolete_and_unseen(lake):
+    leftover = Path(lake.processed.root.path) / "_tmp-killed"
+    (leftover / "year=2025").mkdir(parents=True)
+    assert lake.obsolete_folders() == [str(leftover)] and lake.processed.is_empty()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with scratch_tables(spark) as keep:
         file = Path(urlparse(keep(spark.range(1)).inputFiles()[0]).path)
