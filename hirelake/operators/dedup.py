@@ -54,9 +54,12 @@ def kept_sightings(
         passes.append(decided.select("fingerprint", F.inline("kept")))
         memory = decided.where("unfinished").select("fingerprint", "kept_at")
         if memory.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
+            break
         later = pending.join(keep(memory), "fingerprint").where(has_lapsed("kept_at", "landed_at", days))
         pending = keep(later.drop("kept_at"))
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, passes)
 
 
 def _decide_earliest(pending: DataFrame, memory: DataFrame, days: int, limit: int) -> DataFrame:

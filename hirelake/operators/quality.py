@@ -1,6 +1,6 @@
 """Data quality: rules for single rows, and the gate that judges each batch as a whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -9,33 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.evaluation import once
-from hirelake.functions.json_values import as_number, json_type, member
 from hirelake.functions.times import iso_instant, whole_days_between
-from hirelake.operators.groups import first_of_each, join_groups
-from hirelake.schemas import FEATURES, POSTING, ROW_KEY
+from hirelake.operators.groups import count_distinct_rows, first_of_each, join_groups
+from hirelake.schemas import ROW_KEY
 
 SALARY_COLUMNS = ("salary_min", "salary_avg", "salary_max")
 
-# Field of a features record -> the JSON type it must have unless it is absent or null.
-FIELD_TYPES: Mapping[str, str] = {
-    "job_id": "string",
-    "title": "string",
-    "company": "string",
-    "location": "string",
-    "salary_min": "number",
-    "salary_max": "number",
-    "salary_avg": "number",
-    "posted_at": "string",
-    "source": "string",
-}
-
 
 @dataclass(frozen=True)
 class QualityRules:
     """What a row and a batch must satisfy.
 
     ``max_age_days=None`` turns the date warnings off. ``typed_fields`` is for rows that came as JSON and
-    list their ``wrong_types``; see ``delivered_features``.
+    list their ``wrong_types``; see ``operators.deliveries``.
     """
 
     required: Sequence[str] = ("job_id", "title", "company")
@@ -48,7 +34,6 @@ class QualityRules:
 
 
 DEFAULT_RULES = QualityRules()
-JSON_FILE_RULES = QualityRules(typed_fields=tuple(FIELD_TYPES))
 
 
 def _checks(rules: QualityRules) -> dict[str, Column]:
@@ -96,52 +81,6 @@ def with_freshness(validated: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     )
 
 
-def type_errors(records: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
-    """One row per JSON record and field whose value is neither null nor of the expected type."""
-    fields = [
-        F.struct(F.lit(name).alias("field"), F.lit(kind).alias("expected"), member("record", name).alias("value"))
-        for name, kind in field_types.items()
-    ]
-    return (
-        records.select("object_key", "record_pos", F.inline(F.array(*fields)))
-        .withColumn("actual", json_type("value"))
-        .where(~F.col("actual").isin(F.col("expected"), "null"))
-        .drop("value")
-    )
-
-
-def delivered_features(records: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
-    """The records of JSON features files as feature rows, each with the fields that have ``wrong_types``."""
-    columns = {name: member("record", name, kind) for name, kind in (POSTING | FEATURES).items()}
-    columns |= {name: as_number(member("record", name)) for name in SALARY_COLUMNS}
-    wrong = (F.when(~json_type(member("record", name)).isin(kind, "null"), name) for name, kind in field_types.items())
-    return records.select(
-        F.col("object_key").alias("batch_id"),
-        "record_pos",
-        "landed_at",
-        *(column.alias(name) for name, column in columns.items()),
-        F.array_compact(F.array(*wrong)).alias("wrong_types"),
-    )
-
-
-def count_distinct_rows(rows: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
-    """Per group: its earliest ``landed_at``, and how many distinct rows meet each named condition.
-
-    Positions within a batch are dense, so 64 of them share one bit mask. Copies set the same bit, and
-    the shuffle carries about one row per batch instead of one per posting.
-    """
-    bit = F.expr("shiftleft(1L, record_pos & 63)")
-    masks = [F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
-    earliest = F.min("landed_at").alias("landed_at")
-    blocks = rows.groupBy(*dict.fromkeys([*by, "batch_id"]), F.shiftright("record_pos", 6)).agg(earliest, *masks)
-    return blocks.groupBy(*by).agg(earliest, *(F.sum(F.bit_count(name)).alias(name) for name in conditions))
-
-
-def pass_rate(valid: Column | str, total: Column | str) -> Column:
-    """The valid share to four decimals, halves to even; null for a batch without rows."""
-    return F.bround(F.try_divide(valid, total), 4)
-
-
 def gate(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """One verdict per batch: its counts, its ``pass_rate`` and whether it is ``accepted``."""
     counts = count_distinct_rows(rows, ["batch_id"], {"total": F.lit(True), "valid": is_valid(rules)})
@@ -149,9 +88,12 @@ def gate(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
 
 
 def _with_verdict(counts: DataFrame, rules: QualityRules) -> DataFrame:
-    return counts.withColumns(
-        {"invalid": F.col("total") - F.col("valid"), "pass_rate": pass_rate("valid", "total")}
-    ).withColumn("accepted", F.col("pass_rate") >= rules.min_pass_rate)
+    """The threshold applies to the rate as reported: with four decimals, halves going to the even digit."""
+    return (
+        counts.withColumn("invalid", F.col("total") - F.col("valid"))
+        .withColumn("pass_rate", F.bround(F.col("valid") / F.col("total"), 4))
+        .withColumn("accepted", F.col("pass_rate") >= rules.min_pass_rate)
+    )
 
 
 def rejected_batches(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import merge
 from hirelake.operators.accounting import loaded_rows
-from hirelake.operators.envelopes import flatten, open_envelopes
+from hirelake.operators.deliveries import DELIVERY_RULES, delivered_features
 from hirelake.operators.groups import without_copies
 from hirelake.operators.quality import (
     DEFAULT_RULES,
-    JSON_FILE_RULES,
     QualityRules,
-    delivered_features,
     load_metrics,
     loadable_rows,
     quality_reports,
     validate,
 )
-from hirelake.schemas import FACT_JOB_POSTING, FEATURES_PREFIX
+from hirelake.schemas import FACT_JOB_POSTING
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Materialise, scratch_tables
 from hirelake.sources.store import Snapshot, TableStore, Transaction
@@ -119,10 +117,10 @@ def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, att
     return reports.join(settled.select("batch_id"), "batch_id", "left_anti")
 
 
-def load_delivered(landed: DataFrame, warehouse: Warehouse, rules: QualityRules = JSON_FILE_RULES) -> DataFrame:
+def load_delivered(landed: DataFrame, warehouse: Warehouse, rules: QualityRules = DELIVERY_RULES) -> DataFrame:
     """``load`` for the JSON features files that other tools deliver, whose field types are checked too."""
     with scratch_tables(warehouse.spark) as keep:
-        return load(keep(delivered_features(flatten(open_envelopes(landed, FEATURES_PREFIX)))), warehouse, rules)
+        return load(keep(delivered_features(landed)), warehouse, rules)
 
 
 def final_verdicts(warehouse: Warehouse) -> DataFrame:

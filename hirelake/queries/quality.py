@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import envelopes, quality
-from hirelake.operators.quality import DEFAULT_RULES, FIELD_TYPES, QualityRules
+from hirelake.operators import quality
+from hirelake.operators.deliveries import DELIVERY_RULES, FIELD_TYPES, delivered_features, type_errors
+from hirelake.operators.quality import DEFAULT_RULES, QualityRules
 from hirelake.plans.load import QUALITY_REPORTS, split_valid_rows
 from hirelake.queries.common import loadable_features
-from hirelake.schemas import FEATURES_PREFIX, ROW_KEY
+from hirelake.schemas import ROW_KEY
 from hirelake.sources.scratch import work_folder
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
@@ -24,8 +25,7 @@ def validate_postings(spark: SparkSession, folder: str, rules: QualityRules = DE
 
 def check_field_types(spark: SparkSession, folder: str, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
     """Every field of the wrong JSON type in the features files that other tools delivered."""
-    files = envelopes.open_envelopes(read_table(spark, folder, "landed_files"), FEATURES_PREFIX)
-    return quality.type_errors(envelopes.flatten(files), field_types)
+    return type_errors(read_table(spark, folder, "landed_files"), field_types)
 
 
 def check_freshness(spark: SparkSession, folder: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -36,9 +36,8 @@ def check_freshness(spark: SparkSession, folder: str, rules: QualityRules = DEFA
 
 def gate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The gate's verdict on each JSON features file from other tools, where a wrong type fails a row too."""
-    files = envelopes.open_envelopes(read_table(spark, folder, "landed_files"), FEATURES_PREFIX)
-    rows = quality.delivered_features(envelopes.flatten(files))
-    return quality.gate(rows, quality.JSON_FILE_RULES).drop("landed_at")
+    rows = delivered_features(read_table(spark, folder, "landed_files"))
+    return quality.gate(rows, DELIVERY_RULES).drop("landed_at")
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,7 @@ CHECK_FIELD_TYPES = statement(_DELIVERED_RECORDS, "SELECT * FROM mistyped")
 _COPIED_TEXT = ("source", "title", "company", "location", "url", "experience_level", "work_mode")
 _COPIED_TIMES = ("posted_at", "ingested_at", "feature_extracted_at")
 
-# A row with a field of the wrong type is made invalid by withholding its id.
+# A row with a field of the wrong type is made invalid by withholding its id; a malformed file is one such row.
 JUDGED_DELIVERIES = f"""{_DELIVERED_RECORDS},
 typed AS (
     SELECT object_key AS batch_id, record_pos, landed_at,
@@ -111,6 +111,9 @@ typed AS (
            {json_number("record", "'salary_avg'")} AS salary_avg,
            record ->> '$.skills[*]' AS skills, try_cast(record ->> 'skill_count' AS INT) AS skill_count
     FROM delivered
+    UNION ALL BY NAME
+    SELECT DISTINCT object_key AS batch_id, landed_at FROM landed_files
+    WHERE starts_with(object_key, 'features/') AND json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'OBJECT'
 ), {judged("typed")}"""
 
 GATE_DELIVERED_FILES = statement(JUDGED_DELIVERIES, "SELECT * EXCLUDE (ts) FROM verdicts")

@@ -57,6 +57,7 @@ ODD_ROWS = {
         _landed("raw/year=2025/month=02/day=30/trailing.json", '{"records": [{"id": 1}]} and more'),
         _landed("raw/year=2025/month=01/day=18/quoted.json", json.dumps('{"records": []}')),
         _landed("raw/year=2025/month=01/day=18/absent.json", None),
+        _landed("features/cut.json", '{"records": [{"job_id": "1"'),
         _landed("features/typed.json", '{"records": [{"job_id": 1, "salary_min": true, "salary_max": ""}, 2]}'),
     ],
     "processed_postings": _CURATED,

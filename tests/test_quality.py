@@ -3,7 +3,8 @@
 import math
 from datetime import timedelta
 
-from hirelake.operators import envelopes, quality
+from hirelake.operators import quality
+from hirelake.operators.deliveries import DELIVERY_RULES, delivered_features
 from hirelake.operators.quality import QualityRules
 from hirelake.schemas import FEATURE_POSTINGS, LANDED_FILES
 from tests.support import DAY_ZERO, batch, dicts, frame, raw_file, values
@@ -72,12 +73,14 @@ def test_the_gate_judges_each_batch_by_its_rounded_rate_and_counts_copies_once(s
 def test_wrong_json_types_make_a_delivered_row_invalid(spark):
     good = {"job_id": "1", "title": "Engineer", "company": "Acme", "salary_min": 80_000, "location": None}
     changes = [{}, {"salary_avg": "lots"}, {"salary_min": True}, {"job_id": 1}]
-    landed = frame(spark, LANDED_FILES, [raw_file("file", [good | change for change in changes])])
-    rows = quality.delivered_features(envelopes.flatten(envelopes.open_envelopes(landed)))
-    checked = dicts(quality.validate(rows, quality.JSON_FILE_RULES).orderBy("record_pos"))
+    file = raw_file("file", [good | change for change in changes]) | {"object_key": "features/a.json"}
+    # The second file is cut off on purpose.
+    landed = frame(spark, LANDED_FILES, [file, file | {"object_key": "features/b.json", "body": "{"}])
+    checked = dicts(quality.validate(delivered_features(landed), DELIVERY_RULES).orderBy("batch_id", "record_pos"))
     assert [row["problems"] for row in checked] == [
         [],
         ["salary_avg_wrong_type"],
         ["salary_min_wrong_type"],
         ["job_id_wrong_type"],
+        ["missing_job_id", "missing_title", "missing_company", "envelope_wrong_type"],
     ]
