@@ -15,7 +15,10 @@ ENVELOPE = "struct<ingested_at: variant, query: variant, location: variant, coun
 
 
 def open_envelopes(landed: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """One row per file under ``prefix``, however often it was delivered, with its envelope's fields."""
+    """One row per file under ``prefix``, however often it was delivered, with its envelope's fields.
+
+    Redeliveries are dropped first: shuffling a body costs far less than parsing it once too often.
+    """
     files = (
         landed.where(F.col("object_key").startswith(prefix))
         .groupBy("object_key")

@@ -1,6 +1,6 @@
 """Names for everything that analysts query with SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,12 @@ def views(
     }
 
 
-def lake_views(lake: Lake) -> dict[str, DataFrame]:
-    """``views`` of a lake as it now stands, with its stored reports, insights, job logs and metrics."""
-    zones = (zone.read() for zone in (lake.raw, lake.processed, lake.features))
+def lake_views(lake: Lake, raw_days: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """``views`` of a lake as it now stands, with its stored reports, insights, job logs and metrics.
+
+    Filters on ``year``, ``month`` and ``day`` prune the curated zones; ``raw_days`` prunes the raw one.
+    """
+    zones = (lake.raw.read(raw_days), lake.processed.read(), lake.features.read())
     named = views(*zones, lake.warehouse.star(), trend_history(lake.trends))
     named["metric_points"] = lake_metrics(lake)
     for snapshot in (store.snapshot() for store in lake.stores()):

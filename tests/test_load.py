@@ -5,6 +5,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hirelake.operators import audits, reports
 from hirelake.operators.merge import new_companies, postings_overview
@@ -121,6 +122,20 @@ def test_a_second_export_replaces_the_rows_and_every_value_survives(spark, loade
     assert sizes == [("bridge_job_skill", 4), ("dim_company", 3), ("dim_skill", 2), ("fact_job_posting", 3)]
 
 
+def test_an_export_whose_rows_were_inserted_twice_is_written_anew(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, *options):
+        monkeypatch.undo()
+        write(writer, url, table, *options)
+        write(writer, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    with embedded_database(Location.of(spark, tmp_path)) as database:
+        database.replace_table("numbers", spark.range(3))
+        assert values(database.read_table(spark, "numbers", "id"), "id") == [0, 1, 2]
+
+
 def test_many_new_companies_get_distinct_ids(spark):
     rows = frame(spark, FEATURE_POSTINGS, batch("file", [{"company": f"C{number}"} for number in range(5_000)]))
     assert len(set(values(new_companies(rows, frame(spark, DIM_COMPANY, [])), "company_id"))) == 5_000

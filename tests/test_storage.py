@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -67,6 +68,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not file.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_zone_opens_no_file_outside_the_wanted_days(spark, lake):
     rows = [row for number in (0, 1, 2, 40) for row in batch(f"file{number}", [{"title": ""}], day(number))]
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
