@@ -94,10 +94,16 @@ def _new_members(
 
 
 def new_links(loadable: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
-    """The bridge rows that the loadable rows name and ``links`` lacks. ``skills`` must know every name."""
+    """The bridge rows that the loadable rows name and ``links`` lacks. ``skills`` must know every name.
+
+    Should a name be stored under several ids, a link to any of them counts, and a new one takes the lowest.
+    """
     ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
-    named = _skill_mentions(loadable).join(ids, "skill_name").select("job_id", "skill_id").distinct()
-    return named.join(links, ["job_id", "skill_id"], "left_anti")
+    mentioned, stored = (
+        named.join(ids, "skill_name").select("job_id", "skill_id")
+        for named in (_skill_mentions(loadable), named_links(links, skills))
+    )
+    return mentioned.distinct().join(stored, ["job_id", "skill_id"], "left_anti")
 
 
 def upsert_postings(stored: DataFrame, incoming: DataFrame, companies: DataFrame) -> DataFrame:

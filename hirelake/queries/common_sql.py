@@ -51,8 +51,8 @@ def iso_instant(text: str) -> str:
 def rounded(numerator: str, denominator: str, decimals: int) -> str:
     """A quotient of counts or money in integer arithmetic, with halves away from zero."""
     cents, unit = f"(({numerator}) * 100)::HUGEINT", 10**decimals
-    steps = f"(2 * abs({cents}) * {unit} + 100 * ({denominator})) // nullif(200 * ({denominator}), 0)"
-    return f"((sign({cents}) * ({steps}))::DOUBLE / {unit})"
+    steps = f"(2 * abs({cents}) * {unit} + 100 * abs({denominator})) // nullif(200 * abs({denominator}), 0)"
+    return f"((sign({cents}) * sign({denominator}) * ({steps}))::DOUBLE / {unit})"
 
 
 def percent(part: str, whole: str) -> str:

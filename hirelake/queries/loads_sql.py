@@ -96,6 +96,8 @@ SELECT batch_id AS object_key, total, valid AS valid_before,
 FROM checked JOIN verdicts USING (batch_id) WHERE NOT accepted GROUP BY batch_id, total, valid""",
 )
 
+_EARLY = f"batch_id IN (SELECT batch_id FROM verdicts WHERE ts < TIMESTAMPTZ '{SECOND_LOAD_FROM}')"
+
 
 def _totals_after(phase: str, loaded: str) -> str:
     return f"""
@@ -112,10 +114,12 @@ SELECT '{phase}' AS phase,
            ANTI JOIN (FROM bridge_job_skill JOIN dim_skill USING (skill_id)) USING (job_id, skill_name)
            WHERE {loaded}) AS links,
        sum(salary_avg) AS salary_sum, max(load_date) AS last_load_date
-FROM (FROM ordered WHERE batch_id IS NULL OR {loaded} QUALIFY turn = max(turn) OVER (PARTITION BY job_id))"""
+FROM (
+    FROM ordered WHERE batch_id IS NULL OR {loaded}
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {_EARLY} NULLS LAST, turn DESC) = 1
+)"""
 
 
-_EARLY = f"batch_id IN (SELECT batch_id FROM verdicts WHERE ts < TIMESTAMPTZ '{SECOND_LOAD_FROM}')"
 _LOADED_BY_PHASE = {"initial": "false", "first_run": _EARLY, "stopped": _EARLY, "resumed": "true", "repeated": "true"}
 
 RESUME_FAILED_LOAD = statement(

@@ -62,6 +62,8 @@ ODD_ROWS = {
     ],
     "processed_postings": _CURATED,
     "feature_postings": _CURATED,
+    "dim_company": [{"company_id": number, "company_name": "Acme", "created_at": day(-99)} for number in (-1, 0)],
+    "dim_skill": [{"skill_id": 900, "skill_name": "sql", "created_at": day(-99)}],
     "fact_job_posting": [
         {"job_id": "orphan", "company_id": 10**12, "load_date": date(2024, 6, 1), "salary_avg": Decimal("1000.50")},
         {"job_id": "bare", "load_date": date(2024, 12, 29), "salary_avg": Decimal("77777.77")},
@@ -77,6 +79,7 @@ ODD_ROWS = {
         {"job_id": "orphan", "skill_id": 1},
         {"job_id": "orphan", "skill_id": 5000},
         {"job_id": "twin", "skill_id": 2},
+        {"job_id": "odd/copies-0", "skill_id": 900},
         *[{"job_id": "steady", "skill_id": 2}] * 2,
     ],
     "trend_skill_weekly": [
