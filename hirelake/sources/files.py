@@ -70,10 +70,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
+        """Create a small text file. An existing one is never replaced."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. An existing one is never replaced."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
