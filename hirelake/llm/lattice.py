@@ -7,6 +7,7 @@ are. Steps between other pieces are left out of the lattice, and the same search
 
 import re
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -117,9 +118,15 @@ class Pieces:
 
     @cached_property
     def _cache(self) -> WordCache:
+        """A word ends before any character whose first byte follows the byte before it in no piece."""
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        joined = {pair for number in self._ordinary for pair in pairwise(self._texts[number].encode())}
+        apart[tuple(np.array(list(joined), int).reshape(-1, 2).T)] = False
         return WordCache(
-            lambda data: (data == 32) & (np.roll(data, 1) != 32) & self.within_words,
+            lambda data: apart.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data],
             lambda words: Lattice(self, words.to_numpy(zero_copy_only=False).tolist()).best_paths(),
+            capacity=40 << 20,
         )
 
     @cached_property

@@ -22,6 +22,7 @@ from hirelake.llm.lattice import Lattice, Pieces
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import materialise
 
+_SLICE_BYTES = 4 << 20
 _CHUNKS = pa.list_(pa.struct([(name, pa.string()) for name in ("before", "body", "after")]))
 _TRANSFER = pa.struct([("scores", pa.list_(pa.float64())), ("reach", pa.list_(pa.int64()))])
 _WHOLE_WORDS = re.compile("(?<=[^ ]) .*[^ ](?= )", re.DOTALL)
@@ -40,7 +41,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def best_path(texts: pa.Array) -> pa.Array:
-        parts = (texts[part].to_pylist() for part in text_slices(texts))
+        parts = (texts[part].to_pylist() for part in text_slices(texts, _SLICE_BYTES))
         return pa.concat_arrays([pieces.value.encode(list(map(pieces.value.normalise, part))) for part in parts])
 
     is_giant = F.octet_length(whole_text()) > giant_bytes
@@ -97,7 +98,8 @@ def _scanned(docs: DataFrame, pieces: Broadcast, size: int) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def backtrace(spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pieces.value.encode(spans[part].to_pylist()) for part in text_slices(spans)])
+        parts = (spans[part].to_pylist() for part in text_slices(spans, _SLICE_BYTES))
+        return pa.concat_arrays(list(map(pieces.value.encode, parts)))
 
     def in_order(column: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("number", column)))[column]
