@@ -24,6 +24,7 @@ from hirelake.llm.runtime import prepare
 from hirelake.sources.scratch import materialise
 
 WINDOW = 2048
+_SPAN = ("doc_id", "start", "length")
 ID_BYTES = 4
 
 # Bytes that never begin a white-space character in UTF-8.
@@ -131,8 +132,9 @@ def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int = 100_00
     so the result does not depend on how the input is partitioned.
     """
     prepare(pieces.sparkSession)
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored = materialise(rows.withColumn("piece", F.monotonically_increasing_id()))
+    given = pieces.drop("sequence_id", "offset")
+    names = [name if name in _SPAN else f"carried_{place}" for place, name in enumerate(given.columns)]
+    stored = materialise(given.toDF(*names).withColumn("piece", F.monotonically_increasing_id()))
     groups = stored.count() // pieces_per_group + 1
 
     def place(group: pa.Table) -> pa.Table:
@@ -141,10 +143,9 @@ def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int = 100_00
         sequence_id = number * groups + group["group"][0].as_py()
         return pa.table({"piece": group["piece"], "sequence_id": sequence_id, "offset": offset})
 
-    lengths = stored.select("piece", "row.doc_id", "row.start", "row.length")
-    grouped = lengths.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
+    grouped = stored.select("piece", *_SPAN, F.pmod(F.xxhash64(*_SPAN), F.lit(groups)).alias("group"))
     layout = grouped.groupBy("group").applyInArrow(place, "piece bigint, sequence_id bigint, offset bigint")
-    return stored.join(layout, "piece").select("row.*", "sequence_id", "offset")
+    return stored.join(layout, "piece").drop("piece").toDF(*given.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
