@@ -8,6 +8,7 @@ are. Steps between other pieces are left out of the lattice, and the same search
 import re
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -147,6 +148,18 @@ class Pieces:
         return pd.Index(list(steps)), piece_of_node
 
 
+class Transfer(NamedTuple):
+    """A chunk between two cuts. A state at a cut is the last piece that starts before it.
+
+    ``scores`` are those of the best path from each state at the first cut to each at the second. Between equally
+    good paths into one state, the lower of their ``ranks`` wins. ``reach`` is how far that state passes its cut.
+    """
+
+    scores: np.ndarray
+    ranks: np.ndarray
+    reach: np.ndarray
+
+
 class Lattice:
     """The pieces found in a batch of texts, as *arcs*, and the allowed steps from one arc to the next."""
 
@@ -165,7 +178,7 @@ class Lattice:
         """The ids of each text: a forward pass, then a backtrace. Of equal paths, that with longer last pieces."""
         best = np.full((len(self._piece), 1), -np.inf)
         best[self._ending_at[self._begins]] = 0
-        source, target = self._forward(best, self._begins)
+        source, target, _ = self._forward(best, self._begins)
         previous = _first_best(source, target, best[source, 0], len(self._piece))
         text, last = self._arcs_ending_at(self._ends)
         arcs = _first_best(last, text, best[last, 0], len(self._ends))
@@ -175,19 +188,18 @@ class Lattice:
             arcs = previous[arcs]
         return self._ids(np.flatnonzero(on_path))
 
-    def transfer_matrices(self, before: np.ndarray, after: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For texts that are chunks with so many characters of their neighbours ``before`` and ``after``.
-
-        A state at a cut is the last arc that starts before it. Each chunk gives the best score from every state
-        at its first cut to every state at its second, and how far each of the latter reaches past the cut.
-        """
+    def transfer_matrices(self, before: np.ndarray, after: np.ndarray) -> list[Transfer]:
+        """For texts that are chunks with so many characters of their neighbours ``before`` and ``after``."""
         lows, highs = self._begins + before, self._ends - after
         entries, exits = self._states(lows), self._states(highs)
         best = np.full((len(self._piece), max(map(len, entries))), -np.inf)
         for arcs in entries:
             best[arcs, np.arange(len(arcs))] = 0
-        self._forward(best, lows)
-        return [(best[out, : len(into)].T, self._end[out] - cut) for into, out, cut in zip(entries, exits, highs)]
+        ranks = self._forward(best, lows)[2]
+        return [
+            Transfer(best[out, : len(into)].T, ranks[out, : len(into)].T, self._end[out] - cut)
+            for into, out, cut in zip(entries, exits, highs)
+        ]
 
     def _states(self, cuts: np.ndarray) -> list[np.ndarray]:
         arcs = np.flatnonzero((self._start < cuts[self._text]) & (cuts[self._text] <= self._end))
@@ -198,8 +210,11 @@ class Lattice:
         which, number = spread(self._ending_at[places + 1] - first)
         return which, first[which] + number
 
-    def _forward(self, best: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Fill in ``best`` for the arcs from ``lows`` on, one place of all texts at a time. Returns the steps."""
+    def _forward(self, best: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fill in ``best``, by arc and entry state, for the arcs from ``lows`` on, one place of all texts at a time.
+
+        Returns both ends of every step, and for each arc the order in which its paths would win a tie.
+        """
         place = self._start - lows[self._text]
         arcs = np.flatnonzero(place >= 0)
         arcs = arcs[np.argsort(place[arcs].astype(np.min_scalar_type(place.max())), kind="stable")]
@@ -210,12 +225,18 @@ class Lattice:
 
         firsts = np.flatnonzero(np.diff(target, prepend=-1))
         reached, bounds = target[firsts], np.append(firsts, len(target))
-        scores = self._pieces.scores[self._piece[reached], None]
+        scores = self._pieces.scores[self._piece[target], None]
         levels = np.append(np.flatnonzero(np.diff(place[reached], prepend=-1)), len(reached)).tolist()
-        for low, high in zip(levels, levels[1:]):
-            arriving = best[source[bounds[low] : bounds[high]]]
-            best[reached[low:high]] = np.maximum.reduceat(arriving, firsts[low:high] - bounds[low]) + scores[low:high]
-        return source, target
+        ranks, states = np.zeros(best.shape, np.int16), best.shape[1]
+        for low, high in pairwise(levels):
+            steps, groups = slice(bounds[low], bounds[high]), firsts[low:high] - bounds[low]
+            arriving = best[source[steps]] + scores[steps]
+            best[reached[low:high]] = np.maximum.reduceat(arriving, groups)
+            if states > 1:
+                order = source[steps, None] * states + ranks[source[steps]]
+                order = np.where(arriving == best[target[steps]], order, len(best) * states)
+                ranks[reached[low:high]] = np.minimum.reduceat(order, groups).argsort().argsort()
+        return source, target, ranks
 
     def _ids(self, arcs: np.ndarray) -> pa.ListArray:
         """The arcs' pieces by text, with an unknown character spelled out in byte pieces."""

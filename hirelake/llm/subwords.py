@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import bounded_slices, text_slices
 from hirelake.llm.documents import text_version, whole_text
-from hirelake.llm.lattice import Lattice, Pieces
+from hirelake.llm.lattice import Lattice, Pieces, Transfer
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import materialise
 
 _SLICE_BYTES = 4 << 20
 _CHUNKS = pa.list_(pa.struct([(name, pa.string()) for name in ("before", "body", "after")]))
-_TRANSFER = pa.struct([("scores", pa.list_(pa.float64())), ("reach", pa.list_(pa.int64()))])
+_TRANSFER = pa.struct(zip(Transfer._fields, map(pa.list_, (pa.float64(), pa.int16(), pa.int64()))))
 _WHOLE_WORDS = re.compile("(?<=[^ ]) .*[^ ](?= )", re.DOTALL)
 
 
@@ -64,21 +64,28 @@ def decode(ids: Column, model_file: str | PathLike) -> Column:
     return F.regexp_replace(text, r"\A ", "") if pieces.adds_space else text
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state of the best path after each of the transfer matrices, the first of which has a single row.
+def boundary_states(transfers: list[Transfer]) -> list[int]:
+    """The state of the best path at the end of each of a document's chunks."""
+    totals = _prefix_products([transfer.scores for transfer in transfers])
+    states = [int(totals.pop().argmax())]
+    for transfer, (before,) in zip(reversed(transfers), reversed(totals)):
+        through = before + transfer.scores[:, states[-1]]
+        states.append(int(np.lexsort((transfer.ranks[:, states[-1]], -through))[0]))
+    return states[::-1]
+
+
+def _prefix_products(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """The max-plus product of the first one, two, ... matrices: those of neighbouring pairs, and one step more."""
+    if len(matrices) < 2:
+        return matrices
+    products = list(matrices)
+    products[1::2] = _prefix_products(list(map(_max_plus, matrices[::2], matrices[1::2])))
+    products[2::2] = map(_max_plus, products[1::2], matrices[2::2])
+    return products
 
-    Neighbours are multiplied in pairs until one matrix is left. On the way back, the states at both ends of a
-    product tell the state in its middle.
-    """
-    if len(matrices) == 1:
-        return [int(matrices[0][0].argmax())]
-    pairs = list(zip(matrices[::2], matrices[1::2]))
-    products = [(left[:, :, None] + right).max(1) for left, right in pairs]
-    outer = boundary_states(products + matrices[2 * len(pairs) :])
-    states = []
-    for (left, right), entry, leaving in zip(pairs, [0, *outer], outer):
-        states += [int((left[entry] + right[:, leaving]).argmax()), leaving]
-    return states + outer[len(pairs) :]
+
+def _max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left[:, :, None] + right).max(1)
 
 
 def _scanned(docs: DataFrame, pieces: Broadcast, size: int) -> DataFrame:
@@ -88,7 +95,7 @@ def _scanned(docs: DataFrame, pieces: Broadcast, size: int) -> DataFrame:
     def chunks_of(texts: pa.Array) -> pa.Array:
         return pa.array([_cut(pieces.value.normalise(text), size, margin) for text in texts.to_pylist()], _CHUNKS)
 
-    @F.arrow_udf("scores array<double>, reach array<bigint>")
+    @F.arrow_udf("scores array<double>, ranks array<smallint>, reach array<bigint>")
     def transfer_matrix(before: pa.Array, body: pa.Array, after: pa.Array) -> pa.Array:
         return _transfers(pieces.value, before.to_pylist(), body.to_pylist(), after.to_pylist())
 
@@ -132,13 +139,16 @@ def _transfers(pieces: Pieces, before: list[str], bodies: list[str], after: list
     texts = list(map("".join, zip(before, bodies, after)))
     leading, sizes, trailing = (np.array(list(map(len, column))) for column in (before, texts, after))
     found = [
-        (matrix.ravel(), reach)
+        tuple(map(np.ravel, transfer))
         for part in bounded_slices(sizes, 1 << 12)
-        for matrix, reach in Lattice(pieces, texts[part]).transfer_matrices(leading[part], trailing[part])
+        for transfer in Lattice(pieces, texts[part]).transfer_matrices(leading[part], trailing[part])
     ]
     return pa.array(found, _TRANSFER)
 
 
-def _reaches(transfers: list[dict]) -> list[int]:
-    states = boundary_states([np.reshape(chunk["scores"], (-1, len(chunk["reach"]))) for chunk in transfers])
-    return [chunk["reach"][state] for chunk, state in zip(transfers, states)]
+def _reaches(chunks: list[dict]) -> list[int]:
+    transfers = [
+        Transfer(np.reshape(scores, (-1, len(reach))), np.reshape(ranks, (-1, len(reach))), reach)
+        for scores, ranks, reach in map(dict.values, chunks)
+    ]
+    return [transfer.reach[state] for transfer, state in zip(transfers, boundary_states(transfers))]
