@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from hirelake.vocabulary import LEVEL_CUES
 
 LEVELS = list(LEVEL_CUES)
 
-# Each trait is one feature. The commonest are used, which bounds the size of a model but not its rows.
-MAX_TRAITS = 1_024
-MIN_POSTINGS_PER_TRAIT = 5
+# Every trait counts, hashed to one of a model's features. There are many times as many features as traits, so
+# that few share one, up to a number that bounds the size of a model.
+_FEATURES_PER_TRAIT = 64
+_MAX_FEATURES = 1 << 22
 
 # The weight of the penalty on coefficients, in postings, so that it fades as the training set grows.
 _PRIOR_POSTINGS = 10
@@ -57,9 +58,9 @@ def estimate_salaries(
     )
     train = rows.where(F.col("split") == "train")
     size, least, mean, greatest = train.agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label")).first()
-    encoder = _trait_encoder().fit(train)
-    if encoder.vocabulary and least < greatest:
-        ridge = LinearRegression(regParam=_PRIOR_POSTINGS / size, standardization=False, solver="normal")
+    if size and least < greatest:
+        encoder = _trait_encoder(train)
+        ridge = LinearRegression(regParam=_PRIOR_POSTINGS / size, standardization=False, solver="l-bfgs")
         fitted = ridge.fit(encoder.transform(train)).transform(encoder.transform(rows))
         estimate = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
     else:
@@ -112,7 +113,7 @@ def infer_levels(postings: DataFrame, links: DataFrame, test_from: date, keep: M
     if size:
         rows = rows.withColumn("log_pay", F.coalesce(F.col("log_pay") - (typical_pay or 0.0), F.lit(0.0)))
         stages = [
-            _trait_encoder().setOutputCol("trait_vector"),
+            _trait_encoder(train).setOutputCol("trait_vector"),
             VectorAssembler(inputCols=["log_pay", "skills", "trait_vector"], outputCol="features"),
             LogisticRegression(family="multinomial", regParam=1 / size, tol=1e-4),
         ]
@@ -145,9 +146,9 @@ def cluster_profiles(
     """
     members = keep(_with_skill_ids(postings.select("job_id"), links, "inner"))
     profiles = keep(members.groupBy("skill_ids").agg(F.count("*").alias("postings")))
-    encoder = CountVectorizer(inputCol="skill_ids", outputCol="features", binary=True).fit(profiles)
-    if encoder.vocabulary:
-        points = encoder.transform(profiles)
+    if skills := profiles.select(F.explode("skill_ids")).distinct().count():
+        encoder = CountVectorizer(inputCol="skill_ids", outputCol="features", binary=True, vocabSize=skills)
+        points = encoder.fit(profiles).transform(profiles)
         starts = [KMeans(k=clusters, weightCol="postings", seed=seed) for seed in range(restarts)]
         fitted = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
         assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
@@ -193,7 +194,7 @@ def _common_traits() -> Column:
     return F.concat(F.coalesce("skill_ids", F.array()), F.array(_trait("work_mode")), _words("location"))
 
 
-def _trait_encoder() -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, minDF=MIN_POSTINGS_PER_TRAIT, binary=True
-    )
+def _trait_encoder(train: DataFrame) -> HashingTF:
+    (traits,) = train.select(F.explode("traits").alias("trait")).agg(F.approx_count_distinct("trait")).first()
+    features = min(1 << (_FEATURES_PER_TRAIT * traits).bit_length(), _MAX_FEATURES)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True)

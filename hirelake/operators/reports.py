@@ -121,9 +121,14 @@ def work_mode_share(postings: DataFrame) -> DataFrame:
 
 
 def daily_load_volume(postings: DataFrame, latest_dates: int = 30) -> DataFrame:
-    """Postings, distinct employers and mean skill count for each of the latest load dates."""
+    """Postings, distinct employers and mean skill count for each of the latest load dates.
+
+    Those dates are found first, from their column alone, so that the scan skips all earlier postings.
+    """
+    dates = postings.select("load_date").distinct().orderBy(F.desc("load_date")).limit(latest_dates)
     return (
-        postings.groupBy("load_date")
+        postings.where(F.col("load_date") >= dates.agg(F.min("load_date")).scalar())
+        .groupBy("load_date")
         .agg(
             F.count("*").alias("jobs_loaded"),
             F.count_distinct("company_id").alias("companies"),

@@ -4,6 +4,7 @@ A posting's set of skills is bounded by the skill dimension, and far fewer sets
 postings are first counted per distinct set, and the combinatorial work is done once per set.
 """
 
+import json
 import math
 from fractions import Fraction
 
@@ -83,26 +84,26 @@ def learning_order(named_links: DataFrame, keep: Materialise = materialise) -> D
     """The greedy order of skills in which each one brings the most further postings within reach.
 
     A posting is within reach once all its skills are learned. Ties go to the skill that more postings
-    name, then to the lower name. Each step is one aggregation, of which only the winner is fetched.
+    name, then to the lower name.
+
+    Two counts per skill are fetched once, as many as the result has rows. After that a step looks up only the sets
+    that hold its skill, in a table sorted by skill, and none if the skill completes all of them.
     """
-    profiles = keep(skill_profiles(named_links))
-    learned: list[str] = []
+    by_skill = skill_profiles(named_links).withColumn("skill", F.explode("skills"))
+    index = keep(by_skill.repartitionByRange("skill", F.xxhash64("skills")).sortWithinPartitions("skill"))
+    alone = F.sum(F.when(F.size("skills") == 1, F.col("postings")).otherwise(0))
+    counts = index.groupBy("skill").agg(alone, F.sum("postings")).collect()
+    gains, mentions = ({row.skill: row[column] for row in counts} for column in (1, 2))
+
     steps, total_reached = [], 0
-    while True:
-        missing = F.array_except("skills", F.lit(learned).cast("array<string>"))
-        best = (
-            profiles.select("postings", missing.alias("missing"))
-            .select("*", F.explode("missing").alias("skill"))
-            .groupBy("skill")
-            .agg(
-                F.sum(F.when(F.size("missing") == 1, F.col("postings")).otherwise(0)).alias("reached"),
-                F.sum("postings").alias("mentions"),
-            )
-            .orderBy(F.desc("reached"), F.desc("mentions"), "skill")
-            .first()
-        )
-        if best is None:
-            return small_table(named_links.sparkSession, LEARNING_STEPS, steps)
-        learned.append(best.skill)
-        total_reached += best.reached
-        steps.append((len(learned), best.skill, best.reached, total_reached))
+    while gains:
+        best = min(gains, key=lambda skill: (-gains[skill], -mentions[skill], skill))
+        total_reached += (reached := gains.pop(best))
+        steps.append((len(steps) + 1, best, reached, total_reached))
+        if reached < mentions[best]:
+            learned = F.from_json(F.lit(json.dumps([step[1] for step in steps])), "array<string>")
+            affected = index.where(F.col("skill") == best).withColumn("missing", F.array_except("skills", learned))
+            one_short = affected.where(F.size("missing") == 1).groupBy(F.get("missing", 0)).sum("postings")
+            for skill, postings in one_short.collect():
+                gains[skill] += postings
+    return small_table(named_links.sparkSession, LEARNING_STEPS, steps)

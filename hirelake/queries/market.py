@@ -39,12 +39,15 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_skill_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Every stack of skills that at least 1% of postings ask for, with its lift over chance."""
-    return skill_sets.frequent_sets(named_links(read_table(spark, folder, LINKS), read_table(spark, folder, SKILLS)))
+    links = named_links(read_table(spark, folder, LINKS), read_table(spark, folder, SKILLS))
+    with scratch_tables(spark) as keep:
+        return materialise(skill_sets.frequent_sets(links, keep=keep))
 
 
 def skill_learning_order(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to learn skills so that each next one opens the most further postings."""
-    return skill_sets.learning_order(read_star(spark, folder).skill_postings())
+    with scratch_tables(spark) as keep:
+        return skill_sets.learning_order(read_star(spark, folder).skill_postings(), keep)
 
 
 def predict_salary(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,5 +80,5 @@ def _publish(spark: SparkSession, name: str, scored: models.Scored) -> DataFrame
             lambda: transaction.replace("evaluation", scored.evaluation),
         )
     if logger.isEnabledFor(logging.INFO):
-        logger.info("%s, stored in %s: %s", name, store.root, [row.asDict() for row in evaluation.collect()])
+        logger.info("%s, stored in %s, begins: %s", name, store.root, [row.asDict() for row in evaluation.take(20)])
     return predictions

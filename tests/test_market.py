@@ -144,6 +144,18 @@ def test_inferred_levels_beat_the_most_frequent_one_on_held_out_postings(spark,
     assert (test.experience_level == test.predicted_level).mean() >= baseline + 0.2
 
 
+def test_a_rare_skill_moves_the_estimate_among_thousands_of_commoner_traits(spark):
+    def posting(number, salary, *skills):
+        title = " ".join(f"w{number % 300}x{word}" for word in range(5))
+        return {"title": title, "salary_avg": salary, "skills": skills, "load_date": date(2024, 1, 1)}
+
+    postings = [posting(0, None), posting(0, None, "rare")] + [posting(n, Decimal(200_000), "rare") for n in (1, 2, 3)]
+    star = star_of_postings(spark, postings + [posting(number, Decimal(50_000)) for number in range(1_800)])
+    estimates = models.estimate_salaries(star.postings, star.links, date(2024, 12, 1)).predictions
+    without, with_skill = values(estimates.where("split = 'unlabelled'"), "job_id", "predicted_salary")
+    assert with_skill[1] > 1.01 * without[1]
+
+
 def test_role_families_explain_much_of_the_variance_in_skills(spark, tables):
     clusters = market.cluster_skill_profiles(spark, tables).toPandas().set_index("job_id")
     links = pd.read_parquet(f"{tables}/bridge_job_skill.parquet")
