@@ -11,7 +11,7 @@ from hirelake.plans import features as feature_job
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import work_folder
-from hirelake.sources.tables import read_table, use_all_cores
+from hirelake.sources.tables import read_table
 from hirelake.vocabulary import SKILL_TERMS, Labels, revise
 
 # A revision of the skill vocabulary that is under consideration.
@@ -28,7 +28,7 @@ PROPOSED_SKILL_TERMS = revise(
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return use_all_cores(read_table(spark, folder, "processed_postings"))
+    return read_table(spark, folder, "processed_postings")
 
 
 def _per_posting(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -29,12 +29,3 @@ def small_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -
     """A few rows as a table. They travel as one JSON literal, which needs no Python worker to unpack."""
     text = json.dumps([dict(zip(schema, row)) for row in rows], default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan with fewer splits than there are cores, ahead of costly per-row work.
-
-    Large inputs have enough splits and are returned as they are, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
