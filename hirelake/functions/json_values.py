@@ -4,9 +4,13 @@ A cast is not a type check: Spark casts JSON ``true`` and ``"12"`` to numbers. T
 give a value only if JSON itself holds that type.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.schemas import ddl
+
 # Spark's name for a variant's type -> JSON's name for it.
 _JSON_TYPES = (
     "STRING:string,BIGINT:number,DECIMAL:number,DOUBLE:number,"
@@ -16,25 +20,60 @@ _JSON_TYPES = (
 # How zero, false and the empty containers print. Boards send them in place of a missing value.
 _PLACEHOLDERS = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
-_END_MARK = "end-of-document-7c1e94d2"
+_END_MARK = "end_of_document_7c1e94d2"
 
+# Spark builds a variant by recursion, and deeper nesting could overflow a task's stack.
+MAX_DEPTH = 1_500
+_UNLIMITED = 2**31 - 1
 
-def parse_document(text: Column | str, schema: str) -> Column:
-    """``text`` read by ``schema``, or null unless it is exactly one JSON value of that shape.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed inside an array
-    whose next element must be an end mark. The result is a one-row generator for use in ``select`` or
-    ``withColumn``: filters cannot be pushed through it, which would repeat the parsing.
+def parse_object(text: Column | str, fields: Mapping[str, str], max_depth: int = MAX_DEPTH) -> Column:
+    """The ``fields`` of ``text``, or null unless it is exactly one JSON object in which they have those types.
 
-    A variant holds at most 128 MB; a larger document gives null too.
+    The object may have any size. A variant holds up to 128 MB, so ``array<variant>`` limits only each element.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    kind = f"struct<{ddl({**fields, _END_MARK: 'int'})}>"
+    return _parse(text, kind, f'{{"{_END_MARK}":1}}', lambda mark: mark[_END_MARK] == 1, max_depth)
+
+
+def is_object(text: Column | str) -> Column:
+    """Whether ``text`` is exactly one JSON object, however large and deep."""
+    return parse_object(text, {}, _UNLIMITED).isNotNull()
+
+
+def parse_members(text: Column | str) -> Column:
+    """A short ``text`` as a map of variants, or null unless it is exactly one JSON object."""
+    value = _parse(text, "variant", f'"{_END_MARK}"', lambda mark: mark.try_cast("string") == _END_MARK)
+    return value.try_cast("map<string, variant>")
+
+
+def array_length(text: Column | str) -> Column:
+    """The number of elements in ``text``, or null unless it is exactly one JSON array. It may have any size."""
+    readings = (
+        _parse(text, f"array<{kind}>", f'["{_END_MARK}"]', lambda mark: F.get(mark, 0).try_cast("string") == _END_MARK)
+        for kind in ("variant", "string")
+    )
+    return F.coalesce(*map(F.array_size, readings))
+
+
+def _parse(
+    text: Column | str, kind: str, mark: str, is_mark: Callable[[Column], Column], max_depth: int = MAX_DEPTH
+) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text is read in a list with an end mark."""
+    options = {
+        "allowSingleQuotes": False,
+        "allowNonNumericNumbers": False,
+        "maxStringLen": _UNLIMITED,
+        "maxNumLen": _UNLIMITED,
+        "maxNestingDepth": max_depth,
+        "columnNameOfCorruptRecord": "unread",
+    }
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f",{mark}]}}"))
 
-    def first_value(document: Column) -> Column:
-        alone = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-        return F.when(alone, F.try_variant_get(document, "$[0]", schema))
+    def first_item(parsed: Column) -> Column:
+        return F.when(parsed["unread"].isNull() & is_mark(F.get(parsed["items"], 1)), F.get(parsed["items"], 0))
 
-    return F.explode(F.transform(F.array(enclosed), first_value))
+    return F.transform(F.array(F.from_json(enclosed, f"items array<{kind}>, unread string", options)), first_item)[0]
 
 
 def member(value: Column | str, path: str, kind: str = "variant") -> Column:

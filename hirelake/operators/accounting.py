@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.dedup import RECORD_KEY, with_fingerprints
-from hirelake.operators.envelopes import flatten, open_envelopes
+from hirelake.operators.envelopes import records_of
 from hirelake.operators.normalise import Fallbacks, normalise
+from hirelake.sources.scratch import Materialise, materialise
 
 
-def file_contents(landed: DataFrame, fallbacks: Fallbacks | None = None) -> DataFrame:
-    """One normalised, fingerprinted row per raw record, and one row for each raw file without records."""
-    return with_fingerprints(normalise(flatten(open_envelopes(landed), keep_empty_files=True), fallbacks))
+def file_contents(landed: DataFrame, fallbacks: Fallbacks | None = None, keep: Materialise = materialise) -> DataFrame:
+    """One normalised, fingerprinted row per raw record, and one row for each raw file without records.
+
+    A record beyond the parser's limits is ``unreadable`` and has no fields.
+    """
+    records = records_of(landed, keep=keep, keep_empty_files=True)
+    flagged = records.withColumn("unreadable", F.col("record_pos").isNotNull() & F.col("record").isNull())
+    return with_fingerprints(normalise(flagged, fallbacks))
 
 
 def sightings_in(contents: DataFrame) -> DataFrame:
@@ -29,11 +35,12 @@ def as_batches(contents: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def transform_counts(contents: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per raw file: whether it is malformed, and its records ``fetched``, ``duplicates`` and ``written``."""
+    """Per raw file: whether it is malformed; its records ``fetched``, ``unreadable``, ``duplicates``, ``written``."""
     files = contents.groupBy("object_key").agg(
         F.min("landed_at").alias("landed_at"),
         F.bool_or("malformed").alias("malformed"),
         F.count("record_pos").alias("fetched"),
+        F.count_if("unreadable").alias("unreadable"),
     )
     written = F.coalesce("count", F.lit(0))
     return files.join(kept.groupBy("object_key").count(), "object_key", "left").select(
@@ -46,6 +53,7 @@ def file_outcomes(counts: DataFrame, verdicts: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("fetched") == 0, "empty")
+        .when(F.col("unreadable") == F.col("fetched"), "unreadable")
         .when(F.col("written") == 0, "all_duplicates")
         .when(F.col("accepted"), "loaded")
         .when(~F.col("accepted"), "rejected")
@@ -56,6 +64,7 @@ def file_outcomes(counts: DataFrame, verdicts: DataFrame) -> DataFrame:
         "object_key",
         status.alias("status"),
         "fetched",
+        "unreadable",
         "duplicates",
         "written",
         F.coalesce("invalid", F.lit(0)).alias("invalid"),

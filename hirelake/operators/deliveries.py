@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import as_number, json_type, member
-from hirelake.operators.envelopes import flatten, open_envelopes
+from hirelake.functions.json_values import as_integer, as_number, json_type, member
+from hirelake.operators.envelopes import records_of
 from hirelake.operators.quality import SALARY_COLUMNS, QualityRules
 from hirelake.schemas import FEATURES, FEATURES_PREFIX, POSTING
+from hirelake.sources.scratch import Materialise, materialise
 
 # Field of a features record -> the JSON type it must have unless it is absent or null.
 FIELD_TYPES: Mapping[str, str] = {
@@ -23,10 +24,18 @@ FIELD_TYPES: Mapping[str, str] = {
     "source": "string",
 }
 
+# The further fields that a load stores, and so checks too. A list of skills may hold nulls.
+LOADED_TYPES: Mapping[str, str] = {
+    **FIELD_TYPES,
+    **dict.fromkeys(("url", "ingested_at", "feature_extracted_at", "experience_level", "work_mode"), "string"),
+    "skills": "strings",
+    "skill_count": "integer",
+}
+
 # Stands among the wrong types for a file that is not one JSON object.
 ENVELOPE = "envelope"
 
-DELIVERY_RULES = QualityRules(typed_fields=(*FIELD_TYPES, ENVELOPE))
+DELIVERY_RULES = QualityRules(typed_fields=(*LOADED_TYPES, ENVELOPE))
 
 
 def type_errors(landed: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
@@ -36,7 +45,7 @@ def type_errors(landed: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES)
         for name, kind in field_types.items()
     ]
     return (
-        flatten(open_envelopes(landed, FEATURES_PREFIX))
+        records_of(landed, FEATURES_PREFIX)
         .select("object_key", "record_pos", F.inline(F.array(*fields)))
         .withColumn("actual", json_type("value"))
         .where(~F.col("actual").isin(F.col("expected"), "null"))
@@ -44,19 +53,28 @@ def type_errors(landed: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES)
     )
 
 
-def delivered_features(landed: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+def delivered_features(landed: DataFrame, keep: Materialise = materialise) -> DataFrame:
     """The delivered records as feature rows, each with the fields that have ``wrong_types``.
 
-    A malformed file gives one invalid row, so that the gate rejects and reports it.
+    A malformed file gives one invalid row, so that the gate rejects it. A file without records gives a row without
+    a position, so that the gate reports it too.
     """
-    contents = flatten(open_envelopes(landed, FEATURES_PREFIX), keep_empty_files=True)
     columns = {name: member("record", name, kind) for name, kind in (POSTING | FEATURES).items()}
     columns |= {name: as_number(member("record", name)) for name in SALARY_COLUMNS}
-    wrong = (F.when(~json_type(member("record", name)).isin(kind, "null"), name) for name, kind in field_types.items())
-    return contents.where(F.col("record_pos").isNotNull() | F.col("malformed")).select(
+    wrong = (F.when(_is_mistyped(member("record", name), kind), name) for name, kind in LOADED_TYPES.items())
+    return records_of(landed, FEATURES_PREFIX, keep, keep_empty_files=True).select(
         F.col("object_key").alias("batch_id"),
-        F.coalesce("record_pos", F.lit(0)).alias("record_pos"),
+        F.when(F.col("malformed"), 0).otherwise(F.col("record_pos")).alias("record_pos"),
         "landed_at",
         *(column.alias(name) for name, column in columns.items()),
         F.array_compact(F.array(*wrong, F.when(F.col("malformed"), ENVELOPE))).alias("wrong_types"),
     )
+
+
+def _is_mistyped(value: Column, kind: str) -> Column:
+    if kind == "strings":
+        elements = value.try_cast("array<variant>")
+        return _is_mistyped(value, "array") | F.exists(elements, lambda element: _is_mistyped(element, "string"))
+    if kind == "integer":
+        return (json_type(value) != "null") & as_integer(value).try_cast("int").isNull()
+    return ~json_type(value).isin(kind, "null")

@@ -1,37 +1,59 @@
 """Landed JSON files as envelopes and records. A malformed file is a row like any other, never an error."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.evaluation import once
-from hirelake.functions.json_values import as_integer, as_string, json_type, parse_document
+from hirelake.functions.json_values import as_integer, as_string, is_object, json_type, parse_object
 from hirelake.functions.times import key_date
-from hirelake.schemas import RAW_PREFIX
+from hirelake.operators.groups import first_of_each
+from hirelake.schemas import LANDED_FILES, RAW_PREFIX
+from hirelake.sources.scratch import Materialise, materialise
 
-# Records stay variants, which keep JSON types and tell an absent key from a null.
-ENVELOPE = "struct<ingested_at: variant, query: variant, location: variant, count: variant, records: array<variant>>"
+# Values stay variants, which keep JSON types and tell an absent key from a null.
+HEADER = dict.fromkeys(("ingested_at", "query", "location", "count"), "variant")
 
+# The records of a larger file are spread over the cluster, since the work on them outweighs splitting it.
+SPREAD_BYTES = 16 << 20
 
-def open_envelopes(landed: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """One row per file under ``prefix``, however often it was delivered, with its envelope's fields.
 
-    Redeliveries are dropped first: shuffling a body costs far less than parsing it once too often.
+def files_under(landed: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+    """The deliveries of the files in one zone."""
+    return landed.where(F.col("object_key").startswith(prefix)).select(*LANDED_FILES)
+
+
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """The earliest delivery of each file."""
+    return first_of_each(files, ["object_key"], [F.col("landed_at")], 1).drop("place")
+
+
+def open_envelopes(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its envelope's fields and its ``records``, one variant each.
+
+    A file may have any size. A record that no variant can hold is null, which leaves its neighbours alone; if
+    nesting beyond ``MAX_DEPTH`` keeps the records from being told apart, one null stands for them all.
     """
-    files = (
-        landed.where(F.col("object_key").startswith(prefix))
-        .groupBy("object_key")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("landed_at").alias("landed_at"),
-            F.min_by("body", "landed_at").alias("body"),
+
+    def part(name: str, kind: str) -> Column:
+        return parse_object("body", {name: kind})
+
+    def envelope(header: Iterable[Column], records: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(HEADER, header)), records.alias("records"))
+
+    def whole_or_by_parts(whole: Column) -> Column:
+        one_by_one = F.coalesce(
+            F.transform(part("records", "array<string>")["records"], lambda text: F.try_parse_json(text)),
+            F.when(part("records", "variant").isNull(), F.array(F.lit(None).cast("variant"))),
         )
-    )
-    return files.withColumn("envelope", parse_document("body", ENVELOPE)).select(
+        by_parts = F.when(is_object("body"), envelope((part(name, "variant")[name] for name in HEADER), one_by_one))
+        return F.when(whole.isNull(), by_parts).otherwise(envelope((whole[name] for name in HEADER), whole["records"]))
+
+    first_reading = F.array(parse_object("body", HEADER | {"records": "array<variant>"}))
+    return files.withColumn("envelope", F.explode(F.transform(first_reading, whole_or_by_parts))).select(
         "object_key",
         "landed_at",
-        "deliveries",
         F.col("envelope").isNull().alias("malformed"),
         as_string(F.col("envelope.ingested_at")).alias("ingested_at"),
         as_string(F.col("envelope.query")).alias("search_query"),
@@ -41,31 +63,43 @@ def open_envelopes(landed: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     )
 
 
-def describe_envelopes(envelopes: DataFrame) -> DataFrame:
-    """The envelopes with their folder's date and a check of the declared count, without their records."""
+def describe_envelopes(landed: DataFrame) -> DataFrame:
+    """Per raw file: its deliveries, its folder's date, its envelope's fields and a check of the declared count.
+
+    Redeliveries are merged once their records have been counted, so no body is shuffled.
+    """
     record_count = F.when(~F.col("malformed"), F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"))
-    return envelopes.select(
-        "object_key",
-        "deliveries",
-        key_date(F.col("object_key")).alias("zone_date"),
-        "malformed",
-        "ingested_at",
-        "search_query",
-        "search_location",
-        "declared_count",
-        record_count.alias("record_count"),
-        F.when(~F.col("malformed"), record_count.eqNullSafe(F.col("declared_count"))).alias("count_matches"),
+    fields = ("malformed", "ingested_at", "search_query", "search_location", "declared_count", "record_count")
+    counted = open_envelopes(files_under(landed)).withColumn("record_count", record_count)
+    return (
+        counted.groupBy("object_key")
+        .agg(F.count("*").alias("deliveries"), F.min_by(F.struct(*fields), "landed_at").alias("first"))
+        .select("object_key", "deliveries", key_date(F.col("object_key")).alias("zone_date"), "first.*")
+        .withColumn("count_matches", F.when(~F.col("malformed"), F.equal_null("record_count", "declared_count")))
     )
 
 
-def flatten(envelopes: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per ``record``, with its ``record_pos`` from 0 and the fields of its envelope.
+def records_of(
+    landed: DataFrame, prefix: str = RAW_PREFIX, keep: Materialise = materialise, keep_empty_files: bool = False
+) -> DataFrame:
+    """One row per ``record`` of the files under ``prefix``, with its ``record_pos`` from 0 and its envelope's fields.
 
-    With ``keep_empty_files``, a file without records gives one row whose position is null, so that a
-    single pass over the JSON accounts for both files and records.
+    A file counts once however often it was delivered. The redelivered keys are found from the key column and
+    stored, and only their bodies are shuffled. With ``keep_empty_files``, a file without records gives one row
+    whose position is null, so that a single pass over the JSON accounts for both files and records.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    return envelopes.select("*", explode("records").alias("record_pos", "record")).drop("records")
+
+    def flatten(chosen: DataFrame) -> DataFrame:
+        explode = F.posexplode_outer if keep_empty_files else F.posexplode
+        return open_envelopes(chosen).select("*", explode("records").alias("record_pos", "record")).drop("records")
+
+    files = files_under(landed, prefix)
+    repeated = keep(files.groupBy("object_key").count().where(F.col("count") > 1).select("object_key"))
+    marked = files.join(repeated.withColumn("repeated", F.lit(True)), "object_key", "left")
+    must_move = (F.col("repeated") | (F.octet_length("body") > SPREAD_BYTES)).eqNullSafe(True)
+    moved = flatten(first_deliveries(marked.where(must_move))).hint("rebalance", "object_key", "record_pos")
+    # The generator keeps Spark from planning the work on a record once for each side of the union.
+    return flatten(marked.where(~must_move)).union(moved).withColumn("record", once(F.col("record")))
 
 
 def schema_drift(records: DataFrame, known_keys: Collection[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.schemas import ROW_KEY
+from hirelake.sources.scratch import Materialise
 
 # Values within about 0.4% of each other share a bin of the histogram behind exact quantiles.
 _BINS_PER_E_FOLD = 256
@@ -32,13 +33,21 @@ def without_copies(postings: DataFrame) -> DataFrame:
     return first_of_each(postings, ROW_KEY, [F.col("landed_at")], 1).drop("place")
 
 
+def without_redeliveries(postings: DataFrame, keep: Materialise) -> DataFrame:
+    """``without_copies`` for rows with long texts: only the batches that hold a copy are shuffled."""
+    copies = postings.groupBy(ROW_KEY).count().where(F.col("count") > 1)
+    repeated = keep(copies.select("batch_id").distinct())
+    once, again = (postings.join(repeated, "batch_id", how) for how in ("left_anti", "left_semi"))
+    return once.union(without_copies(again))
+
+
 def count_distinct_rows(rows: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
     """Per group: its earliest ``landed_at``, and how many distinct rows meet each named condition.
 
     Positions within a batch are dense, so 64 of them share one bit mask. Copies set the same bit, and
     the shuffle carries about one row per batch instead of one per posting.
     """
-    bit = F.expr("shiftleft(1L, record_pos & 63)")
+    bit = F.expr("coalesce(shiftleft(1L, record_pos & 63), 0L)")
     masks = [F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
     earliest = F.min("landed_at").alias("landed_at")
     blocks = rows.groupBy(*dict.fromkeys([*by, "batch_id"]), F.shiftright("record_pos", 6)).agg(earliest, *masks)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import parse_document
+from hirelake.functions.evaluation import once
+from hirelake.functions.json_values import array_length
 from hirelake.functions.text import file_name_part, strip
 from hirelake.functions.times import day_folder_of, iso_text
 from hirelake.schemas import DAY_FOLDER
 
+_CALL = ["object_key", "response_id"]
+
 
 def judge_calls(responses: DataFrame) -> DataFrame:
     """Add each call's ``object_key``, its ``record_count`` and its ``failure``, which is null on success."""
@@ -26,32 +29,25 @@ def judge_calls(responses: DataFrame) -> DataFrame:
         F.date_format("run_at", "HHmmss"),
     )
     return (
-        responses.withColumn("records", parse_document("body", "array<variant>"))
-        .withColumns(
-            {
-                "search_term": strip("search_term"),
-                "search_location": strip("search_location"),
-                "record_count": F.array_size("records"),
-            }
-        )
+        responses.withColumn("record_count", once(array_length("body")))
+        .withColumns({"search_term": strip("search_term"), "search_location": strip("search_location")})
         .withColumns({"failure": failure, "object_key": object_key})
-        .drop("records")
     )
 
 
-def envelopes(calls: DataFrame) -> DataFrame:
-    """One single-line JSON envelope per key, from the latest successful call, with its day folder.
+def superseded_calls(calls: DataFrame) -> DataFrame:
+    """The successful calls for whose ``object_key`` a later one succeeded too."""
+    successes = calls.where(F.col("failure").isNull()).select(_CALL)
+    return successes.join(successes.groupBy("object_key").agg(F.max("response_id")).toDF(*_CALL), _CALL, "left_anti")
+
+
+def envelopes(calls: DataFrame, superseded: DataFrame) -> DataFrame:
+    """One single-line JSON envelope per successful call that is not ``superseded``, with its day folder.
 
     The board's array is spliced in as text, so that key order and number formats survive. In valid JSON
     a line break can only stand between tokens, where a space means the same.
     """
-    answer = F.struct("run_at", "search_term", "search_location", "record_count", "body")
-    latest = (
-        calls.where(F.col("failure").isNull())
-        .groupBy("object_key")
-        .agg(F.max_by(answer, "response_id").alias("answer"))
-        .select("object_key", "answer.*")
-    )
+    latest = calls.where(F.col("failure").isNull()).join(superseded, _CALL, "left_anti")
     header = F.struct(
         "object_key",
         iso_text("run_at").alias("ingested_at"),

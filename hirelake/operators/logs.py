@@ -6,7 +6,8 @@ Lines are narrowed to a few columns before repeated deliveries are dropped, so t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import as_integer, as_number, as_string, member, parse_document
+from hirelake.functions.evaluation import once
+from hirelake.functions.json_values import as_integer, as_number, as_string, member, parse_members
 
 ERROR_LEVEL = "ERROR"
 
@@ -17,7 +18,7 @@ METRIC_METADATA = "_aws"
 def _records_mentioning(lines: DataFrame, word: str) -> DataFrame:
     """Parse into ``record`` only the lines that can hold the word, plainly or through a JSON escape."""
     candidates = lines.where(F.col("line").contains(word) | F.col("line").contains(r"\u00"))
-    return candidates.withColumn("record", parse_document("line", "map<string, variant>"))
+    return candidates.withColumn("record", once(parse_members("line")))
 
 
 def _field(name: Column | str) -> Column:

@@ -1,14 +1,11 @@
 """Set-based upserts into the star schema. Applying the same rows twice equals applying them once."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import clean
 from hirelake.functions.times import iso_instant
-from hirelake.schemas import DIM_COMPANY, DIM_SKILL, FACT_JOB_POSTING, ROW_KEY
+from hirelake.schemas import DIM_COMPANY, DIM_SKILL, FACT_JOB_POSTING, POSTING_ORIGINS, ROW_KEY
 from hirelake.star import StarSchema, named_links
 from hirelake.vocabulary import UNKNOWN
 
@@ -33,9 +30,9 @@ _ID_SEQUENCES = 1024
 
 
 def fact_rows(loadable: DataFrame) -> DataFrame:
-    """Valid feature rows in the types of the fact table, with ``company_name`` in place of an id.
+    """Feature rows in the types of the fact table, with ``company_name`` in place of an id.
 
-    Invalid rows must be removed first, since an absurd salary does not fit the money type.
+    A salary that does not fit the money type becomes null; the default rules reject such a row anyway.
     """
     money = ("salary_min", "salary_max", "salary_avg")
     times = ("posted_at", "ingested_at", "feature_extracted_at")
@@ -46,7 +43,7 @@ def fact_rows(loadable: DataFrame) -> DataFrame:
             "work_mode": F.coalesce("work_mode", F.lit(UNKNOWN)),
             "skill_count": F.coalesce("skill_count", F.lit(0)),
             "load_date": F.to_date("landed_at"),
-            **{name: F.col(name).cast(FACT_JOB_POSTING[name]) for name in money},
+            **{name: F.col(name).try_cast(FACT_JOB_POSTING[name]) for name in money},
             **{name: iso_instant(F.col(name)) for name in times},
         }
     )
@@ -56,32 +53,28 @@ def _company_name() -> Column:
     return F.coalesce(clean("company"), F.lit(UNKNOWN_COMPANY))
 
 
-def new_companies(loadable: DataFrame, companies: DataFrame, referrers: Sequence[DataFrame] = ()) -> DataFrame:
-    """Dimension rows for the employers that ``companies`` lacks. Names compare exactly.
+def new_companies(rows: DataFrame, companies: DataFrame, above: Column | int = 0) -> DataFrame:
+    """Dimension rows for the employers of the fact ``rows`` that ``companies`` lacks. Names compare exactly.
 
-    New ids lie above every ``company_id`` in the dimension and in the ``referrers``, so that a posting
-    whose company has gone missing is never adopted by a new one.
+    New ids lie above those of the dimension and ``above``. Give the highest id that any posting refers to, so that
+    one whose company has gone missing is never adopted by a new one.
     """
-    mentions = loadable.select(_company_name().alias("company_name"), "landed_at")
-    return _new_members(mentions, companies, "company_name", "company_id", referrers).select(*DIM_COMPANY)
+    return _new_members(rows, companies, "company_name", "company_id", above).select(*DIM_COMPANY)
 
 
-def new_skills(loadable: DataFrame, skills: DataFrame, referrers: Sequence[DataFrame] = ()) -> DataFrame:
+def new_skills(rows: DataFrame, skills: DataFrame, above: Column | int = 0) -> DataFrame:
     """Dimension rows for the skills that ``skills`` lacks, numbered like ``new_companies``."""
-    added = _new_members(_skill_mentions(loadable), skills, "skill_name", "skill_id", referrers)
+    added = _new_members(skill_mentions(rows), skills, "skill_name", "skill_id", above)
     return added.withColumn("category", F.lit(None).cast("string")).select(*DIM_SKILL)
 
 
-def _skill_mentions(loadable: DataFrame) -> DataFrame:
-    mentions = loadable.select("job_id", "landed_at", F.explode("skills").alias("skill_name"))
-    return mentions.where(F.col("skill_name").isNotNull())
+def skill_mentions(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``skill_name`` that it lists."""
+    return rows.withColumn("skill_name", F.explode("skills")).where(F.col("skill_name").isNotNull())
 
 
-def _new_members(
-    mentions: DataFrame, dimension: DataFrame, name: str, key: str, referrers: Sequence[DataFrame]
-) -> DataFrame:
-    ids_in_use = reduce(DataFrame.union, (table.select(key) for table in (dimension, *referrers)))
-    first_free_id = F.greatest(ids_in_use.select(F.max(key)).scalar(), F.lit(0)) + 1
+def _new_members(mentions: DataFrame, dimension: DataFrame, name: str, key: str, above: Column | int) -> DataFrame:
+    first_free_id = F.greatest(dimension.select(F.max(key)).scalar(), F.lit(above), F.lit(0)) + 1
     unseen = (
         mentions.groupBy(name)
         .agg(F.min("landed_at").alias("created_at"))
@@ -101,33 +94,56 @@ def new_links(loadable: DataFrame, links: DataFrame, skills: DataFrame) -> DataF
     ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
     mentioned, stored = (
         named.join(ids, "skill_name").select("job_id", "skill_id")
-        for named in (_skill_mentions(loadable), named_links(links, skills))
+        for named in (skill_mentions(loadable), named_links(links, skills))
     )
     return mentioned.distinct().join(stored, ["job_id", "skill_id"], "left_anti")
 
 
-def upsert_postings(stored: DataFrame, incoming: DataFrame, companies: DataFrame) -> DataFrame:
-    """``stored`` after applying the ``incoming`` fact rows in load order. ``companies`` must know them all.
+def changed_postings(
+    stored: DataFrame, incoming: DataFrame, companies: DataFrame, in_landing_order: bool = False
+) -> DataFrame:
+    """The new state of each posting that the ``incoming`` fact rows name. ``companies`` must know them all.
 
-    Only a posting's first and last incoming row matter. Both are picked before the shuffle as well as
-    after it, so a placeholder id on a large part of the rows causes no skew.
+    They apply in load order after the ``stored`` state, or with ``in_landing_order`` as if they and the rows behind
+    that state had been loaded together. Only a posting's first and last incoming row matter. Both are picked before
+    the shuffle as well as after it, so a placeholder id on a large part of the rows causes no skew.
     """
+    first_load, reloaded = F.struct("first_origin", *FIRST_LOAD_COLUMNS), F.struct("latest_origin", *RELOADED_COLUMNS)
     order = F.struct(*LOAD_ORDER, "company_id")
-    first_load, reloaded = F.struct(*FIRST_LOAD_COLUMNS), F.struct(*RELOADED_COLUMNS)
     changes = (
-        incoming.join(companies.select("company_name", "company_id"), "company_name")
+        incoming.withColumns(dict.fromkeys(POSTING_ORIGINS, F.struct(*LOAD_ORDER)))
+        .join(companies.select("company_name", "company_id"), "company_name")
         .groupBy("job_id")
         .agg(F.min_by(first_load, order).alias("first"), F.max_by(reloaded, order).alias("last"))
     )
     existing = stored.select("job_id", first_load.alias("original"), reloaded.alias("current"))
+    kept, renewed = F.coalesce("original", "first"), F.col("last")
+    if in_landing_order:
+        kept = F.when(F.col("first.first_origin") < F.col("original.first_origin"), F.col("first")).otherwise(kept)
+        renewed = F.when(F.col("current.latest_origin") > renewed["latest_origin"], F.col("current")).otherwise(renewed)
     return (
-        existing.join(changes, "job_id", "full")
-        .select("job_id", F.coalesce("original", "first").alias("kept"), F.coalesce("last", "current").alias("new"))
-        .select("job_id", "kept.*", "new.*")
-        .select(*FACT_JOB_POSTING)
+        changes.join(existing, "job_id", "left")
+        .select("job_id", kept.alias("kept"), renewed.alias("renewed"))
+        .select("job_id", "kept.*", "renewed.*")
     )
 
 
+def batch_changes(incoming: DataFrame, stored: DataFrame, stored_links: DataFrame) -> DataFrame:
+    """Per batch, applied in load order: the postings ``inserted`` and ``updated``, and the ``links_added``."""
+    earliest = F.min(F.struct(*LOAD_ORDER))["batch_id"].alias("batch_id")
+    link = ["job_id", "skill_name"]
+    counted = {
+        "applied": incoming.select(ROW_KEY).distinct(),
+        "inserted": incoming.groupBy("job_id").agg(earliest).join(stored, "job_id", "left_anti"),
+        "links_added": skill_mentions(incoming).groupBy(link).agg(earliest).join(stored_links, link, "left_anti"),
+    }
+    applied, *others = (rows.groupBy("batch_id").agg(F.count("*").alias(name)) for name, rows in counted.items())
+    for other in others:
+        applied = applied.join(other, "batch_id", "left")
+    updated = (F.col("applied") - F.col("inserted")).alias("updated")
+    return applied.fillna(0).select("batch_id", "inserted", updated, "links_added")
+
+
 def postings_overview(star: StarSchema) -> DataFrame:
     """The fact table free of surrogate ids: with ``company_name`` and ``link_count``, its named skills."""
     link_counts = (

@@ -1,4 +1,7 @@
-"""Data quality: rules for single rows, and the gate that judges each batch as a whole."""
+"""Data quality: rules for single rows, and the gate that judges each batch as a whole.
+
+A row without a ``record_pos`` only announces its batch. That is how an empty file gets a verdict: it passes.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +17,7 @@ from hirelake.operators.groups import count_distinct_rows, first_of_each, join_g
 from hirelake.schemas import ROW_KEY
 
 SALARY_COLUMNS = ("salary_min", "salary_avg", "salary_max")
+FINDINGS = ("valid", "problems", "freshness", "warning")
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ def _with_verdict(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """The threshold applies to the rate as reported: with four decimals, halves going to the even digit."""
     return (
         counts.withColumn("invalid", F.col("total") - F.col("valid"))
-        .withColumn("pass_rate", F.bround(F.col("valid") / F.col("total"), 4))
+        .withColumn("pass_rate", F.coalesce(F.bround(F.try_divide("valid", "total"), 4), F.lit(1.0)))
         .withColumn("accepted", F.col("pass_rate") >= rules.min_pass_rate)
     )
 
@@ -107,7 +111,7 @@ def loadable_rows(rows: DataFrame, refused: DataFrame, rules: QualityRules = DEF
     Refused batches are few. Pass them as a stored table, and Spark broadcasts them for as long as their
     size allows instead of shuffling the rows.
     """
-    return rows.where(is_valid(rules)).join(refused, "batch_id", "left_anti")
+    return rows.where(F.col("record_pos").isNotNull() & is_valid(rules)).join(refused, "batch_id", "left_anti")
 
 
 def quality_reports(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -115,12 +119,16 @@ def quality_reports(rows: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
 
     An entry gives a row's ``record_pos``, ``job_id`` and ``problems``. Only the lists are capped.
     """
-    checked = with_freshness(validate(rows, rules), rules)
+    return reports_on(with_freshness(validate(rows, rules), rules), rules)
+
+
+def reports_on(checked: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """``quality_reports`` for rows that have the ``FINDINGS`` of ``validate`` and ``with_freshness`` already."""
     conditions = {"total": F.lit(True), "valid": F.col("valid"), "warning_count": F.col("warning")}
     verdicts = _with_verdict(count_distinct_rows(checked, ["batch_id"], conditions), rules)
 
     problems = F.when(F.col("valid"), F.array("freshness")).otherwise(F.col("problems"))
-    flagged = checked.where(~F.col("valid") | F.col("warning"))
+    flagged = checked.where(F.col("record_pos").isNotNull() & (~F.col("valid") | F.col("warning")))
     entries = flagged.select(*ROW_KEY, "valid", "job_id", problems.alias("problems")).distinct()
     entry = F.struct("record_pos", "job_id", "problems")
     listed = (

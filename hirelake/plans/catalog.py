@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.times import day_folder_of, key_date
 from hirelake.operators import reports, trends
-from hirelake.operators.envelopes import open_envelopes
+from hirelake.operators.envelopes import files_under, first_deliveries, open_envelopes
 from hirelake.plans.monitoring import lake_metrics
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, TRENDS, trend_history
 from hirelake.sources.lake import Lake
-from hirelake.star import StarSchema
+from hirelake.star import POSTINGS, StarSchema
 
 # The fields of a board record that the raw view shows as typed columns.
 RAW_RECORD_FIELDS = ("id", "title", "company", "location", "description", "salary", "posted_at", "source", "url")
@@ -52,7 +52,7 @@ def lake_views(lake: Lake, raw_days: Collection[str] | None = None) -> dict[str,
     named = views(*zones, lake.warehouse.star(), trend_history(lake.trends))
     named["metric_points"] = lake_metrics(lake)
     for snapshot in (store.snapshot() for store in lake.stores()):
-        named |= {name: snapshot.read(name) for name in snapshot.tables}
+        named |= {name: snapshot.read(name) for name in snapshot.tables if name != POSTINGS}
     return named
 
 
@@ -66,7 +66,7 @@ def register(named: Mapping[str, DataFrame], aliases: Mapping[str, str] | None =
 def _raw_view(landed: DataFrame) -> DataFrame:
     record = ", ".join(f"{name}: string" for name in RAW_RECORD_FIELDS)
     return (
-        open_envelopes(landed)
+        open_envelopes(first_deliveries(files_under(landed)))
         .withColumnsRenamed({"search_query": "query", "search_location": "location", "declared_count": "count"})
         .withColumn("json_records", F.col("records"))
         .withColumn("records", F.transform("records", lambda value: value.try_cast(f"struct<{record}>")))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.ingest import envelopes, judge_calls, run_totals
+from hirelake.operators.ingest import envelopes, judge_calls, run_totals, superseded_calls
 from hirelake.session import concurrently
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import scratch_tables
@@ -23,13 +23,16 @@ class IngestReport:
 
 
 def ingest(responses: DataFrame, lake: Lake) -> IngestReport:
-    """Land each successful answer as one JSON envelope. Failed calls stop nothing; a rerun adds nothing."""
+    """Land each successful answer as one JSON envelope. Failed calls stop nothing; a rerun adds nothing.
+
+    Which answer wins a key is decided without the bodies, so that they move only once, to their day folder.
+    """
     with scratch_tables(lake.spark) as keep, lake.ingest_state.transaction() as transaction:
-        calls, logged = keep(judge_calls(responses)), transaction.base
-        failed = calls.where(F.col("failure").isNotNull()).drop("body", "record_count", "object_key")
+        calls, logged = keep(judge_calls(responses).drop("body")), transaction.base
+        failed = calls.where(F.col("failure").isNotNull()).drop("record_count", "object_key")
         concurrently(
             lake.spark,
-            lambda: lake.raw.append_envelopes(envelopes(calls)),
+            lambda: lake.raw.append_envelopes(envelopes(judge_calls(responses), keep(superseded_calls(calls)))),
             lambda: transaction.replace(RUN_LOG, logged.overlaid(run_totals(calls), RUN_LOG, "run_at")),
             lambda: transaction.append(FAILED_CALLS, logged.unlisted(failed, FAILED_CALLS, "run_at", "response_id")),
         )

@@ -2,37 +2,51 @@
 
 import logging
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators import merge
+from hirelake.operators import merge, quality
 from hirelake.operators.accounting import loaded_rows
 from hirelake.operators.deliveries import DELIVERY_RULES, delivered_features
 from hirelake.operators.groups import without_copies
-from hirelake.operators.quality import (
-    DEFAULT_RULES,
-    QualityRules,
-    load_metrics,
-    loadable_rows,
-    quality_reports,
-    validate,
-)
-from hirelake.schemas import FACT_JOB_POSTING
+from hirelake.operators.quality import DEFAULT_RULES, QualityRules, validate
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Materialise, scratch_tables
-from hirelake.sources.store import Snapshot, TableStore, Transaction
-from hirelake.sources.warehouse import Warehouse, load_month, star_of, write_postings
-from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
+from hirelake.sources.store import TableStore, Transaction
+from hirelake.sources.warehouse import (
+    FOLD_EVERY,
+    StoredStar,
+    Warehouse,
+    append_postings,
+    fold_superseded,
+    highest_seeded_id,
+    stored_postings,
+    supersede,
+)
+from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, named_links
 
 logger = logging.getLogger(__name__)
 
 QUALITY_REPORTS = "quality_reports"
 LOAD_METRICS = "load_metrics"
+LOAD_CHANGES = "load_changes"
 VALIDATED_ROWS = "validated_postings"
 
 FIRST_ATTEMPT = "first"
 
+# The columns of a stored quality report that tell how its batch fared.
+VERDICT = {
+    "batch_id": "string",
+    "landed_at": "timestamp",
+    **dict.fromkeys(("total", "valid", "invalid"), "bigint"),
+    "pass_rate": "double",
+    "accepted": "boolean",
+    "attempt": "string",
+}
+CHANGES = {"batch_id": "string", **dict.fromkeys(("inserted", "updated", "links_added"), "bigint")}
+
 # Is told the names of tables as they are written. If it raises, the load stops and publishes nothing.
 Progress = Callable[[list[str]], None]
 
@@ -48,88 +62,103 @@ def load(
     rules: QualityRules = DEFAULT_RULES,
     attempt: str = FIRST_ATTEMPT,
     on_written: Progress = log_progress,
+    load_date: date | None = None,
+    in_landing_order: bool = False,
 ) -> DataFrame:
     """Load the batches that the warehouse has not judged yet, and return their quality reports.
 
-    The reports, with rows ``loaded`` and ``rejected``, and the load metrics are published together with
-    the four tables. They are also the record of what has been done: a batch that is delivered again adds
-    nothing and undoes no newer update. A rejected batch is judged anew only under another ``attempt``.
+    The reports, with rows ``loaded`` and ``rejected``, the load metrics and each batch's changes are published
+    together with the four tables. They are also the record of what has been done: a batch that is delivered again
+    adds nothing and undoes no newer update. A rejected batch is judged anew only under another ``attempt``.
+
+    Rows count as loaded on ``load_date``, by default the day they landed. They overwrite what earlier loads
+    stored, unless ``in_landing_order`` is set and that landed later. The input is read once.
     """
-    with warehouse.transaction() as transaction:
-        reports = transaction.append(QUALITY_REPORTS, _new_reports(features, transaction.base, rules, attempt))
+    with scratch_tables(warehouse.spark) as keep, warehouse.transaction() as transaction:
+        judged = transaction.base.read_or_empty(QUALITY_REPORTS, VERDICT)
+        settled = judged.where(F.col("accepted") | (F.col("attempt") == attempt)).select("batch_id")
+        typed = merge.fact_rows(quality.with_freshness(validate(features, rules), rules))
+        dated = typed.withColumn("load_date", F.lit(load_date)) if load_date else typed
+        checked = keep(dated.select(*merge.LOAD_ORDER, *merge.NAMED_FACT_COLUMNS, "skills", *quality.FINDINGS))
+
+        outcome = {"loaded": loaded_rows(), "rejected": F.col("total") - loaded_rows(), "attempt": F.lit(attempt)}
+        new_reports = quality.reports_on(checked, rules).join(settled, "batch_id", "left_anti")
+        reports = transaction.append(QUALITY_REPORTS, new_reports.withColumns(outcome))
+        accepted = checked.where("valid").join(reports.where("accepted"), "batch_id", "left_semi")
         concurrently(
             warehouse.spark,
-            lambda: transaction.append(LOAD_METRICS, load_metrics(reports)),
-            lambda: _merge_accepted(transaction, features, reports, rules, on_written),
+            lambda: transaction.append(LOAD_METRICS, quality.load_metrics(reports)),
+            lambda: _merge(transaction, accepted.dropna(subset="record_pos"), in_landing_order, on_written, keep),
         )
+        if transaction.pending.version % FOLD_EVERY == 0:
+            fold_superseded(transaction)
     return reports
 
 
-def _merge_accepted(
-    transaction: Transaction, features: DataFrame, reports: DataFrame, rules: QualityRules, on_written: Progress
+def _merge(
+    transaction: Transaction, rows: DataFrame, in_landing_order: bool, on_written: Progress, keep: Materialise
 ) -> None:
-    """The dimensions are stored first, so that postings and links refer to ids that no retry can change."""
-    accepted = reports.where("accepted")
-    if accepted.isEmpty():
-        return
-    spark, before = reports.sparkSession, star_of(transaction.base)
-    with scratch_tables(spark) as keep:
-        rejected_or_settled = features.select("batch_id").distinct().join(accepted, "batch_id", "left_anti")
-        rows = loadable_rows(features, keep(rejected_or_settled), rules)
-        (months, their_links), *_ = concurrently(
-            spark,
-            lambda: _affected(rows, before, keep),
-            lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, [before.postings])),
-            lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, [before.links])),
-        )
-        on_written([COMPANIES, SKILLS])
-
-        grown = star_of(transaction.pending)
-        stored = transaction.base.read_or_empty(POSTINGS, FACT_JOB_POSTING, months)
-        postings = merge.upsert_postings(stored, merge.fact_rows(rows), grown.companies)
-        concurrently(
-            spark,
-            lambda: write_postings(transaction, postings, months),
-            lambda: transaction.append(LINKS, merge.new_links(rows, their_links, grown.skills)),
-        )
-        on_written([POSTINGS, LINKS])
-
-
-def _affected(rows: DataFrame, star: StarSchema, keep: Materialise) -> tuple[list[str], DataFrame]:
-    """The months that gain a posting or lose a reloaded one, and the stored links of the arriving postings.
+    """The dimensions are stored first, so that postings and links refer to ids that no retry can change.
 
-    The arriving ids are stored so that Spark knows their size: a small load then only filters the fact
-    table and the bridge, without shuffling either.
+    The arriving ids are stored so that Spark knows their size: a small load then filters the fact table and the
+    bridge in one scan each, and shuffles and writes only what it changes.
     """
-    arrivals = keep(rows.select("job_id", F.to_date("landed_at").alias("load_date")).distinct())
-    leaving = star.postings.join(arrivals, "job_id", "left_semi").select(arrivals.columns)
-    months = [month for (month,) in arrivals.union(leaving).select(load_month()).distinct().collect()]
-    return months, star.links.join(arrivals, "job_id", "left_semi")
-
-
-def _new_reports(features: DataFrame, stored: Snapshot, rules: QualityRules, attempt: str) -> DataFrame:
-    reports = quality_reports(features, rules).withColumns(
-        {"loaded": loaded_rows(), "rejected": F.col("total") - loaded_rows(), "attempt": F.lit(attempt)}
+    arrivals = keep(rows.select("job_id").distinct())
+    if arrivals.isEmpty():
+        return
+    base, before = transaction.base, StoredStar(transaction.base)
+    companies = merge.new_companies(rows, before.companies, highest_seeded_id(base, "company_id"))
+    skills = merge.new_skills(rows, before.skills, highest_seeded_id(base, "skill_id"))
+    replaced, their_links, *_ = concurrently(
+        rows.sparkSession,
+        lambda: keep(stored_postings(base).join(arrivals, "job_id", "left_semi")),
+        lambda: keep(before.links.join(arrivals, "job_id", "left_semi")),
+        lambda: transaction.append(COMPANIES, companies),
+        lambda: transaction.append(SKILLS, skills),
     )
-    if QUALITY_REPORTS not in stored:
-        return reports
-    settled = stored.read(QUALITY_REPORTS).where(F.col("accepted") | (F.col("attempt") == attempt))
-    return reports.join(settled.select("batch_id"), "batch_id", "left_anti")
+    on_written([COMPANIES, SKILLS])
+
+    grown = StoredStar(transaction.pending)
+    changes = merge.batch_changes(rows, replaced, named_links(their_links, grown.skills))
+    concurrently(
+        rows.sparkSession,
+        lambda: append_postings(transaction, merge.changed_postings(replaced, rows, grown.companies, in_landing_order)),
+        lambda: supersede(transaction, replaced),
+        lambda: transaction.append(LINKS, merge.new_links(rows, their_links, grown.skills)),
+        lambda: transaction.append(LOAD_CHANGES, changes),
+    )
+    on_written([POSTINGS, LINKS])
 
 
 def load_delivered(landed: DataFrame, warehouse: Warehouse, rules: QualityRules = DELIVERY_RULES) -> DataFrame:
     """``load`` for the JSON features files that other tools deliver, whose field types are checked too."""
     with scratch_tables(warehouse.spark) as keep:
-        return load(keep(delivered_features(landed)), warehouse, rules)
+        return load(delivered_features(landed, keep), warehouse, rules)
+
+
+def reload_rejected(features: DataFrame, warehouse: Warehouse, rules: QualityRules, day: date) -> DataFrame:
+    """Judge the rejected batches again under other rules, load those that now pass as of ``day``, and report.
+
+    Batches that were accepted before are left alone. Those that fail again can be reloaded under yet other rules;
+    under the same rules a second reload does nothing.
+    """
+    held_back = features.join(final_verdicts(warehouse).where(~F.col("accepted")), "batch_id", "left_semi")
+    return load(held_back, warehouse, rules, attempt=f"reload under {rules}", load_date=day)
 
 
 def final_verdicts(warehouse: Warehouse) -> DataFrame:
     """One quality report per batch: the one that accepted it, or else that of its best attempt."""
-    reports = warehouse.read(QUALITY_REPORTS)
+    reports = warehouse.snapshot().read_or_empty(QUALITY_REPORTS, VERDICT)
     best = F.max_by(F.struct(*reports.columns), F.struct("accepted", "pass_rate", "attempt"))
     return reports.groupBy("batch_id").agg(best.alias("report")).select("report.*")
 
 
+def load_log(warehouse: Warehouse) -> DataFrame:
+    """Per batch: its verdict, and the postings it inserted and updated and the links it added."""
+    verdicts = final_verdicts(warehouse).select("batch_id", "total", "invalid", "accepted")
+    return verdicts.join(warehouse.snapshot().read_or_empty(LOAD_CHANGES, CHANGES), "batch_id", "left").fillna(0)
+
+
 def split_valid_rows(
     features: DataFrame, store: TableStore, rules: QualityRules = DEFAULT_RULES
 ) -> tuple[DataFrame, DataFrame]:

@@ -16,3 +16,6 @@ RETENTION_DATE = date(2025, 4, 20)
 
 # The recovery drill loads the files that landed before this instant first, and then the others.
 SECOND_LOAD_FROM = datetime(2025, 3, 1, tzinfo=UTC)
+
+# The day on which rejected batches are reloaded.
+RELOAD_DATE = date(2025, 4, 21)

@@ -1,7 +1,8 @@
 """Loading, repairing, exporting and auditing the warehouse."""
 
 from contextlib import nullcontext, suppress
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,24 @@ from hirelake.operators import audits, merge, quality, reports
 from hirelake.operators.groups import without_copies
 from hirelake.plans import chain
 from hirelake.plans.export import export_star, exported_profile
-from hirelake.plans.load import load, load_delivered
+from hirelake.plans.load import load, load_delivered, reload_rejected
 from hirelake.plans.reporting import SKILL_DEMAND, refresh_changed_months
 from hirelake.plans.transform import seed_index
 from hirelake.queries.common import dry_run, lake_with_warehouse, loadable_features
-from hirelake.queries.dates import SECOND_LOAD_FROM
+from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.database import Database, embedded_database
-from hirelake.sources.scratch import materialise, work_folder
+from hirelake.sources.scratch import materialise, scratch_tables, work_folder
 from hirelake.sources.store import TableStore, Transaction
 from hirelake.sources.tables import read_table
-from hirelake.sources.warehouse import Warehouse, read_star
+from hirelake.sources.warehouse import Warehouse, outcomes_since, read_star
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS
 
 SERVING_URL_SETTING = "spark.hirelake.serving.url"
 
+# The rules under which rejected batches get a second chance.
+RELAXED_RULES = quality.QualityRules(required=("job_id", "title"), min_pass_rate=0.7)
+
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load job on the features zone, and return the fact table afterwards."""
@@ -57,14 +61,15 @@ def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_rejected_files(spark: SparkSession, folder: str, company_field: str = "employer.name") -> DataFrame:
     """Replay the rejected raw files with a further field for the company, and show which ones recover."""
-    outcomes, kept = dry_run(spark, folder)
-    rejected = materialise(outcomes.where(F.col("status") == "rejected"))
-    replayed = chain.replay_rejected(
-        read_table(spark, folder, "landed_files"),
-        kept.join(rejected, "object_key", "left_semi"),
-        Warehouse(spark, work_folder(spark, "replay")),
-        chain.Settings(fallbacks={"company": company_field}),
-    )
+    with scratch_tables(spark) as keep:
+        outcomes, kept = dry_run(spark, folder, keep)
+        rejected = materialise(outcomes.where(F.col("status") == "rejected"))
+        replayed = chain.replay_rejected(
+            read_table(spark, folder, "landed_files"),
+            kept.join(rejected, "object_key", "left_semi"),
+            Warehouse(spark, work_folder(spark, "replay")),
+            chain.Settings(fallbacks={"company": company_field}),
+        )
     before = rejected.select("object_key", (F.col("written") - F.col("invalid")).alias("valid_before"))
     return before.join(replayed.withColumnRenamed("batch_id", "object_key"), "object_key").select(
         "object_key",
@@ -77,6 +82,18 @@ def replay_rejected_files(spark: SparkSession, folder: str, company_field: str =
     )
 
 
+def reload_rejected_batches(
+    spark: SparkSession, folder: str, rules: quality.QualityRules = RELAXED_RULES, day: date = RELOAD_DATE
+) -> DataFrame:
+    """Load, then reload the rejected batches under relaxed rules, and show what that did to each posting."""
+    features = read_table(spark, folder, "feature_postings")
+    warehouse = lake_with_warehouse(spark, folder, "reload").warehouse
+    load(features, warehouse)
+    before = warehouse.snapshot()
+    reload_rejected(features, warehouse, rules, day)
+    return merge.postings_overview(warehouse.star()).join(outcomes_since(before, warehouse.snapshot()), "job_id")
+
+
 class _DrillStop(Exception):
     """Stops a load on purpose."""
 
@@ -136,7 +153,7 @@ def upsert_dim_company(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension with the unseen employers of the accepted features files added."""
     companies = read_table(spark, folder, COMPANIES)
     with Warehouse(spark, work_folder(spark, "companies")).transaction() as transaction:
-        added = merge.new_companies(loadable_features(spark, folder), companies)
+        added = merge.new_companies(merge.fact_rows(loadable_features(spark, folder)), companies)
         grown = _store_grown(transaction, COMPANIES, companies, added)
     return grown.select("company_name", "company_id", "created_at", "is_new")
 
@@ -154,21 +171,23 @@ def link_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     rows = loadable_features(spark, folder)
     skills, links = read_table(spark, folder, SKILLS), read_table(spark, folder, LINKS)
     with Warehouse(spark, work_folder(spark, "links")).transaction() as transaction:
-        skills = _store_grown(transaction, SKILLS, skills, merge.new_skills(rows, skills, [links])).drop("is_new")
+        added = merge.new_skills(rows, skills, above=links.agg(F.max("skill_id")).scalar())
+        skills = _store_grown(transaction, SKILLS, skills, added).drop("is_new")
         links = _store_grown(transaction, LINKS, links, merge.new_links(rows, links, skills))
     return links.join(skills, "skill_id").groupBy("job_id", "skill_name").agg(F.bool_and("is_new").alias("is_new"))
 
 
-def export_serving_tables(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+def export_serving_tables(spark: SparkSession, folder: str, url: str | None = None, connections: int = 8) -> DataFrame:
     """Copy the star schema to a database, and profile every column as read back from there.
 
     The target is ``url``, else the setting ``spark.hirelake.serving.url``, else an embedded database.
     """
     url = url or spark.conf.get(SERVING_URL_SETTING, None)
     target = nullcontext(Database(url)) if url else embedded_database(work_folder(spark, "serving"))
-    with target as database:
-        export_star(read_star(spark, folder), database)
-        return materialise(exported_profile(spark, database))
+    with target as opened:
+        star, database = read_star(spark, folder), replace(opened, connections=connections)
+        export_star(star, database)
+        return materialise(exported_profile(star, database))
 
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:

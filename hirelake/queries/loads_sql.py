@@ -1,7 +1,7 @@
 """The results of the loads and audits, stated in DuckDB SQL. New surrogate ids are open, so names stand in."""
 
 from hirelake.queries.common_sql import cleaned, iso_instant, json_string, pass_rate, statement
-from hirelake.queries.dates import SECOND_LOAD_FROM
+from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM
 from hirelake.queries.features_sql import enriched
 from hirelake.queries.quality_sql import JUDGED_DELIVERIES, JUDGED_FEATURES, judged
 from hirelake.queries.raw_sql import JUDGED_FILES, NO_INDEX, kept
@@ -28,20 +28,22 @@ incoming AS (
 )"""
 
 
-def _from_raw(index: str) -> str:
+def from_raw(index: str = "dedup_index", landed: str = "landed_files") -> str:
+    """The subqueries from raw files to the ``incoming`` fact rows and their skill ``mentions``."""
     batches = enriched("(SELECT *, object_key AS batch_id FROM kept)")
-    return ", ".join([kept(index), batches, judged("enriched"), _incoming("posted_at", "landed_at")])
+    survivors = kept(index).replace("landed_files", landed)
+    return ", ".join([survivors, batches, judged("enriched"), _incoming("posted_at", "landed_at")])
 
 
-def _merged(onto_stored: bool = True) -> str:
+def _merged(onto_stored: bool = True, incoming: str = "incoming", first_by: str = "") -> str:
     return f"""
 versions AS (
     SELECT * EXCLUDE (company_id, created_at) FROM fact_job_posting LEFT JOIN dim_company USING (company_id)
     WHERE {onto_stored}
-    UNION ALL BY NAME SELECT * FROM incoming
+    UNION ALL BY NAME SELECT * FROM {incoming}
 ), ordered AS (
     SELECT *, count(*) OVER (PARTITION BY job_id) AS loads,
-           row_number() OVER (PARTITION BY job_id ORDER BY landed_at NULLS FIRST, batch_id, record_pos) AS turn
+           row_number() OVER (PARTITION BY job_id ORDER BY {first_by}landed_at NULLS FIRST, batch_id, record_pos) turn
     FROM versions
 ), stored_links AS (
     SELECT job_id, skill_name FROM bridge_job_skill JOIN dim_skill USING (skill_id) WHERE {onto_stored}
@@ -66,11 +68,11 @@ LOAD_STAR_SCHEMA = statement(_FROM_FEATURES, _merged(), "SELECT * FROM merged")
 
 LOAD_DELIVERED_FILES = statement(JUDGED_DELIVERIES, _WITH_TEXT_TIMES, _merged(), "SELECT * FROM merged")
 
-RAW_TO_WAREHOUSE = statement(_from_raw("dedup_index"), _merged(), "SELECT * FROM merged")
+RAW_TO_WAREHOUSE = statement(from_raw(), _merged(), "SELECT * FROM merged")
 
 _MERGED_DEMAND = daily_demand("merged JOIN links USING (job_id)")
 
-REBUILD_FROM_RAW = statement(_from_raw(NO_INDEX), _merged(onto_stored=False), _MERGED_DEMAND)
+REBUILD_FROM_RAW = statement(from_raw(NO_INDEX), _merged(onto_stored=False), _MERGED_DEMAND)
 
 REFRESH_REPORTS_AFTER_LOAD = statement(
     _FROM_FEATURES,
@@ -96,6 +98,34 @@ SELECT batch_id AS object_key, total, valid AS valid_before,
 FROM checked JOIN verdicts USING (batch_id) WHERE NOT accepted GROUP BY batch_id, total, valid""",
 )
 
+RELOAD_REJECTED_BATCHES = statement(
+    JUDGED_FEATURES.replace("loadable AS", "loaded_first AS"),
+    f"""
+again AS (
+    SELECT *, ['missing_company'] @> problems AS passes FROM checked ANTI JOIN loaded_first USING (batch_id)
+), loadable AS (
+    FROM loaded_first
+    UNION ALL
+    SELECT * EXCLUDE (passes) FROM again WHERE passes AND batch_id IN (
+        SELECT batch_id FROM again GROUP BY batch_id HAVING {pass_rate("count_if(passes)", "count(*)")} >= 0.7
+    )
+)""",
+    _WITH_TEXT_TIMES,
+    f"""
+dated AS (
+    SELECT incoming.* REPLACE (CASE WHEN accepted THEN load_date ELSE DATE '{RELOAD_DATE}' END AS load_date),
+           NOT accepted AS reloaded
+    FROM incoming JOIN verdicts USING (batch_id)
+)""",
+    _merged(incoming="dated", first_by="reloaded NULLS FIRST, "),
+    """
+FROM merged JOIN (
+    SELECT job_id, CASE count(*) FILTER (reloaded) WHEN 0 THEN 'untouched' WHEN count(*) THEN 'inserted'
+                        ELSE 'updated' END AS outcome
+    FROM versions GROUP BY job_id
+) USING (job_id)""",
+)
+
 _EARLY = f"batch_id IN (SELECT batch_id FROM verdicts WHERE ts < TIMESTAMPTZ '{SECOND_LOAD_FROM}')"
 
 

@@ -1,6 +1,6 @@
 """The results of the data-quality queries, stated in DuckDB SQL."""
 
-from hirelake.queries.common_sql import iso_instant, json_number, json_type_name, pass_rate, statement
+from hirelake.queries.common_sql import iso_instant, json_integer, json_number, json_type_name, pass_rate, statement
 
 
 def judged(rows: str) -> str:
@@ -99,11 +99,20 @@ CHECK_FIELD_TYPES = statement(_DELIVERED_RECORDS, "SELECT * FROM mistyped")
 _COPIED_TEXT = ("source", "title", "company", "location", "url", "experience_level", "work_mode")
 _COPIED_TIMES = ("posted_at", "ingested_at", "feature_extracted_at")
 
+
+def _is_null_or(field: str, kind: str) -> str:
+    return f"coalesce(json_type(record, '{field}'), 'NULL') IN ('NULL', '{kind}')"
+
+
 # A row with a field of the wrong type is made invalid by withholding its id; a malformed file is one such row.
 JUDGED_DELIVERIES = f"""{_DELIVERED_RECORDS},
 typed AS (
     SELECT object_key AS batch_id, record_pos, landed_at,
            CASE WHEN (object_key, record_pos) NOT IN (SELECT object_key, record_pos FROM mistyped)
+                 AND {" AND ".join(_is_null_or(name, "VARCHAR") for name in _COPIED_TEXT + _COPIED_TIMES)}
+                 AND {_is_null_or("skills", "ARRAY")}
+                 AND ['VARCHAR', 'NULL'] @> json_type(record, '$.skills[*]')
+                 AND ({_is_null_or("skill_count", "NULL")} OR abs({json_integer("record", "'skill_count'")}) < 2 ^ 31)
                 THEN record ->> 'job_id' END AS job_id,
            {", ".join(f"record ->> '{name}' AS {name}" for name in _COPIED_TEXT + _COPIED_TIMES)},
            {json_number("record", "'salary_min'")} AS salary_min,
@@ -116,4 +125,11 @@ typed AS (
     WHERE starts_with(object_key, 'features/') AND json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'OBJECT'
 ), {judged("typed")}"""
 
-GATE_DELIVERED_FILES = statement(JUDGED_DELIVERIES, "SELECT * EXCLUDE (ts) FROM verdicts")
+GATE_DELIVERED_FILES = statement(
+    JUDGED_DELIVERIES,
+    """
+SELECT * EXCLUDE (ts) FROM verdicts
+UNION ALL
+SELECT DISTINCT object_key, 0, 0, 0, 1.0, true FROM landed_files ANTI JOIN verdicts ON batch_id = object_key
+WHERE starts_with(object_key, 'features/')""",
+)

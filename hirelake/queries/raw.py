@@ -13,14 +13,14 @@ from hirelake.plans.transform import seed_index, transform
 from hirelake.queries.common import dry_dedup, dry_run
 from hirelake.schemas import DEDUP_INDEX
 from hirelake.sources.lake import Lake
-from hirelake.sources.scratch import materialise, work_folder
+from hirelake.sources.scratch import materialise, scratch_tables, work_folder
 from hirelake.sources.tables import empty_table, read_table
 
 SALARIES = ("salary_min", "salary_max", "salary_avg")
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return envelopes.flatten(envelopes.open_envelopes(read_table(spark, folder, "landed_files")))
+    return envelopes.records_of(read_table(spark, folder, "landed_files"))
 
 
 def ingest_search_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def ingest_run_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw file: whether it is malformed, and whether it holds as many records as it declares."""
-    return envelopes.describe_envelopes(envelopes.open_envelopes(read_table(spark, folder, "landed_files")))
+    return envelopes.describe_envelopes(read_table(spark, folder, "landed_files"))
 
 
 def flatten_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,30 +92,35 @@ def fingerprint_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per advert, over all history and without an index: how often it was seen and how often admitted."""
-    sightings = materialise(fingerprint_postings(spark, folder))
-    return dedup.advert_history(sightings, dedup.kept_sightings(sightings, empty_table(spark, DEDUP_INDEX)))
+    with scratch_tables(spark) as keep:
+        sightings = keep(fingerprint_postings(spark, folder))
+        kept = dedup.kept_sightings(sightings, empty_table(spark, DEDUP_INDEX), keep=keep)
+        return materialise(dedup.advert_history(sightings, kept))
 
 
 def dedup_against_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with the dedup's decision on it, starting from the stored index."""
-    contents, kept = dry_dedup(spark, folder)
-    marks = kept.select(*RECORD_KEY, F.lit(True).alias("kept"))
-    decided = accounting.sightings_in(contents).join(marks, RECORD_KEY, "left")
-    return decided.select(*RECORD_KEY, "fingerprint", F.col("kept").isNotNull().alias("kept"))
+    with scratch_tables(spark) as keep:
+        contents, kept = dry_dedup(spark, folder, keep)
+        marks = kept.select(*RECORD_KEY, F.lit(True).alias("kept"))
+        decided = accounting.sightings_in(contents).join(marks, RECORD_KEY, "left")
+        return materialise(decided.select(*RECORD_KEY, "fingerprint", F.col("kept").isNotNull().alias("kept")))
 
 
 def update_dedup_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the live entries after all raw files as a new index, and account for every old and new entry."""
-    contents, kept = dry_dedup(spark, folder)
-    index = read_table(spark, folder, "dedup_index")
-    entries = materialise(dedup.updated_index(index, kept, accounting.latest_landing(contents)))
+    with scratch_tables(spark) as keep:
+        contents, kept = dry_dedup(spark, folder, keep)
+        index = read_table(spark, folder, "dedup_index")
+        entries = materialise(dedup.updated_index(index, kept, accounting.latest_landing(contents)))
     seed_index(Lake(spark, work_folder(spark, "index")), entries.where("live"))
     return entries
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw file: its records fetched, dropped as duplicates, written, invalid and loaded."""
-    return dry_run(spark, folder)[0]
+    with scratch_tables(spark) as keep:
+        return materialise(dry_run(spark, folder, keep)[0].drop("unreadable"))
 
 
 def transform_raw_files(spark: SparkSession, folder: str) -> DataFrame:

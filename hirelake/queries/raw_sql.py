@@ -108,16 +108,18 @@ admissions(fingerprint, landed_at) AS (
 
 JUDGED_FILES = f"""{kept()}, {judged("(SELECT *, object_key AS batch_id FROM kept)")}"""
 
-INGEST_SEARCH_GRID = f"""
+INGESTED_ANSWERS = f"""
 SELECT 'raw/' || strftime(run_at, 'year=%Y/month=%m/day=%d/') || url_encode(replace(term, ' ', '_')) || '_'
        || url_encode(replace(place, ' ', '_')) || strftime(run_at, '_%H%M%S.json') AS object_key,
-       run_at AS ingested_at, term AS search_query, place AS search_location, record_count
+       run_at AS ingested_at, term AS search_query, place AS search_location, record_count, body
 FROM (SELECT *, {stripped("search_term")} AS term, {stripped("search_location")} AS place,
              json_array_length(try_cast(body AS JSON)) AS record_count FROM search_responses)
 WHERE http_status BETWEEN 200 AND 299 AND record_count > 0
 QUALIFY response_id = max(response_id) OVER (PARTITION BY object_key)
 """
 
+INGEST_SEARCH_GRID = f"SELECT * EXCLUDE (body) FROM ({INGESTED_ANSWERS})"
+
 INGEST_RUN_TOTALS = f"""
 SELECT run_at, count(*) AS calls,
        calls - count(*) FILTER (

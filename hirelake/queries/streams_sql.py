@@ -28,6 +28,25 @@ STREAM_GATED_LOAD = loads_sql.LOAD_STAR_SCHEMA
 
 STREAM_RAW_TO_WAREHOUSE = loads_sql.RAW_TO_WAREHOUSE
 
+STREAM_CONTINUOUS_CHAIN = statement(
+    loads_sql.from_raw(),
+    """
+inserts AS (
+    SELECT batch_id FROM incoming ANTI JOIN fact_job_posting USING (job_id)
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY landed_at, batch_id, record_pos) = 1
+), new_links AS (
+    SELECT batch_id FROM mentions
+    ANTI JOIN (FROM bridge_job_skill JOIN dim_skill USING (skill_id)) USING (job_id, skill_name)
+    QUALIFY row_number() OVER (PARTITION BY job_id, skill_name ORDER BY landed_at, batch_id) = 1
+)""",
+    """
+SELECT batch_id AS object_key, total, invalid, accepted, coalesce(new_postings, 0) AS inserted,
+       CASE WHEN accepted THEN valid - inserted ELSE 0 END AS updated, coalesce(links, 0) AS links_added
+FROM verdicts
+LEFT JOIN (SELECT batch_id, count(*) AS new_postings FROM inserts GROUP BY batch_id) USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS links FROM new_links GROUP BY batch_id) USING (batch_id)""",
+)
+
 STREAM_ERROR_ALARMS = health_sql.ERROR_ALARMS
 
 STREAM_QUALITY_ALARMS = health_sql.QUALITY_ALARMS

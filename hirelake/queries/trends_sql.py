@@ -2,6 +2,8 @@
 
 from hirelake.queries.common_sql import MEDIAN_SALARY, SKILL_POSTINGS, percent, rounded, statement
 from hirelake.queries.dates import REPORT_DATE
+from hirelake.queries.loads_sql import from_raw
+from hirelake.queries.raw_sql import INGESTED_ANSWERS
 
 _TODAY = f"DATE '{REPORT_DATE}'"
 _MONDAY = f"date_trunc('week', {_TODAY})"
@@ -51,26 +53,31 @@ ORDER BY wow_pct_change DESC NULLS LAST, skill_name LIMIT 10""",
 
 def _digests(dates: str) -> str:
     return f"""
-calendar AS ({dates}), leaders AS (
-    SELECT load_date AS insight_date, skill_name, count(*) AS demand FROM {SKILL_POSTINGS}
-    GROUP BY load_date, skill_name
-    QUALIFY row_number() OVER (PARTITION BY load_date ORDER BY demand DESC, skill_name) <= 5
+calendar AS ({dates}), seen AS (FROM calendar, fact_job_posting), seen_links AS (FROM calendar, {SKILL_POSTINGS}),
+{_FIGURES}"""
+
+
+# The digests of a ``calendar``, from the postings ``seen`` on each date and from these once per link.
+_FIGURES = f"""
+leaders AS (
+    SELECT insight_date, skill_name, count(*) AS demand FROM seen_links WHERE load_date = insight_date
+    GROUP BY insight_date, skill_name
+    QUALIFY row_number() OVER (PARTITION BY insight_date ORDER BY demand DESC, skill_name) <= 5
 ), growth AS (
     SELECT insight_date, skill_name, count(*) FILTER (load_date >= insight_date - 7) AS current_count,
            count(*) - current_count AS prior_count,
            {percent("current_count - prior_count", "greatest(prior_count, 1)")} AS pct_change
-    FROM {SKILL_POSTINGS} JOIN calendar ON load_date BETWEEN insight_date - 14 AND insight_date
+    FROM seen_links WHERE load_date BETWEEN insight_date - 14 AND insight_date
     GROUP BY insight_date, skill_name
 ), risers AS (
     FROM growth WHERE current_count >= 3
     QUALIFY row_number() OVER (PARTITION BY insight_date ORDER BY pct_change DESC, skill_name) <= 5
 ), shares AS (
-    SELECT load_date AS insight_date,
-           {percent("count(*) FILTER (work_mode = 'remote')", "count(*)")} AS remote_share_pct
-    FROM fact_job_posting GROUP BY load_date
+    SELECT insight_date, {percent("count(*) FILTER (work_mode = 'remote')", "count(*)")} AS remote_share_pct
+    FROM seen WHERE load_date = insight_date GROUP BY insight_date
 ), medians AS (
-    SELECT load_date AS insight_date, experience_level, round({MEDIAN_SALARY}) AS median_salary
-    FROM fact_job_posting WHERE salary_avg IS NOT NULL GROUP BY load_date, experience_level
+    SELECT insight_date, experience_level, round({MEDIAN_SALARY}) AS median_salary
+    FROM seen WHERE load_date = insight_date AND salary_avg IS NOT NULL GROUP BY insight_date, experience_level
 ), figures AS MATERIALIZED (
     SELECT insight_date,
         (SELECT coalesce(list({{'skill': skill_name, 'demand': demand}} ORDER BY demand DESC, skill_name), [])
@@ -121,3 +128,39 @@ SELECT insight_date, headline, remote_share_pct,
        median_salary_by_level[1].median_salary AS best_median_salary
 FROM digests""",
 )
+
+SEARCH_TO_INSIGHTS = statement(
+    f"""
+all_files AS (
+    SELECT object_key, landed_at::TIMESTAMPTZ AS landed_at, body FROM landed_files
+    UNION ALL
+    SELECT object_key, ingested_at::TIMESTAMPTZ, '{{"records":' || body || '}}'
+    FROM ({INGESTED_ANSWERS}) ANTI JOIN landed_files USING (object_key)
+)""",
+    from_raw(landed="all_files"),
+    """
+calendar AS (
+    SELECT unnest(generate_series(min(landed_at)::DATE, max(landed_at)::DATE, INTERVAL 1 DAY))::DATE AS insight_date
+    FROM files
+), seen AS MATERIALIZED (
+    SELECT insight_date, job_id, load_date, salary_avg, experience_level, work_mode
+    FROM calendar, (FROM fact_job_posting UNION ALL BY NAME FROM incoming)
+    WHERE landed_at IS NULL OR landed_at < insight_date + INTERVAL 8 HOURS
+    QUALIFY row_number() OVER (
+        PARTITION BY insight_date, job_id ORDER BY landed_at DESC NULLS LAST, batch_id DESC, record_pos DESC
+    ) = 1
+), seen_links AS (
+    SELECT DISTINCT insight_date, job_id, load_date, skill_name
+    FROM seen
+    JOIN (FROM bridge_job_skill JOIN dim_skill USING (skill_id) UNION ALL BY NAME FROM mentions) USING (job_id)
+    WHERE landed_at IS NULL OR landed_at < insight_date + INTERVAL 8 HOURS
+)""",
+    _FIGURES,
+    """
+SELECT insight_date,
+       (SELECT count(*) FROM seen WHERE insight_date = digests.insight_date AND load_date = insight_date)
+           AS postings_today,
+       (SELECT count(*) FROM seen WHERE insight_date = digests.insight_date) AS postings_total,
+       * EXCLUDE (insight_date)
+FROM digests""",
+)

@@ -79,6 +79,11 @@ FACT_JOB_POSTING = {
     "load_date": "date",
 }
 
+# The feature rows that gave a stored posting its first and its latest values. Null for a seeded posting.
+POSTING_ORIGINS = dict.fromkeys(
+    ("first_origin", "latest_origin"), "struct<landed_at: timestamp, batch_id: string, record_pos: int>"
+)
+
 BRIDGE_JOB_SKILL = {"job_id": "string", "skill_id": "bigint"}
 
 TREND_SKILL_WEEKLY = {

@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing text and writing day folders cost much per byte, so a small daily run should use all cores too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Unlike Spark's default, this type has statistics, by which a filter on landing times skips whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # These too only affect speed, but cannot be changed once a session has started.

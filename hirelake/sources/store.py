@@ -11,10 +11,11 @@ folders that no version lists. Stored files are never changed or removed. A stor
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from itertools import count
+from itertools import count, groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ _SLICE = "slice"
 MERGE_FOLDERS = 16
 
 
+def _label(folder: str) -> str:
+    return folder.partition(f"/{_SLICE}=")[2]
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this transaction is visible; it can be run again."""
 
@@ -62,7 +67,7 @@ class Snapshot:
             raise LookupError(f"{self.root} has no table {name}")
         if slices is None:
             return self.read_folders(name, self.tables[name].folders)
-        return self.read_folders(name, [folder for label, folder in self.slices(name).items() if label in slices])
+        return self.read_folders(name, [folder for folder in self.tables[name].folders if _label(folder) in slices])
 
     def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
         """Some of a table's folders."""
@@ -75,10 +80,14 @@ class Snapshot:
         """Like ``read``, but a table that has not been written yet has the given schema and no rows."""
         return self.read(name, slices) if name in self else empty_table(self.root.spark, schema)
 
-    def slices(self, name: str) -> dict[str, str]:
-        """The folder of each slice of a table. A slice gets a new folder whenever it is rewritten."""
-        folders = self.tables[name].folders if name in self else []
-        return {label: folder for folder in folders if (label := folder.partition(f"/{_SLICE}=")[2])}
+    def folders(self, name: str) -> list[str]:
+        """The folders of a table; none if it has not been written."""
+        return self.tables[name].folders if name in self else []
+
+    def slices(self, name: str) -> dict[str, list[str]]:
+        """The folders of each slice of a table. They change whenever the slice does."""
+        by_label = groupby(sorted(self.folders(name), key=_label), _label)
+        return {label: list(folders) for label, folders in by_label if label}
 
     def unlisted(self, rows: DataFrame, log: str, *key: str) -> DataFrame:
         """The rows whose key the table ``log`` does not hold yet."""
@@ -112,24 +121,28 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return their stored copy."""
-        earlier = self.pending.tables.get(name)
-        stored = self._write(name, rows, earlier.folders if earlier else [], prefix="added0-")
-        for level in count():
-            folders = self.changed[name].folders
-            alike = [folder for folder in folders if f"/added{level}-" in folder]
-            if len(alike) < MERGE_FOLDERS:
-                return stored
-            merged = self.pending.read_folders(name, alike).hint("rebalance")
-            self._write(name, merged, [folder for folder in folders if folder not in alike], f"added{level + 1}-")
+        stored = self._write(name, rows, self.pending.folders(name), prefix="added0-")
+        for merged, kept, prefix in self._due_merges(name):
+            self._write(name, merged.hint("rebalance"), kept, prefix)
+        return stored
+
+    def append_slices(self, name: str, rows: DataFrame, slice_of_row: Column) -> None:
+        """Add ``rows`` to their slices of a table. What the slices hold already is not written again."""
+        self._write_slices(name, rows, slice_of_row, self.pending.folders(name), prefix="added0-")
+        for merged, kept, prefix in self._due_merges(name):
+            self._write_slices(name, merged, slice_of_row, kept, prefix)
 
     def replace_slices(self, name: str, rows: DataFrame, slice_of_row: Column, replaced: Collection[str] = ()) -> None:
         """Store ``rows`` in one folder per slice. They replace those slices and the ``replaced`` ones."""
-        folder = self._new_folder(name)
-        rows.withColumn(_SLICE, slice_of_row).write.partitionBy(_SLICE).parquet(folder.path)
-        kept = {label: path for label, path in self.pending.slices(name).items() if label not in replaced}
-        written = {child.partition("=")[2]: self._relative(folder / child) for child in folder.children()}
-        folders = [path for _, path in sorted((kept | written).items())]
-        self.changed[name] = StoredTable(rows.schema.toDDL(), folders)
+        earlier = self.pending.folders(name)
+        self._write_slices(name, rows, slice_of_row, kept=[])
+        gone = {*replaced, *self.pending.slices(name)}
+        self.changed[name].folders.extend(folder for folder in earlier if _label(folder) not in gone)
+
+    def drop_slices(self, name: str, labels: Collection[str]) -> None:
+        """Take some slices out of a table."""
+        if table := self.pending.tables.get(name):
+            self.changed[name] = StoredTable(table.schema, [own for own in table.folders if _label(own) not in labels])
 
     def replace_folder(self, name: str) -> Location:
         """A new folder for the caller to fill with anything, which will take over the given name."""
@@ -143,6 +156,24 @@ class Transaction:
         self.changed[name] = StoredTable(stored.schema.toDDL(), [*kept, self._relative(folder)])
         return stored
 
+    def _write_slices(self, name: str, rows: DataFrame, label: Column, kept: list[str], prefix: str = "") -> None:
+        folder = self._new_folder(name, prefix)
+        rows.withColumn(_SLICE, label).write.partitionBy(_SLICE).parquet(folder.path)
+        written = [self._relative(folder / child) for child in folder.children()]
+        self.changed[name] = StoredTable(rows.schema.toNullable().toDDL(), [*kept, *written])
+
+    def _due_merges(self, name: str) -> Iterator[tuple[DataFrame, list[str], str]]:
+        """Level by level: the rows of the folders that have piled up, the other folders, and the next prefix."""
+        for level in count():
+            folders = self.changed[name].folders
+            alike = [folder for folder in folders if f"/added{level}-" in folder]
+            per_slice = Counter(map(_label, alike))
+            due = {folder for folder in alike if per_slice[_label(folder)] >= MERGE_FOLDERS}
+            if not due:
+                return
+            others = [folder for folder in folders if folder not in due]
+            yield self.pending.read_folders(name, due), others, f"added{level + 1}-"
+
     def _new_folder(self, name: str, prefix: str = "") -> Location:
         return (self.base.root / name).unique_child(prefix)
 
@@ -156,14 +187,14 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: PathArgument):
         self.spark = spark
         self.root = Location.of(spark, root)
-        self._versions = self.root / "_versions"
+        self.versions = self.root / "_versions"
 
-    def snapshot(self) -> Snapshot:
-        """The latest published version. It stays readable whatever is published later."""
-        latest = self._versions.last_child("*.json")
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published version, by default the latest. It stays readable whatever is published later."""
+        latest = self.versions.last_child("*.json" if version is None else f"{version:010d}.json")
         if latest is None:
             return Snapshot(self.root, 0, {}, {})
-        listed = json.loads((self._versions / latest).read_text())
+        listed = json.loads((self.versions / latest).read_text())
         tables = {name: StoredTable(**table) for name, table in listed["tables"].items()}
         return Snapshot(self.root, int(latest.removesuffix(".json")), tables, listed["notes"])
 
@@ -180,7 +211,7 @@ class TableStore:
         """Publish everything written inside the block when it ends without an error."""
         transaction = Transaction(self.snapshot())
         yield transaction
-        if transaction.changed:
+        if transaction.changed or transaction.notes != transaction.base.notes:
             self._publish(transaction.pending)
 
     def create_if_missing(self, name: str, rows: DataFrame) -> None:
@@ -201,10 +232,10 @@ class TableStore:
         return obsolete
 
     def _publish(self, snapshot: Snapshot) -> None:
-        draft = self._versions.unique_child("_draft-")
+        draft = self.versions.unique_child("_draft-")
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
         draft.write_text(json.dumps({"tables": tables, "notes": snapshot.notes}, indent=1))
         try:
-            draft.move_to(self._versions / f"{snapshot.version:010d}.json")
+            draft.move_to(self.versions / f"{snapshot.version:010d}.json")
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing") from taken

@@ -1,59 +1,139 @@
-"""The stored star schema."""
+"""The stored star schema.
+
+Dimensions and links only ever grow. A load does not rewrite the fact table either: it appends the postings it
+changes to their month of ``load_date``, and lists the rows they replace as superseded. Readers leave those out.
+A month is rewritten without them only once they are a large share of it.
+"""
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.schemas import TABLES
+from hirelake.schemas import FACT_JOB_POSTING, POSTING_ORIGINS, TABLES
 from hirelake.session import concurrently
 from hirelake.sources.files import PathArgument
 from hirelake.sources.store import Snapshot, TableStore, Transaction
 from hirelake.sources.tables import read_table
 from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, StarSchema
 
+SUPERSEDED = "superseded_postings"
+
+# A stored fact row is known by its job id and the version of the warehouse that wrote it.
+STORED_POSTING = FACT_JOB_POSTING | POSTING_ORIGINS | {"written_in": "bigint"}
+_ROW = ["job_id", "written_in"]
+
+# Every so many versions, the months in which at least this share of the rows is superseded are rewritten.
+FOLD_EVERY = 16
+FOLD_SHARE = 0.25
+
+_SEEDED_IDS = "highest_seeded_ids"
+
 
 def read_star(spark: SparkSession, folder: PathArgument) -> StarSchema:
     """The star schema from a folder of plain Parquet tables."""
     return StarSchema(partial(read_table, spark, folder))
 
 
-def star_of(snapshot: Snapshot) -> StarSchema:
-    """The star schema in one version of a warehouse. Tables that were never written are empty."""
-    return StarSchema(lambda name: snapshot.read_or_empty(name, TABLES[name]))
-
-
 def load_month() -> Column:
     """The slice of the fact table, and of the reporting tables, that a row is stored in."""
     return F.date_format("load_date", "yyyy-MM")
 
 
-def write_postings(transaction: Transaction, postings: DataFrame, months: Collection[str] = ()) -> None:
-    """Store fact rows in place of the given months. Sorting lets date filters skip pages within a month."""
-    by_date = postings.sortWithinPartitions(load_month(), "load_date")
-    transaction.replace_slices(POSTINGS, by_date, load_month(), months)
+def stored_postings(snapshot: Snapshot, months: Collection[str] | None = None) -> DataFrame:
+    """The current fact rows of all or some months, with the columns that only the loader needs."""
+    rows = snapshot.read_or_empty(POSTINGS, STORED_POSTING, months)
+    return rows.join(snapshot.read(SUPERSEDED, months), _ROW, "left_anti") if SUPERSEDED in snapshot else rows
 
 
-class Warehouse(TableStore):
-    """The star schema and the loader's own logs, always published together.
+def outcomes_since(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """Per job id: the ``outcome`` of the loads between two versions, ``inserted``, ``updated`` or ``untouched``."""
+    then = stored_postings(earlier).select("job_id", F.col("written_in").alias("written_then"))
+    outcome = (
+        F.when(F.col("written_then").isNull(), "inserted")
+        .when(F.col("written_then") == F.col("written_in"), "untouched")
+        .otherwise("updated")
+    )
+    return stored_postings(later).join(then, "job_id", "left").select("job_id", outcome.alias("outcome"))
+
+
+def folders_by_month(snapshot: Snapshot) -> dict[str, list[str]]:
+    """The folders behind each month of the fact table. They change whenever the month gains or loses a posting."""
+    superseded = snapshot.slices(SUPERSEDED)
+    return {month: folders + superseded.get(month, []) for month, folders in snapshot.slices(POSTINGS).items()}
+
+
+def highest_seeded_id(snapshot: Snapshot, key: str) -> int:
+    """The highest ``company_id`` or ``skill_id`` that the seeded postings and links refer to, known or not."""
+    return snapshot.notes.get(_SEEDED_IDS, {}).get(key) or 0
+
 
-    Dimensions and links only ever grow, so a load appends to them. The fact table is stored by month of
-    ``load_date``, and a load rewrites only the months that gain or lose a posting.
-    """
+def append_postings(transaction: Transaction, postings: DataFrame) -> None:
+    """Add fact rows with their origins. Sorting lets date filters skip pages within a month."""
+    stamped = postings.withColumn("written_in", F.lit(transaction.pending.version))
+    typed = stamped.select(*(F.col(name).cast(kind) for name, kind in STORED_POSTING.items()))
+    transaction.append_slices(POSTINGS, typed.sortWithinPartitions(load_month(), "load_date"), load_month())
+
+
+def supersede(transaction: Transaction, replaced: DataFrame) -> None:
+    """Hide some of the ``stored_postings`` from the readers of later versions."""
+    transaction.append_slices(SUPERSEDED, replaced.select(*_ROW, "load_date"), load_month())
+
+
+def fold_superseded(transaction: Transaction, share: float = FOLD_SHARE) -> None:
+    """Rewrite, without their superseded rows, the months in which these are at least the given share."""
+    stored = transaction.pending
+    if not (affected := stored.slices(SUPERSEDED)):
+        return
+    hidden, total = (
+        dict(stored.read(name, affected).groupBy(load_month()).count().collect()) for name in (SUPERSEDED, POSTINGS)
+    )
+    if due := [month for month in hidden if hidden[month] >= share * total[month]]:
+        current = stored_postings(stored, due).select(*STORED_POSTING)
+        transaction.replace_slices(POSTINGS, current.sortWithinPartitions(load_month(), "load_date"), load_month(), due)
+        transaction.drop_slices(SUPERSEDED, due)
+
+
+class StoredStar(StarSchema):
+    """The star schema in one version of a warehouse, with the postings of all or some months."""
+
+    def __init__(self, snapshot: Snapshot, months: Collection[str] | None = None):
+        def read(name: str) -> DataFrame:
+            if name == POSTINGS:
+                return stored_postings(snapshot, months).select(*FACT_JOB_POSTING)
+            return snapshot.read_or_empty(name, TABLES[name])
+
+        super().__init__(read)
+        self._snapshot = snapshot
+        self._months = snapshot.slices(POSTINGS) if months is None else months
+
+    def loaded_between(self, first: date, last: date) -> StarSchema:
+        """The schema with only the postings loaded from ``first`` through ``last``. No other month is opened."""
+        months = [month for month in self._months if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
+        return StarSchema.loaded_between(StoredStar(self._snapshot, months), first, last)
+
+
+class Warehouse(TableStore):
+    """The star schema and the loader's own logs, always published together."""
 
     def star(self) -> StarSchema:
-        """The four tables of the latest version."""
-        return star_of(self.snapshot())
+        """The four tables of the latest version. Those that were never written are empty."""
+        return StoredStar(self.snapshot())
 
     def seed(self, star: StarSchema) -> None:
         """Start from a copy of existing tables. A warehouse that already has a version is left alone."""
         with self.transaction() as transaction:
             if transaction.base.version == 0:
-                concurrently(
+                postings = star.postings.withColumns(dict.fromkeys(POSTING_ORIGINS, F.lit(None)))
+                references = postings.select("company_id").unionByName(star.links, allowMissingColumns=True)
+                highest, *_ = concurrently(
                     self.spark,
-                    lambda: write_postings(transaction, star.postings),
+                    references.agg(*(F.max(key).alias(key) for key in ("company_id", "skill_id"))).first,
+                    lambda: append_postings(transaction, postings),
                     lambda: transaction.replace(LINKS, star.links),
                     lambda: transaction.replace(COMPANIES, star.companies),
                     lambda: transaction.replace(SKILLS, star.skills),
                 )
+                transaction.notes[_SEEDED_IDS] = highest.asDict()

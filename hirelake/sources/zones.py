@@ -1,5 +1,7 @@
 """The lake's zones: append-only data in ``year=YYYY/month=MM/day=DD`` folders."""
 
+import fnmatch
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -12,8 +14,7 @@ from hirelake.schemas import DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Sche
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.tables import empty_table
 
-# A batch of up to this many rows stays in one Parquet file; a larger one may be spread over several tasks.
-WHOLE_BATCH_ROWS = 10_000
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 def day_label() -> Column:
@@ -44,13 +45,11 @@ class Zone:
 
     def read_json_files(self, key_prefix: str, days: Collection[str] | None = None) -> DataFrame:
         """Every ``*.json`` file as a landed file, with its modification time as the landing time."""
-        columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-        relative_path = F.substr("path", F.lit(len(self.root.qualified()) + 2))
-        return self._read_files("binaryFile", "*.json", columns, days).select(
-            F.concat(F.lit(key_prefix), relative_path).alias("object_key"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        return self._as_landed(self._read_files("binaryFile", "*.json", _BINARY_FILE, days), key_prefix)
+
+    def file_names(self, days: Collection[str] | None = None) -> DataFrame:
+        """The path within the zone of each ``file`` that it holds now. No file is opened."""
+        return self._read_files("binaryFile", "*", _BINARY_FILE, days).select(self._within_zone().alias("file"))
 
     def read_json_lines(self, schema: Schema) -> DataFrame:
         """Postings stored as JSON lines. A line that is not a posting of the schema is ``malformed``."""
@@ -59,6 +58,23 @@ class Zone:
         malformed = F.col("bad_line").isNotNull() | F.col("batch_id").isNull() | F.col("record_pos").isNull()
         return lines.select(*schema, malformed.alias("malformed"))
 
+    def _within_zone(self) -> Column:
+        return F.substr("path", F.lit(len(self.root.qualified()) + 2))
+
+    def _as_landed(self, binary_files: DataFrame, key_prefix: str) -> DataFrame:
+        return binary_files.select(
+            F.concat(F.lit(key_prefix), self._within_zone()).alias("object_key"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string").alias("body"),
+        )
+
+    def _read_named(self, file_format: str, schema: Schema, names: Collection[str]) -> DataFrame:
+        """Exactly these files. Spark takes a path for a glob pattern, so such characters are escaped."""
+        if not names:
+            return empty_table(self.spark, schema)
+        paths = [(self.root / re.sub(r"[][{}*?\\]", r"\\\g<0>", name)).path for name in names]
+        return self.spark.read.load(paths, file_format, ddl(schema), recursiveFileLookup=True)
+
     def _read_partitioned(self, reader: DataFrameReader, schema: Schema, days: Collection[str] | None) -> DataFrame:
         """With the folder columns. Given ``days``, only their months are listed and only their files opened."""
         folders = self._folders(days, depth=2)
@@ -88,7 +104,7 @@ class Zone:
 
     @contextmanager
     def _staging(self) -> Iterator[str]:
-        """A private folder to write to, whose files then move into the zone in order of their names.
+        """A private folder to write to, whose files then move into the zone.
 
         Appending in place would let the leftovers of a killed job be committed by the next one.
         """
@@ -116,19 +132,27 @@ class CuratedZone(Zone):
         """The whole zone, or the given day folders. Days without a folder give no rows."""
         return self._read_partitioned(self.spark.read.format("parquet"), self.schema, days)
 
-    def append(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def read_named(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the zone's files, without the folder columns."""
+        columns = {name: kind for name, kind in self.schema.items() if name not in DAY_FOLDER}
+        return self._read_named("parquet", columns, names)
+
+    def append(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Add those of the distinct ``rows`` that their day folders do not hold yet.
 
         ``complete`` adds costly columns row by row; it runs after the shuffle, on the new rows only.
 
-        Files cover consecutive ranges of batches and appear in that order. So whenever a writer is stopped,
-        the next stage finds no gap before the newest batch, and no half batch of up to ``WHOLE_BATCH_ROWS``.
+        Files appear one by one, so a reader of the folders may find half a batch. The result tells, for each batch
+        of these days, its ``rows``, when it landed and all its ``files``: publish that to hand batches on whole.
         """
-        if not self.is_empty():
-            rows = rows.join(self.read(days_of(rows)).select(ROW_KEY), ROW_KEY, "left_anti")
-        part_of_batch = F.floor(F.col("record_pos") / WHOLE_BATCH_ROWS)
-        in_order = rows.repartitionByRange(*DAY_FOLDER, "landed_at", "batch_id", part_of_batch)
-        self._write(complete(in_order))
+        days = None if self.is_empty() else days_of(rows)
+        missing = rows.join(self.read(days).select(ROW_KEY), ROW_KEY, "left_anti")
+        self._write(complete(missing.hint("rebalance", *DAY_FOLDER)))
+        within_zone = F.substring_index(F.input_file_name(), "/", -len(DAY_FOLDER) - 1)
+        placed = self.read(days).select("batch_id", "landed_at", within_zone.alias("file"))
+        return placed.groupBy("batch_id").agg(
+            F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), F.collect_set("file").alias("files")
+        )
 
     def copy_in(self, rows: DataFrame) -> None:
         """Store the rows as they are, repeats included, in few large files per day."""
@@ -153,10 +177,16 @@ class RawZone(Zone):
 
     def read_ingested(self, days: Collection[str] | None = None) -> DataFrame:
         """The envelopes that the ingest job wrote. They count as landed at the time of their run."""
-        lines = self._read_files("text", "*.txt", {"body": "string"}, days)
-        header = F.json_tuple("body", "object_key", "ingested_at").alias("object_key", "ingested_at")
-        landed_at = F.col("ingested_at").try_cast("timestamp").alias("landed_at")
-        return lines.select(header, "body").select("object_key", landed_at, "body")
+        return _ingested(self._read_files("text", "*.txt", {"body": "string"}, days))
+
+    def read_named(self, names: Collection[str]) -> DataFrame:
+        """Like ``read``, for some of the ``file_names``."""
+        single, lines, archives = (fnmatch.filter(names, pattern) for pattern in ("*.json", "*.txt", "*.parquet"))
+        return (
+            self._as_landed(self._read_named("binaryFile", _BINARY_FILE, single), RAW_PREFIX)
+            .union(_ingested(self._read_named("text", {"body": "string"}, lines)))
+            .union(self._read_named("parquet", LANDED_FILES, archives))
+        )
 
     def append_envelopes(self, envelopes: DataFrame) -> None:
         """Add the one-line ``body`` of each envelope whose ``object_key`` has not been ingested yet."""
@@ -172,3 +202,9 @@ class RawZone(Zone):
         with self._staging() as folder:
             rows = files.select(*LANDED_FILES, *DAY_FOLDER).hint("rebalance", *DAY_FOLDER)
             rows.write.partitionBy(*DAY_FOLDER).parquet(folder, compression="zstd")
+
+
+def _ingested(lines: DataFrame) -> DataFrame:
+    header = F.json_tuple("body", "object_key", "ingested_at").alias("object_key", "ingested_at")
+    landed_at = F.col("ingested_at").try_cast("timestamp").alias("landed_at")
+    return lines.select(header, "body").select("object_key", landed_at, "body")
