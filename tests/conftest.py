@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from hirelake.session import STARTUP_TUNING, configure
 from hirelake.sources.lake import Lake
 from hirelake.sources.store import TableStore
+from tests.support import recording_writes
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_TUNING)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -34,3 +36,10 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def written_plans():
+    plans = []
+    with recording_writes(plans.append):
+        yield plans

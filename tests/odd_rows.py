@@ -58,6 +58,8 @@ ODD_ROWS = {
         _landed("raw/year=2025/month=01/day=18/quoted.json", json.dumps('{"records": []}')),
         _landed("raw/year=2025/month=01/day=18/absent.json", None),
         _landed("features/cut.json", '{"records": [{"job_id": "1"'),
+        _landed("features/empty.json", '{"records": []}'),
+        _landed("features/skills.json", '{"records": [{"job_id": "1", "title": "a", "company": "b", "skills": [1]}]}'),
         _landed("features/typed.json", '{"records": [{"job_id": 1, "salary_min": true, "salary_max": ""}, 2]}'),
     ],
     "processed_postings": _CURATED,

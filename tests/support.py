@@ -3,14 +3,17 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,6 +105,24 @@ def stop(*_arguments, **_options):
     raise Stopped
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_writes(record: Callable[[str], object]) -> Iterator[None]:
+    """Pass on the plan of every table that is written inside the block, scratch tables included."""
+    writer = ClassicDataFrame.write.fget
+
+    def write(table: DataFrame) -> DataFrameWriter:
+        record(plan_of(table))
+        return writer(table)
+
+    with patch.object(ClassicDataFrame, "write", property(write)):
+        yield
+
+
 def sql_result(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

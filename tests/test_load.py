@@ -6,18 +6,22 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hirelake.operators import audits, reports
-from hirelake.operators.merge import new_companies, postings_overview
+from hirelake.operators.merge import fact_rows, new_companies, postings_overview
+from hirelake.operators.quality import QualityRules
 from hirelake.plans.export import export_star, exported_profile
-from hirelake.plans.load import LOAD_METRICS, QUALITY_REPORTS, load
+from hirelake.plans.load import LOAD_METRICS, QUALITY_REPORTS, load, load_delivered, reload_rejected
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, refresh_changed_months
-from hirelake.schemas import DIM_COMPANY, FEATURE_POSTINGS
+from hirelake.schemas import DIM_COMPANY, FEATURE_POSTINGS, LANDED_FILES
 from hirelake.sources.database import embedded_database
 from hirelake.sources.files import Location
 from hirelake.sources.lake import Lake
-from hirelake.star import POSTINGS, named_links
-from tests.support import DAY_ZERO, Stopped, batch, day, dicts, frame, star_schema, stop, utc, values
+from hirelake.sources.tables import read_parquet
+from hirelake.sources.warehouse import SUPERSEDED
+from hirelake.star import LINKS, POSTINGS, named_links
+from tests.support import DAY_ZERO, Stopped, batch, day, dicts, frame, raw_file, star_schema, stop, utc, values
 
 STORED = {
     "dim_company": [{"company_id": 3, "company_name": "Acme", "created_at": day(-400)}],
@@ -90,10 +94,66 @@ def test_dimensions_and_links_only_grow_and_only_from_accepted_batches(loaded):
     assert values(loaded.report, "batch_id", "loaded", "rejected") == [("a", 2, 0), ("b", 1, 0), ("rejected", 0, 2)]
 
 
-def test_only_the_months_that_gain_or_lose_a_posting_are_rewritten(loaded):
-    months = loaded.lake.warehouse.snapshot().slices(POSTINGS)
-    assert list(months) == ["2024-07", "2025-01"]
-    assert months["2024-07"] == loaded.before.slices(POSTINGS)["2024-07"]
+def test_a_reload_rewrites_no_month_and_a_day_report_opens_only_its_own(loaded):
+    before, after = (set(snapshot.folders(POSTINGS)) for snapshot in (loaded.before, loaded.lake.warehouse.snapshot()))
+    assert before < after and all(folder.endswith("2025-01") for folder in after - before)
+    today = loaded.star.loaded_between(DAY_ZERO.date(), DAY_ZERO.date()).postings
+    assert values(today, "job_id") == ["new", "reloaded"] and all("2025-01" in file for file in today.inputFiles())
+
+
+def test_a_load_scans_its_input_the_fact_table_and_the_bridge_once_each(spark, lake, tmp_path, written_plans):
+    frame(spark, FEATURE_POSTINGS, FEATURES).write.parquet(f"{tmp_path}/input")
+    lake.warehouse.seed(star_schema(spark, **STORED))
+    load(read_parquet(spark, tmp_path / "input", FEATURE_POSTINGS), lake.warehouse)
+    scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
+    for folder in (f"{tmp_path}/input", lake.warehouse.root / POSTINGS, lake.warehouse.root / LINKS):
+        assert sum(str(folder) in scan for scan in scans) == 1
+
+
+def test_only_months_with_many_superseded_rows_are_folded(spark, lake, monkeypatch):
+    monkeypatch.setattr("hirelake.plans.load.FOLD_EVERY", 2)
+    sizes = {6: 1, 7: 4, 8: 5}
+    stored = [{"job_id": f"{m}-{n}", "load_date": date(2024, m, 1)} for m, size in sizes.items() for n in range(size)]
+    lake.warehouse.seed(star_schema(spark, fact_job_posting=stored))
+    seeded = lake.warehouse.snapshot().slices(POSTINGS)
+    load(frame(spark, FEATURE_POSTINGS, batch("file", [{"job_id": f"{month}-0"} for month in sizes])), lake.warehouse)
+
+    months, superseded = (lake.warehouse.snapshot().slices(name) for name in (POSTINGS, SUPERSEDED))
+    assert list(months) == ["2024-07", "2024-08", "2025-01"] and list(superseded) == ["2024-08"]
+    assert months["2024-07"] != seeded["2024-07"] and months["2024-08"] == seeded["2024-08"]
+    expected = [(row["job_id"], DAY_ZERO.date() if row["job_id"][-1] == "0" else row["load_date"]) for row in stored]
+    assert values(lake.warehouse.star().postings, "job_id", "load_date") == expected
+
+
+def test_rejected_batches_are_judged_again_when_the_rules_change(spark, lake):
+    rows = batch("old", [{"job_id": "job", "salary_avg": 1_000}, {"company": None}, {"title": None}], day(0))
+    rows += batch("newer", [{"job_id": "job", "salary_avg": 2_000}] * 4 + [{"company": None}], day(1))
+    features = frame(spark, FEATURE_POSTINGS, rows + batch("hopeless", [{"title": None}]))
+    relaxed = QualityRules(required=("job_id", "title"), min_pass_rate=0.6)
+    load(features, lake.warehouse)
+    verdicts = reload_rejected(features, lake.warehouse, relaxed, date(2025, 2, 1))
+    assert values(verdicts, "batch_id", "pass_rate", "loaded") == [("hopeless", 0, 0), ("old", 0.6667, 2)]
+    assert reload_rejected(features, lake.warehouse, relaxed, date(2025, 2, 2)).isEmpty()
+    assert values(postings_overview(lake.warehouse.star()), "job_id", "company_name", "salary_avg", "load_date") == [
+        ("job", "Acme", 1_000, date(2025, 2, 1)),
+        ("old-1", "Unknown", None, date(2025, 2, 1)),
+    ]
+
+
+def test_delivered_files_are_all_reported_and_mistyped_features_stay_out(spark, lake):
+    good = {"title": "Analyst", "company": "Beta", "skills": ["sql", None], "skill_count": 1, "work_mode": "remote"}
+    mistyped = [{"skills": [1, True]}, {"skills": "sql"}, {"work_mode": ["x"]}, {"skill_count": 1.5}, {"url": 7}]
+    records = [good | {"job_id": "good"}] * 20 + [good | {"job_id": "bad"} | change for change in mistyped]
+    files = [raw_file(name, own) | {"object_key": f"features/{name}"} for name, own in {"a": records, "b": []}.items()]
+    verdicts = load_delivered(frame(spark, LANDED_FILES, files), lake.warehouse)
+
+    columns = ("total", "invalid", "pass_rate", "accepted", "loaded")
+    assert values(verdicts, *columns) == [(0, 0, 1, True, 0), (25, 5, 0.8, True, 20)]
+    assert values(verdicts, "errors.problems") == [[], [[f"{name}_wrong_type" for name in own] for own in mistyped]]
+    metrics = values(lake.warehouse.read(LOAD_METRICS).where("batch_id = 'features/b'"), "metric", "value")
+    assert metrics == [("dq_invalid_records", 0), ("dq_pass_rate", 1), ("rows_loaded", 0)]
+    assert values(lake.warehouse.star().postings, "job_id", "work_mode") == [("good", "remote")]
+    assert values(lake.warehouse.star().skills, "skill_name") == ["sql"]
 
 
 def test_a_second_delivery_adds_no_row_report_or_metric(spark, loaded):
@@ -116,7 +176,7 @@ def test_a_second_export_replaces_the_rows_and_every_value_survives(spark, loade
         export_star(star_schema(spark, **STORED), database)
         export_star(loaded.star, database)
         (copy, *_) = dicts(database.read_table(spark, POSTINGS, "load_date").orderBy("job_id"))
-        sizes = values(exported_profile(spark, database).select("table_name", "row_count").distinct())
+        sizes = values(exported_profile(loaded.star, database).select("table_name", "row_count").distinct())
     assert copy == dicts(loaded.star.postings.orderBy("job_id"))[0]
     assert copy["posted_at"] == utc("2025-01-01T00:00:00.123456")
     assert sizes == [("bridge_job_skill", 4), ("dim_company", 3), ("dim_skill", 2), ("fact_job_posting", 3)]
@@ -126,9 +186,10 @@ def test_an_export_whose_rows_were_inserted_twice_is_written_anew(spark, tmp_pat
     write = DataFrameWriter.jdbc
 
     def write_twice_once(writer, url, table, *options):
-        monkeypatch.undo()
         write(writer, url, table, *options)
-        write(writer, url, table, "append")
+        if table != "numbers":
+            monkeypatch.undo()
+            write(writer, url, table, "append")
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
     with embedded_database(Location.of(spark, tmp_path)) as database:
@@ -136,9 +197,22 @@ def test_an_export_whose_rows_were_inserted_twice_is_written_anew(spark, tmp_pat
         assert values(database.read_table(spark, "numbers", "id"), "id") == [0, 1, 2]
 
 
+def test_exported_text_columns_fit_their_values_and_are_read_back_in_even_parts(spark, tmp_path):
+    with embedded_database(Location.of(spark, tmp_path)) as database:
+        for longest, widths in {"é" * 32: {"id": 64}, "é" * 33: {"id": 255}, "x" * 20_000: {}}.items():
+            database.replace_table("texts", frame(spark, {"id": "string"}, [{}, {"id": longest}]))
+            assert database.text_widths(spark, "texts") == widths
+            assert values(database.read_by_text(spark, "texts", "id", []), "id") == [None, longest]
+
+        ids = [f"{number:03d}'s" for number in range(80)]
+        database.replace_table("ids", frame(spark, {"id": "string"}, ({"id": own} for own in ids)))
+        parts = database.read_by_text(spark, "ids", "id", ids).groupBy(F.spark_partition_id()).count()
+        assert values(parts, "count") == [10] * 8
+
+
 def test_many_new_companies_get_distinct_ids(spark):
     rows = frame(spark, FEATURE_POSTINGS, batch("file", [{"company": f"C{number}"} for number in range(5_000)]))
-    assert len(set(values(new_companies(rows, frame(spark, DIM_COMPANY, [])), "company_id"))) == 5_000
+    assert len(set(values(new_companies(fact_rows(rows), frame(spark, DIM_COMPANY, [])), "company_id"))) == 5_000
 
 
 def test_the_audit_finds_every_kind_of_violation(spark):

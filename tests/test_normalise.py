@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from hirelake.operators.envelopes import describe_envelopes, flatten, open_envelopes
+from hirelake.operators.envelopes import describe_envelopes, records_of
 from hirelake.operators.normalise import normalise
 from hirelake.schemas import LANDED_FILES
 from tests.support import DAY_ZERO, dicts, frame, raw_file
@@ -61,7 +61,7 @@ DATES = {
 
 def postings(spark, records, fallbacks=None, **envelope):
     landed = frame(spark, LANDED_FILES, [raw_file("file", records, **envelope)])
-    return dicts(normalise(flatten(open_envelopes(landed)), fallbacks).orderBy("record_pos"))
+    return dicts(normalise(records_of(landed), fallbacks).orderBy("record_pos"))
 
 
 def test_salaries(spark):
@@ -106,6 +106,6 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
         {"object_key": f"raw/{number:02d}", "landed_at": DAY_ZERO, "body": body}
         for number, body in enumerate(well_formed + malformed)
     ]
-    rows = dicts(describe_envelopes(open_envelopes(frame(spark, LANDED_FILES, files))).orderBy("object_key"))
+    rows = dicts(describe_envelopes(frame(spark, LANDED_FILES, files)).orderBy("object_key"))
     assert [row["malformed"] for row in rows] == [False] * len(well_formed) + [True] * len(malformed)
     assert rows[2]["declared_count"] == 2

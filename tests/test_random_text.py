@@ -11,7 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import parse_document
+from hirelake.functions.json_values import array_length
 from hirelake.functions.matching import all_labels, first_label
 from hirelake.functions.salary import midpoint, salary_amounts
 from hirelake.functions.text import file_name_part, strip
@@ -105,11 +105,11 @@ def test_a_json_array_is_valid_exactly_when_the_standard_library_says_so(spark):
             value = json.loads(text)
         except ValueError:
             return None
-        return [None] * len(value) if isinstance(value, list) else None
+        return len(value) if isinstance(value, list) else None
 
     pieces = [*'[[]]{},,:" \n10-.e', "null", '"a"', '{"a":1}', '{"a":1,"a":2}', "[]", "1,", "'a'", "/**/"]
     texts = [f"[{text}]" for text in jumbles(pieces, 5)] + jumbles(pieces, 4)
-    assert disagreements(spark, texts, lambda text: parse_document(text, "array<date>"), elements) == []
+    assert disagreements(spark, texts, array_length, elements) == []
 
 
 def test_matching_in_one_pass_equals_a_search_per_label(spark):

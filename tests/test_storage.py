@@ -55,6 +55,18 @@ def test_appended_folders_are_merged_and_exactly_the_unused_ones_are_obsolete(sp
     assert obsolete == set(Path(store.root.path).rglob("*.parquet")) - in_use
 
 
+def test_each_slice_merges_its_own_appended_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("hirelake.sources.store.MERGE_FOLDERS", 2)
+    for rows in (spark.range(2), spark.range(2, 3)):
+        earlier = store.snapshot().slices("sliced")
+        with store.transaction() as transaction:
+            transaction.append_slices("sliced", rows, F.col("id") % 2)
+    slices = store.snapshot().slices("sliced")
+    assert len(slices["0"]) == 1 and slices["1"] == earlier["1"]
+    assert values(store.snapshot().read("sliced", ["0"]), "id") == [0, 2]
+    assert values(store.snapshot(1).read("sliced"), "id") == [0, 1]
+
+
 def test_what_a_killed_job_left_in_a_zone_is_obsolete_and_unseen(lake):
     leftover = Path(lake.processed.root.path) / "_tmp-killed"
     (leftover / "year=2025").mkdir(parents=True)
@@ -86,7 +98,7 @@ def test_a_zone_opens_no_file_outside_the_wanted_days(spark, lake):
     assert lake.processed.read(days_between(date(2025, 1, 20), date(2025, 2, 3))).isEmpty()
 
 
-def test_an_append_that_is_killed_leaves_whole_early_batches_and_is_finished_by_the_next(spark, lake, monkeypatch):
+def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_files_of_both(spark, lake, monkeypatch):
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("file0", [{}] * 5)))
     rows = [row for number in range(6) for row in batch(f"file{number}", [{}] * 5, day(number / 2))]
     moves = iter([Location.move_to, Location.move_to, stop])
@@ -96,5 +108,6 @@ def test_an_append_that_is_killed_leaves_whole_early_batches_and_is_finished_by_
     everything = [(f"file{number}", 5) for number in range(6)]
     assert values(lake.processed.read().groupBy("batch_id").count()) == everything[:4]
 
-    lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
-    assert values(lake.processed.read().groupBy("batch_id").count()) == everything
+    placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
+    assert values(lake.processed.read().groupBy("batch_id").count()) == values(placed, "batch_id", "rows") == everything
+    assert lake.processed.read_named({name for names in values(placed, "files") for name in names}).count() == 30
