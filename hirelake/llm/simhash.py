@@ -8,7 +8,6 @@ On evenly spread 64-bit values one large tree prunes little, so there are many s
 *cell*. No link is missed. Cells are dealt into shards, and a crowded shard is split into parts of bounded size.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 from typing import NamedTuple

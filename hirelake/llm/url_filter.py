@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.documents import lower_ascii, with_value
+from hirelake.llm.documents import lower_ascii
 from hirelake.llm.runtime import steps
 from hirelake.sources.scratch import materialise
 from hirelake.sources.tables import empty_table
