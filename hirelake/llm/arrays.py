@@ -84,7 +84,7 @@ class WordCache:
         self,
         word_starts: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[pa.Array], pa.ListArray],
-        capacity: int = 64 << 20,
+        capacity: int = 16 << 20,
     ):
         self._word_starts, self._encode_words, self._capacity = word_starts, encode_words, capacity
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))

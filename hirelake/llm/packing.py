@@ -7,68 +7,22 @@ that still holds it, which a segment tree over the remaining capacities finds in
 Ids are binary columns of little-endian unsigned 32-bit integers, as training loaders map them from disk.
 """
 
-import json
-import os
-from functools import cached_property
+from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hirelake.llm.arrays import WordCache, text_slices
+from hirelake.llm.arrays import text_slices
+from hirelake.llm.byte_bpe import ID_BYTES, TextEncoder
 from hirelake.llm.documents import byte_chunks
 from hirelake.llm.runtime import prepare
 from hirelake.sources.scratch import materialise
 
 WINDOW = 2048
 _SPAN = ("doc_id", "start", "length")
-ID_BYTES = 4
-
-# Bytes that never begin a white-space character in UTF-8.
-_BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-
-
-class TextEncoder:
-    """A ``tokenizers`` definition. Each worker builds the tokenizer on first use and keeps it between tasks."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        # Plain byte-level BPE never joins across a space that is followed by a visible character.
-        self._by_words = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or parts["normalizer"])
-            and not any(" " in own["content"] or own["lstrip"] or own["rstrip"] for own in parts["added_tokens"])
-        )
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The binary ids of each text, without added special tokens. Null is empty."""
-        ids = self._cache.encode(texts) if self._by_words else self._encode_each(texts.fill_null(""))
-        offsets, content = ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([text.ids for text in encoded], pa.list_(pa.int32()))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(lambda data: (data == 0x20) & _BEGINS_VISIBLE[np.roll(data, -1)], self._encode_each)
 
 
 class OpenWindows:
@@ -103,7 +57,7 @@ class OpenWindows:
             node, most = node // 2, max(most, self._most_room[node ^ 1])
 
 
-def document_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, end_id: int, window: int = WINDOW) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer_file: str | PathLike, end_id: int, window: int = WINDOW) -> DataFrame:
     """Each row's ids and ``end_id``, cut into pieces: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are documents like any other.
@@ -113,7 +67,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, end_id:
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encoder.value.encode(texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([encoder.value.encode(texts[part]) for part in text_slices(texts, 4 << 20)])
 
     ids = F.concat(token_ids("text"), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     pieces = docs.select("doc_id", ids.alias("ids")).select(
