@@ -23,6 +23,9 @@ from hirelake.llm.arrays import scrambled
 
 TABLE = "shard bigint, keys binary, values binary"
 
+# A task answers about as many keys at a time as this many blocks hold.
+BLOCKS_PER_LOOKUP = 2
+
 
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of 8-byte numbers. Equal places of all numbers are put together, as most of them are zero."""
@@ -72,7 +75,10 @@ def sum_by_key(
 def look_up(
     blocks: DataFrame, keys_of: Callable[[dict], np.ndarray], table: DataFrame, width: int, shards: int
 ) -> DataFrame:
-    """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads."""
+    """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads.
+
+    When a small table is asked by many blocks, they queue in several lanes, each with its own copy of a shard.
+    """
 
     def ask(block: dict) -> Iterator[dict]:
         keys = _distinct(keys_of(block))[0]
@@ -90,8 +96,12 @@ def look_up(
         packed = pa.array([pack(values.take(wanted, 1)) for wanted in places[:-1]], pa.binary())
         return requests.select(["shard", "block"]).append_column("values", packed)
 
-    requests = map_blocks(blocks, ask, "shard bigint, block bigint, keys binary").groupBy("shard")
-    replies = requests.cogroup(table.groupBy("shard")).applyInArrow(reply, "shard bigint, block bigint, values binary")
+    lanes = blocks.count() // (BLOCKS_PER_LOOKUP * shards) + 1
+    lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
+    requests = map_blocks(blocks, ask, "shard bigint, block bigint, keys binary").withColumn("lane", lane)
+    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    queues = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    replies = queues.applyInArrow(reply, "shard bigint, block bigint, values binary")
     by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
     return replies.repartition("block").groupBy("block").agg(by_shard["values"].alias("replies"))
 
