@@ -14,6 +14,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` for code that reads characters: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_version() -> Column:
     """Tells apart the texts of rows that share a ``doc_id``. Where one must stand for the id, the lowest does."""
     return F.xxhash64(whole_text())

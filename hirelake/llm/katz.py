@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, words_of
+from hirelake.llm.documents import whole_text
 from hirelake.llm.parcels import TABLE, answers, look_up, map_blocks, pack, sum_by_key, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
@@ -207,7 +208,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             lists = {name: lists_of(column, [len(rows)]) for name, column in per_document.items()}
             yield pa.record_batch(lists | {"hashes": [pack(hashes[None])], "tokens": [pack(tokens[None])]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     blocks = texts.mapInArrow(split, "doc_ids array<bigint>, lengths array<bigint>, hashes binary, tokens binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import spread, utf8
-from hirelake.llm.documents import whole_text
+from hirelake.llm.documents import valid_text, whole_text
 from hirelake.llm.runtime import prepare
 from hirelake.llm.training import minimise, sampled
 from hirelake.operators.groups import first_of_each
@@ -124,7 +124,7 @@ class LanguageModel:
             names = pa.array(self.languages).take(probabilities.argmax(1))
             return pa.StructArray.from_arrays([names, probabilities.max(1)], ["lang_pred", "score"])
 
-        return F.when(_has_letter(), likeliest_language("text")).otherwise(undetermined)
+        return F.when(_has_letter(), likeliest_language(valid_text())).otherwise(undetermined)
 
 
 def fit_language(
@@ -150,10 +150,11 @@ def fit_language(
         return pa.array([_random_windows(data[a:b], windows_per_document) for a, b in zip(bounds, bounds[1:])])
 
     usable = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & _has_letter())
-    labels = usable.select("doc_id", F.col("lang").alias("label")).distinct()
+    labels = usable.select("doc_id", F.col("lang").cast("string").alias("label")).distinct()
     by_language = first_of_each(labels, ["label"], [F.xxhash64("doc_id")], max_per_language)
     rows = sampled(usable.select("doc_id", "text"), by_language, max_documents, first_by=[F.col("place")])
-    sample = rows.select("doc_id", "label", training_windows("text").alias("windows")).toArrow().sort_by("doc_id")
+    sample = rows.select("doc_id", "label", training_windows(valid_text()).alias("windows")).toArrow()
+    sample = sample.sort_by("doc_id")
     languages, label = np.unique(sample["label"].to_numpy(), return_inverse=True)
     windows = np.frombuffer(b"".join(sample["windows"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
 

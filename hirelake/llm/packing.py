@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import text_slices
 from hirelake.llm.byte_bpe import ID_BYTES, TextEncoder
-from hirelake.llm.documents import byte_chunks
+from hirelake.llm.documents import byte_chunks, valid_text
 from hirelake.llm.runtime import prepare
 from hirelake.sources.scratch import materialise
 
@@ -69,7 +69,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str | PathLike, end_id: int
     def token_ids(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([encoder.value.encode(texts[part]) for part in text_slices(texts, 4 << 20)])
 
-    ids = F.concat(token_ids("text"), F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    ids = F.concat(token_ids(valid_text()), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     pieces = docs.select("doc_id", ids.alias("ids")).select(
         "doc_id", F.length("ids").alias("size"), F.inline(byte_chunks(F.col("ids"), window * ID_BYTES))
     )

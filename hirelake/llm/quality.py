@@ -8,6 +8,7 @@ a document is scored in time linear in its features. Scoring reads whole texts a
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, utf8, words_of
+from hirelake.llm.documents import whole_text
 from hirelake.llm.runtime import prepare
 from hirelake.llm.training import minimise, sampled
 
@@ -121,7 +123,7 @@ class QualityModel:
             parts = (_features(texts[part], metadata[part]) for part in text_slices(texts, _SLICE_BYTES))
             return pa.array(_sigmoid(np.concatenate([machine.logits(machine.inputs(part))[0] for part in parts])))
 
-        return quality_score("text", _hashed(self.metadata))
+        return quality_score(whole_text(), _hashed(self.metadata))
 
 
 def fit_quality(
@@ -147,7 +149,7 @@ def fit_quality(
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     usable = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     rows = sampled(docs.select("doc_id", "text", _hashed(metadata).alias("tags")), usable, max_documents)
-    sample = rows.select("doc_id", "label", quality_features("text", "tags").alias("features")).toArrow()
+    sample = rows.select("doc_id", "label", quality_features(whole_text(), "tags").alias("features")).toArrow()
     machine = FactorisationMachine(
         np.zeros(1), np.zeros(_SLOTS), np.zeros((rank, _SLOTS)), np.zeros(_STATISTICS), np.ones(_STATISTICS)
     )
@@ -184,14 +186,18 @@ def _features(texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
     stutters = np.bincount(row[1:][(word[1:] == word[:-1]) & (row[1:] == row[:-1])], minlength=count)
 
     data, bounds = utf8(texts)
-    sizes, kinds = np.diff(bounds), len(_BYTE_KINDS) + 1
-    by_kind = np.bincount(np.repeat(np.arange(count) * kinds, sizes) + _KIND_OF_BYTE[data], minlength=count * kinds)
-    by_kind = by_kind.reshape(count, kinds)
+    by_byte = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)])
+    sizes, by_kind = np.diff(bounds), by_byte @ np.eye(len(_BYTE_KINDS) + 1)[_KIND_OF_BYTE]
+    lines = by_byte[:, ord("\n")] + 1
     statistics = np.column_stack(
         [
             np.sqrt(by_kind / np.maximum(sizes, 1)[:, None]),
-            np.log1p([lengths, sizes / word_count, lengths / (by_kind[:, -1] + 1)]).T,
-            (np.stack([distinct, commonest - 1, stutters]) / word_count).T,
+            np.log1p(lengths),
+            np.log1p(sizes / word_count),
+            np.log1p(lengths / lines),
+            distinct / word_count,
+            (commonest - 1) / word_count,
+            stutters / word_count,
         ]
     )
     return pa.StructArray.from_arrays(

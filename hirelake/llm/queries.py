@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import packing, quality, subwords, url_filter
-from hirelake.llm.documents import in_fold, whole_text
+from hirelake.llm.documents import in_fold, text_version, whole_text
 from hirelake.llm.embedding_dedup import embedding_groups
 from hirelake.llm.exact_dedup import exact_duplicates
 from hirelake.llm.katz import fit_katz
@@ -59,8 +59,9 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in texts.to_pylist()], pa.string())
 
     docs = read(spark, folder)
-    digests = docs.select("doc_id", sha256(whole_text().cast("binary")).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests.distinct(), "doc_id")
+    digests = docs.select("doc_id", text_version().alias("version"), sha256(whole_text().cast("binary")).alias("hex"))
+    per_document = digests.groupBy("doc_id").agg(F.min_by("hex", "version").alias("text_sha256"))
+    return exact_duplicates(docs).join(per_document, "doc_id")
 
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

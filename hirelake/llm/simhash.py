@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from hirelake.llm.arrays import HASH_SEED, lists_of, offsets_of, spread, text_slices, words_of
 from hirelake.llm.components import component_ids, join_up
-from hirelake.llm.documents import text_version, with_ids
+from hirelake.llm.documents import text_version, whole_text, with_ids
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import Materialise, materialise
 
@@ -110,7 +110,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         return pa.array(np.concatenate([_simhash(texts[part], shingle_words) for part in text_slices(texts, 1 << 20)]))
 
     identified = docs.where(F.col("doc_id").isNotNull())
-    hashed = identified.select("doc_id", text_version().alias("version"), simhash("text").alias("fingerprint"))
+    hashed = identified.select("doc_id", text_version().alias("version"), simhash(whole_text()).alias("fingerprint"))
     return hashed.groupBy("doc_id").agg(F.min_by("fingerprint", "version").alias("fingerprint"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import bounded_slices, text_slices
-from hirelake.llm.documents import text_version, whole_text
+from hirelake.llm.documents import text_version, valid_text, whole_text
 from hirelake.llm.lattice import Lattice, Pieces, Transfer
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import materialise
@@ -45,7 +45,7 @@ def encode(
         return pa.concat_arrays([pieces.value.encode(list(map(pieces.value.normalise, part))) for part in parts])
 
     is_giant = F.octet_length(whole_text()) > giant_bytes
-    ordinary = docs.where(~is_giant).select("doc_id", best_path("text").alias("ids"))
+    ordinary = docs.where(~is_giant).select("doc_id", best_path(valid_text()).alias("ids"))
     return ordinary.union(_scanned(docs.where(is_giant), pieces, chunk_characters))
 
 
@@ -112,14 +112,14 @@ def _scanned(docs: DataFrame, pieces: Broadcast, size: int) -> DataFrame:
         return F.sort_array(F.collect_list(F.struct("number", column)))[column]
 
     document = F.struct("doc_id", text_version().alias("version")).alias("document")
-    cut = docs.select(document, F.posexplode(chunks_of("text")).alias("number", "chunk"))
+    cut = docs.select(document, F.posexplode(chunks_of(valid_text())).alias("number", "chunk"))
     with steps(docs.sparkSession) as keep:
         chunks = keep(cut.groupBy("document", "number", "chunk").count().select("*", "chunk.*").drop("chunk"))
         transfers = chunks.select("document", "number", transfer_matrix("before", "body", "after").alias("transfer"))
         gathered = transfers.groupBy("document").agg(in_order("transfer").alias("transfers"))
-        scanned = keep(gathered.select("document", reach_past_cuts("transfers").alias("reach")))
+        scanned = gathered.select("document", reach_past_cuts("transfers").alias("reach"))
         ends = F.arrays_zip(F.array_prepend("reach", 0).alias("skip"), "reach")
-        by_chunk = scanned.select("document", F.posexplode(ends).alias("number", "ends"))
+        by_chunk = keep(scanned.select("document", F.posexplode(ends).alias("number", "ends")))
         spans = chunks.join(by_chunk, ["document", "number"])
         span = F.substr(F.concat("body", F.left("after", "ends.reach")), F.col("ends.skip") + 1)
         traced = spans.select("document", "count", "number", backtrace(span).alias("ids"))

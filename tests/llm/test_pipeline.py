@@ -59,3 +59,11 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_takes_broken_utf8_and_columns_without_a_type(spark, name):
+    # The text is corrupted on purpose.
+    text = "CAST(X'61FF20C362' AS STRING) AS text"
+    docs = spark.sql(f"SELECT 0L AS doc_id, {text}, 'en' AS lang, NULL AS source, NULL AS n_chars")
+    assert STAGES[name](spark, docs, data_folder("sf0.001")).count() == 1
