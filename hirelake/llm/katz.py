@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, words_of
 from hirelake.llm.documents import whole_text
-from hirelake.llm.parcels import TABLE, answers, look_up, map_blocks, pack, sum_by_key, unpack
+from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
@@ -71,19 +71,19 @@ class KatzModel:
 
         with steps(spark) as keep:
             with steps(spark) as keep_briefly:
-                blocks = keep(self._numbered(keep_briefly(_word_blocks(docs))))
+                blocks = keep(self._numbered(keep_briefly(_word_blocks(docs)), keep_briefly))
             answered = self._with_replies(blocks, lambda block: _ngrams(block, order), keep)
             return materialise(answered.mapInArrow(sum_by_document, _SCORES))
 
     def _evaluate(self, ngrams: np.ndarray, block: dict) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each n-gram's last word after the others, and that word's count."""
         order = len(ngrams)
-        (count,) = answers(ngrams, block[f"counts_{order}"], self.shards)
+        (count,) = self._sharding.answers(ngrams, block[f"counts_{order}"])
         if order == 1:
             total, unseen = _total_and_rest(self.tokens, self.freed)
             word_count = count
         else:
-            total, backoff = answers(ngrams[:-1], block[f"contexts_{order}"], self.shards)
+            total, backoff = self._sharding.answers(ngrams[:-1], block[f"contexts_{order}"])
             shorter, word_count = self._evaluate(ngrams[1:], block)
             unseen = np.where(total > 0, backoff, 1) * shorter
         seen = _discounted(count, self.discounts[order - 1]) / np.maximum(total, 1)
@@ -97,20 +97,20 @@ class KatzModel:
         answered = blocks
         for name, words, width in wanted:
             table = self._table(blocks.sparkSession, name)
-            replies = look_up(blocks, lambda block, words=words: ngrams_of(block)[words], table, width, self.shards)
+            replies = self._sharding.look_up(blocks, lambda block, own=words: ngrams_of(block)[own], table, width, keep)
             answered = answered.join(keep(replies.withColumnRenamed("replies", name)), "block")
         return answered
 
-    def _numbered(self, blocks: DataFrame) -> DataFrame:
+    def _numbered(self, blocks: DataFrame, keep: Materialise) -> DataFrame:
         """Word blocks with the vocabulary's numbers as ``tokens``, and 0 for an unknown word."""
 
         def renumber(block: dict) -> list[dict]:
-            numbers = answers(unpack(block["hashes"]), block["replies"], self.shards)[0].astype(np.int64)
+            numbers = self._sharding.answers(unpack(block["hashes"]), block["replies"])[0].astype(np.int64)
             return [block | {"tokens": pack(numbers[unpack(block["tokens"])])}]
 
         vocabulary = self._table(blocks.sparkSession, "vocabulary")
         hashes = blocks.select("block", "hashes")
-        replies = look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, self.shards)
+        replies = self._sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
         return map_blocks(blocks.join(replies, "block"), renumber, blocks.drop("hashes").schema.toDDL())
 
     def _contexts(self, counts: DataFrame, discounts: list[float], keep: Materialise) -> DataFrame:
@@ -128,7 +128,11 @@ class KatzModel:
 
         blocks = counts.withColumnRenamed("shard", "block")
         answered = self._with_replies(blocks, lambda block: unpack(block["keys"])[1:], keep)
-        return sum_by_key(answered, entries, self.shards, weights)
+        return self._sharding.sum_by_key(answered, entries, weights)
+
+    @property
+    def _sharding(self) -> Sharding:
+        return Sharding.of(self.shards)
 
     def _table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(TABLE).parquet(f"{self.folder}/{name}")
@@ -155,7 +159,7 @@ def fit_katz(
             shards = max(tokens // tokens_per_shard + 1, spark.sparkContext.defaultParallelism)
             write_and_read(_vocabulary(words, shards), root / "vocabulary")
             model = KatzModel(root.path, shards, [], tokens, 0, 0.0)
-            blocks = keep(model._numbered(words)).select("lengths", "tokens")
+            blocks = keep(model._numbered(words, keep_briefly)).select("lengths", "tokens")
 
         for n in range(1, order + 1):
             counts = write_and_read(_counts(blocks, n, shards), root / f"counts_{n}")
@@ -222,7 +226,7 @@ def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     def numbers(shard: int, counts: np.ndarray) -> np.ndarray:
         return _FIRST_WORD + shard + float(shards) * np.argsort(np.argsort(-counts, kind="stable"))
 
-    return sum_by_key(blocks.select("hashes", "tokens"), entries, shards, numbers)
+    return Sharding.of(shards).sum_by_key(blocks.select("hashes", "tokens"), entries, numbers)
 
 
 def _ngrams(block: dict, order: int) -> np.ndarray:
@@ -232,7 +236,10 @@ def _ngrams(block: dict, order: int) -> np.ndarray:
 
 
 def _counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    return sum_by_key(blocks, lambda block: (_ngrams(block, order), np.ones((1, sum(block["lengths"])))), shards)
+    def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        return _ngrams(block, order), np.ones((1, sum(block["lengths"])))
+
+    return Sharding.of(shards).sum_by_key(blocks, entries)
 
 
 def _counts_of_counts(counts: DataFrame, top: int) -> list[int]:

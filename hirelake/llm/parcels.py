@@ -4,27 +4,33 @@ One Spark row per entry would shuffle many times the corpus. Instead a *block*,
 the input, sends each shard one compressed *parcel* with its distinct keys there. However frequent a key is, it
 travels once per block. A table has one row per shard, with ``keys`` and ``values``.
 
+With very many shards such parcels would shrink to single keys. So no block addresses more than ``FAN_OUT``
+receivers: it sends to ranges of shards, where *relays* merge the parcels of many blocks and pass them on.
+
 Keys and values are matrices with one column per entry: keys of 64-bit integers, which must not be negative if
 they have several parts, and values of doubles.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirelake.llm.arrays import scrambled
+from hirelake.sources.scratch import Materialise
 
 TABLE = "shard bigint, keys binary, values binary"
+_REQUESTS = "shard bigint, block bigint, keys binary"
+_REPLIES = "shard bigint, block bigint, values binary"
 
-# A task answers about as many keys at a time as this many blocks hold.
-BLOCKS_PER_LOOKUP = 2
+FAN_OUT = 1_024
 
 
 def pack(matrix: np.ndarray) -> bytes:
@@ -51,42 +57,107 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[dict], Iterable[dict]], sch
     return blocks.mapInArrow(each_block, schema)
 
 
-def sum_by_key(
-    blocks: DataFrame,
-    entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
-    shards: int,
-    finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums,
-) -> DataFrame:
-    """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
-
-    def send(block: dict) -> Iterator[dict]:
-        keys, sums = _summed(*entries_of(block))
-        for shard, places in _dealt(keys, shards):
-            yield {"shard": shard, "keys": pack(keys.take(places, 1)), "values": pack(sums.take(places, 1))}
-
-    def receive(parcels: pa.Table) -> pa.Table:
-        shard = parcels["shard"][0].as_py()
-        keys, sums = _summed(_joined(parcels["keys"].to_pylist()), _joined(parcels["values"].to_pylist(), np.float64))
-        return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, sums))]})
-
-    return map_blocks(blocks, send, TABLE).groupBy("shard").applyInArrow(receive, TABLE)
-
-
-def look_up(
-    blocks: DataFrame, keys_of: Callable[[dict], np.ndarray], table: DataFrame, width: int, shards: int
-) -> DataFrame:
-    """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads.
-
-    When a small table is asked by many blocks, they queue in several lanes, each with its own copy of a shard.
-    """
-
-    def ask(block: dict) -> Iterator[dict]:
-        keys = _distinct(keys_of(block))[0]
-        for shard, places in _dealt(keys, shards):
-            yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(places, 1))}
-
-    def reply(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = [unpack(keys) for keys in requests["keys"].to_pylist()]
+@dataclass(frozen=True)
+class Sharding:
+    """How keys reach the ``shards`` that own them. A parcel goes to a range of ``span`` shards."""
+
+    shards: int
+    span: int
+    fan_out: int
+
+    @classmethod
+    def of(cls, shards: int, fan_out: int = FAN_OUT) -> "Sharding":
+        """The sharding with as few levels of relays as the fan-out allows."""
+        span = 1
+        while span * fan_out < shards:
+            span *= fan_out
+        return cls(shards, span, fan_out)
+
+    def sum_by_key(
+        self,
+        blocks: DataFrame,
+        entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
+        finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums,
+    ) -> DataFrame:
+        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
+
+        def send(block: dict) -> Iterator[dict]:
+            keys, sums = _summed(*entries_of(block))
+            for shard, places in self._dealt(keys):
+                yield {"shard": shard, "keys": pack(keys.take(places, 1)), "values": pack(sums.take(places, 1))}
+
+        def receive(parcels: pa.Table) -> pa.Table:
+            shard, (keys, sums) = parcels["shard"][0].as_py(), _summed(*_entries(parcels.to_pydict()))
+            return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, sums))]})
+
+        parcels = map_blocks(blocks, send, TABLE)
+        if self.span > 1:
+            relays = _gathered(parcels, F.spark_partition_id() % self.span, "keys", "values")
+            return self._narrowed().sum_by_key(relays, _entries, finish)
+        return parcels.groupBy("shard").applyInArrow(receive, TABLE)
+
+    def look_up(
+        self, blocks: DataFrame, keys_of: Callable[[dict], np.ndarray], table: DataFrame, width: int, keep: Materialise
+    ) -> DataFrame:
+        """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads."""
+
+        def ask(block: dict) -> Iterator[dict]:
+            keys = _distinct(keys_of(block))[0]
+            for shard, places in self._dealt(keys):
+                yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(places, 1))}
+
+        requests, blocks_per_shard = map_blocks(blocks, ask, _REQUESTS), blocks.count() / self.shards
+        if self.span > 1:
+            replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep)
+        else:
+            replies = _replied(requests, int(blocks_per_shard / 2) + 1, table, width)
+        by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
+        return replies.repartition("block").groupBy("block").agg(by_shard["values"].alias("replies"))
+
+    def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
+        """The values for the same keys that a block looked up, in their order. An unknown key has zeros."""
+        distinct, place = _distinct(keys)
+        received = _joined(replies, np.float64)
+        values = np.empty_like(received)
+        values[:, np.concatenate([places for _, places in self._dealt(distinct)])] = received
+        return values.take(place, 1)
+
+    def _relayed(self, requests: DataFrame, lanes: int, table: DataFrame, width: int, keep: Materialise) -> DataFrame:
+        """A relay is a block too: it looks up all the keys that it was asked for, and hands the values back."""
+
+        def keys_of(relay: dict) -> np.ndarray:
+            return _joined(relay["keys"])
+
+        def hand_back(relay: dict) -> Iterator[dict]:
+            values = self._narrowed().answers(keys_of(relay), relay["replies"])
+            ends = np.cumsum([unpack(keys).shape[1] for keys in relay["keys"]])
+            for asker, own in zip(relay["asker"], np.split(values, ends, axis=1)):
+                yield {"shard": relay["shard"], "block": asker, "values": pack(own)}
+
+        gathered = _gathered(requests.withColumn("asker", F.col("block")), _lane(lanes), "asker", "keys")
+        relays = keep(gathered.withColumn("block", F.col("shard") * lanes + F.col("lane")))
+        onward = self._narrowed().look_up(relays, keys_of, table, width, keep)
+        return map_blocks(relays.join(onward, "block"), hand_back, _REPLIES)
+
+    def _narrowed(self) -> "Sharding":
+        return replace(self, span=self.span // self.fan_out)
+
+    def _dealt(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """In rising order, each range of shards that owns any of the keys, with their places."""
+        mixed = np.zeros(keys.shape[1], np.int64)
+        for part in keys:
+            mixed = scrambled(mixed + part)
+        owner = (mixed % self.shards // self.span).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(owner, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+            yield int(owner[places[0]]), places
+
+
+def _replied(requests: DataFrame, lanes: int, table: DataFrame, width: int) -> DataFrame:
+    """When many blocks ask a small table, they queue in several lanes, each with its own copy of the shard."""
+
+    def reply(queue: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = [unpack(keys) for keys in queue["keys"].to_pylist()]
         held = [unpack(keys) for keys in stored["keys"].to_pylist()]
         keys, place = _distinct(np.hstack(asked + held))
         places = np.split(place, np.cumsum([part.shape[1] for part in asked], dtype=np.int64))
@@ -94,25 +165,26 @@ def look_up(
         if held:
             values[:, places[-1]] = _joined(stored["values"].to_pylist(), np.float64)
         packed = pa.array([pack(values.take(wanted, 1)) for wanted in places[:-1]], pa.binary())
-        return requests.select(["shard", "block"]).append_column("values", packed)
+        return queue.select(["shard", "block"]).append_column("values", packed)
 
-    lanes = blocks.count() // (BLOCKS_PER_LOOKUP * shards) + 1
-    lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
-    requests = map_blocks(blocks, ask, "shard bigint, block bigint, keys binary").withColumn("lane", lane)
-    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    queues = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    replies = queues.applyInArrow(reply, "shard bigint, block bigint, values binary")
-    by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
-    return replies.repartition("block").groupBy("block").agg(by_shard["values"].alias("replies"))
+    queues = requests.withColumn("lane", _lane(lanes)).groupBy("shard", "lane")
+    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("shard", "lane")
+    return queues.cogroup(copies).applyInArrow(reply, _REPLIES)
 
 
-def answers(keys: np.ndarray, replies: list[bytes], shards: int) -> np.ndarray:
-    """The values for the same keys that a block looked up, in their order. A key that the table lacks has zeros."""
-    distinct, place = _distinct(keys)
-    received = _joined(replies, np.float64)
-    values = np.empty_like(received)
-    values[:, np.concatenate([places for _, places in _dealt(distinct, shards)])] = received
-    return values.take(place, 1)
+def _lane(lanes: int) -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
+
+
+def _gathered(parcels: DataFrame, lane: Column, *columns: str) -> DataFrame:
+    """One row per range of shards and lane, with the columns of its parcels as lists."""
+    by_relay = parcels.withColumn("lane", lane).repartition("shard", "lane").groupBy("shard", "lane")
+    relays = by_relay.agg(F.collect_list(F.struct(*columns)).alias("parcels"))
+    return relays.select("shard", "lane", *(f"parcels.{name}" for name in columns))
+
+
+def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
+    return _joined(parcels["keys"]), _joined(parcels["values"], np.float64)
 
 
 def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
@@ -133,14 +205,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, place = _distinct(keys)
     return distinct, np.stack([np.bincount(place, row) for row in values])
-
-
-def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """In rising order, each shard that owns any of the keys, with their places."""
-    mixed = np.zeros(keys.shape[1], np.int64)
-    for part in keys:
-        mixed = scrambled(mixed + part)
-    owner = (mixed % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owner, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-        yield int(owner[places[0]]), places

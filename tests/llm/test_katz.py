@@ -10,10 +10,10 @@ import pytest
 
 from hirelake.llm import parcels, queries
 from hirelake.llm.katz import KatzModel, fit_katz, good_turing_discounts
-from hirelake.llm.runtime import prepare
-from hirelake.sources.scratch import materialise
+from hirelake.llm.parcels import Sharding
+from hirelake.llm.runtime import prepare, steps
 from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, lower_words, odd_documents, prose
-from tests.support import data_folder, values
+from tests.support import data_folder, dicts, values
 
 BEGIN, END, UNKNOWN = "the begin mark", "the end mark", "an unknown word"
 
@@ -95,18 +95,22 @@ def test_odd_rows_are_each_counted_and_scored(spark):
     assert Counter(doc_id for _, doc_id in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
 
 
-def test_a_small_table_answers_many_blocks_in_several_lanes(spark):
+@pytest.mark.parametrize("sharding", [Sharding.of(2), Sharding.of(11, fan_out=3)], ids=["lanes", "relays"])
+def test_sums_and_lookups_are_exact_through_several_lanes_and_levels_of_relays(spark, sharding):
     def keys_of(block):
-        return np.array([[7, block["block"], 7, 99], [1, 1, 1, 1]])
+        return np.random.default_rng(block["block"]).integers(0, 9, (2, 12))
 
     def entries_of(block):
-        return keys_of(block)[:, :3], np.ones((1, 3))
-
-    blocks = prepare(spark).range(20, numPartitions=2).toDF("block")
-    table = materialise(parcels.sum_by_key(blocks, entries_of, shards=2))
-    replies = values(parcels.look_up(blocks, keys_of, table, width=1, shards=2))
-    found = [parcels.answers(keys_of({"block": block}), own, shards=2).tolist() for block, own in replies]
-    assert found == [[[41, 41 if block == 7 else 1, 41, 0]] for block in range(20)]
+        return keys_of(block)[:, :6], np.ones((1, 6))
+
+    blocks = prepare(spark).range(20, numPartitions=3).toDF("block")
+    with steps(spark) as keep:
+        table = keep(sharding.sum_by_key(blocks, entries_of))
+        replies = dict(values(sharding.look_up(blocks, keys_of, table, 1, keep)))
+    counts = Counter(key for block in dicts(blocks) for key in zip(*entries_of(block)[0]))
+    for block in dicts(blocks):
+        (found,) = sharding.answers(keys_of(block), replies[block["block"]])
+        assert found.tolist() == [counts[key] for key in zip(*keys_of(block))]
 
 
 def test_a_model_of_nothing_knows_no_word(spark):
