@@ -2,5 +2,6 @@
 
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Those that report on documents read only
 the columns they name, and those that filter return their input's columns untouched, so other columns may have
-any name. Nothing else in the library depends on this package.
+any name. Texts count to their end, however long, and an empty table gives an empty result with the usual columns.
+Nothing else in the library depends on this package.
 """

@@ -34,8 +34,9 @@ def exact_duplicates(
 ) -> DataFrame:
     """Per document: ``keep_id``, the largest id with an equal text, the ``group_size`` and whether it is ``kept``.
 
-    ``ignore_case`` concerns A to Z only, and a null text equals an empty one. Rows without an id are left out.
-    Rows that share an id are one document, with one of their texts.
+    ``ignore_case`` concerns A to Z only, a null text equals an empty one, and long texts are compared to their end.
+    Rows without an id are left out. Rows that share an id are one document, with the text whose hash is lowest.
+    Other columns are ignored, and an empty table gives no rows.
     """
     with steps(docs.sparkSession) as keep:
         pending = everyone = keep(fingerprints(docs, ignore_case, chunk_bytes, modulus))

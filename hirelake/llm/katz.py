@@ -56,6 +56,7 @@ class KatzModel:
 
         ``score`` is the model's, and ``base_score`` that of add-one unigrams, for comparison. A null or blank text
         is its end mark alone. A model without training text knows no word and gives every text the score 0.
+        Other columns are ignored, and an empty table gives no rows.
         """
         spark = prepare(docs.sparkSession)
         order = len(self.discounts)

@@ -42,7 +42,8 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
     Every occurrence goes, so remove copies of whole documents first. Lines end at line feeds; blank ones stay,
     and the others keep their order and spacing. A null text stays null and has no lines. Repeated rows count as
-    one document and each get the result, and a null id is an id like any other.
+    one document and each get the result, and a null id is an id like any other. Other columns are ignored, and an
+    empty table gives no rows.
     """
     with steps(docs.sparkSession) as keep:
         lines, recurring = _parsed(docs, rules, keep)

@@ -61,7 +61,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str | PathLike, end_id: int
     """Each row's ids and ``end_id``, cut into pieces: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are documents like any other.
-    The tokenizer's file need not be on the executors.
+    Other columns are ignored, and an empty table gives no rows. The tokenizer's file need not be on the executors.
     """
     encoder = prepare(docs.sparkSession).sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text("utf-8")))
 

@@ -106,7 +106,8 @@ class QualityModel:
     def scores(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, for every row, repeated ones and those without an id included.
 
-        A null text scores like an empty one, and a null in the metadata is a value of its own.
+        A null text scores like an empty one, a long one by all its words, and a null in the metadata is a value of
+        its own. Other columns are ignored, and an empty table gives no rows.
         """
         return docs.select("doc_id", self._score(docs).alias("score"))
 

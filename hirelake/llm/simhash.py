@@ -79,8 +79,9 @@ def simhash_groups(
     """Per document: its ``fingerprint`` and ``component_id``, the lowest id that a chain of links leads to.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. A null or blank text has
-    fingerprint 0 and links like any other. Rows without an id are left out. Rows that share an id are one
-    document, with one of their texts.
+    fingerprint 0 and links like any other, and a bit on which the shingles tie is 0. Rows without an id are left
+    out. Rows that share an id are one document, with the text whose hash is lowest. Other columns are ignored,
+    and an empty table gives no rows.
     """
     with steps(docs.sparkSession) as keep:
         members = keep(fingerprints(docs, shingle_words))

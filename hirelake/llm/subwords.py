@@ -34,7 +34,10 @@ def encode(
     """``doc_id`` and ``ids`` for every row, repeated or without an id: the ids that SentencePiece itself gives.
 
     Texts of more than ``giant_bytes`` are cut into chunks of ``chunk_characters``; neither changes the result. A
-    null or empty text has no ids. The model is unigram or BPE with byte fallback, and need not be on the executors.
+    null or empty text has no ids, other columns are ignored, and an empty table gives no rows. Of equally good
+    spellings, that with the longer last pieces wins.
+
+    The model is unigram or BPE with byte fallback, and need not be on the executors.
     """
     spark = prepare(docs.sparkSession)
     pieces = spark.sparkContext.broadcast(Pieces(Path(model_file).read_bytes()))

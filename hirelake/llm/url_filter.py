@@ -31,7 +31,7 @@ def judge_urls(pages: DataFrame, learned: DataFrame, sites: Mapping[str, str] |
     blocks on a tie; it is shown as ``learned_rule`` with its ``confidence``. All other URLs are allowed.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Repeated rows and rows without
-    an id are judged like any other.
+    an id are judged like any other. Other columns are ignored, and an empty table gives no rows.
     """
     sites = sites or {}
     urls = pages.select("url").distinct().withColumn("own", url_tokens())
