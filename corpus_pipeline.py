@@ -15,10 +15,13 @@ from hirelake.llm.runtime import steps
 from hirelake.llm.simhash import drop_near_duplicates
 from hirelake.sources.scratch import materialise
 
+# Every learned language is wanted, so a text that is half in one and half in another stays.
+MIN_LANGUAGE_SCORE = 0.4
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not mostly in one of the languages that ``lang`` names."""
-    return fit_language(docs).keep_identified(docs)
+    """Drop the texts that are null, have no letter, or fit none of the languages that ``lang`` names."""
+    return fit_language(docs).keep_identified(docs, min_score=MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
