@@ -22,8 +22,11 @@ from hirelake.sources.scratch import Materialise, materialise
 
 MIN_COSINE = 0.93
 
-_SUBSPACES = 4
-_FILTERS_PER_VECTOR_IN_SCOPE = 500
+# A code has this many directions for each vector that could meet another, and passes this share of all vectors.
+_DIRECTIONS_PER_VECTOR = 500
+_PASSING_SHARE = 0.3
+# With fewer subspaces a vector passes fewer filters, so one is added only when it would need more words than this.
+_MAX_WORDS = 1_024
 _VECTORS_AT_ONCE = 2_048
 _SCOPE = ["label", "dimensions"]
 _BUCKET = [*_SCOPE, "filter"]
@@ -31,9 +34,10 @@ _BUCKET = [*_SCOPE, "filter"]
 
 @dataclass(frozen=True)
 class ProductCodes:
-    """``repetitions`` independent codes of ``words ** 4`` directions each, and the cosine a vector must reach."""
+    """``repetitions`` codes of ``words ** subspaces`` directions, and the cosine a vector must reach."""
 
     dimensions: int
+    subspaces: int
     words: int
     threshold: float
     repetitions: int
@@ -45,13 +49,15 @@ class ProductCodes:
         Each code is turned at random, so its chance of catching a pair depends on their angle alone. That chance
         is measured here on random pairs at exactly ``min_cosine``; closer pairs are caught more often.
         """
-        words = math.ceil((_FILTERS_PER_VECTOR_IN_SCOPE * max(vectors, 100)) ** (1 / _SUBSPACES))
-        code = cls(max(64, math.ceil(dimensions / _SUBSPACES) * _SUBSPACES), words, 0.0, 1)
+        directions = _DIRECTIONS_PER_VECTOR * max(vectors, 100)
+        subspaces = max(3, math.ceil(math.log(directions, _MAX_WORDS)))
+        words = math.ceil(directions ** (1 / subspaces))
+        code = cls(math.ceil(max(dimensions, 64) / subspaces) * subspaces, subspaces, words, 0.0, 1)
         a, aside = np.random.default_rng(0).standard_normal((2, _VECTORS_AT_ONCE, code.dimensions), np.float32)
         a = _unit(a)
         b = min_cosine * a + math.sqrt(1 - min_cosine**2) * _unit(aside - a * (a * aside).sum(1, keepdims=True))
-        best = (a @ code.subwords(0).T).reshape(len(a), _SUBSPACES, words).max(2).sum(1)
-        code = replace(code, threshold=float(np.median(best)))
+        best = (a @ code.subwords(0).T).reshape(len(a), subspaces, words).max(2).sum(1)
+        code = replace(code, threshold=float(np.quantile(best, 1 - _PASSING_SHARE)))
         passed = [row + len(a) * direction for row, direction in (code.decode(a), code.decode(b))]
         caught = len(np.unique(np.intersect1d(*passed) % len(a))) / len(a)
         if caught < 0.005:
@@ -61,9 +67,9 @@ class ProductCodes:
     def subwords(self, repetition: int) -> np.ndarray:
         """One code's words, subspace by subspace. Any sum of one word per subspace has length 1."""
         random = np.random.default_rng([1, repetition])
-        own = _unit(random.standard_normal((_SUBSPACES * self.words, self.dimensions // _SUBSPACES)))
-        subspace = np.repeat(np.eye(_SUBSPACES), self.words, axis=0)
-        words = (subspace[:, :, None] * own[:, None, :]).reshape(len(own), -1) / math.sqrt(_SUBSPACES)
+        own = _unit(random.standard_normal((self.subspaces * self.words, self.dimensions // self.subspaces)))
+        subspace = np.repeat(np.eye(self.subspaces), self.words, axis=0)
+        words = (subspace[:, :, None] * own[:, None, :]).reshape(len(own), -1) / math.sqrt(self.subspaces)
         # Random signs and a Hartley transform, three times over, stand in for a dense random rotation.
         for _ in range(3):
             spectrum = np.fft.fft(words * random.choice([-1, 1], self.dimensions), norm="ortho")
@@ -79,12 +85,12 @@ class ProductCodes:
         found = []
         for repetition in range(self.repetitions):
             words = self.subwords(repetition)[:, : units.shape[1]]
-            scores = (units @ words.T).reshape(len(units), _SUBSPACES, self.words)
+            scores = (units @ words.T).reshape(len(units), self.subspaces, self.words)
             best = scores.max(2)
             slack = best.sum(1) - self.threshold
             row = np.flatnonzero(slack >= 0)
             slack, direction = slack[row], np.full(len(row), repetition)
-            for subspace in range(_SUBSPACES):
+            for subspace in range(self.subspaces):
                 left = slack[:, None] - (best[row, subspace, None] - scores[row, subspace])
                 choice, word = np.nonzero(left >= 0)
                 row, slack, direction = row[choice], left[choice, word], direction[choice] * self.words + word
