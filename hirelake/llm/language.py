@@ -20,7 +20,7 @@ from hirelake.llm.arrays import spread, utf8
 from hirelake.llm.documents import valid_text, whole_text
 from hirelake.llm.runtime import prepare
 from hirelake.llm.training import minimise, sampled
-from hirelake.operators.groups import first_of_each
+from hirelake.sources.scratch import scratch_tables
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -130,14 +130,14 @@ class LanguageModel:
 def fit_language(
     docs: DataFrame,
     max_documents: int = 20_000,
-    max_per_language: int = 1_000,
+    per_language: int = 1_000,
     windows_per_document: int = 16,
     widths: Sequence[int] = (2, 3, 4),
     filters_per_width: int = 16,
     embedding_size: int = 6,
     steps: int = 600,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text`` on at most ``max_documents`` documents, ``max_per_language`` of each language.
+    """Learn ``lang`` from ``text`` on at most ``max_documents`` documents, about ``per_language`` of each language.
 
     Each gives ``windows_per_document`` windows from anywhere in its text. Rows without an id, a language or a
     letter teach nothing, and repeated rows count once.
@@ -150,10 +150,13 @@ def fit_language(
         return pa.array([_random_windows(data[a:b], windows_per_document) for a, b in zip(bounds, bounds[1:])])
 
     usable = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & _has_letter())
-    labels = usable.select("doc_id", F.col("lang").cast("string").alias("label")).distinct()
-    by_language = first_of_each(labels, ["label"], [F.xxhash64("doc_id")], max_per_language)
-    rows = sampled(usable.select("doc_id", "text"), by_language, max_documents, first_by=[F.col("place")])
-    sample = rows.select("doc_id", "label", training_windows(valid_text()).alias("windows")).toArrow()
+    with scratch_tables(docs.sparkSession) as keep:
+        labels = keep(usable.select("doc_id", F.col("lang").cast("string").alias("label")).distinct())
+        # A document's hash tells about which place it has in its language, without sorting any language.
+        place = F.floor((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count"))
+        by_language = labels.join(keep(labels.groupBy("label").count()), "label").where(place < per_language)
+        rows = sampled(usable.select("doc_id", "text"), by_language, max_documents, first_by=[place])
+        sample = rows.select("doc_id", "label", training_windows(valid_text()).alias("windows")).toArrow()
     sample = sample.sort_by("doc_id")
     languages, label = np.unique(sample["label"].to_numpy(), return_inverse=True)
     windows = np.frombuffer(b"".join(sample["windows"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
