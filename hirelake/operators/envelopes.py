@@ -35,32 +35,36 @@ def open_envelopes(files: DataFrame) -> DataFrame:
     A file may have any size. A record that no variant can hold is null, which leaves its neighbours alone; if
     nesting beyond ``MAX_DEPTH`` keeps the records from being told apart, one null stands for them all.
     """
+    return files.select("object_key", "landed_at", _envelope_fields())
 
-    def part(name: str, kind: str) -> Column:
-        return parse_object("body", {name: kind})
 
-    def envelope(header: Iterable[Column], records: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in zip(HEADER, header)), records.alias("records"))
+def _envelope_fields() -> Column:
+    """A generator of one row, through which no filter can be pushed to repeat the parsing."""
 
-    def whole_or_by_parts(whole: Column) -> Column:
+    def else_by_parts(whole: Column) -> Column:
+        as_texts = parse_object("body", {"records": "array<string>"})["records"]
+        is_beyond_limits = parse_object("body", {"records": "variant"}).isNull()
         one_by_one = F.coalesce(
-            F.transform(part("records", "array<string>")["records"], lambda text: F.try_parse_json(text)),
-            F.when(part("records", "variant").isNull(), F.array(F.lit(None).cast("variant"))),
+            F.transform(as_texts, lambda text: F.try_parse_json(text)),
+            F.when(is_beyond_limits, F.array(F.lit(None).cast("variant"))),
+        )
+        again = F.struct(parse_object("body", HEADER).alias("header"), one_by_one.alias("records"))
+        at_once = F.struct(whole.dropFields("records").alias("header"), whole["records"].alias("records"))
+        return F.when(whole.isNotNull(), at_once).when(is_object("body"), again)
+
+    def typed(envelope: Column) -> Column:
+        header = envelope["header"]
+        return F.struct(
+            envelope.isNull().alias("malformed"),
+            as_string(header["ingested_at"]).alias("ingested_at"),
+            as_string(header["query"]).alias("search_query"),
+            as_string(header["location"]).alias("search_location"),
+            as_integer(header["count"]).alias("declared_count"),
+            envelope["records"].alias("records"),
         )
-        by_parts = F.when(is_object("body"), envelope((part(name, "variant")[name] for name in HEADER), one_by_one))
-        return F.when(whole.isNull(), by_parts).otherwise(envelope((whole[name] for name in HEADER), whole["records"]))
 
     first_reading = F.array(parse_object("body", HEADER | {"records": "array<variant>"}))
-    return files.withColumn("envelope", F.explode(F.transform(first_reading, whole_or_by_parts))).select(
-        "object_key",
-        "landed_at",
-        F.col("envelope").isNull().alias("malformed"),
-        as_string(F.col("envelope.ingested_at")).alias("ingested_at"),
-        as_string(F.col("envelope.query")).alias("search_query"),
-        as_string(F.col("envelope.location")).alias("search_location"),
-        as_integer(F.col("envelope.count")).alias("declared_count"),
-        "envelope.records",
-    )
+    return F.inline(F.transform(F.transform(first_reading, else_by_parts), typed))
 
 
 def describe_envelopes(landed: DataFrame) -> DataFrame:
@@ -88,10 +92,11 @@ def records_of(
     stored, and only their bodies are shuffled. With ``keep_empty_files``, a file without records gives one row
     whose position is null, so that a single pass over the JSON accounts for both files and records.
     """
+    fields, explode = _envelope_fields(), F.posexplode_outer if keep_empty_files else F.posexplode
 
     def flatten(chosen: DataFrame) -> DataFrame:
-        explode = F.posexplode_outer if keep_empty_files else F.posexplode
-        return open_envelopes(chosen).select("*", explode("records").alias("record_pos", "record")).drop("records")
+        envelopes = chosen.select("object_key", "landed_at", fields)
+        return envelopes.select("*", explode("records").alias("record_pos", "record")).drop("records")
 
     files = files_under(landed, prefix)
     repeated = keep(files.groupBy("object_key").count().where(F.col("count") > 1).select("object_key"))

@@ -129,11 +129,11 @@ def changed_postings(
 
 
 def batch_changes(incoming: DataFrame, stored: DataFrame, stored_links: DataFrame) -> DataFrame:
-    """Per batch, applied in load order: the postings ``inserted`` and ``updated``, and the ``links_added``."""
+    """Per batch of distinct rows, in load order: the postings ``inserted`` and ``updated``, and the ``links_added``."""
     earliest = F.min(F.struct(*LOAD_ORDER))["batch_id"].alias("batch_id")
     link = ["job_id", "skill_name"]
     counted = {
-        "applied": incoming.select(ROW_KEY).distinct(),
+        "applied": incoming,
         "inserted": incoming.groupBy("job_id").agg(earliest).join(stored, "job_id", "left_anti"),
         "links_added": skill_mentions(incoming).groupBy(link).agg(earliest).join(stored_links, link, "left_anti"),
     }

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.times import day_folder_of
 from hirelake.operators import insights, merge, mornings, quality
 from hirelake.plans import chain
 from hirelake.plans.ingest import ingest
@@ -17,6 +18,7 @@ from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import Materialise, scratch_tables
 from hirelake.sources.store import Transaction
 from hirelake.sources.warehouse import StoredStar
+from hirelake.sources.zones import days_of
 
 INSIGHT_TIME = time(8)
 
@@ -54,7 +56,8 @@ def run_cycle(
     with lake.insights.transaction() as transaction:
         version = transaction.notes.setdefault(_BEGAN_WITH, lake.warehouse.snapshot().version)
     calls = ingest(responses, lake)
-    ingested = lake.raw.read_ingested().join(landed, "object_key", "left_anti")
+    run_days = days_of(responses.withColumns(day_folder_of("run_at")))
+    ingested = lake.raw.read_ingested(run_days).join(landed, "object_key", "left_anti")
     files = chain.run_chain(landed.unionByName(ingested), lake, settings)
     with scratch_tables(lake.spark) as keep, lake.insights.transaction() as transaction:
         refused = keep(final_verdicts(lake.warehouse).where(~F.col("accepted")).select("batch_id"))

@@ -77,24 +77,29 @@ def load(
     with scratch_tables(warehouse.spark) as keep, warehouse.transaction() as transaction:
         judged = transaction.base.read_or_empty(QUALITY_REPORTS, VERDICT)
         settled = judged.where(F.col("accepted") | (F.col("attempt") == attempt)).select("batch_id")
-        typed = merge.fact_rows(quality.with_freshness(validate(features, rules), rules))
+        typed = merge.fact_rows(quality.with_freshness(validate(without_copies(features), rules), rules))
         dated = typed.withColumn("load_date", F.lit(load_date)) if load_date else typed
         checked = keep(dated.select(*merge.LOAD_ORDER, *merge.NAMED_FACT_COLUMNS, "skills", *quality.FINDINGS))
 
         outcome = {"loaded": loaded_rows(), "rejected": F.col("total") - loaded_rows(), "attempt": F.lit(attempt)}
         new_reports = quality.reports_on(checked, rules).join(settled, "batch_id", "left_anti")
         reports = transaction.append(QUALITY_REPORTS, new_reports.withColumns(outcome))
-        accepted = checked.where("valid").join(reports.where("accepted"), "batch_id", "left_semi")
         concurrently(
             warehouse.spark,
             lambda: transaction.append(LOAD_METRICS, quality.load_metrics(reports)),
-            lambda: _merge(transaction, accepted.dropna(subset="record_pos"), in_landing_order, on_written, keep),
+            lambda: _merge(transaction, _accepted(checked, reports, keep), in_landing_order, on_written, keep),
         )
         if transaction.pending.version % FOLD_EVERY == 0:
             fold_superseded(transaction)
     return reports
 
 
+def _accepted(checked: DataFrame, reports: DataFrame, keep: Materialise) -> DataFrame:
+    """The rows to load. The batches left out are few, and once stored they are broadcast while their size allows."""
+    left_out = checked.select("batch_id").distinct().join(reports.where("accepted"), "batch_id", "left_anti")
+    return checked.where("valid").dropna(subset="record_pos").join(keep(left_out), "batch_id", "left_anti")
+
+
 def _merge(
     transaction: Transaction, rows: DataFrame, in_landing_order: bool, on_written: Progress, keep: Materialise
 ) -> None:

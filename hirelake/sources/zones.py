@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Schema, ddl
 from hirelake.sources.files import Location, PathArgument
+from hirelake.sources.scratch import scratch_tables
 from hirelake.sources.tables import empty_table
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
@@ -146,8 +147,12 @@ class CuratedZone(Zone):
         of these days, its ``rows``, when it landed and all its ``files``: publish that to hand batches on whole.
         """
         days = None if self.is_empty() else days_of(rows)
-        missing = rows.join(self.read(days).select(ROW_KEY), ROW_KEY, "left_anti")
-        self._write(complete(missing.hint("rebalance", *DAY_FOLDER)))
+        with scratch_tables(self.spark) as keep:
+            if days:
+                # Stored, these few keys are broadcast, and the rows' text moves only to its day folder.
+                held = self.read(days).select(ROW_KEY).join(rows.select("batch_id").distinct(), "batch_id")
+                rows = rows.join(keep(held), ROW_KEY, "left_anti")
+            self._write(complete(rows.hint("rebalance", *DAY_FOLDER)))
         within_zone = F.substring_index(F.input_file_name(), "/", -len(DAY_FOLDER) - 1)
         placed = self.read(days).select("batch_id", "landed_at", within_zone.alias("file"))
         return placed.groupBy("batch_id").agg(
