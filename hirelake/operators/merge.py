@@ -87,16 +87,15 @@ def _new_members(mentions: DataFrame, dimension: DataFrame, name: str, key: str,
 
 
 def new_links(loadable: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
-    """The bridge rows that the loadable rows name and ``links`` lacks. ``skills`` must know every name.
+    """The bridge rows that ``links`` lacks, each with the ``batch_id`` that names it first.
 
-    Should a name be stored under several ids, a link to any of them counts, and a new one takes the lowest.
+    ``skills`` must know every name. Should one be stored under several ids, a link to any of them counts, and a
+    new one takes the lowest.
     """
-    ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
-    mentioned, stored = (
-        named.join(ids, "skill_name").select("job_id", "skill_id")
-        for named in (skill_mentions(loadable), named_links(links, skills))
-    )
-    return mentioned.distinct().join(stored, ["job_id", "skill_id"], "left_anti")
+    link, ids = ["job_id", "skill_id"], skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
+    mentioned, stored = (own.join(ids, "skill_name") for own in (skill_mentions(loadable), named_links(links, skills)))
+    earliest = mentioned.groupBy(link).agg(F.min(F.struct("landed_at", "batch_id"))["batch_id"].alias("batch_id"))
+    return earliest.join(stored, link, "left_anti")
 
 
 def changed_postings(
@@ -128,20 +127,12 @@ def changed_postings(
     )
 
 
-def batch_changes(incoming: DataFrame, stored: DataFrame, stored_links: DataFrame) -> DataFrame:
-    """Per batch of distinct rows, in load order: the postings ``inserted`` and ``updated``, and the ``links_added``."""
-    earliest = F.min(F.struct(*LOAD_ORDER))["batch_id"].alias("batch_id")
-    link = ["job_id", "skill_name"]
-    counted = {
-        "applied": incoming,
-        "inserted": incoming.groupBy("job_id").agg(earliest).join(stored, "job_id", "left_anti"),
-        "links_added": skill_mentions(incoming).groupBy(link).agg(earliest).join(stored_links, link, "left_anti"),
-    }
-    applied, *others = (rows.groupBy("batch_id").agg(F.count("*").alias(name)) for name, rows in counted.items())
-    for other in others:
-        applied = applied.join(other, "batch_id", "left")
-    updated = (F.col("applied") - F.col("inserted")).alias("updated")
-    return applied.fillna(0).select("batch_id", "inserted", updated, "links_added")
+def batch_changes(reports: DataFrame, new_postings: DataFrame, added_links: DataFrame) -> DataFrame:
+    """Per reported batch: how many of its ``loaded`` rows were ``inserted`` and ``updated``, and ``links_added``."""
+    inserted = new_postings.groupBy("first_origin.batch_id").agg(F.count("*").alias("inserted"))
+    linked = added_links.groupBy("batch_id").agg(F.count("*").alias("links_added"))
+    counts = reports.join(inserted, "batch_id", "left").join(linked, "batch_id", "left").fillna(0)
+    return counts.select("batch_id", "inserted", (F.col("loaded") - F.col("inserted")).alias("updated"), "links_added")
 
 
 def postings_overview(star: StarSchema) -> DataFrame:

@@ -25,7 +25,7 @@ from hirelake.sources.warehouse import (
     stored_postings,
     supersede,
 )
-from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS, named_links
+from hirelake.star import COMPANIES, LINKS, POSTINGS, SKILLS
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def load(
         concurrently(
             warehouse.spark,
             lambda: transaction.append(LOAD_METRICS, quality.load_metrics(reports)),
-            lambda: _merge(transaction, _accepted(checked, reports, keep), in_landing_order, on_written, keep),
+            lambda: _merge(transaction, checked, reports, in_landing_order, on_written, keep),
         )
         if transaction.pending.version % FOLD_EVERY == 0:
             fold_superseded(transaction)
@@ -101,36 +101,45 @@ def _accepted(checked: DataFrame, reports: DataFrame, keep: Materialise) -> Data
 
 
 def _merge(
-    transaction: Transaction, rows: DataFrame, in_landing_order: bool, on_written: Progress, keep: Materialise
+    transaction: Transaction,
+    checked: DataFrame,
+    reports: DataFrame,
+    in_landing_order: bool,
+    on_written: Progress,
+    keep: Materialise,
 ) -> None:
     """The dimensions are stored first, so that postings and links refer to ids that no retry can change.
 
     The arriving ids are stored so that Spark knows their size: a small load then filters the fact table and the
     bridge in one scan each, and shuffles and writes only what it changes.
     """
+    rows = _accepted(checked, reports, keep)
     arrivals = keep(rows.select("job_id").distinct())
     if arrivals.isEmpty():
         return
     base, before = transaction.base, StoredStar(transaction.base)
-    companies = merge.new_companies(rows, before.companies, highest_seeded_id(base, "company_id"))
-    skills = merge.new_skills(rows, before.skills, highest_seeded_id(base, "skill_id"))
+    company_id, skill_id = (highest_seeded_id(base, key) for key in ("company_id", "skill_id"))
     replaced, their_links, *_ = concurrently(
         rows.sparkSession,
         lambda: keep(stored_postings(base).join(arrivals, "job_id", "left_semi")),
         lambda: keep(before.links.join(arrivals, "job_id", "left_semi")),
-        lambda: transaction.append(COMPANIES, companies),
-        lambda: transaction.append(SKILLS, skills),
+        lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, above=company_id)),
+        lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, above=skill_id)),
     )
     on_written([COMPANIES, SKILLS])
 
     grown = StoredStar(transaction.pending)
-    changes = merge.batch_changes(rows, replaced, named_links(their_links, grown.skills))
-    concurrently(
+    changed, added_links, _ = concurrently(
         rows.sparkSession,
         lambda: append_postings(transaction, merge.changed_postings(replaced, rows, grown.companies, in_landing_order)),
+        lambda: keep(merge.new_links(rows, their_links, grown.skills)),
         lambda: supersede(transaction, replaced),
-        lambda: transaction.append(LINKS, merge.new_links(rows, their_links, grown.skills)),
-        lambda: transaction.append(LOAD_CHANGES, changes),
+    )
+    inserted = changed.join(replaced, "job_id", "left_anti")
+    concurrently(
+        rows.sparkSession,
+        lambda: transaction.append(LINKS, added_links.drop("batch_id")),
+        lambda: transaction.append(LOAD_CHANGES, merge.batch_changes(reports, inserted, added_links)),
     )
     on_written([POSTINGS, LINKS])
 

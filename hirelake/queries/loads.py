@@ -173,7 +173,7 @@ def link_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     with Warehouse(spark, work_folder(spark, "links")).transaction() as transaction:
         added = merge.new_skills(rows, skills, above=links.agg(F.max("skill_id")).scalar())
         skills = _store_grown(transaction, SKILLS, skills, added).drop("is_new")
-        links = _store_grown(transaction, LINKS, links, merge.new_links(rows, links, skills))
+        links = _store_grown(transaction, LINKS, links, merge.new_links(rows, links, skills).drop("batch_id"))
     return links.join(skills, "skill_id").groupBy("job_id", "skill_name").agg(F.bool_and("is_new").alias("is_new"))
 
 

@@ -126,11 +126,14 @@ class Transaction:
             self._write(name, merged.hint("rebalance"), kept, prefix)
         return stored
 
-    def append_slices(self, name: str, rows: DataFrame, slice_of_row: Column) -> None:
-        """Add ``rows`` to their slices of a table. What the slices hold already is not written again."""
-        self._write_slices(name, rows, slice_of_row, self.pending.folders(name), prefix="added0-")
+    def append_slices(self, name: str, rows: DataFrame, slice_of_row: Column) -> list[str]:
+        """Add ``rows`` to their slices of a table, and return the folders that hold just them."""
+        earlier = self.pending.folders(name)
+        self._write_slices(name, rows, slice_of_row, earlier, prefix="added0-")
+        added = self.changed[name].folders[len(earlier) :]
         for merged, kept, prefix in self._due_merges(name):
             self._write_slices(name, merged, slice_of_row, kept, prefix)
+        return added
 
     def replace_slices(self, name: str, rows: DataFrame, slice_of_row: Column, replaced: Collection[str] = ()) -> None:
         """Store ``rows`` in one folder per slice. They replace those slices and the ``replaced`` ones."""

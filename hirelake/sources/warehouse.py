@@ -70,11 +70,12 @@ def highest_seeded_id(snapshot: Snapshot, key: str) -> int:
     return snapshot.notes.get(_SEEDED_IDS, {}).get(key) or 0
 
 
-def append_postings(transaction: Transaction, postings: DataFrame) -> None:
-    """Add fact rows with their origins. Sorting lets date filters skip pages within a month."""
+def append_postings(transaction: Transaction, postings: DataFrame) -> DataFrame:
+    """Add fact rows with their origins and return their stored copy. Sorting lets date filters skip pages."""
     stamped = postings.withColumn("written_in", F.lit(transaction.pending.version))
     typed = stamped.select(*(F.col(name).cast(kind) for name, kind in STORED_POSTING.items()))
-    transaction.append_slices(POSTINGS, typed.sortWithinPartitions(load_month(), "load_date"), load_month())
+    folders = transaction.append_slices(POSTINGS, typed.sortWithinPartitions(load_month(), "load_date"), load_month())
+    return transaction.pending.read_folders(POSTINGS, folders)
 
 
 def supersede(transaction: Transaction, replaced: DataFrame) -> None:

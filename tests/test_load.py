@@ -104,10 +104,11 @@ def test_a_reload_rewrites_no_month_and_a_day_report_opens_only_its_own(loaded):
 def test_a_load_scans_its_input_the_fact_table_and_the_bridge_once_each(spark, lake, tmp_path, written_plans):
     frame(spark, FEATURE_POSTINGS, FEATURES).write.parquet(f"{tmp_path}/input")
     lake.warehouse.seed(star_schema(spark, **STORED))
+    seeded = lake.warehouse.snapshot()
     load(read_parquet(spark, tmp_path / "input", FEATURE_POSTINGS), lake.warehouse)
     scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
-    for folder in (f"{tmp_path}/input", lake.warehouse.root / POSTINGS, lake.warehouse.root / LINKS):
-        assert sum(str(folder) in scan for scan in scans) == 1
+    for folder in (f"{tmp_path}/input", *seeded.folders(POSTINGS), *seeded.folders(LINKS)):
+        assert sum(folder in scan for scan in scans) == 1
 
 
 def test_only_months_with_many_superseded_rows_are_folded(spark, lake, monkeypatch):
