@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -193,15 +192,27 @@ def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in sorted order, and the place of each key among them."""
-    place, firsts = pd.factorize(keys[0], sort=True)
+    firsts, place = _ranked(keys[0])
     distinct = firsts[None]
     for part in keys[1:]:
         span = int(part.max()) + 1
-        codes, place = np.unique(place * span + part, return_inverse=True)
+        codes, place = _ranked(place * span + part)
         distinct = np.vstack([distinct.take(codes // span, 1), codes % span])
     return distinct, place
 
 
+def _ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse. If the places fit into the numbers' spare bits, one plain sort gives both."""
+    bits = len(numbers).bit_length()
+    if numbers.min() < 0 or numbers.max() >> (63 - bits):
+        return np.unique(numbers, return_inverse=True)
+    tagged = np.sort(numbers << bits | np.arange(len(numbers)))
+    ordered, came_from = tagged >> bits, tagged & ((1 << bits) - 1)
+    is_first, place = np.diff(ordered, prepend=-1) != 0, np.empty_like(numbers)
+    place[came_from] = np.cumsum(is_first) - 1
+    return ordered[is_first], place
+
+
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, place = _distinct(keys)
     return distinct, np.stack([np.bincount(place, row) for row in values])
