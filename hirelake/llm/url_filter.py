@@ -6,6 +6,7 @@ against the rules that one of its tokens points to.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.documents import lower_ascii
 from hirelake.llm.runtime import steps
-from hirelake.sources.scratch import materialise
+from hirelake.sources.scratch import Materialise, materialise
 from hirelake.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _PART_NAMES = ("host", "path", "query")
-_RULES = "anchor string, tokens array<string>, verdict string, confidence double, support bigint"
+_RULES = "tokens array<string>, verdict string, confidence double, support bigint"
 
 
 def judge_urls(pages: DataFrame, learned: DataFrame, sites: Mapping[str, str] | None = None) -> DataFrame:
@@ -35,12 +36,8 @@ def judge_urls(pages: DataFrame, learned: DataFrame, sites: Mapping[str, str] |
     """
     sites = sites or {}
     urls = pages.select("url").distinct().withColumn("own", url_tokens())
-    fitting = (
-        urls.withColumn("anchor", F.explode("own"))
-        .join(learned, "anchor")
-        .where(F.size(F.array_except("tokens", "own")) == 0)
-    )
-    best = fitting.groupBy("url").agg(F.max(F.struct("confidence", "verdict", "support", "tokens")).alias("best"))
+    strongest = F.max(F.struct("confidence", "verdict", "support", "tokens"))
+    best = _fitting(urls, learned).groupBy("url").agg(strongest.alias("best"))
 
     parsed = pages.select("page_id", "url", lower_ascii(url_part("host")).alias("host"), url_part("path").alias("path"))
     longest_first = sorted(sites, key=lambda rule: (-len(rule), rule))
@@ -73,35 +70,33 @@ def mine_url_rules(
     A rule must hold for the share ``min_support`` of the URLs and for ``min_urls`` of them, and is dropped if it
     is no more confident than the same rule with a token less. ``anchor`` is its token in the inverted index.
 
-    The combinations of n tokens number 2**n, so a URL with more than ``basket_tokens`` frequent tokens is mined as
-    several baskets of neighbouring ones. Rows with a null teach nothing, and repeated rows count once.
+    FP-growth lists all 2**n combinations of n tokens that go together, so the combinations found in URLs with more
+    than ``basket_tokens`` frequent tokens are counted level by level instead. The rules are exact and the same for
+    any ``basket_tokens``. Rows with a null teach nothing, and repeated rows count once.
     """
     with steps(labelled.sparkSession) as keep:
         distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
         tokens = keep(distinct.select("url", "verdict", F.posexplode(url_tokens()).alias("place", "token")))
         enough = max(min_support * tokens.where(F.col("place") == 0).count(), min_urls, 1)
         frequent = keep(tokens.groupBy("token").count().where(F.col("count") >= enough))
-        baskets = keep(_baskets(tokens.join(frequent, "token", "left_semi"), basket_tokens))
-        basket_count = baskets.count()
-        if basket_count < enough:
-            return empty_table(labelled.sparkSession, _RULES)
-
-        miner = FPGrowth(minSupport=(enough - 0.5) / basket_count, minConfidence=min_confidence)
-        mined = miner.fit(baskets).associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            F.round(F.col("support") * basket_count).cast("bigint").alias("support"),
-        )
-        rules = keep(mined.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= enough)))
-        indexed = (
-            _without_redundant(rules)
-            .withColumn("token", F.explode("tokens"))
-            .join(frequent, "token")
-            .groupBy(rules.columns)
-            .agg(F.min(F.struct("count", "token"))["token"].alias("anchor"))
-        )
-        return materialise(indexed.select("anchor", *rules.columns))
+        by_url = tokens.join(frequent, "token", "left_semi").groupBy("url", "verdict")
+        gathered = by_url.agg(F.sort_array(F.collect_list("token")).alias("own"))
+        baskets = keep(gathered.select("own", "verdict", (F.size("own") > basket_tokens).alias("is_long")))
+
+        def indexed(rules: DataFrame) -> DataFrame:
+            strong = rules.where((F.col("support") >= enough) & (F.col("confidence") >= min_confidence))
+            by_token = strong.withColumn("token", F.explode("tokens")).join(frequent, "token")
+            return keep(by_token.groupBy(rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("anchor")))
+
+        rules = indexed(_rules_by_fp_growth(baskets.where(~F.col("is_long")), enough, min_confidence))
+        long_urls = baskets.where("is_long").select("own")
+        if not long_urls.isEmpty():
+            counted = indexed(_rules_by_level(baskets, enough, keep))
+            recounted = _fitting(long_urls.distinct(), rules).select("tokens")
+            settled = _fitting(rules.select(F.col("tokens").alias("own")), counted.where(F.col("confidence") == 1))
+            superseded = recounted.union(settled.select("own")).distinct()
+            rules = keep(rules.join(superseded, "tokens", "left_anti").unionByName(counted))
+        return materialise(_without_redundant(rules))
 
 
 def url_part(name: str) -> Column:
@@ -125,16 +120,71 @@ def _fits(rule: str) -> Column:
     return F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(slash + path)
 
 
-def _baskets(tokens: DataFrame, size: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
-    urls = tokens.groupBy("url", "verdict").agg(in_order.alias("tokens"))
-    cut = urls.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(size))))
-    return cut.select(F.array_append(F.slice("tokens", "first", size), F.col("verdict")).alias("items"))
+def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with every rule whose ``tokens`` are all among its ``own``, looked up by the rules' anchors."""
+    pointed_to = rows.withColumn("anchor", F.explode("own")).join(rules, "anchor")
+    return pointed_to.where(F.size(F.array_except("tokens", "own")) == 0)
+
+
+def _rules_by_fp_growth(baskets: DataFrame, enough: float, min_confidence: float) -> DataFrame:
+    count = baskets.count()
+    if count < enough:
+        return empty_table(baskets.sparkSession, _RULES)
+    miner = FPGrowth(minSupport=(enough - 0.5) / count, minConfidence=min_confidence)
+    mined = miner.fit(baskets.select(F.array_append("own", F.col("verdict")).alias("items"))).associationRules
+    return mined.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * count).cast("bigint").alias("support"),
+    ).where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _rules_by_level(baskets: DataFrame, enough: float, keep: Materialise) -> DataFrame:
+    """The frequent combinations that a long basket holds, counted over all baskets, one token more at a time.
+
+    A combination grows no further if its URLs all have one verdict, or if it has the same URLs with a token less:
+    every longer rule would be redundant.
+    """
+    verdicts = (ALLOW, BLOCK)
+    alike = baskets.groupBy("own", "is_long").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in verdicts))
+    holders, levels = alike.withColumn("tokens", F.array().cast("array<string>")), []
+    while not (levels and holders.isEmpty()):
+        later = F.slice("own", F.col("place") + 2, F.size("own"))
+        grown = (
+            holders.select("*", F.posexplode("own").alias("place", "token"))
+            .withColumns({"tokens": F.array_append("tokens", F.col("token")), "own": later})
+            .drop("place", "token")
+        )
+        level = (
+            grown.groupBy("tokens")
+            .agg(F.bool_or("is_long").alias("is_long"), *(F.sum(v).alias(v) for v in verdicts))
+            .where(F.col("is_long") & (F.greatest(*verdicts) >= enough))
+            .withColumn("urls", F.col(ALLOW) + F.col(BLOCK))
+        )
+        levels.append(keep(_narrowing(level, _undecided(levels[-1])) if levels else level))
+        holders = keep(grown.join(_undecided(levels[-1]), "tokens", "left_semi").where(F.size("own") > 0))
+    rules = reduce(DataFrame.unionByName, levels).unpivot(["tokens", "urls"], verdicts, "verdict", "support")
+    return rules.select("tokens", "verdict", (F.col("support") / F.col("urls")).alias("confidence"), "support")
+
+
+def _undecided(level: DataFrame) -> DataFrame:
+    return level.where(F.least(ALLOW, BLOCK) > 0).select("tokens", "urls")
+
+
+def _narrowing(level: DataFrame, before: DataFrame) -> DataFrame:
+    """The combinations that, whichever token is left out, give one of ``before`` with more URLs."""
+    compared = level.withColumn("shorter", _with_a_token_less()).join(before.toDF("shorter", "without"), "shorter")
+    narrower = compared.where(F.col("urls") < F.col("without")).groupBy(level.columns).count()
+    return narrower.where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _with_a_token_less() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("without"))
-    compared = rules.withColumn("shorter", F.explode(shortened)).join(general, ["shorter", "verdict"])
+    compared = rules.withColumn("shorter", _with_a_token_less()).join(general, ["shorter", "verdict"])
     redundant = compared.where(F.col("without") >= F.col("confidence")).select("tokens", "verdict")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")

@@ -32,10 +32,11 @@ def examples():
     return [(path, "block" if ({"free", "prize"} <= path) != (draw.random() < 0.03) else "allow") for path in paths]
 
 
-@pytest.fixture(scope="module")
-def learned(spark, examples):
+@pytest.fixture(scope="module", params=[12, 2], ids=["all URLs short", "some URLs long"])
+def learned(spark, examples, request):
     urls = [(f"x:///{'/'.join(sorted(path))}#{number}", verdict) for number, (path, verdict) in enumerate(examples)]
-    return mine_url_rules(labelled(spark, [*urls, *urls[:50], (None, "block"), ("x:///free", None)]))
+    rows = labelled(spark, [*urls, *urls[:50], (None, "block"), ("x:///free", None)])
+    return mine_url_rules(rows, basket_tokens=request.param)
 
 
 def test_the_rules_equal_a_brute_force_count(learned, examples):
@@ -91,6 +92,18 @@ def test_urls_that_share_very_many_tokens_are_mined_without_losing_any(spark):
     assert values(rules, "tokens") == [[f"path:{word}"] for word in words]
 
 
+def test_a_combination_of_tokens_far_apart_in_long_urls_is_found_and_counted_once(spark):
+    filler = "/".join(first + second for first in "abcde" for second in "abcdef")
+    kinds = [("free", "prize", "block"), ("free", "news", "allow"), ("shop", "prize", "allow")]
+    urls = [(f"x:///{a}/{filler}/{b}#{number}", verdict) for a, b, verdict in kinds for number in range(20)]
+    rules = mine_url_rules(labelled(spark, [*urls, ("x:///free/prize", "block")]))
+    assert values(rules, "tokens", "verdict", "confidence", "support") == [
+        (["path:free", "path:prize"], "block", 1.0, 21),
+        (["path:news"], "allow", 1.0, 20),
+        (["path:shop"], "allow", 1.0, 20),
+    ]
+
+
 def test_hosts_paths_and_site_rules_equal_sql(spark, capsys):
     folder = data_folder("sf0.01")
     judged = queries.url_verdicts(spark, folder)
