@@ -82,10 +82,14 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """The content of a small text file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
