@@ -20,8 +20,8 @@ def file_contents(landed: DataFrame, fallbacks: Fallbacks | None = None, keep: M
 
 
 def sightings_in(contents: DataFrame) -> DataFrame:
-    """The rows of ``file_contents`` that are records."""
-    return contents.where(F.col("record_pos").isNotNull())
+    """The rows of ``file_contents`` that are readable records."""
+    return contents.where(F.col("record_pos").isNotNull() & ~F.col("unreadable"))
 
 
 def latest_landing(contents: DataFrame) -> Column:
@@ -44,16 +44,21 @@ def transform_counts(contents: DataFrame, kept: DataFrame) -> DataFrame:
     )
     written = F.coalesce("count", F.lit(0))
     return files.join(kept.groupBy("object_key").count(), "object_key", "left").select(
-        *files.columns, (F.col("fetched") - written).alias("duplicates"), written.alias("written")
+        *files.columns, (F.col("fetched") - F.col("unreadable") - written).alias("duplicates"), written.alias("written")
     )
 
 
+def is_unreadable() -> Column:
+    """Whether a row of ``transform_counts`` is a file whose records were all beyond the parser's limits."""
+    return (F.col("fetched") > 0) & (F.col("unreadable") == F.col("fetched"))
+
+
 def file_outcomes(counts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``transform_counts`` completed with the gate's verdicts. A file without a verdict yet is ``waiting``."""
     status = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("fetched") == 0, "empty")
-        .when(F.col("unreadable") == F.col("fetched"), "unreadable")
+        .when(is_unreadable(), "unreadable")
         .when(F.col("written") == 0, "all_duplicates")
         .when(F.col("accepted"), "loaded")
         .when(~F.col("accepted"), "rejected")

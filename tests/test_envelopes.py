@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.json_values import MAX_DEPTH, array_length, member
 from hirelake.operators.envelopes import describe_envelopes, records_of
-from hirelake.plans.transform import new_raw_files, transform
+from hirelake.plans.transform import new_raw_files, transform, transformed_files
 from hirelake.schemas import LANDED_FILES
 from hirelake.sources.scratch import materialise
 from tests.support import DAY_ZERO, Stopped, frame, plan_of, raw_file, stop, values
@@ -53,6 +53,23 @@ def test_nesting_beyond_the_limit_is_reported_as_such_and_not_as_malformed(spark
     assert values(counts, "malformed", "fetched", "unreadable") == [(False, 1, 1)]
 
 
+def test_an_unreadable_file_is_tried_again_until_it_is_repaired(lake):
+    path = Path(lake.raw.root.path, "year=2025/month=01/day=15/deep.json")
+    path.parent.mkdir(parents=True)
+
+    def daily_run(records):
+        path.write_text(f'{{"records": [{records}]}}')
+        with new_raw_files(lake) as landed:
+            return values(transform(landed, lake), "fetched", "unreadable", "duplicates", "written")
+
+    assert daily_run(nested(MAX_DEPTH + 1)) == [(1, 1, 0, 0)]
+    assert daily_run('{"id": "a"}, null') == [(2, 0, 0, 2)]
+    assert values(lake.processed.read(), "record_pos", "job_id") == [(0, "a"), (1, None)]
+    assert values(transformed_files(lake), "written") == [2]
+    with new_raw_files(lake) as landed:
+        assert landed.isEmpty()
+
+
 def test_only_redelivered_bodies_cross_an_exchange(spark):
     landed = materialise(frame(spark, LANDED_FILES, [raw_file("once", [1]), *[raw_file("twice", [1, 2])] * 2]))
     records = records_of(landed)
