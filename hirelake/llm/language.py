@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import spread, utf8
 from hirelake.llm.documents import valid_text, whole_text
 from hirelake.llm.runtime import prepare
-from hirelake.llm.training import minimise, sampled
+from hirelake.llm.training import load_arrays, minimise, sampled, save_arrays
+from hirelake.sources.files import PathArgument
 from hirelake.sources.scratch import scratch_tables
 
 UNDETERMINED = "und"
@@ -42,6 +43,16 @@ class LanguageModel:
     output: np.ndarray
     output_bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, file: PathArgument) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(spark, file)
+        return cls(**arrays | {"languages": arrays["languages"].tolist()})
+
+    def save(self, spark: SparkSession, file: PathArgument) -> None:
+        """Write the model to a new file, so that later corpora are judged alike."""
+        save_arrays(spark, file, vars(self) | {"languages": np.array(self.languages, str)})
+
     def predictions(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and its probability ``score`` for every row, repeated or without an id.
 

@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, utf8, words_of
 from hirelake.llm.documents import whole_text
 from hirelake.llm.runtime import prepare
-from hirelake.llm.training import minimise, sampled
+from hirelake.llm.training import load_arrays, minimise, sampled, save_arrays
+from hirelake.sources.files import PathArgument
 
 WORD_SLOTS = 1 << 15
 METADATA_SLOTS = 1 << 10
@@ -98,10 +99,21 @@ class FactorisationMachine:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, and the expressions that give a document's metadata."""
+    """A fitted machine, and the SQL expressions that give a document's metadata."""
 
     machine: FactorisationMachine
-    metadata: Sequence[Column]
+    metadata: Sequence[str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, file: PathArgument) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(spark, file)
+        metadata = arrays.pop("metadata").tolist()
+        return cls(FactorisationMachine(**arrays), metadata)
+
+    def save(self, spark: SparkSession, file: PathArgument) -> None:
+        """Write the model to a new file, so that later corpora are judged alike."""
+        save_arrays(spark, file, vars(self.machine) | {"metadata": np.array(self.metadata, str)})
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, for every row, repeated ones and those without an id included.
@@ -130,7 +142,7 @@ class QualityModel:
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    metadata: Sequence[Column] = (),
+    metadata: Sequence[str] = (),
     max_documents: int = 8_000,
     rank: int = 8,
     steps: int = 200,
@@ -138,7 +150,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 good, 0 bad) from the whole texts of at most ``max_documents`` labelled documents.
 
-    ``metadata`` are categorical expressions over ``docs``. Null labels and labels without a document are passed
+    ``metadata`` are categorical SQL expressions over ``docs``. Null labels and labels without a document are passed
     over, and repeated rows count once. With nothing to learn from, every document scores 0.5.
     """
     prepare(docs.sparkSession)
@@ -212,8 +224,9 @@ def _features(texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
     )
 
 
-def _hashed(metadata: Sequence[Column]) -> Column:
-    return F.array(*(F.xxhash64(F.lit(number), value) for number, value in enumerate(metadata))).cast("array<bigint>")
+def _hashed(metadata: Sequence[str]) -> Column:
+    tags = (F.xxhash64(F.lit(number), F.expr(value)) for number, value in enumerate(metadata))
+    return F.array(*tags).cast("array<bigint>")
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> Path:
 
 def fit_document_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality model whose metadata is the order of magnitude of a document's declared ``n_chars``."""
-    return quality.fit_quality(docs, labels, metadata=[F.floor(F.log2("n_chars"))])
+    return quality.fit_quality(docs, labels, metadata=["floor(log2(n_chars))"])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

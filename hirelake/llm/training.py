@@ -1,13 +1,15 @@
-"""What the two classifiers share: a bounded, repeatable sample of labelled documents, and the optimiser."""
+"""What the two classifiers share: a bounded, repeatable sample of labelled documents, the optimiser and storage."""
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.documents import text_version
 from hirelake.operators.groups import first_of_each
+from hirelake.sources.files import Location, PathArgument
 
 
 def sampled(docs: DataFrame, labels: DataFrame, size: int, first_by: Sequence[Column] = ()) -> DataFrame:
@@ -31,3 +33,16 @@ def minimise(
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             parameter -= pace * mean / (np.sqrt(square) + 1e-8)
+
+
+def save_arrays(spark: SparkSession, file: PathArgument, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write a model's arrays to a new ``.npz`` file on any file system that Spark can reach."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    Location.of(spark, file).write_bytes(content.getvalue())
+
+
+def load_arrays(spark: SparkSession, file: PathArgument) -> dict[str, np.ndarray]:
+    """The arrays that ``save_arrays`` wrote."""
+    with np.load(io.BytesIO(Location.of(spark, file).read_bytes()), allow_pickle=False) as stored:
+        return dict(stored)

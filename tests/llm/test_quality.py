@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hirelake.llm import quality, queries
 from hirelake.llm.quality import FactorisationMachine, SparseRows, fit_quality
@@ -63,7 +62,7 @@ def test_an_interaction_of_words_and_metadata_is_learned(spark):
     rows = [(number, ("north", "south")[number % 2], None, "ab"[number // 2 % 2]) for number in range(40)]
     good = {number: int(number % 2 == number // 2 % 2) for number in range(40)}
     docs = documents(spark, rows)
-    model = fit_quality(docs, labels(spark, good.items()), metadata=[F.col("source")], steps=100)
+    model = fit_quality(docs, labels(spark, good.items()), metadata=["source"], steps=100)
     assert values(model.keep_good(docs, 0.5), "doc_id") == [number for number in good if good[number]]
 
 
