@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.llm import embedding_dedup, language, packing, quality, simhash, subwords, url_filter
 from hirelake.llm.exact_dedup import drop_exact_duplicates
 from hirelake.llm.katz import KatzModel, fit_katz
-from hirelake.llm.line_dedup import TemplateRules, drop_template_lines
+from hirelake.llm.line_dedup import TemplateRules, without_boilerplate
 from hirelake.session import get_session
 from hirelake.sources.files import Location
 
@@ -112,7 +112,7 @@ def _drop_near_copies(docs: DataFrame, args: Arguments) -> DataFrame:
 @_command("drop-boilerplate", min_documents=_number(TemplateRules.min_documents, "documents that share a template"))
 def _drop_boilerplate(docs: DataFrame, args: Arguments) -> DataFrame:
     """Remove the lines whose template recurs across documents. Drop whole copies first."""
-    return drop_template_lines(docs, TemplateRules(min_documents=args.min_documents))
+    return without_boilerplate(docs, TemplateRules(min_documents=args.min_documents))
 
 
 @_command("group-embeddings", min_cosine=_number(embedding_dedup.MIN_COSINE, "the least cosine of near duplicates"))

@@ -45,34 +45,48 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     one document and each get the result, and a null id is an id like any other. Other columns are ignored, and an
     empty table gives no rows.
     """
-    with steps(docs.sparkSession) as keep:
-        lines, recurring = _parsed(docs, rules, keep)
-        dropped = lines.join(recurring, ["leaf", "template_id"], "left_semi")
-        by_document = materialise(dropped.groupBy("document").agg(F.collect_list("line_no").alias("dropped")))
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
     line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return (
         _texts(docs)
-        .join(by_document, "document", "left")
+        .join(_dropped_lines(docs, rules), "document", "left")
         .select(
             "document.doc_id",
-            F.when(F.isnull("dropped"), F.col("text")).otherwise(with_value(_lines(), remaining)).alias("text"),
+            _remaining_text().alias("text"),
             F.coalesce(line_feeds + 1, F.lit(0)).cast("bigint").alias("n_lines"),
             F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
         )
     )
 
 
+def without_boilerplate(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """Every row with all its columns, whatever their names, and its ``text`` as ``drop_template_lines`` leaves it."""
+    rows = docs.select(_document(), F.struct("*").alias("row"))
+    marked = rows.join(_dropped_lines(docs, rules), "document", "left").select("row", "row.text", "dropped")
+    return marked.select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
+
+
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each ``template`` whose lines ``drop_template_lines`` drops, and the number of ``documents`` that have it."""
     with steps(docs.sparkSession) as keep:
         return materialise(_parsed(docs, rules, keep)[1].select("template", "documents"))
 
 
+def _dropped_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``document`` that loses a line, with the numbers of the ``dropped`` ones."""
+    with steps(docs.sparkSession) as keep:
+        lines, recurring = _parsed(docs, rules, keep)
+        dropped = lines.join(recurring, ["leaf", "template_id"], "left_semi")
+        return materialise(dropped.groupBy("document").agg(F.collect_list("line_no").alias("dropped")))
+
+
+def _remaining_text() -> Column:
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    return F.when(F.isnull("dropped"), F.col("text")).otherwise(with_value(_lines(), remaining))
+
+
 def _parsed(docs: DataFrame, rules: TemplateRules, keep: Materialise) -> tuple[DataFrame, DataFrame]:
     """The lines that could recur, each with its template's id, and the templates that do recur."""
     tokenised = (
@@ -135,7 +149,11 @@ def _templates(shapes: DataFrame, rules: TemplateRules, keep: Materialise) -> Da
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("doc_id", text_version().alias("version")).alias("document"), "text")
+    return docs.select(_document(), "text")
+
+
+def _document() -> Column:
+    return F.struct("doc_id", text_version().alias("version")).alias("document")
 
 
 def _lines() -> Column:

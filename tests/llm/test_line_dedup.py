@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 from hirelake.llm import queries
-from hirelake.llm.line_dedup import TemplateRules, drop_template_lines, recurring_templates
-from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, odd_documents, prose
+from hirelake.llm.line_dedup import TemplateRules, drop_template_lines, recurring_templates, without_boilerplate
+from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, odd_documents, prose, with_clashing_columns
 from tests.support import data_folder, values
 
 NAMES = ["Ada", "Bo", "Cy", "Ada", "Eve"]
@@ -77,3 +77,13 @@ def test_a_text_of_very_many_lines_and_one_without_an_id_are_cleaned(spark):
         (1, "own line\n" * 30_000, 60_001, 30_000),
         (2, "", 1, 1),
     ]
+
+
+def test_cleaning_a_table_changes_its_texts_and_no_other_column(spark):
+    own = [(10 + number, prose(number, 12), "en") for number in range(3)]
+    with_menu = [(key, f"menu\n{text}", lang) for key, text, lang in own]
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *with_menu]))
+    cleaned = without_boilerplate(docs)
+    expected = [*((key, text, None) for key, text in ODD_ROWS), *own]
+    assert cleaned.dtypes == docs.dtypes
+    assert Counter(values(cleaned, "doc_id", "text", "lang", "row")) == Counter((*row, "clash") for row in expected)
