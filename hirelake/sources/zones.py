@@ -3,6 +3,7 @@
 import fnmatch
 import re
 from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
 from urllib.parse import unquote
@@ -17,6 +18,9 @@ from hirelake.sources.tables import empty_table
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
+# A rename mostly waits for the file system, above all on an object store, where it is a copy.
+_MOVES_AT_ONCE = 32
+
 
 def day_label() -> Column:
     """A row's day folder as ``YYYY/MM/DD``."""
@@ -111,15 +115,23 @@ class Zone:
         """
         with self.root.temporary_child() as staged:
             yield staged.path
-            _move_contents(staged, self.root)
+            _move_folders(staged, self.root)
 
 
-def _move_contents(source: Location, target: Location) -> None:
+def _move_folders(source: Location, target: Location, depth: int = len(DAY_FOLDER)) -> None:
+    """A year, month or day that is new to the target moves whole, however many files it holds."""
     for name in source.children():
-        if (target / name).exists():
-            _move_contents(source / name, target / name)
-        else:
+        if not (target / name).exists():
             (source / name).move_to(target / name)
+        elif depth > 1:
+            _move_folders(source / name, target / name, depth - 1)
+        else:
+            _move_files(source / name, target / name)
+
+
+def _move_files(source: Location, target: Location) -> None:
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda name: (source / name).move_to(target / name), source.children()))
 
 
 class CuratedZone(Zone):

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.schemas import PROCESSED_POSTINGS
+from hirelake.session import setting
 from hirelake.sources.files import Location
 from hirelake.sources.scratch import scratch_tables, shared_folder
 from hirelake.sources.store import ConcurrentWriteError
@@ -111,3 +113,17 @@ def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_files_
     placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
     assert values(lake.processed.read().groupBy("batch_id").count()) == values(placed, "batch_id", "rows") == everything
     assert lake.processed.read_named({name for names in values(placed, "files") for name in names}).count() == 30
+
+
+def test_the_files_of_a_day_that_exists_move_side_by_side(spark, lake, monkeypatch):
+    lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("early", [{}])))
+    move, all_under_way = Location.move_to, Barrier(6, timeout=60)
+
+    def move_with_the_others(source, target):
+        all_under_way.wait()
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_with_the_others)
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
+        placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("late", [{}] * 6)))
+    assert values(placed.select("batch_id", "rows", F.size("files"))) == [("early", 1, 1), ("late", 6, 6)]
