@@ -81,6 +81,20 @@ class TextEncoder:
         return WordCache(lambda data: (data == 0x20) & _BEGINS_VISIBLE[np.roll(data, -1)], self._encode_words)
 
 
+def without_special_tokens(definition: str) -> str:
+    """The same tokenizer, but one that reads the strings of its special tokens as plain text."""
+    parts = json.loads(definition)
+    return json.dumps(parts | {"added_tokens": [token for token in parts["added_tokens"] if not token["special"]]})
+
+
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for. An unused id stands for none."""
+    parts = json.loads(definition)
+    spelled = {number: token.translate(_HIDDEN).encode("latin-1") for token, number in parts["model"]["vocab"].items()}
+    spelled |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
+    return [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+
+
 def _tokens_by_rank(parts: dict) -> list[bytes]:
     """The bytes of each token if this is plain byte-level BPE whose ids follow its merges, and else nothing."""
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm import embedding_dedup, language, packing, quality, simhash, subwords, url_filter
+from hirelake.llm import decontamination, embedding_dedup, language, packing, quality, simhash, subwords, url_filter
+from hirelake.llm.alignment import TokenizerPair, align_documents, token_pairs
 from hirelake.llm.exact_dedup import drop_exact_duplicates
 from hirelake.llm.katz import KatzModel, fit_katz
 from hirelake.llm.line_dedup import TemplateRules, without_boilerplate
+from hirelake.llm.periodic_runs import RunRules, without_repetition
 from hirelake.session import get_session
 from hirelake.sources.files import Location
 
@@ -115,6 +117,48 @@ def _drop_boilerplate(docs: DataFrame, args: Arguments) -> DataFrame:
     return without_boilerplate(docs, TemplateRules(min_documents=args.min_documents))
 
 
+@_command(
+    "drop-repetition",
+    min_words=_number(RunRules.min_words, "words in the shortest run"),
+    min_repeats=_number(RunRules.min_repeats, "how often a run goes through its period"),
+)
+def _drop_repetition(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Shorten every stretch of endlessly repeated words to its first period."""
+    return without_repetition(docs, RunRules(args.min_words, args.min_repeats))
+
+
+# What to do about leaked passages -> the function that does it.
+_REMEDIES = {
+    "report": decontamination.contamination,
+    "cut": decontamination.without_benchmark_passages,
+    "drop": decontamination.drop_contaminated,
+}
+
+
+@_command(
+    "decontaminate",
+    benchmark={"required": True, "help": "a Parquet table of item_id and text"},
+    remedy={"choices": list(_REMEDIES), "default": "cut", "help": "list the passages, cut them or drop their documents"},
+    window_words=_number(decontamination.SearchRules.window_words, "consecutive words that count as a leak"),
+)
+def _decontaminate(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Find the passages of a benchmark in the documents."""
+    benchmark = docs.sparkSession.read.parquet(args.benchmark)
+    return _REMEDIES[args.remedy](docs, benchmark, decontamination.SearchRules(args.window_words))
+
+
+@_command(
+    "align",
+    byte_tokenizer=_TOKENIZER,
+    piece_model=_TOKENIZER,
+    pairs={"action": "store_true", "help": "write the counts of linked ids instead of one row per document"},
+)
+def _align(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Line up the tokens of a byte-level BPE tokenizer with those of a SentencePiece model."""
+    tokenizers = TokenizerPair.from_files(args.byte_tokenizer, args.piece_model)
+    return (token_pairs if args.pairs else align_documents)(docs, tokenizers)
+
+
 @_command("group-embeddings", min_cosine=_number(embedding_dedup.MIN_COSINE, "the least cosine of near duplicates"))
 def _group_embeddings(embeddings: DataFrame, args: Arguments) -> DataFrame:
     """Group each vec_id with those of its label whose embedding is nearly the same."""

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to whole tables in a folder: ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""The corpus operators on a folder's whole ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Tokenizer files are read from the folder given, or else from the one in the environment variable ``TOKENIZER_DIR``.
 """
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import packing, quality, subwords, url_filter
+from hirelake.llm.alignment import TokenizerPair, align_documents
+from hirelake.llm.decontamination import contamination
 from hirelake.llm.documents import in_fold, text_version, whole_text
 from hirelake.llm.embedding_dedup import embedding_groups
 from hirelake.llm.exact_dedup import exact_duplicates
@@ -124,3 +126,24 @@ def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
     return simhash_groups(read(spark, folder)).withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and a digest of the items that they leak."""
+    found = contamination(read(spark, folder), read(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda words, span: words + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's byte-level BPE and SentencePiece tokens line up, with a digest of their groups."""
+    pair = TokenizerPair.from_files(*(tokenizer_file(name, tokenizers) for name in (BYTE_TOKENIZER, PIECE_MODEL)))
+    aligned = align_documents(read(spark, folder), pair, lambda ids: F.when(ids == "", "").otherwise(F.sha2(ids, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")

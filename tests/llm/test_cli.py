@@ -104,3 +104,12 @@ def test_urls_are_judged_by_stored_rules_and_by_sites(run, table):
 def test_embeddings_are_grouped(run, table):
     vectors = table(vec_id=[1, 2, 3], label=[0, 0, 0], embedding=[[1.0, 0.0], [1.0, 0.01], [0.0, 1.0]])
     assert column(run("group-embeddings", vectors), "component_id", "vec_id") == [1, 1, 3]
+
+
+def test_loops_and_leaks_are_cut_out_and_the_rest_is_aligned(run, table, tmp_path):
+    pq.write_table(pa.table({"item_id": [1], "text": ["what is two and two"]}), tmp_path / "items.parquet")
+    docs = table(doc_id=[1, 2], text=["ha " * 9, "So: what is two and two?"])
+    clean = run("decontaminate", run("drop-repetition", docs), "--benchmark", tmp_path / "items.parquet")
+    assert column(clean, "text") == ["ha  ", "So: ?"]
+    tokenizers = ("--byte-tokenizer", tokenizer_file(BYTE_TOKENIZER), "--piece-model", tokenizer_file(PIECE_MODEL))
+    assert column(run("align", clean, *tokenizers), "n_groups") == [2, 3]
