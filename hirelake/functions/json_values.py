@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import with_value
+from hirelake.functions.json_text import children, down_to_depth
 from hirelake.schemas import ddl
 
 # Spark's name for a variant's type -> JSON's name for it.
@@ -22,18 +24,23 @@ _PLACEHOLDERS = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
 _END_MARK = "end_of_document_7c1e94d2"
 
-# Spark builds a variant by recursion, and deeper nesting could overflow a task's stack.
-MAX_DEPTH = 1_500
+# Spark builds and describes a variant by recursion, so deeper nesting is kept out of one: see ``parse_fitted``.
+VARIANT_DEPTH = 200
+VARIANT_BYTES = 128 << 20
 _UNLIMITED = 2**31 - 1
 
+# While a value is too large for a variant, its children are left out if they are longer than the next of these sizes.
+_CHILD_BYTES = [1 << bits for bits in (26, 24, 20, 16, 12, 8, 4)] + [0]
 
-def parse_object(text: Column | str, fields: Mapping[str, str], max_depth: int = MAX_DEPTH) -> Column:
+
+def parse_object(text: Column | str, fields: Mapping[str, str], max_depth: int = VARIANT_DEPTH) -> Column:
     """The ``fields`` of ``text``, or null unless it is exactly one JSON object in which they have those types.
 
     The object may have any size. A variant holds up to 128 MB, so ``array<variant>`` limits only each element.
     """
     kind = f"struct<{ddl({**fields, _END_MARK: 'int'})}>"
-    return _parse(text, kind, f'{{"{_END_MARK}":1}}', lambda mark: mark[_END_MARK] == 1, max_depth)
+    parsed = _parse(text, kind, f'{{"{_END_MARK}":1}}', lambda mark: mark[_END_MARK] == 1, max_depth)
+    return with_value(parsed, lambda own: own.dropFields(_END_MARK)) if fields else parsed
 
 
 def is_object(text: Column | str) -> Column:
@@ -41,26 +48,61 @@ def is_object(text: Column | str) -> Column:
     return parse_object(text, {}, _UNLIMITED).isNotNull()
 
 
+def parse_value(text: Column) -> Column:
+    """One valid JSON value as a variant, or null if it is too deep or too large for one."""
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value variant", _options())["value"]
+
+
+def parse_fitted(text: Column) -> Column:
+    """One valid JSON value of any depth and size as a variant of the same type, with as much of it as will fit.
+
+    What is nested too deep becomes null. If the rest is too large, the longest members or elements are left out.
+    """
+
+    def without_longest(shallow: Column) -> Column:
+        def trimmed(parts: Column) -> Column:
+            def next_try(fitted: Column, size: Column) -> Column:
+                short = F.array_join(F.filter(parts, lambda part: F.octet_length(part) <= size), ",")
+                return F.coalesce(fitted, parse_value(F.concat(shallow.substr(1, 1), short, shallow.substr(-1, 1))))
+
+            return F.aggregate(F.lit(_CHILD_BYTES), F.lit(None).cast("variant"), next_try)
+
+        return F.coalesce(parse_value(shallow), with_value(children(shallow), trimmed))
+
+    return F.coalesce(parse_value(text), with_value(down_to_depth(text, VARIANT_DEPTH // 2), without_longest))
+
+
 def parse_members(text: Column | str) -> Column:
-    """A short ``text`` as a map of variants, or null unless it is exactly one JSON object."""
+    """A ``text`` as a map of variants, or null unless it is exactly one JSON object."""
     value = _parse(text, "variant", f'"{_END_MARK}"', lambda mark: mark.try_cast("string") == _END_MARK)
-    return value.try_cast("map<string, variant>")
+    shallow = F.when(is_object(text), parse_value(down_to_depth(text, VARIANT_DEPTH // 2)))
+    return F.coalesce(value, shallow).try_cast("map<string, variant>")
 
 
 def array_length(text: Column | str) -> Column:
-    """The number of elements in ``text``, or null unless it is exactly one JSON array. It may have any size."""
-    readings = (
-        _parse(text, f"array<{kind}>", f'["{_END_MARK}"]', lambda mark: F.get(mark, 0).try_cast("string") == _END_MARK)
-        for kind in ("variant", "string")
-    )
-    return F.coalesce(*map(F.array_size, readings))
+    """The number of elements in ``text``, or null unless it is exactly one JSON array, however large and deep."""
+    # A text that can stand both as the value of a member and as the element of an array is a single value.
+    as_member, as_element = (is_object(F.concat(F.lit(a), text, F.lit(b))) for a, b in (('{"":', "}"), ('{"":[', "]}")))
+    is_array = F.rlike(text, F.lit(r"\A\s*+\[")) & as_member & as_element
+    mark = f'["{_END_MARK}"]'
+    elements = _parse(text, "array<variant>", mark, lambda own: F.get(own, 0).try_cast("string") == _END_MARK)
+    return F.coalesce(F.array_size(elements), F.when(is_array, F.size(children(text))))
 
 
 def _parse(
-    text: Column | str, kind: str, mark: str, is_mark: Callable[[Column], Column], max_depth: int = MAX_DEPTH
+    text: Column | str, kind: str, mark: str, is_mark: Callable[[Column], Column], max_depth: int = VARIANT_DEPTH
 ) -> Column:
     """Spark's parser ignores whatever follows the first value, so the text is read in a list with an end mark."""
-    options = {
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f",{mark}]}}"))
+
+    def first_item(parsed: Column) -> Column:
+        return F.when(parsed["unread"].isNull() & is_mark(F.get(parsed["items"], 1)), F.get(parsed["items"], 0))
+
+    return with_value(F.from_json(enclosed, f"items array<{kind}>, unread string", _options(max_depth)), first_item)
+
+
+def _options(max_depth: int = VARIANT_DEPTH) -> dict[str, object]:
+    return {
         "allowSingleQuotes": False,
         "allowNonNumericNumbers": False,
         "maxStringLen": _UNLIMITED,
@@ -68,12 +110,6 @@ def _parse(
         "maxNestingDepth": max_depth,
         "columnNameOfCorruptRecord": "unread",
     }
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f",{mark}]}}"))
-
-    def first_item(parsed: Column) -> Column:
-        return F.when(parsed["unread"].isNull() & is_mark(F.get(parsed["items"], 1)), F.get(parsed["items"], 0))
-
-    return F.transform(F.array(F.from_json(enclosed, f"items array<{kind}>, unread string", options)), first_item)[0]
 
 
 def member(value: Column | str, path: str, kind: str = "variant") -> Column:

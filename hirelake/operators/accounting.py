@@ -1,27 +1,31 @@
 """What became of each raw file's records on their way to the warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.dedup import RECORD_KEY, with_fingerprints
-from hirelake.operators.envelopes import records_of
+from hirelake.operators.envelopes import FILE_KEY, records_of
 from hirelake.operators.normalise import Fallbacks, normalise
 from hirelake.sources.scratch import Materialise, materialise
 
+COUNTS = ("fetched", "duplicates", "written")
 
-def file_contents(landed: DataFrame, fallbacks: Fallbacks | None = None, keep: Materialise = materialise) -> DataFrame:
-    """One normalised, fingerprinted row per raw record, and one row for each raw file without records.
 
-    A record beyond the parser's limits is ``unreadable`` and has no fields.
-    """
-    records = records_of(landed, keep=keep, keep_empty_files=True)
-    flagged = records.withColumn("unreadable", F.col("record_pos").isNotNull() & F.col("record").isNull())
-    return with_fingerprints(normalise(flagged, fallbacks))
+def file_contents(
+    landed: DataFrame,
+    fallbacks: Fallbacks | None = None,
+    keep: Materialise = materialise,
+    key: Sequence[str] = FILE_KEY,
+) -> DataFrame:
+    """One normalised, fingerprinted row per raw record, and one row for each raw file without records."""
+    return with_fingerprints(normalise(records_of(landed, keep=keep, keep_empty_files=True, key=key), fallbacks))
 
 
 def sightings_in(contents: DataFrame) -> DataFrame:
-    """The rows of ``file_contents`` that are readable records."""
-    return contents.where(F.col("record_pos").isNotNull() & ~F.col("unreadable"))
+    """The rows of ``file_contents`` that are records."""
+    return contents.where(F.col("record_pos").isNotNull())
 
 
 def latest_landing(contents: DataFrame) -> Column:
@@ -35,46 +39,33 @@ def as_batches(contents: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def transform_counts(contents: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per raw file: whether it is malformed; its records ``fetched``, ``unreadable``, ``duplicates``, ``written``."""
+    """Per raw file, by its ``batch_id``: whether it is ``malformed``, and the ``COUNTS`` of its records."""
     files = contents.groupBy("object_key").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.bool_or("malformed").alias("malformed"),
-        F.count("record_pos").alias("fetched"),
-        F.count_if("unreadable").alias("unreadable"),
+        F.bool_or("malformed").alias("malformed"), F.count("record_pos").alias("fetched")
     )
     written = F.coalesce("count", F.lit(0))
-    return files.join(kept.groupBy("object_key").count(), "object_key", "left").select(
-        *files.columns, (F.col("fetched") - F.col("unreadable") - written).alias("duplicates"), written.alias("written")
+    return (
+        files.join(kept.groupBy("object_key").count(), "object_key", "left")
+        .withColumns({"duplicates": F.col("fetched") - written, "written": written})
+        .select(F.col("object_key").alias("batch_id"), "malformed", *COUNTS)
     )
 
 
-def is_unreadable() -> Column:
-    """Whether a row of ``transform_counts`` is a file whose records were all beyond the parser's limits."""
-    return (F.col("fetched") > 0) & (F.col("unreadable") == F.col("fetched"))
-
-
 def file_outcomes(counts: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``transform_counts`` completed with the gate's verdicts. A file without a verdict yet is ``waiting``."""
+    """``transform_counts`` with the gate's findings and a ``status``. A file without a verdict yet is ``waiting``."""
     status = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("fetched") == 0, "empty")
-        .when(is_unreadable(), "unreadable")
         .when(F.col("written") == 0, "all_duplicates")
         .when(F.col("accepted"), "loaded")
         .when(~F.col("accepted"), "rejected")
         .otherwise("waiting")
     )
-    judged = verdicts.select(F.col("batch_id").alias("object_key"), "valid", "invalid", "pass_rate", "accepted")
-    return counts.join(judged, "object_key", "left").select(
-        "object_key",
-        status.alias("status"),
-        "fetched",
-        "unreadable",
-        "duplicates",
-        "written",
-        F.coalesce("invalid", F.lit(0)).alias("invalid"),
-        "pass_rate",
-        loaded_rows().alias("loaded"),
+    judged = verdicts.select("batch_id", "valid", "invalid", "pass_rate", "accepted")
+    return (
+        counts.join(judged, "batch_id", "left")
+        .withColumns({"status": status, "invalid": F.coalesce("invalid", F.lit(0)), "loaded": loaded_rows()})
+        .drop("valid", "accepted")
     )
 
 

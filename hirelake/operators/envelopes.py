@@ -1,110 +1,146 @@
 """Landed JSON files as envelopes and records. A malformed file is a row like any other, never an error."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.evaluation import once
-from hirelake.functions.json_values import as_integer, as_string, is_object, json_type, parse_object
+from hirelake.functions.evaluation import once, with_value
+from hirelake.functions.json_text import children, member_key, member_value, without_long_strings
+from hirelake.functions.json_values import (
+    VARIANT_BYTES,
+    as_integer,
+    as_string,
+    is_object,
+    json_type,
+    parse_fitted,
+    parse_object,
+    parse_value,
+)
 from hirelake.functions.times import key_date
 from hirelake.operators.groups import first_of_each
-from hirelake.schemas import LANDED_FILES, RAW_PREFIX
+from hirelake.schemas import DELIVERY_PLACE, LANDED_FILES, RAW_PREFIX
 from hirelake.sources.scratch import Materialise, materialise
 
-# Values stay variants, which keep JSON types and tell an absent key from a null.
-HEADER = dict.fromkeys(("ingested_at", "query", "location", "count"), "variant")
+# Key of an envelope -> its column, and the function that reads its value.
+HEADER = {
+    "ingested_at": ("ingested_at", as_string),
+    "query": ("search_query", as_string),
+    "location": ("search_location", as_string),
+    "count": ("declared_count", as_integer),
+}
+RECORDS = "records"
 
-# The records of a larger file are spread over the cluster, since the work on them outweighs splitting it.
-SPREAD_BYTES = 16 << 20
+FILE_KEY = ["object_key"]
+UPLOAD_KEY = ["object_key", "landed_at"]
 
 
 def files_under(landed: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """The deliveries of the files in one zone."""
-    return landed.where(F.col("object_key").startswith(prefix)).select(*LANDED_FILES)
+    """The deliveries of the files in one zone. A row that is a whole file has 0 as its ``first_record``."""
+    files = landed.where(F.col("object_key").startswith(prefix))
+    if "first_record" not in files.columns:
+        files = files.withColumn("first_record", F.lit(0))
+    return files.select(*LANDED_FILES, *(name for name in DELIVERY_PLACE if name in files.columns))
 
 
-def first_deliveries(files: DataFrame) -> DataFrame:
-    """The earliest delivery of each file."""
-    return first_of_each(files, ["object_key"], [F.col("landed_at")], 1).drop("place")
+def first_deliveries(files: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
+    """The earliest delivery of each of the ``files_under`` a prefix, found by a shuffle of them all."""
+    return first_of_each(files, [*key, "first_record"], [F.col("landed_at")], 1).drop("place")
 
 
-def open_envelopes(files: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its envelope's fields and its ``records``, one variant each.
+@cache
+def read_envelope() -> Column:
+    """The ``HEADER`` values and the ``RECORDS`` as variants, or null unless ``body`` is exactly one JSON object.
 
-    A file may have any size. A record that no variant can hold is null, which leaves its neighbours alone; if
-    nesting beyond ``MAX_DEPTH`` keeps the records from being told apart, one null stands for them all.
+    Variants keep JSON types and tell an absent key from a null. Nearly every body is parsed in one go. If that fails
+    on a valid one, its text is split and each member and record is parsed alone, so that a record of any depth or
+    size costs no neighbour and no header field, and keeps all that a variant can hold of it.
     """
-    return files.select("object_key", "landed_at", _envelope_fields())
 
+    def from_members(members: Column) -> Column:
+        def value_of(key: str) -> Column:
+            return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["text"]
+
+        def elements(text: Column) -> Column:
+            return F.when(text.startswith("["), F.transform(children(text), parse_fitted))
+
+        header = (parse_value(value_of(key)).alias(key) for key in HEADER)
+        return F.struct(*header, with_value(value_of(RECORDS), elements).alias(RECORDS))
+
+    def keyed(member: Column) -> Column:
+        return F.struct(member_key(member).alias("key"), member_value(member).alias("text"))
+
+    body = F.col("body")
+    at_once = parse_object(body, dict.fromkeys(HEADER, "variant") | {RECORDS: "array<variant>"})
+    members = F.transform(children(without_long_strings(body, VARIANT_BYTES)), keyed)
+    return F.coalesce(at_once, F.when(is_object(body), with_value(members, from_members)))
 
-def _envelope_fields() -> Column:
-    """A generator of one row, through which no filter can be pushed to repeat the parsing."""
 
-    def else_by_parts(whole: Column) -> Column:
-        as_texts = parse_object("body", {"records": "array<string>"})["records"]
-        is_beyond_limits = parse_object("body", {"records": "variant"}).isNull()
-        one_by_one = F.coalesce(
-            F.transform(as_texts, lambda text: F.try_parse_json(text)),
-            F.when(is_beyond_limits, F.array(F.lit(None).cast("variant"))),
-        )
-        again = F.struct(parse_object("body", HEADER).alias("header"), one_by_one.alias("records"))
-        at_once = F.struct(whole.dropFields("records").alias("header"), whole["records"].alias("records"))
-        return F.when(whole.isNotNull(), at_once).when(is_object("body"), again)
+def open_envelopes(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by whether it is ``malformed``, its header's columns and its ``records``."""
 
     def typed(envelope: Column) -> Column:
-        header = envelope["header"]
-        return F.struct(
-            envelope.isNull().alias("malformed"),
-            as_string(header["ingested_at"]).alias("ingested_at"),
-            as_string(header["query"]).alias("search_query"),
-            as_string(header["location"]).alias("search_location"),
-            as_integer(header["count"]).alias("declared_count"),
-            envelope["records"].alias("records"),
-        )
+        header = (read(envelope[key]).alias(column) for key, (column, read) in HEADER.items())
+        return F.struct(envelope.isNull().alias("malformed"), *header, envelope[RECORDS].alias(RECORDS))
 
-    first_reading = F.array(parse_object("body", HEADER | {"records": "array<variant>"}))
-    return F.inline(F.transform(F.transform(first_reading, else_by_parts), typed))
+    # A generator of one row, through which no filter can be pushed to repeat the parsing.
+    fields = F.inline(F.transform(F.array(read_envelope()), typed))
+    return files.select(*(name for name in files.columns if name != "body"), fields)
 
 
 def describe_envelopes(landed: DataFrame) -> DataFrame:
     """Per raw file: its deliveries, its folder's date, its envelope's fields and a check of the declared count.
 
-    Redeliveries are merged once their records have been counted, so no body is shuffled.
+    Redeliveries and parts are merged once their records have been counted, so no body is shuffled.
     """
-    record_count = F.when(~F.col("malformed"), F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"))
-    fields = ("malformed", "ingested_at", "search_query", "search_location", "declared_count", "record_count")
-    counted = open_envelopes(files_under(landed)).withColumn("record_count", record_count)
+    so_far = (F.col("first_record") + F.coalesce(F.array_size(RECORDS), F.lit(0))).cast("bigint")
+    fields = F.struct("malformed", *(column for column, _ in HEADER.values()), "record_count")
+    counted = open_envelopes(files_under(landed)).withColumn("record_count", F.when(~F.col("malformed"), so_far))
+    last_part = F.min_by(fields, F.struct("landed_at", -F.col("first_record")))
     return (
         counted.groupBy("object_key")
-        .agg(F.count("*").alias("deliveries"), F.min_by(F.struct(*fields), "landed_at").alias("first"))
+        .agg(F.count_if(F.col("first_record") == 0).alias("deliveries"), last_part.alias("first"))
         .select("object_key", "deliveries", key_date(F.col("object_key")).alias("zone_date"), "first.*")
         .withColumn("count_matches", F.when(~F.col("malformed"), F.equal_null("record_count", "declared_count")))
     )
 
 
 def records_of(
-    landed: DataFrame, prefix: str = RAW_PREFIX, keep: Materialise = materialise, keep_empty_files: bool = False
+    landed: DataFrame,
+    prefix: str = RAW_PREFIX,
+    keep: Materialise = materialise,
+    keep_empty_files: bool = False,
+    key: Sequence[str] = FILE_KEY,
 ) -> DataFrame:
     """One row per ``record`` of the files under ``prefix``, with its ``record_pos`` from 0 and its envelope's fields.
 
-    A file counts once however often it was delivered. The redelivered keys are found from the key column and
-    stored, and only their bodies are shuffled. With ``keep_empty_files``, a file without records gives one row
-    whose position is null, so that a single pass over the JSON accounts for both files and records.
+    Deliveries with the same ``key`` count once, and each body is read once; its ``checksum`` comes along. With
+    ``keep_empty_files``, a file without records gives one row whose position is null, so that a single pass over the
+    JSON accounts for both files and records.
+
+    Tables from ``sources.landed`` say where each delivery is stored. The surplus ones are then found from the keys
+    alone, and no body moves. Any other table is shuffled by key, and its records are spread over the cluster.
     """
-    fields, explode = _envelope_fields(), F.posexplode_outer if keep_empty_files else F.posexplode
+    files = files_under(landed, prefix)
+    in_place = "stored_at" in files.columns
+    chosen = _without_surplus(files, key, keep) if in_place else first_deliveries(files, key)
+    envelopes = open_envelopes(chosen.withColumn("checksum", F.xxhash64("first_record", "body")))
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    records = (
+        envelopes.select("*", explode(RECORDS).alias("record_pos", "record"))
+        .withColumn("record_pos", F.col("first_record") + F.col("record_pos"))
+        .drop(RECORDS, *DELIVERY_PLACE)
+    )
+    return records if in_place else records.hint("rebalance", "object_key", "record_pos")
 
-    def flatten(chosen: DataFrame) -> DataFrame:
-        envelopes = chosen.select("object_key", "landed_at", fields)
-        return envelopes.select("*", explode("records").alias("record_pos", "record")).drop("records")
 
-    files = files_under(landed, prefix)
-    repeated = keep(files.groupBy("object_key").count().where(F.col("count") > 1).select("object_key"))
-    marked = files.join(repeated.withColumn("repeated", F.lit(True)), "object_key", "left")
-    must_move = (F.col("repeated") | (F.octet_length("body") > SPREAD_BYTES)).eqNullSafe(True)
-    moved = flatten(first_deliveries(marked.where(must_move))).hint("rebalance", "object_key", "record_pos")
-    # The generator keeps Spark from planning the work on a record once for each side of the union.
-    return flatten(marked.where(~must_move)).union(moved).withColumn("record", once(F.col("record")))
+def _without_surplus(files: DataFrame, key: Sequence[str], keep: Materialise) -> DataFrame:
+    first = F.min(F.struct("landed_at", "stored_at"))["stored_at"]
+    per_file = files.groupBy(*key).agg(first.alias("first"), F.count("*").alias("rows"))
+    repeated = keep(per_file.where(F.col("rows") > 1).drop("rows"))
+    marked = files.join(repeated, list(key), "left")
+    return marked.where(F.coalesce("first", "stored_at") == F.col("stored_at")).drop("first")
 
 
 def schema_drift(records: DataFrame, known_keys: Collection[str]) -> DataFrame:

@@ -28,6 +28,16 @@ def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_position(rows: DataFrame, order: Sequence[str], keep: Materialise) -> DataFrame:
+    """Add each row's ``position`` from 0 in the given order. Only the sizes of the sorted partitions meet in a task."""
+    # Spark's increasing ids hold the partition above their lowest 33 bits, and the place in it within them.
+    ordered = keep(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
+    placed = ordered.withColumns({"range": F.shiftright("position", 33), "position": F.col("position") % (1 << 33)})
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = placed.groupBy("range").count().select("range", before.alias("before"))
+    return placed.join(offsets, "range").select(*rows.columns, (F.col("before") + F.col("position")).alias("position"))
+
+
 def without_copies(postings: DataFrame) -> DataFrame:
     """The earliest delivery of each row of a curated zone. On wide rows this beats ``dropDuplicates``."""
     return first_of_each(postings, ROW_KEY, [F.col("landed_at")], 1).drop("place")
@@ -54,8 +64,13 @@ def count_distinct_rows(rows: DataFrame, by: Sequence[str], conditions: Mapping[
     return blocks.groupBy(*by).agg(earliest, *(F.sum(F.bit_count(name)).alias(name) for name in conditions))
 
 
-def quantile_neighbours(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
-    """Per group of non-null values: the two between which the exact quantile lies.
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """How many ``times`` each group has each non-null value."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("times"))
+
+
+def quantile_neighbours(counts: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
+    """Per group of ``value_counts``: the two values between which the exact quantile lies.
 
     Gives ``n``, ``total``, ``least`` and ``greatest``, the values ``below`` and ``above`` at position
     ``fraction * (n - 1)``, and the ``weight`` of the upper one.
@@ -65,12 +80,7 @@ def quantile_neighbours(rows: DataFrame, keys: Sequence[str], value: str, fracti
     """
     magnitude = F.log1p(F.least(F.abs(F.col(value).cast("double")), F.lit(1e308)))
     bin_of_value = F.floor(F.when(F.col(value) < 0, -magnitude).otherwise(magnitude) * _BINS_PER_E_FOLD)
-    values = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("times"))
-        .withColumn("bin", bin_of_value)
-    )
+    values = counts.withColumn("bin", bin_of_value)
     histogram = values.groupBy(*keys, "bin").agg(
         F.sum("times").alias("in_bin"),
         F.sum(F.col(value) * F.col("times")).alias("total"),
@@ -103,7 +113,12 @@ def quantile_neighbours(rows: DataFrame, keys: Sequence[str], value: str, fracti
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``quantile_neighbours`` with the ``median``, which stays an exact decimal for money."""
-    neighbours = quantile_neighbours(rows, keys, value, 0.5)
+    return medians_of_counts(value_counts(rows, keys, value), keys, value)
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``exact_medians`` from ``value_counts``."""
+    neighbours = quantile_neighbours(counts, keys, value, 0.5)
     return neighbours.withColumn("median", (F.col("below") + F.col("above")) / 2)
 
 
@@ -111,4 +126,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fraction:
     """``quantile_neighbours`` with the linearly interpolated ``quantile``."""
     below, above = F.col("below"), F.col("above")
     quantile = F.when(below == above, below).otherwise(below + (above - below) * F.col("weight"))
-    return quantile_neighbours(rows, keys, value, fraction).withColumn("quantile", quantile)
+    return quantile_neighbours(value_counts(rows, keys, value), keys, value, fraction).withColumn("quantile", quantile)
+
+
+def carried_forward(totals: DataFrame, lost: DataFrame, gained: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table of sums per group, after subtracting and adding two tables like it. The first sum counts the rows."""
+    sums = {name: kind for name, kind in totals.dtypes if name not in keys}
+    terms = totals.unionByName(gained).unionByName(lost.withColumns({name: -F.col(name) for name in sums}))
+    summed = terms.groupBy(*keys).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in sums.items()))
+    return summed.where(F.col(next(iter(sums))) > 0)

@@ -135,16 +135,16 @@ def batch_changes(reports: DataFrame, new_postings: DataFrame, added_links: Data
     return counts.select("batch_id", "inserted", (F.col("loaded") - F.col("inserted")).alias("updated"), "links_added")
 
 
+def link_counts(star: StarSchema) -> DataFrame:
+    """The ``link_count`` of each linked job id: its distinct named skills."""
+    by_posting = named_links(star.links, star.skills).repartition("job_id").groupBy("job_id")
+    return by_posting.agg(F.count_distinct("skill_name").alias("link_count"))
+
+
 def postings_overview(star: StarSchema) -> DataFrame:
-    """The fact table free of surrogate ids: with ``company_name`` and ``link_count``, its named skills."""
-    link_counts = (
-        named_links(star.links, star.skills)
-        .repartition("job_id")
-        .groupBy("job_id")
-        .agg(F.count_distinct("skill_name").alias("link_count"))
-    )
+    """The fact table free of surrogate ids: with ``company_name`` and ``link_count``."""
     return (
         star.postings.join(star.companies, "company_id", "left")
-        .join(link_counts, "job_id", "left")
+        .join(link_counts(star), "job_id", "left")
         .select(*NAMED_FACT_COLUMNS, F.coalesce("link_count", F.lit(0)).alias("link_count"))
     )

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.insights import PRIOR_DAYS, activity_of
+from hirelake.operators.lookups import KeyLookup
 from hirelake.operators.merge import LOAD_ORDER, skill_mentions
+from hirelake.sources.scratch import Materialise
 from hirelake.star import StarSchema, named_links
 
 _VALUES = ("load_date", "salary_avg", "experience_level", "work_mode")
@@ -38,9 +40,15 @@ def todays_postings(versions: DataFrame) -> DataFrame:
     return versions.where(_seen_on(F.col("load_date")))
 
 
-def skill_activity(before: StarSchema, loaded: DataFrame, versions: DataFrame, first: date) -> DataFrame:
-    """``insights.skill_activity`` of each morning. A posting counts once for each skill that it had by then."""
-    stored = named_links(before.links, before.skills).withColumn("linked_from", F.lit(first))
+def skill_activity(
+    before: StarSchema, loaded: DataFrame, versions: DataFrame, first: date, keep: Materialise
+) -> DataFrame:
+    """``insights.skill_activity`` of each morning. A posting counts once for each skill that it had by then.
+
+    Of the stored links, only those of the postings in ``versions`` are fetched.
+    """
+    relevant = KeyLookup.of(versions.select("job_id"), keep).rows_of(before.links)
+    stored = named_links(relevant, before.skills).withColumn("linked_from", F.lit(first))
     added = skill_mentions(loaded).select("job_id", "skill_name", "seen_from")
     links = stored.union(added).groupBy("job_id", "skill_name").agg(F.min("linked_from").alias("linked_from"))
     spans = versions.join(links, "job_id").withColumn("seen_from", F.greatest("seen_from", "linked_from"))
@@ -48,17 +56,18 @@ def skill_activity(before: StarSchema, loaded: DataFrame, versions: DataFrame, f
     return activity_of(daily, _seen_on(F.col("insight_date")))
 
 
-def posting_counts(dates: DataFrame, before: StarSchema, loaded: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per ``insight_date``: ``postings_today`` and ``postings_total``. The window sees one row per day."""
+def posting_counts(dates: DataFrame, total_before: int, inserts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per ``insight_date``: ``postings_today`` and ``postings_total``. The window sees one row per day.
+
+    The total is carried forward by the number of postings ``inserted`` in each batch, which is ``seen_from`` a date.
+    """
     today = todays_postings(versions).groupBy(F.col("load_date").alias("insight_date"))
-    arrivals = loaded.groupBy("job_id").agg(F.min("seen_from").alias("insight_date"))
-    inserted = arrivals.join(before.postings, "job_id", "left_anti").groupBy("insight_date").count()
-    total = before.postings.agg(F.count("*")).scalar() + F.col("so_far")
+    gained = inserts.groupBy(F.col("seen_from").alias("insight_date")).agg(F.sum("inserted").alias("inserted"))
+    total = F.sum("inserted").over(Window.orderBy("insight_date")) + total_before
     return (
         dates.join(today.agg(F.count("*").alias("postings_today")), "insight_date", "left")
-        .join(inserted, "insight_date", "left")
+        .join(gained, "insight_date", "left")
         .fillna(0)
-        .withColumn("so_far", F.sum("count").over(Window.orderBy("insight_date")))
         .select("insight_date", "postings_today", total.alias("postings_total"))
     )
 

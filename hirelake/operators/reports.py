@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.ratios import percentage, rounded_mean, rounded_ratio
-from hirelake.operators.groups import exact_medians
+from hirelake.operators.groups import exact_medians, medians_of_counts, value_counts
 from hirelake.star import StarSchema
 
 WORK_MODES = ("remote", "hybrid", "onsite")
 
+DEMAND_KEY = ["load_date", "skill_name"]
+SALARY_KEY = ["load_date", "experience_level", "salary_avg"]
+
 
 def _mean_salary() -> Column:
     return rounded_mean("salary_avg").cast("double").alias("avg_salary")
@@ -42,16 +45,25 @@ def highest_paying_skills(star: StarSchema, limit: int = 15, min_postings: int =
 
 def skill_demand_daily(star: StarSchema) -> DataFrame:
     """Per load date and skill: the postings, their mean salary and how many are remote."""
-    return (
-        star.skill_postings()
-        .groupBy("load_date", "skill_name")
-        .agg(F.count("*").alias("posting_count"), _mean_salary(), F.count_if(is_remote()).alias("remote_count"))
-    )
+    return demand_report(demand_totals(star))
+
+
+def demand_totals(star: StarSchema) -> DataFrame:
+    """The sums per ``DEMAND_KEY`` behind ``skill_demand_daily``, which a load can add to and take from."""
+    counts = {"posting_count": F.count("*"), "remote_count": F.count_if(is_remote()), "salaried": F.count("salary_avg")}
+    sums = counts | {"salary_sum": F.sum("salary_avg")}
+    return star.skill_postings().groupBy(DEMAND_KEY).agg(*(figure.alias(name) for name, figure in sums.items()))
+
+
+def demand_report(totals: DataFrame) -> DataFrame:
+    """``skill_demand_daily`` from its ``demand_totals``."""
+    mean = rounded_ratio(F.col("salary_sum"), "salaried", 0).cast("double")
+    return totals.select(*DEMAND_KEY, "posting_count", mean.alias("avg_salary"), "remote_count")
 
 
 def demand_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two versions of ``skill_demand_daily`` side by side, with the ``outcome`` for each row of either."""
-    key, figures = ["load_date", "skill_name"], F.struct("posting_count", "avg_salary", "remote_count")
+    key, figures = DEMAND_KEY, F.struct("posting_count", "avg_salary", "remote_count")
     outcome = (
         F.when(F.col("before").isNull(), "added")
         .when(F.col("after").isNull(), "removed")
@@ -99,13 +111,23 @@ def median_salary_by_level(postings: DataFrame) -> DataFrame:
 
 def salary_by_level_daily(postings: DataFrame) -> DataFrame:
     """Per load date and level: the salaried postings and their least, median, mean and greatest salary."""
+    return salary_report(salary_totals(postings))
+
+
+def salary_totals(postings: DataFrame) -> DataFrame:
+    """The counts per ``SALARY_KEY`` behind ``salary_by_level_daily``, which a load can add to and take from."""
+    return value_counts(postings, SALARY_KEY[:-1], "salary_avg")
+
+
+def salary_report(totals: DataFrame) -> DataFrame:
+    """``salary_by_level_daily`` from its ``salary_totals``."""
     figures = {
         "min_salary": F.round("least"),
         "median_salary": F.round("median"),
         "avg_salary": rounded_ratio(F.col("total"), "n", 0),
         "max_salary": F.round("greatest"),
     }
-    return exact_medians(postings, ["load_date", "experience_level"], "salary_avg").select(
+    return medians_of_counts(totals, SALARY_KEY[:-1], "salary_avg").select(
         "load_date",
         "experience_level",
         F.col("n").alias("posting_count"),

@@ -10,6 +10,7 @@ from hirelake.operators import reports, trends
 from hirelake.operators.envelopes import files_under, first_deliveries, open_envelopes
 from hirelake.plans.monitoring import lake_metrics
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, TRENDS, trend_history
+from hirelake.schemas import DELIVERY_PLACE, LANDED_FILES
 from hirelake.sources.lake import Lake
 from hirelake.star import POSTINGS, StarSchema
 
@@ -30,7 +31,7 @@ def views(
 ) -> dict[str, DataFrame]:
     """The three zones, the star schema and the reports by name. Nothing is computed until it is queried."""
     return {
-        "landed_files": landed,
+        "landed_files": landed.select(*LANDED_FILES),
         "raw_envelopes": _raw_view(landed),
         "processed_postings": processed,
         "feature_postings": features,
@@ -66,7 +67,7 @@ def register(named: Mapping[str, DataFrame], aliases: Mapping[str, str] | None =
 def _raw_view(landed: DataFrame) -> DataFrame:
     record = ", ".join(f"{name}: string" for name in RAW_RECORD_FIELDS)
     return (
-        open_envelopes(first_deliveries(files_under(landed)))
+        open_envelopes(first_deliveries(files_under(landed)).drop(*DELIVERY_PLACE))
         .withColumnsRenamed({"search_query": "query", "search_location": "location", "declared_count": "count"})
         .withColumn("json_records", F.col("records"))
         .withColumn("records", F.transform("records", lambda value: value.try_cast(f"struct<{record}>")))

@@ -10,14 +10,14 @@ from hirelake.functions.times import day_folder_of
 from hirelake.operators import insights, merge, mornings, quality
 from hirelake.plans import chain
 from hirelake.plans.ingest import ingest
-from hirelake.plans.load import final_verdicts
+from hirelake.plans.load import batch_changes, final_verdicts
 from hirelake.plans.reporting import DAILY_INSIGHT, refresh_changed_months
-from hirelake.plans.transform import TRANSFORM_LOG
+from hirelake.plans.transform import transformed_files
 from hirelake.session import concurrently
 from hirelake.sources.lake import Lake
 from hirelake.sources.scratch import Materialise, scratch_tables
 from hirelake.sources.store import Transaction
-from hirelake.sources.warehouse import StoredStar
+from hirelake.sources.warehouse import StoredStar, posting_count
 from hirelake.sources.zones import days_of
 
 INSIGHT_TIME = time(8)
@@ -55,10 +55,12 @@ def run_cycle(
     """
     with lake.insights.transaction() as transaction:
         version = transaction.notes.setdefault(_BEGAN_WITH, lake.warehouse.snapshot().version)
-    calls = ingest(responses, lake)
+    taken = landed.select("object_key").union(transformed_files(lake).select("object_key"))
+    calls = ingest(responses, lake, taken)
     run_days = days_of(responses.withColumns(day_folder_of("run_at")))
     ingested = lake.raw.read_ingested(run_days).join(landed, "object_key", "left_anti")
-    files = chain.run_chain(landed.unionByName(ingested), lake, settings)
+    shared = [name for name in ingested.columns if name in landed.columns]
+    files = chain.run_chain(landed.select(shared).union(ingested.select(shared)), lake, settings)
     with scratch_tables(lake.spark) as keep, lake.insights.transaction() as transaction:
         refused = keep(final_verdicts(lake.warehouse).where(~F.col("accepted")).select("batch_id"))
         rows = quality.loadable_rows(chain.waiting_for_load(lake, version).rows(keep), refused, settings.quality)
@@ -79,10 +81,13 @@ def morning_insights(lake: Lake) -> DataFrame:
 
 
 def _store_mornings(transaction: Transaction, lake: Lake, loaded: DataFrame, keep: Materialise) -> None:
-    """Of the stored mornings only the last is computed again, and only if a new file landed in time for it."""
-    before = StoredStar(lake.warehouse.snapshot(transaction.notes.pop(_BEGAN_WITH)))
-    landing_date = F.to_date("landed_at")
-    first, last = lake.transform_state.read(TRANSFORM_LOG).agg(F.min(landing_date), F.max(landing_date)).first()
+    """Of the stored mornings only the last is computed again, and only if a new file landed in time for it.
+
+    Of the warehouse, only the postings of the fortnight before and their links are read.
+    """
+    began_with = lake.warehouse.snapshot(transaction.notes.pop(_BEGAN_WITH))
+    before, landing_date = StoredStar(began_with), F.to_date("landed_at")
+    first, last = transformed_files(lake).agg(F.min(landing_date), F.max(landing_date)).first()
     if _LAST_MORNING in transaction.notes:
         first = date.fromisoformat(transaction.notes[_LAST_MORNING])
         if loaded.where(F.col("seen_from") <= first).isEmpty():
@@ -92,9 +97,10 @@ def _store_mornings(transaction: Transaction, lake: Lake, loaded: DataFrame, kee
 
     loaded = loaded.withColumn("seen_from", F.greatest("seen_from", F.lit(first)))
     dates, versions = insights.calendar(lake.spark, first, last), keep(mornings.posting_versions(before, loaded, first))
-    activity = keep(mornings.skill_activity(before, loaded, versions, first))
+    activity = keep(mornings.skill_activity(before, loaded, versions, first, keep))
     digests = insights.digests_of(dates, activity, mornings.todays_postings(versions), datetime.now(UTC))
-    counts = mornings.posting_counts(dates, before, loaded, versions)
+    inserts = loaded.select("batch_id", "seen_from").distinct().join(batch_changes(lake.warehouse), "batch_id")
+    counts = mornings.posting_counts(dates, posting_count(began_with), inserts, versions)
     for name, rows in {DAILY_INSIGHT: insights.packed(digests), DAILY_POSTINGS: counts}.items():
         transaction.replace(name, transaction.base.overlaid(rows, name, "insight_date"))
     transaction.notes[_LAST_MORNING] = last.isoformat()

@@ -22,17 +22,22 @@ class IngestReport:
     failed_calls: DataFrame
 
 
-def ingest(responses: DataFrame, lake: Lake) -> IngestReport:
+def ingest(responses: DataFrame, lake: Lake, taken: DataFrame | None = None) -> IngestReport:
     """Land each successful answer as one JSON envelope. Failed calls stop nothing; a rerun adds nothing.
 
-    Which answer wins a key is decided without the bodies, so that they move only once, to their day folder.
+    Which answer wins a key is decided without the bodies, so that they move only once, to their day folder. None is
+    landed under an ``object_key`` that is ``taken``.
     """
     with scratch_tables(lake.spark) as keep, lake.ingest_state.transaction() as transaction:
-        calls, logged = keep(judge_calls(responses).drop("body")), transaction.base
+        judged = judge_calls(responses)
+        calls, logged = keep(judged.drop("body")), transaction.base
         failed = calls.where(F.col("failure").isNotNull()).drop("record_count", "object_key")
+        left_out = superseded_calls(calls)
+        if taken is not None:
+            left_out = left_out.union(calls.join(taken, "object_key", "left_semi").select(left_out.columns))
         concurrently(
             lake.spark,
-            lambda: lake.raw.append_envelopes(envelopes(judge_calls(responses), keep(superseded_calls(calls)))),
+            lambda: lake.raw.append_envelopes(envelopes(judged, keep(left_out))),
             lambda: transaction.replace(RUN_LOG, logged.overlaid(run_totals(calls), RUN_LOG, "run_at")),
             lambda: transaction.append(FAILED_CALLS, logged.unlisted(failed, FAILED_CALLS, "run_at", "response_id")),
         )

@@ -11,6 +11,7 @@ from hirelake.operators import merge, quality
 from hirelake.operators.accounting import loaded_rows
 from hirelake.operators.deliveries import DELIVERY_RULES, delivered_features
 from hirelake.operators.groups import without_copies
+from hirelake.operators.lookups import KeyLookup
 from hirelake.operators.quality import DEFAULT_RULES, QualityRules, validate
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Materialise, scratch_tables
@@ -20,6 +21,7 @@ from hirelake.sources.warehouse import (
     StoredStar,
     Warehouse,
     append_postings,
+    count_inserted,
     fold_superseded,
     highest_seeded_id,
     stored_postings,
@@ -110,30 +112,31 @@ def _merge(
 ) -> None:
     """The dimensions are stored first, so that postings and links refer to ids that no retry can change.
 
-    The arriving ids are stored so that Spark knows their size: a small load then filters the fact table and the
-    bridge in one scan each, and shuffles and writes only what it changes.
+    The arriving ids are looked up in the fact table and the bridge. A small load reads only the pages that hold them,
+    and a load of any size shuffles and writes little more than what it changes.
     """
     rows = _accepted(checked, reports, keep)
-    arrivals = keep(rows.select("job_id").distinct())
-    if arrivals.isEmpty():
+    arrivals = KeyLookup.of(rows.select("job_id"), keep)
+    if not arrivals.count:
         return
     base, before = transaction.base, StoredStar(transaction.base)
     company_id, skill_id = (highest_seeded_id(base, key) for key in ("company_id", "skill_id"))
     replaced, their_links, *_ = concurrently(
         rows.sparkSession,
-        lambda: keep(stored_postings(base).join(arrivals, "job_id", "left_semi")),
-        lambda: keep(before.links.join(arrivals, "job_id", "left_semi")),
+        lambda: keep(arrivals.rows_of(stored_postings(base))),
+        lambda: keep(arrivals.rows_of(before.links)),
         lambda: transaction.append(COMPANIES, merge.new_companies(rows, before.companies, above=company_id)),
         lambda: transaction.append(SKILLS, merge.new_skills(rows, before.skills, above=skill_id)),
     )
     on_written([COMPANIES, SKILLS])
 
     grown = StoredStar(transaction.pending)
-    changed, added_links, _ = concurrently(
+    changed, added_links, *_ = concurrently(
         rows.sparkSession,
         lambda: append_postings(transaction, merge.changed_postings(replaced, rows, grown.companies, in_landing_order)),
         lambda: keep(merge.new_links(rows, their_links, grown.skills)),
         lambda: supersede(transaction, replaced),
+        lambda: count_inserted(transaction, arrivals.count - replaced.count()),
     )
     inserted = changed.join(replaced, "job_id", "left_anti")
     concurrently(
@@ -168,9 +171,16 @@ def final_verdicts(warehouse: Warehouse) -> DataFrame:
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
-    """Per batch: its verdict, and the postings it inserted and updated and the links it added."""
+    """Per batch: its verdict, and the postings it inserted and updated and the links it added in all its attempts."""
     verdicts = final_verdicts(warehouse).select("batch_id", "total", "invalid", "accepted")
-    return verdicts.join(warehouse.snapshot().read_or_empty(LOAD_CHANGES, CHANGES), "batch_id", "left").fillna(0)
+    return verdicts.join(batch_changes(warehouse), "batch_id", "left").fillna(0)
+
+
+def batch_changes(warehouse: Warehouse) -> DataFrame:
+    """The ``CHANGES`` that each batch has made. A batch that made none may be missing."""
+    _, *figures = CHANGES
+    attempts = warehouse.snapshot().read_or_empty(LOAD_CHANGES, CHANGES)
+    return attempts.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def split_valid_rows(

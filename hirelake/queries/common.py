@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators import accounting, quality
 from hirelake.operators.dedup import ARRIVAL, kept_sightings
 from hirelake.sources.lake import Lake
+from hirelake.sources.landed import read_landed
 from hirelake.sources.scratch import Materialise, materialise, work_folder
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import read_star
@@ -19,8 +20,8 @@ def lake_with_warehouse(spark: SparkSession, folder: str, purpose: str) -> Lake:
 
 def dry_dedup(spark: SparkSession, folder: str, keep: Materialise, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The raw files' contents, narrowed to what the dedup needs plus ``columns``, and the kept sightings."""
-    everything = accounting.file_contents(read_table(spark, folder, "landed_files"), keep=keep)
-    contents = keep(everything.select(*ARRIVAL, "malformed", "unreadable", "fingerprint", *columns))
+    everything = accounting.file_contents(read_landed(spark, folder), keep=keep)
+    contents = keep(everything.select(*ARRIVAL, "malformed", "fingerprint", *columns))
     index = read_table(spark, folder, "dedup_index")
     return contents, kept_sightings(accounting.sightings_in(contents), index, keep=keep)
 
@@ -29,7 +30,8 @@ def dry_run(spark: SparkSession, folder: str, keep: Materialise) -> tuple[DataFr
     """What a run would make of each raw file, and the sightings it would keep. No zone is written."""
     contents, kept = dry_dedup(spark, folder, keep, *quality.DEFAULT_RULES.required, *quality.SALARY_COLUMNS)
     verdicts = quality.gate(accounting.as_batches(contents, kept))
-    return accounting.file_outcomes(accounting.transform_counts(contents, kept), verdicts), kept
+    outcomes = accounting.file_outcomes(accounting.transform_counts(contents, kept), verdicts)
+    return outcomes.withColumnRenamed("batch_id", "object_key"), kept
 
 
 def loadable_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,3 +19,6 @@ SECOND_LOAD_FROM = datetime(2025, 3, 1, tzinfo=UTC)
 
 # The day on which rejected batches are reloaded.
 RELOAD_DATE = date(2025, 4, 21)
+
+# The serving database is synchronised after loading the files that landed before this instant, and after the others.
+SECOND_SYNC_FROM = datetime(2025, 4, 14, tzinfo=UTC)

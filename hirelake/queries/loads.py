@@ -1,6 +1,7 @@
 """Loading, repairing, exporting and auditing the warehouse."""
 
-from contextlib import nullcontext, suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from hirelake.operators import audits, merge, quality, reports
 from hirelake.operators.groups import without_copies
 from hirelake.plans import chain
-from hirelake.plans.export import export_star, exported_profile
+from hirelake.plans.export import delivered_star, export_star, exported_profile, sync_star
 from hirelake.plans.load import load, load_delivered, reload_rejected
 from hirelake.plans.reporting import SKILL_DEMAND, refresh_changed_months
 from hirelake.plans.transform import seed_index
 from hirelake.queries.common import dry_run, lake_with_warehouse, loadable_features
-from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM
+from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM, SECOND_SYNC_FROM
 from hirelake.schemas import ROW_KEY
 from hirelake.sources.database import Database, embedded_database
+from hirelake.sources.landed import read_landed
 from hirelake.sources.scratch import materialise, scratch_tables, work_folder
 from hirelake.sources.store import TableStore, Transaction
 from hirelake.sources.tables import read_table
@@ -41,7 +43,7 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def load_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load job on the JSON features files from other tools, and return the fact table afterwards."""
     warehouse = lake_with_warehouse(spark, folder, "load").warehouse
-    load_delivered(read_table(spark, folder, "landed_files"), warehouse)
+    load_delivered(read_landed(spark, folder), warehouse)
     return merge.postings_overview(warehouse.star())
 
 
@@ -49,14 +51,14 @@ def raw_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the raw files through all three stages, and return the fact table afterwards."""
     lake = lake_with_warehouse(spark, folder, "chain")
     seed_index(lake, read_table(spark, folder, "dedup_index"))
-    chain.run_chain(read_table(spark, folder, "landed_files"), lake)
+    chain.run_chain(read_landed(spark, folder), lake)
     return merge.postings_overview(lake.warehouse.star())
 
 
 def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from the raw files alone, and return the rebuilt daily skill demand."""
     target = TableStore(spark, work_folder(spark, "rebuild"))
-    return chain.rebuild(read_table(spark, folder, "landed_files"), target).reporting.read(SKILL_DEMAND)
+    return chain.rebuild(read_landed(spark, folder), target).reporting.read(SKILL_DEMAND)
 
 
 def replay_rejected_files(spark: SparkSession, folder: str, company_field: str = "employer.name") -> DataFrame:
@@ -65,7 +67,7 @@ def replay_rejected_files(spark: SparkSession, folder: str, company_field: str =
         outcomes, kept = dry_run(spark, folder, keep)
         rejected = materialise(outcomes.where(F.col("status") == "rejected"))
         replayed = chain.replay_rejected(
-            read_table(spark, folder, "landed_files"),
+            read_landed(spark, folder),
             kept.join(rejected, "object_key", "left_semi"),
             Warehouse(spark, work_folder(spark, "replay")),
             chain.Settings(fallbacks={"company": company_field}),
@@ -94,6 +96,13 @@ def reload_rejected_batches(
     return merge.postings_overview(warehouse.star()).join(outcomes_since(before, warehouse.snapshot()), "job_id")
 
 
+def _in_two_runs(spark: SparkSession, folder: str, second_from: datetime) -> list[DataFrame]:
+    """The feature rows of the batches that began to land before an instant, and those of all others."""
+    features = read_table(spark, folder, "feature_postings")
+    early = materialise(features.where(F.col("landed_at") < second_from).select("batch_id").distinct())
+    return [features.join(early, "batch_id", how) for how in ("left_semi", "left_anti")]
+
+
 class _DrillStop(Exception):
     """Stops a load on purpose."""
 
@@ -108,9 +117,7 @@ def resume_failed_load(spark: SparkSession, folder: str, second_from: datetime =
         with suppress(_DrillStop):
             load(second, warehouse, on_written=stop)
 
-    features = read_table(spark, folder, "feature_postings")
-    early = materialise(features.where(F.col("landed_at") < second_from).select("batch_id").distinct())
-    first, second = (features.join(early, "batch_id", how) for how in ("left_semi", "left_anti"))
+    first, second = _in_two_runs(spark, folder, second_from)
     warehouse = Warehouse(spark, work_folder(spark, "drill"))
     phases = {
         "initial": lambda: warehouse.seed(read_star(spark, folder)),
@@ -177,19 +184,52 @@ def link_job_skills(spark: SparkSession, folder: str) -> DataFrame:
     return links.join(skills, "skill_id").groupBy("job_id", "skill_name").agg(F.bool_and("is_new").alias("is_new"))
 
 
+@contextmanager
+def _serving_database(spark: SparkSession, url: str | None, connections: int) -> Iterator[Database]:
+    url = url or spark.conf.get(SERVING_URL_SETTING, None)
+    with nullcontext(Database(url)) if url else embedded_database(work_folder(spark, "serving")) as database:
+        yield replace(database, connections=connections)
+
+
 def export_serving_tables(spark: SparkSession, folder: str, url: str | None = None, connections: int = 8) -> DataFrame:
     """Copy the star schema to a database, and profile every column as read back from there.
 
     The target is ``url``, else the setting ``spark.hirelake.serving.url``, else an embedded database.
     """
-    url = url or spark.conf.get(SERVING_URL_SETTING, None)
-    target = nullcontext(Database(url)) if url else embedded_database(work_folder(spark, "serving"))
-    with target as opened:
-        star, database = read_star(spark, folder), replace(opened, connections=connections)
+    with _serving_database(spark, url, connections) as database:
+        star = read_star(spark, folder)
         export_star(star, database)
         return materialise(exported_profile(star, database))
 
 
+def sync_serving_database(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    connections: int = 8,
+    second_from: datetime = SECOND_SYNC_FROM,
+) -> DataFrame:
+    """Keep a database level with the warehouse over two loads, and read back what each sync did to each posting.
+
+    The target is chosen as in ``export_serving_tables``.
+    """
+    warehouse = lake_with_warehouse(spark, folder, "sync").warehouse
+    linked_before = merge.link_counts(warehouse.star()).withColumnRenamed("link_count", "linked_before")
+    with _serving_database(spark, url, connections) as database:
+        sync_star(warehouse, database)
+        outcomes = {}
+        for name, features in zip(("first_sync", "second_sync"), _in_two_runs(spark, folder, second_from)):
+            load(features, warehouse)
+            outcomes[name] = sync_star(warehouse, database).postings
+
+        served = merge.postings_overview(delivered_star(warehouse.star(), database))
+        added = F.col("link_count") - F.coalesce("linked_before", F.lit(0))
+        served = served.join(linked_before, "job_id", "left").select(*served.columns, added.alias("links_added"))
+        for name, sent in outcomes.items():
+            served = served.join(sent.withColumnRenamed("outcome", name), "job_id", "left").fillna("untouched", name)
+        return materialise(served)
+
+
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of each key, uniqueness, not-null and foreign-key rule of the star schema."""
     return audits.constraint_violations(read_star(spark, folder))

@@ -1,7 +1,7 @@
 """The results of the loads and audits, stated in DuckDB SQL. New surrogate ids are open, so names stand in."""
 
 from hirelake.queries.common_sql import cleaned, iso_instant, json_string, pass_rate, statement
-from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM
+from hirelake.queries.dates import RELOAD_DATE, SECOND_LOAD_FROM, SECOND_SYNC_FROM
 from hirelake.queries.features_sql import enriched
 from hirelake.queries.quality_sql import JUDGED_DELIVERIES, JUDGED_FEATURES, judged
 from hirelake.queries.raw_sql import JUDGED_FILES, NO_INDEX, kept
@@ -193,6 +193,32 @@ FROM {table}"""
     for column in TABLES[table]
 )
 
+SYNC_SERVING_DATABASE = statement(
+    _FROM_FEATURES,
+    f"""
+in_runs AS (
+    SELECT incoming.*, CASE WHEN ts < TIMESTAMPTZ '{SECOND_SYNC_FROM}' THEN 1 ELSE 2 END AS run
+    FROM incoming JOIN verdicts USING (batch_id)
+)""",
+    _merged(incoming="in_runs", first_by="run NULLS FIRST, "),
+    """
+states AS (
+    SELECT job_id, arg_max(state, turn) FILTER (run IS NULL) AS given,
+           arg_max(state, turn) FILTER (run IS DISTINCT FROM 2) AS after_first, arg_max(state, turn) AS after_second
+    FROM (SELECT *, (salary_avg, experience_level, work_mode, skill_count, feature_extracted_at, load_date) AS state
+          FROM ordered)
+    GROUP BY job_id
+)""",
+    """
+SELECT merged.*, link_count - coalesce(linked_before, 0) AS links_added,
+       CASE WHEN given IS NOT DISTINCT FROM after_first THEN 'untouched' WHEN given IS NULL THEN 'inserted'
+            ELSE 'updated' END AS first_sync,
+       CASE WHEN after_first IS NOT DISTINCT FROM after_second THEN 'untouched' WHEN after_first IS NULL THEN 'inserted'
+            ELSE 'updated' END AS second_sync
+FROM merged JOIN states USING (job_id)
+LEFT JOIN (SELECT job_id, count(DISTINCT skill_name) AS linked_before FROM stored_links GROUP BY ALL) USING (job_id)""",
+)
+
 AUDIT_CONSTRAINTS = """
 SELECT 'dim_company' AS table_name, 'primary_key' AS rule, count(*) - count(DISTINCT company_id) AS violations
 FROM dim_company

@@ -11,6 +11,7 @@ from hirelake.operators.quality import DEFAULT_RULES, QualityRules
 from hirelake.plans.load import QUALITY_REPORTS, split_valid_rows
 from hirelake.queries.common import loadable_features
 from hirelake.schemas import ROW_KEY
+from hirelake.sources.landed import read_landed
 from hirelake.sources.scratch import work_folder
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
@@ -25,7 +26,7 @@ def validate_postings(spark: SparkSession, folder: str, rules: QualityRules = DE
 
 def check_field_types(spark: SparkSession, folder: str, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
     """Every field of the wrong JSON type in the features files that other tools delivered."""
-    return type_errors(read_table(spark, folder, "landed_files"), field_types)
+    return type_errors(read_landed(spark, folder), field_types)
 
 
 def check_freshness(spark: SparkSession, folder: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -36,7 +37,7 @@ def check_freshness(spark: SparkSession, folder: str, rules: QualityRules = DEFA
 
 def gate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The gate's verdict on each JSON features file from other tools, where a wrong type fails a row too."""
-    rows = delivered_features(read_table(spark, folder, "landed_files"))
+    rows = delivered_features(read_landed(spark, folder))
     return quality.gate(rows, DELIVERY_RULES).drop("landed_at")
 
 

@@ -13,6 +13,7 @@ from hirelake.plans.transform import seed_index, transform
 from hirelake.queries.common import dry_dedup, dry_run
 from hirelake.schemas import DEDUP_INDEX
 from hirelake.sources.lake import Lake
+from hirelake.sources.landed import read_landed
 from hirelake.sources.scratch import materialise, scratch_tables, work_folder
 from hirelake.sources.tables import empty_table, read_table
 
@@ -20,7 +21,7 @@ SALARIES = ("salary_min", "salary_max", "salary_avg")
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return envelopes.records_of(read_table(spark, folder, "landed_files"))
+    return envelopes.records_of(read_landed(spark, folder))
 
 
 def ingest_search_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def ingest_run_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw file: whether it is malformed, and whether it holds as many records as it declares."""
-    return envelopes.describe_envelopes(read_table(spark, folder, "landed_files"))
+    return envelopes.describe_envelopes(read_landed(spark, folder))
 
 
 def flatten_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,14 +121,15 @@ def update_dedup_index(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw file: its records fetched, dropped as duplicates, written, invalid and loaded."""
     with scratch_tables(spark) as keep:
-        return materialise(dry_run(spark, folder, keep)[0].drop("unreadable"))
+        files, _ = dry_run(spark, folder, keep)
+        return materialise(files.select("object_key", "status", *accounting.COUNTS, "invalid", "pass_rate", "loaded"))
 
 
 def transform_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the transform job from the stored index, and read the kept postings back from the processed zone."""
     lake = Lake(spark, work_folder(spark, "transform"))
     seed_index(lake, read_table(spark, folder, "dedup_index"))
-    transform(read_table(spark, folder, "landed_files"), lake)
+    transform(read_landed(spark, folder), lake)
     return lake.processed.read().select(
         F.col("batch_id").alias("object_key"),
         "record_pos",

@@ -25,6 +25,10 @@ SEARCH_RESPONSES = {
 
 LANDED_FILES = {"object_key": "string", "landed_at": "timestamp", "body": "string"}
 
+# Columns that a table of landed files may have besides. ``stored_at`` tells apart the deliveries of one file. A large
+# file comes in several rows, whose bodies are envelopes with the records from ``first_record`` on.
+DELIVERY_PLACE = {"stored_at": "bigint", "first_record": "int"}
+
 DEDUP_INDEX = {"fingerprint": "string", "kept_at": "timestamp"}
 
 POSTING = {

@@ -1,8 +1,8 @@
 """The Spark session and the settings that results depend on."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Parquet tests each value of an ``IN`` list of up to this length against a page's bounds, and not just their range.
+KEYS_PER_LIST = 64
+
 # These only affect speed, and give way to values that the session already has.
 TUNING = {
     # One employer or file can hold a large part of all rows: split it even if that adds a shuffle.
@@ -23,6 +26,7 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Unlike Spark's default, this type has statistics, by which a filter on landing times skips whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
 }
 
 # These too only affect speed, but cannot be changed once a session has started.
@@ -49,12 +53,24 @@ def get_session(app_name: str = "hirelake") -> SparkSession:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """``setting`` for several at once."""
+    with ExitStack() as stack:
+        for name, value in values.items():
+            stack.enter_context(setting(spark, name, value))
+        yield
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

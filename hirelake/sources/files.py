@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for: HDFS, an object store or a shared mount."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -73,6 +74,12 @@ class Location:
         """Create a small text file. An existing one is never replaced."""
         self.write_bytes(text.encode())
 
+    def publish_text(self, text: str) -> None:
+        """Like ``write_text``, but no reader ever sees the file half written."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]).unique_child("_draft-")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. An existing one is never replaced."""
         stream = self._file_system.create(self._hadoop_path, False)
@@ -116,3 +123,8 @@ class Location:
 
 
 PathArgument = str | PathLike | Location
+
+
+def literal_path(path: str) -> str:
+    """Spark's readers take a path for a glob pattern. This one matches just itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -37,6 +37,7 @@ class Lake:
         """Superseded table folders and the leftovers of killed jobs. Only valid while no job is running."""
         zones = (self.raw, self.processed, self.features, self.sightings)
         stores = [*self.stores(), *map(self.live, (self.root / "live").children())]
+        stores += map(self.backlog, (self.root / "backlogs").children())
         leftovers = [folder.path for zone in zones for folder in zone.root.temporary_children()]
         return leftovers + [folder for store in stores for folder in store.obsolete_folders()]
 
@@ -44,6 +45,10 @@ class Lake:
         """The store of a table that a stream keeps current."""
         return TableStore(self.spark, self.root / "live" / feed)
 
+    def backlog(self, stream: str) -> TableStore:
+        """The store of the files that wait for the named stream."""
+        return TableStore(self.spark, self.root / "backlogs" / stream)
+
     def checkpoint(self, stream: str) -> Location:
         """Where the named stream keeps its progress."""
         return self.root / "checkpoints" / stream

@@ -38,9 +38,9 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark).unique_child(f"{purpose}-")
 
 
-def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: Location, **options: object) -> DataFrame:
     """Write the rows to a new Parquet folder and return the stored copy."""
-    rows.write.parquet(folder.path)
+    rows.write.options(**options).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

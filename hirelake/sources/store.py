@@ -12,7 +12,7 @@ folders that no version lists. Stored files are never changed or removed. A stor
 
 import json
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import count, groupby
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hirelake.schemas import Schema
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import write_and_read
-from hirelake.sources.tables import empty_table
+from hirelake.sources.tables import empty_table, lookup_options
 
 _SLICE = "slice"
 
@@ -105,8 +105,9 @@ class Snapshot:
 class Transaction:
     """Writes that are published together. Different tables may be written from different threads."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, lookup_keys: Mapping[str, str]):
         self.base = base
+        self._lookup_keys = lookup_keys
         self.changed: dict[str, StoredTable] = {}
         self.notes = dict(base.notes)
 
@@ -155,16 +156,22 @@ class Transaction:
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], prefix: str = "") -> DataFrame:
         folder = self._new_folder(name, prefix)
-        stored = write_and_read(rows, folder)
+        rows, options = self._laid_out(name, rows)
+        stored = write_and_read(rows, folder, **options)
         self.changed[name] = StoredTable(stored.schema.toDDL(), [*kept, self._relative(folder)])
         return stored
 
     def _write_slices(self, name: str, rows: DataFrame, label: Column, kept: list[str], prefix: str = "") -> None:
         folder = self._new_folder(name, prefix)
-        rows.withColumn(_SLICE, label).write.partitionBy(_SLICE).parquet(folder.path)
+        sliced, options = self._laid_out(name, rows.withColumn(_SLICE, label), _SLICE)
+        sliced.write.options(**options).partitionBy(_SLICE).parquet(folder.path)
         written = [self._relative(folder / child) for child in folder.children()]
         self.changed[name] = StoredTable(rows.schema.toNullable().toDDL(), [*kept, *written])
 
+    def _laid_out(self, name: str, rows: DataFrame, *within: str) -> tuple[DataFrame, dict[str, object]]:
+        key = self._lookup_keys.get(name)
+        return (rows.sortWithinPartitions(*within, key), lookup_options(key)) if key else (rows, {})
+
     def _due_merges(self, name: str) -> Iterator[tuple[DataFrame, list[str], str]]:
         """Level by level: the rows of the folders that have piled up, the other folders, and the next prefix."""
         for level in count():
@@ -187,6 +194,9 @@ class Transaction:
 class TableStore:
     """A folder of tables with atomic, versioned publication."""
 
+    # Table -> the column in which single values are looked up.
+    lookup_keys: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: PathArgument):
         self.spark = spark
         self.root = Location.of(spark, root)
@@ -212,7 +222,7 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written inside the block when it ends without an error."""
-        transaction = Transaction(self.snapshot())
+        transaction = Transaction(self.snapshot(), self.lookup_keys)
         yield transaction
         if transaction.changed or transaction.notes != transaction.base.notes:
             self._publish(transaction.pending)
@@ -235,10 +245,9 @@ class TableStore:
         return obsolete
 
     def _publish(self, snapshot: Snapshot) -> None:
-        draft = self.versions.unique_child("_draft-")
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
-        draft.write_text(json.dumps({"tables": tables, "notes": snapshot.notes}, indent=1))
+        listing = json.dumps({"tables": tables, "notes": snapshot.notes}, indent=1)
         try:
-            draft.move_to(self.versions / f"{snapshot.version:010d}.json")
+            (self.versions / f"{snapshot.version:010d}.json").publish_text(listing)
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing") from taken

@@ -20,6 +20,24 @@ def read_parquet(spark: SparkSession, path: PathArgument, schema: Schema) -> Dat
     return spark.read.schema(ddl(schema)).parquet(Location.of(spark, path).path)
 
 
+def lookup_options(key: str) -> dict[str, object]:
+    """Options for writing Parquet files that are sorted by ``key``, so that looking up some values reads little.
+
+    A Bloom filter rules out a row group; it is sharp enough to do so for thousands of values at once. In the other
+    row groups, the page index leads to one short page per value.
+    """
+    return {
+        "parquet.block.row.count.limit": 500_000,
+        "parquet.page.row.count.limit": 1_000,
+        f"parquet.enable.dictionary#{key}": False,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.fpp#{key}": 1e-5,
+        "parquet.bloom.filter.max.bytes": 4 << 20,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{key}": 12,
+    }
+
+
 def empty_table(spark: SparkSession, schema: Schema | str) -> DataFrame:
     """A table without rows. The limit tells the optimiser so, which then drops it from joins and unions."""
     return spark.createDataFrame([], schema if isinstance(schema, str) else ddl(schema)).limit(0)

@@ -3,6 +3,9 @@
 Dimensions and links only ever grow. A load does not rewrite the fact table either: it appends the postings it
 changes to their month of ``load_date``, and lists the rows they replace as superseded. Readers leave those out.
 A month is rewritten without them only once they are a large share of it.
+
+The files of the fact table and the bridge are sorted by ``job_id`` and have Bloom filters on it, so that a small load
+reads only the pages that hold its postings.
 """
 
 from collections.abc import Collection
@@ -30,6 +33,7 @@ FOLD_EVERY = 16
 FOLD_SHARE = 0.25
 
 _SEEDED_IDS = "highest_seeded_ids"
+_POSTING_COUNT = "posting_count"
 
 
 def read_star(spark: SparkSession, folder: PathArgument) -> StarSchema:
@@ -70,11 +74,22 @@ def highest_seeded_id(snapshot: Snapshot, key: str) -> int:
     return snapshot.notes.get(_SEEDED_IDS, {}).get(key) or 0
 
 
+def posting_count(snapshot: Snapshot) -> int:
+    """The number of current fact rows. Every load carries it forward, so that nobody has to count them."""
+    known = snapshot.notes.get(_POSTING_COUNT)
+    return stored_postings(snapshot).count() if known is None else known
+
+
+def count_inserted(transaction: Transaction, postings: int) -> None:
+    """Add a load's new postings to the ``posting_count``."""
+    transaction.notes[_POSTING_COUNT] = posting_count(transaction.base) + postings
+
+
 def append_postings(transaction: Transaction, postings: DataFrame) -> DataFrame:
-    """Add fact rows with their origins and return their stored copy. Sorting lets date filters skip pages."""
+    """Add fact rows with their origins and return their stored copy."""
     stamped = postings.withColumn("written_in", F.lit(transaction.pending.version))
     typed = stamped.select(*(F.col(name).cast(kind) for name, kind in STORED_POSTING.items()))
-    folders = transaction.append_slices(POSTINGS, typed.sortWithinPartitions(load_month(), "load_date"), load_month())
+    folders = transaction.append_slices(POSTINGS, typed, load_month())
     return transaction.pending.read_folders(POSTINGS, folders)
 
 
@@ -93,7 +108,7 @@ def fold_superseded(transaction: Transaction, share: float = FOLD_SHARE) -> None
     )
     if due := [month for month in hidden if hidden[month] >= share * total[month]]:
         current = stored_postings(stored, due).select(*STORED_POSTING)
-        transaction.replace_slices(POSTINGS, current.sortWithinPartitions(load_month(), "load_date"), load_month(), due)
+        transaction.replace_slices(POSTINGS, current, load_month(), due)
         transaction.drop_slices(SUPERSEDED, due)
 
 
@@ -119,6 +134,8 @@ class StoredStar(StarSchema):
 class Warehouse(TableStore):
     """The star schema and the loader's own logs, always published together."""
 
+    lookup_keys = dict.fromkeys((POSTINGS, SUPERSEDED, LINKS), "job_id")
+
     def star(self) -> StarSchema:
         """The four tables of the latest version. Those that were never written are empty."""
         return StoredStar(self.snapshot())
@@ -129,12 +146,13 @@ class Warehouse(TableStore):
             if transaction.base.version == 0:
                 postings = star.postings.withColumns(dict.fromkeys(POSTING_ORIGINS, F.lit(None)))
                 references = postings.select("company_id").unionByName(star.links, allowMissingColumns=True)
-                highest, *_ = concurrently(
+                highest, count, *_ = concurrently(
                     self.spark,
                     references.agg(*(F.max(key).alias(key) for key in ("company_id", "skill_id"))).first,
+                    postings.count,
                     lambda: append_postings(transaction, postings),
                     lambda: transaction.replace(LINKS, star.links),
                     lambda: transaction.replace(COMPANIES, star.companies),
                     lambda: transaction.replace(SKILLS, star.skills),
                 )
-                transaction.notes[_SEEDED_IDS] = highest.asDict()
+                transaction.notes |= {_SEEDED_IDS: highest.asDict(), _POSTING_COUNT: count}

@@ -1,7 +1,6 @@
 """The lake's zones: append-only data in ``year=YYYY/month=MM/day=DD`` folders."""
 
-import fnmatch
-import re
+import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,10 +12,13 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Schema, ddl
 from hirelake.sources.files import Location, PathArgument
+from hirelake.sources.landed import LandedFiles
 from hirelake.sources.scratch import scratch_tables
 from hirelake.sources.tables import empty_table
 
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+# In a curated zone, every write has a partition of its own within each of its day folders.
+WRITE_ID = "write_id"
+WRITES = f"array<struct<day: string, {WRITE_ID}: string>>"
 
 # A rename mostly waits for the file system, above all on an object store, where it is a copy.
 _MOVES_AT_ONCE = 32
@@ -48,13 +50,9 @@ class Zone:
         """Whether nothing has been written yet."""
         return not self.root.children()
 
-    def read_json_files(self, key_prefix: str, days: Collection[str] | None = None) -> DataFrame:
-        """Every ``*.json`` file as a landed file, with its modification time as the landing time."""
-        return self._as_landed(self._read_files("binaryFile", "*.json", _BINARY_FILE, days), key_prefix)
-
-    def file_names(self, days: Collection[str] | None = None) -> DataFrame:
-        """The path within the zone of each ``file`` that it holds now. No file is opened."""
-        return self._read_files("binaryFile", "*", _BINARY_FILE, days).select(self._within_zone().alias("file"))
+    def files(self, key_prefix: str = RAW_PREFIX, days: Collection[str] | None = None) -> LandedFiles:
+        """The files of the whole zone or of the given days, as landed files whose keys begin with ``key_prefix``."""
+        return LandedFiles(self.root, self._folders(days, depth=3), key_prefix)
 
     def read_json_lines(self, schema: Schema) -> DataFrame:
         """Postings stored as JSON lines. A line that is not a posting of the schema is ``malformed``."""
@@ -63,23 +61,6 @@ class Zone:
         malformed = F.col("bad_line").isNotNull() | F.col("batch_id").isNull() | F.col("record_pos").isNull()
         return lines.select(*schema, malformed.alias("malformed"))
 
-    def _within_zone(self) -> Column:
-        return F.substr("path", F.lit(len(self.root.qualified()) + 2))
-
-    def _as_landed(self, binary_files: DataFrame, key_prefix: str) -> DataFrame:
-        return binary_files.select(
-            F.concat(F.lit(key_prefix), self._within_zone()).alias("object_key"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
-
-    def _read_named(self, file_format: str, schema: Schema, names: Collection[str]) -> DataFrame:
-        """Exactly these files. Spark takes a path for a glob pattern, so such characters are escaped."""
-        if not names:
-            return empty_table(self.spark, schema)
-        paths = [(self.root / re.sub(r"[][{}*?\\]", r"\\\g<0>", name)).path for name in names]
-        return self.spark.read.load(paths, file_format, ddl(schema), recursiveFileLookup=True)
-
     def _read_partitioned(self, reader: DataFrameReader, schema: Schema, days: Collection[str] | None) -> DataFrame:
         """With the folder columns. Given ``days``, only their months are listed and only their files opened."""
         folders = self._folders(days, depth=2)
@@ -88,13 +69,6 @@ class Zone:
         rows = reader.schema(ddl(schema)).option("basePath", self.root.path).load(folders)
         return rows if days is None else rows.where(day_label().isin(*days))
 
-    def _read_files(self, file_format: str, names: str, schema: Schema, days: Collection[str] | None) -> DataFrame:
-        """Without the folder columns, so that a file outside any day folder does no harm."""
-        folders = self._folders(days, depth=3)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(folders, file_format, ddl(schema), pathGlobFilter=names, recursiveFileLookup=True)
-
     def _folders(self, days: Collection[str] | None, depth: int) -> list[str]:
         """The existing folders, ``depth`` levels down, that lead to the given days."""
         if days is None:
@@ -143,20 +117,24 @@ class CuratedZone(Zone):
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The whole zone, or the given day folders. Days without a folder give no rows."""
-        return self._read_partitioned(self.spark.read.format("parquet"), self.schema, days)
+        return self._with_write_ids(days).drop(WRITE_ID)
+
+    def read_writes(self, writes: DataFrame) -> DataFrame:
+        """The rows of some of the ``writes`` that ``append`` reported. All other partitions are pruned.
 
-    def read_named(self, names: Collection[str]) -> DataFrame:
-        """The rows of some of the zone's files, without the folder columns."""
-        columns = {name: kind for name, kind in self.schema.items() if name not in DAY_FOLDER}
-        return self._read_named("parquet", columns, names)
+        Only the days and the ids are fetched, of which there is one per run, however many files it wrote.
+        """
+        days, ids = writes.agg(F.collect_set("day"), F.collect_set(WRITE_ID)).first()
+        return self._with_write_ids(days).where(F.col(WRITE_ID).isin(ids)).drop(WRITE_ID)
 
     def append(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Add those of the distinct ``rows`` that their day folders do not hold yet.
 
         ``complete`` adds costly columns row by row; it runs after the shuffle, on the new rows only.
 
-        Files appear one by one, so a reader of the folders may find half a batch. The result tells, for each batch
-        of these days, its ``rows``, when it landed and all its ``files``: publish that to hand batches on whole.
+        Days appear one by one, and on an object store even files, so a reader of the folders may find half a batch.
+        The result tells, for each batch of these days, its ``rows``, when it landed and the ``writes`` that hold it,
+        each a ``day`` and a ``write_id``. Publish that to hand batches on whole.
         """
         days = None if self.is_empty() else days_of(rows)
         with scratch_tables(self.spark) as keep:
@@ -165,45 +143,33 @@ class CuratedZone(Zone):
                 held = self.read(days).select(ROW_KEY).join(rows.select("batch_id").distinct(), "batch_id")
                 rows = rows.join(keep(held), ROW_KEY, "left_anti")
             self._write(complete(rows.hint("rebalance", *DAY_FOLDER)))
-        within_zone = F.substring_index(F.input_file_name(), "/", -len(DAY_FOLDER) - 1)
-        placed = self.read(days).select("batch_id", "landed_at", within_zone.alias("file"))
-        return placed.groupBy("batch_id").agg(
-            F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), F.collect_set("file").alias("files")
-        )
+        writes = F.collect_set(F.struct(day_label().alias("day"), WRITE_ID))
+        per_batch = self._with_write_ids(days).groupBy("batch_id")
+        return per_batch.agg(F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), writes.alias("writes"))
 
     def copy_in(self, rows: DataFrame) -> None:
         """Store the rows as they are, repeats included, in few large files per day."""
         self._write(rows.hint("rebalance", *DAY_FOLDER))
 
+    def _with_write_ids(self, days: Collection[str] | None) -> DataFrame:
+        return self._read_partitioned(self.spark.read.format("parquet"), {**self.schema, WRITE_ID: "string"}, days)
+
     def _write(self, rows: DataFrame) -> None:
         with self._staging() as folder:
-            rows.select(*self.schema).write.partitionBy(*DAY_FOLDER).parquet(folder, compression="zstd")
+            stamped = rows.select(*self.schema, F.lit(uuid.uuid4().hex).alias(WRITE_ID))
+            stamped.write.partitionBy(*DAY_FOLDER, WRITE_ID).parquet(folder, compression="zstd")
 
 
 class RawZone(Zone):
-    """The raw zone, which reads as a table of landed files. Its day folders may hold three kinds of file.
-
-    ``*.json``: one envelope, as other tools deliver it. ``*.txt``: JSON lines from the ingest job, one
-    envelope with its ``object_key`` per line. ``*.parquet``: archived files, malformed ones included.
-    """
+    """The raw zone, which reads as a table of landed files: see ``LandedFiles``."""
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The files of the whole zone, or of the given days, as ``object_key``, ``landed_at`` and ``body``."""
-        archived = self._read_files("parquet", "*.parquet", LANDED_FILES, days)
-        return self.read_ingested(days).union(self.read_json_files(RAW_PREFIX, days)).union(archived)
+        """The files of the whole zone, or of the given days, each in one row."""
+        return self.files(days=days).whole()
 
     def read_ingested(self, days: Collection[str] | None = None) -> DataFrame:
-        """The envelopes that the ingest job wrote. They count as landed at the time of their run."""
-        return _ingested(self._read_files("text", "*.txt", {"body": "string"}, days))
-
-    def read_named(self, names: Collection[str]) -> DataFrame:
-        """Like ``read``, for some of the ``file_names``."""
-        single, lines, archives = (fnmatch.filter(names, pattern) for pattern in ("*.json", "*.txt", "*.parquet"))
-        return (
-            self._as_landed(self._read_named("binaryFile", _BINARY_FILE, single), RAW_PREFIX)
-            .union(_ingested(self._read_named("text", {"body": "string"}, lines)))
-            .union(self._read_named("parquet", LANDED_FILES, archives))
-        )
+        """Only the envelopes that the ingest job wrote."""
+        return self.files(days=days).ingested()
 
     def append_envelopes(self, envelopes: DataFrame) -> None:
         """Add the one-line ``body`` of each envelope whose ``object_key`` has not been ingested yet."""
@@ -219,9 +185,3 @@ class RawZone(Zone):
         with self._staging() as folder:
             rows = files.select(*LANDED_FILES, *DAY_FOLDER).hint("rebalance", *DAY_FOLDER)
             rows.write.partitionBy(*DAY_FOLDER).parquet(folder, compression="zstd")
-
-
-def _ingested(lines: DataFrame) -> DataFrame:
-    header = F.json_tuple("body", "object_key", "ingested_at").alias("object_key", "ingested_at")
-    landed_at = F.col("ingested_at").try_cast("timestamp").alias("landed_at")
-    return lines.select(header, "body").select("object_key", landed_at, "body")

@@ -47,6 +47,10 @@ class StarSchema:
         """The same schema around another fact table."""
         return StarSchema(lambda name: postings if name == POSTINGS else self._read(name))
 
+    def narrowed(self, rows_of: Callable[[DataFrame], DataFrame]) -> "StarSchema":
+        """The schema with only the postings and links that a function picks by their ``job_id``."""
+        return StarSchema(lambda name: rows_of(self._read(name)) if name in (POSTINGS, LINKS) else self._read(name))
+
     def loaded_between(self, first: date, last: date) -> "StarSchema":
         """The schema with only the postings loaded from ``first`` through ``last``."""
         return self.with_postings(self.postings.where(F.col("load_date").between(first, last)))

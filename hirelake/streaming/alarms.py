@@ -1,6 +1,7 @@
 """Alarm tables kept current while metric points arrive in any order.
 
-The sums live in Spark's state store: one row per period and series, however many points there are. Each
+The sums live in Spark's state store: one row per period and series, however many points there are. Any
+late point must count, so they are kept for ever, in RocksDB on the executors' disks and not on their heaps. Each
 increment emits the periods it changed, and these replace their rows in the stored table.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators import alarms
 from hirelake.operators.alarms import DEFAULT_ALARMS, AlarmRules
-from hirelake.session import setting
+from hirelake.session import settings
 from hirelake.sources.store import TableStore
 from hirelake.streaming.runner import start
 
@@ -19,8 +20,14 @@ ALARMS = "alarms"
 ERROR_ALARM = {"function_name": "string", "metric": "string", "window_start": "timestamp", "total": "double"}
 QUALITY_ALARM = {"window_start": "timestamp", "points": "bigint", "avg_pass_rate": "double"}
 
-# Points are added up before the shuffle and the state is small, so more partitions only add state files.
-STATE_PARTITIONS = 8
+_STATE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    # Points are added up before the shuffle, so more partitions only add state files.
+    "spark.sql.shuffle.partitions": 4,
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # An increment then uploads what it changed, and not the files of the whole state.
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_error_alarms(
@@ -55,5 +62,5 @@ def _watch(
         with store.transaction() as transaction:
             transaction.replace(ALARMS, transaction.base.overlaid(changed, ALARMS, *key).where(alarming))
 
-    with setting(periods.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+    with settings(periods.sparkSession, STATE_SETTINGS):
         return start(periods, publish, store.root / "_checkpoint", every, output_mode="update")

@@ -1,17 +1,22 @@
 """Raw files of any size, and what reading them costs. All bodies are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import MAX_DEPTH, array_length, member
+from hirelake.functions.json_values import array_length, json_type, member, parse_members
+from hirelake.operators import quality
+from hirelake.operators.deliveries import DELIVERY_RULES, delivered_features
 from hirelake.operators.envelopes import describe_envelopes, records_of
-from hirelake.plans.transform import new_raw_files, transform, transformed_files
-from hirelake.schemas import LANDED_FILES
+from hirelake.plans.ingest import ingest
+from hirelake.plans.transform import malformed_files, new_raw_files, transform
+from hirelake.schemas import LANDED_FILES, SEARCH_RESPONSES
+from hirelake.sources.landed import with_places
 from hirelake.sources.scratch import materialise
-from tests.support import DAY_ZERO, Stopped, frame, plan_of, raw_file, stop, values
+from tests.support import DAY_ZERO, Stopped, day, frame, plan_of, raw_file, stop, values
 
 
 def file_of(spark, *parts):
@@ -42,52 +47,80 @@ def test_a_long_string_and_deep_nesting_are_read_like_their_neighbours(spark):
     assert landed.select(array_length(F.concat(F.lit("["), "body", F.lit("]")))).first()[0] == 1
 
 
-def test_a_record_that_no_variant_can_hold_leaves_its_neighbours_alone(spark):
+def test_a_record_that_no_variant_can_hold_keeps_its_other_fields_and_leaves_its_neighbours_alone(spark):
     landed = file_of(spark, ('{"id": 1}, {"id": 2, "text": "', 1), ("x", 135_000_000), ('"}, {"id": 3}', 1))
     read = records_of(landed).select("record_pos", "search_query", member("record", "id", "int").alias("id"))
-    assert values(read) == [(0, "large", 1), (1, "large", None), (2, "large", 3)]
+    assert values(read) == [(0, "large", 1), (1, "large", 2), (2, "large", 3)]
 
 
-def test_nesting_beyond_the_limit_is_reported_as_such_and_not_as_malformed(spark, lake):
-    counts = transform(file_of(spark, (nested(MAX_DEPTH + 1), 1)), lake)
-    assert values(counts, "malformed", "fetched", "unreadable") == [(False, 1, 1)]
+def test_a_record_of_any_depth_costs_no_neighbour_header_field_or_count(spark, lake):
+    plain = [json.dumps({"id": n, "job_id": str(n), "title": "Analyst", "company": "Beta"}) for n in range(1, 11)]
+    plain[4] = f'{{"unused": {{"a": "]", "deep": {nested(100_000)}}}, {plain[4][1:]}'
+    search = {"response_id": 1, "run_at": DAY_ZERO, "search_term": "a", "search_location": "b", "http_status": 200}
+    report = ingest(frame(spark, SEARCH_RESPONSES, [search | {"body": f"[{','.join(plain)}]"}]), lake)
+    assert values(report.runs, "failed_calls", "total_records") == [(0, 10)]
 
+    landed = lake.raw.files().in_parts()
+    columns = ("malformed", "search_query", "search_location", "record_count", "count_matches")
+    assert values(describe_envelopes(landed), *columns) == [(False, "a", "b", 10, True)]
+    assert values(transform(landed, lake), "landed_at", "fetched", "written") == [(DAY_ZERO, 10, 10)]
+    assert values(lake.processed.read(), "record_pos", "job_id") == [(n - 1, str(n)) for n in range(1, 11)]
+    delivered = delivered_features(landed.withColumn("object_key", F.lit("features/deep.json")))
+    assert values(quality.gate(delivered, DELIVERY_RULES), "total", "valid") == [(10, 10)]
 
-def test_an_unreadable_file_is_tried_again_until_it_is_repaired(lake):
-    path = Path(lake.raw.root.path, "year=2025/month=01/day=15/deep.json")
+
+def test_deep_values_keep_their_types_and_hide_no_error(spark):
+    deep = nested(5_000)
+    landed = file_of(spark, (f'{deep}, "{{}}", null, {{"employer": {{"name": "Beta", "more": {deep}}}}}', 1))
+    read = records_of(landed).select("record_pos", json_type("record"), member("record", "employer.name", "string"))
+    assert values(read) == [(0, "array", None), (1, "string", None), (2, "null", None), (3, "object", "Beta")]
+
+    # All but the first two are broken on purpose.
+    texts = [f" [{deep}, 1] ", f'{{"a": 1, "b": {deep}}}', f"[{deep}", f"{deep}, {deep}", f'{deep}, "a": 1', f"{deep}]"]
+    rows = frame(spark, {"place": "int", "text": "string"}, ({"place": n, "text": t} for n, t in enumerate(texts)))
+    found = rows.select("place", array_length("text"), parse_members("text")["a"].cast("int"))
+    assert values(found) == [(0, 2, None), (1, None, 1), *((place, None, None) for place in range(2, 6))]
+
+
+def test_a_malformed_file_is_taken_in_once_after_it_has_been_overwritten(lake):
+    path = Path(lake.raw.root.path, "year=2025/month=01/day=15/resent.json")
     path.parent.mkdir(parents=True)
 
-    def daily_run(records):
-        path.write_text(f'{{"records": [{records}]}}')
+    def daily_run(body, number):
+        path.write_text(body)
+        os.utime(path, (day(number).timestamp(),) * 2)
         with new_raw_files(lake) as landed:
-            return values(transform(landed, lake), "fetched", "unreadable", "duplicates", "written")
+            return values(transform(landed, lake), "upload", "unchanged", "malformed", "fetched", "written")
 
-    assert daily_run(nested(MAX_DEPTH + 1)) == [(1, 1, 0, 0)]
-    assert daily_run('{"id": "a"}, null') == [(2, 0, 0, 2)]
-    assert values(lake.processed.read(), "record_pos", "job_id") == [(0, "a"), (1, None)]
-    assert values(transformed_files(lake), "written") == [2]
+    whole = '{"records": [{"id": "a"}, null]}'
+    assert daily_run(whole[:20], 0) == [(1, False, True, 0, 0)] and malformed_files(lake).count() == 1
+    assert daily_run(whole, 1) == [(2, False, False, 2, 2)] and malformed_files(lake).isEmpty()
+    assert daily_run(whole, 50) == [(3, True, None, 0, 0)]
+    assert values(lake.processed.read(), "record_pos", "job_id", "landed_at") == [(0, "a", day(1)), (1, None, day(1))]
     with new_raw_files(lake) as landed:
         assert landed.isEmpty()
 
 
-def test_only_redelivered_bodies_cross_an_exchange(spark):
+def test_bodies_are_read_once_and_cross_no_exchange(spark):
     landed = materialise(frame(spark, LANDED_FILES, [raw_file("once", [1]), *[raw_file("twice", [1, 2])] * 2]))
-    records = records_of(landed)
-    delivered_once, _ = plan_of(records).split("Union")[1].split("Exchange hashpartitioning", 1)
-    assert "body" in delivered_once and "FileScan" in delivered_once
-    assert values(records, "record_pos") == [0, 0, 1]
+    records = records_of(with_places(landed))
+    plan = plan_of(records)
+    assert sum("body" in line for line in plan.splitlines() if "FileScan" in line) == 1
+    assert "Exchange hashpartitioning" not in plan and values(records, "record_pos") == [0, 0, 1]
+    assert plan_of(records_of(landed)).count("FileScan") == 1 and records_of(landed).count() == 3
 
 
 def test_a_daily_run_opens_only_the_files_that_no_run_has_finished_with(lake):
-    def land(name):
+    def land(name, number):
         path = Path(lake.raw.root.path, "year=2025/month=01/day=15", name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("{}")
+        os.utime(path, (day(number).timestamp(),) * 2)
 
-    land("old.json")
+    land("old.json", 0)
     with new_raw_files(lake) as landed:
         assert landed.count() == 1
-    land("new [1] {a,b} %2B.json")
+    land("new [1] {a,b} %2B.json", 1)
     with pytest.raises(Stopped), new_raw_files(lake):
         stop()
     with new_raw_files(lake) as landed:

@@ -40,7 +40,7 @@ def test_compaction_keeps_values_and_a_rerun_adds_no_rows(spark, store, tmp_path
         report = compact_features(tmp_path / "json", store)
     assert values(report) == [("2025", "01", "05", 6, 3, 1, 2, 1, 1, 1)]
     zone = CuratedZone(spark, store.folder(COMPACTED_ZONE), FEATURE_POSTINGS)
-    assert len(list(Path(zone.root.path).glob("year=2025/month=01/day=05/*.zstd.parquet"))) == 1
+    assert len(list(Path(zone.root.path).glob("year=2025/month=01/day=05/write_id=*/*.zstd.parquet"))) == 1
     assert values(zone.read(), "record_pos", "landed_at", "title", "salary_avg", "skills") == [
         (0, utc("2025-01-15T06:00:00.123456"), "", None, []),
         (1, None, None, 0.1 + 0.2, ["sql", None]),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.operators import audits, reports
 from hirelake.operators.merge import fact_rows, new_companies, postings_overview
 from hirelake.operators.quality import QualityRules
-from hirelake.plans.export import export_star, exported_profile
-from hirelake.plans.load import LOAD_METRICS, QUALITY_REPORTS, load, load_delivered, reload_rejected
+from hirelake.plans.export import JOB_KEY, export_star, exported_profile
+from hirelake.plans.load import LOAD_METRICS, QUALITY_REPORTS, load, load_delivered, load_log, reload_rejected
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, refresh_changed_months
 from hirelake.schemas import DIM_COMPANY, FEATURE_POSTINGS, LANDED_FILES
 from hirelake.sources.database import embedded_database
@@ -139,6 +139,8 @@ def test_rejected_batches_are_judged_again_when_the_rules_change(spark, lake):
         ("job", "Acme", 1_000, date(2025, 2, 1)),
         ("old-1", "Unknown", None, date(2025, 2, 1)),
     ]
+    log = values(load_log(lake.warehouse), "batch_id", "inserted", "updated")
+    assert log == [("hopeless", 0, 0), ("newer", 1, 3), ("old", 1, 1)]
 
 
 def test_delivered_files_are_all_reported_and_mistyped_features_stay_out(spark, lake):
@@ -176,7 +178,7 @@ def test_a_second_export_replaces_the_rows_and_every_value_survives(spark, loade
     with embedded_database(Location.of(spark, tmp_path)) as database:
         export_star(star_schema(spark, **STORED), database)
         export_star(loaded.star, database)
-        (copy, *_) = dicts(database.read_table(spark, POSTINGS, "load_date").orderBy("job_id"))
+        (copy, *_) = dicts(database.read_table(spark, POSTINGS, "load_date").drop(JOB_KEY).orderBy("job_id"))
         sizes = values(exported_profile(loaded.star, database).select("table_name", "row_count").distinct())
     assert copy == dicts(loaded.star.postings.orderBy("job_id"))[0]
     assert copy["posted_at"] == utc("2025-01-01T00:00:00.123456")

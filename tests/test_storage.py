@@ -4,18 +4,20 @@ from datetime import date
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.schemas import PROCESSED_POSTINGS
+from hirelake.functions.times import day_folder_of
+from hirelake.schemas import LANDED_FILES, PROCESSED_POSTINGS
 from hirelake.session import setting
 from hirelake.sources.files import Location
 from hirelake.sources.scratch import scratch_tables, shared_folder
 from hirelake.sources.store import ConcurrentWriteError
-from hirelake.sources.zones import days_between
-from tests.support import Stopped, batch, day, frame, stop, values
+from hirelake.sources.zones import WRITE_ID, days_between
+from tests.support import Stopped, batch, day, frame, plan_of, raw_file, stop, values
 
 
 def test_readers_see_all_of_a_transaction_or_none_and_keep_their_version(spark, store):
@@ -92,7 +94,7 @@ def test_a_zone_opens_no_file_outside_the_wanted_days(spark, lake):
     rows = [row for number in (0, 1, 2, 40) for row in batch(f"file{number}", [{"title": ""}], day(number))]
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
     for file in Path(lake.processed.root.path).rglob("*.parquet"):
-        if file.parent.name != "day=16":
+        if "day=16" not in file.parts:
             # Corrupted on purpose: opening this file would fail the read.
             file.write_text("not Parquet")
     found = lake.processed.read(days_between(date(2025, 1, 16), date(2025, 1, 16)))
@@ -100,7 +102,7 @@ def test_a_zone_opens_no_file_outside_the_wanted_days(spark, lake):
     assert lake.processed.read(days_between(date(2025, 1, 20), date(2025, 2, 3))).isEmpty()
 
 
-def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_files_of_both(spark, lake, monkeypatch):
+def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_writes_of_both(spark, lake, monkeypatch):
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("file0", [{}] * 5)))
     rows = [row for number in range(6) for row in batch(f"file{number}", [{}] * 5, day(number / 2))]
     moves = iter([Location.move_to, Location.move_to, stop])
@@ -112,11 +114,26 @@ def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_files_
 
     placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, rows))
     assert values(lake.processed.read().groupBy("batch_id").count()) == values(placed, "batch_id", "rows") == everything
-    assert lake.processed.read_named({name for names in values(placed, "files") for name in names}).count() == 30
+    assert lake.processed.read_writes(placed.select(F.inline("writes"))).count() == 30
 
 
-def test_the_files_of_a_day_that_exists_move_side_by_side(spark, lake, monkeypatch):
+def test_a_write_joins_a_day_in_one_move_and_is_read_back_by_its_partition(spark, lake):
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("early", [{}])))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
+        with patch.object(Location, "move_to", autospec=True, side_effect=Location.move_to) as move:
+            placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("late", [{}] * 6)))
+    assert values(placed.select("batch_id", "rows", F.size("writes"))) == [("early", 1, 1), ("late", 6, 1)]
+    late = lake.processed.read_writes(placed.where("batch_id = 'late'").select(F.inline("writes")))
+    assert move.call_count == 1 and values(late, "batch_id") == ["late"] * 6
+    assert WRITE_ID in plan_of(late).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+
+def test_the_files_of_a_day_that_exists_move_side_by_side(spark, lake, monkeypatch):
+    def archive(files):
+        landed = frame(spark, LANDED_FILES, [raw_file(str(number), []) for number in range(files)])
+        lake.raw.archive(landed.withColumns(day_folder_of("landed_at")))
+
+    archive(1)
     move, all_under_way = Location.move_to, Barrier(6, timeout=60)
 
     def move_with_the_others(source, target):
@@ -125,5 +142,5 @@ def test_the_files_of_a_day_that_exists_move_side_by_side(spark, lake, monkeypat
 
     monkeypatch.setattr(Location, "move_to", move_with_the_others)
     with setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
-        placed = lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("late", [{}] * 6)))
-    assert values(placed.select("batch_id", "rows", F.size("files"))) == [("early", 1, 1), ("late", 6, 6)]
+        archive(6)
+    assert lake.raw.read().count() == lake.raw.files().listing().count() == 7
