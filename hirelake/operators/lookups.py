@@ -64,4 +64,4 @@ def _through_filter(rows: DataFrame, keys: DataFrame, count: int, how: str) -> D
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), own) for own in places))
     bits = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bits), passes, "left_semi")
+    return rows.join(F.broadcast(bits), passes, how)

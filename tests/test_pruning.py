@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from hirelake.operators import reports
-from hirelake.operators.lookups import LISTED_KEYS, KeyLookup, probably_among
+from hirelake.operators.lookups import LISTED_KEYS, KeyLookup, probably_among, surely_not_among
 from hirelake.plans import cycle
 from hirelake.plans.load import load
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, refresh_changed_months
@@ -123,4 +123,6 @@ def test_a_lookup_gives_exactly_the_rows_of_its_keys(spark, count):
 
 
 def test_the_bloom_filter_passes_every_key_and_few_others(spark):
-    assert 20_000 <= probably_among(spark.range(400_000), spark.range(20_000), 20_000).count() < 24_000
+    rows, keys = spark.range(400_000), spark.range(20_000)
+    passed, others = probably_among(rows, keys, 20_000).count(), surely_not_among(rows, keys, 20_000)
+    assert 20_000 <= passed < 24_000 and others.where("id >= 20000").count() == 400_000 - passed
