@@ -5,6 +5,10 @@ of fixed depth sends each line to a leaf by its number of tokens and its leading
 leaf's lines in their order of arrival. Here they vote instead, which needs no order and lets a leaf of any size
 spread over many tasks: a token stays if most of the similar lines have it in that place, and is otherwise a
 variable field. Lines whose template recurs across documents are dropped.
+
+Wildcards are no evidence that two lines are alike. So only constant tokens count as agreement, and a line is
+generalised only as far as the words that remain still make up a good share of it. Rows of figures, and prose in
+scripts without spaces, therefore match only themselves.
 """
 
 from dataclasses import dataclass
@@ -12,14 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.documents import text_version, with_value
+from hirelake.functions.evaluation import with_value
+from hirelake.llm.documents import text_version
 from hirelake.llm.runtime import steps
 from hirelake.sources.scratch import Materialise, materialise
 
 WILDCARD = "<*>"
 
 _VARIABLE_TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*"
-_CONSTANT_TOKEN = r"(?<!\S)[^\s0-9@]++(?!\S)"
+_ALL_BUT_WORDS = rf"{_VARIABLE_TOKEN}|(?<!\S)[^\s\p{{L}}]++(?!\S)|\s++"
 _NOT_PLAIN = r"[0-9@\t\x0B\f\r]"
 _SHAPE = ["leaf", "shape"]
 
@@ -29,12 +34,15 @@ class TemplateRules:
     """What makes lines one template, and a template boilerplate.
 
     Lines of a template have the same length and first ``leading_tokens`` tokens, and agree in the share
-    ``similarity`` of all tokens, at least one of them further on. It recurs if ``min_documents`` documents have it.
+    ``similarity`` of their constant tokens, at least one of them further on. The template's words, which are its
+    constant tokens with a letter, cover the share ``min_coverage`` of a line's characters other than spaces. A
+    template recurs if ``min_documents`` documents have it.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.7
     min_documents: int = 3
+    min_coverage: float = 0.3
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -68,13 +76,14 @@ def without_boilerplate(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each ``template`` whose lines ``drop_template_lines`` drops, and the number of ``documents`` that have it."""
     with steps(docs.sparkSession) as keep:
-        return materialise(_parsed(docs, rules, keep)[1].select("template", "documents"))
+        _, recurring, texts = _parsed(docs, rules, keep)
+        return materialise(recurring.join(texts, ["leaf", "template_id"]).distinct().select("template", "documents"))
 
 
 def _dropped_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each ``document`` that loses a line, with the numbers of the ``dropped`` ones."""
     with steps(docs.sparkSession) as keep:
-        lines, recurring = _parsed(docs, rules, keep)
+        lines, recurring, _ = _parsed(docs, rules, keep)
         dropped = lines.join(recurring, ["leaf", "template_id"], "left_semi")
         return materialise(dropped.groupBy("document").agg(F.collect_list("line_no").alias("dropped")))
 
@@ -87,28 +96,32 @@ def _remaining_text() -> Column:
     return F.when(F.isnull("dropped"), F.col("text")).otherwise(with_value(_lines(), remaining))
 
 
-def _parsed(docs: DataFrame, rules: TemplateRules, keep: Materialise) -> tuple[DataFrame, DataFrame]:
-    """The lines that could recur, each with its template's id, and the templates that do recur."""
+def _parsed(docs: DataFrame, rules: TemplateRules, keep: Materialise) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lines that could recur, each with its template's id, the ids that do recur, and the text of every id."""
     tokenised = (
         _texts(docs)
         .select("document", F.posexplode(_lines()).alias("line_no", "line"))
-        .select("document", "line_no", _tokens(F.col("line")).alias("tokens"))
+        .select("document", "line_no", _characters().alias("characters"), _tokens(rules).alias("tokens"))
     )
     path = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
     leaf = F.when(F.size("tokens") > 0, path)
-    hashed = keep(tokenised.select("document", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")))
+    hashed = keep(tokenised.withColumns({"leaf": leaf, "shape": F.xxhash64("tokens")}).drop("tokens"))
     # Most leaves of running text hold too few lines to matter, and their tokens never move.
     busy_leaves = keep(hashed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents))
     candidates = keep(hashed.join(busy_leaves, "leaf", "left_semi").distinct())
 
-    templates = keep(_templates(keep(_shapes(docs, candidates)), rules, keep))
-    lines = keep(candidates.join(templates.drop("template"), _SHAPE))
+    templates = keep(_templates(keep(_shapes(docs, candidates, rules)), rules, keep))
+    is_covered = F.col("covered") >= F.col("characters") * rules.min_coverage
+    ids = templates.select(*_SHAPE, "covered", *(F.xxhash64(name).alias(name) for name in ("general", "own")))
+    template_id = F.when(is_covered, F.col("general")).otherwise(F.col("own")).alias("template_id")
+    lines = keep(candidates.join(ids, _SHAPE).select("document", "line_no", "leaf", template_id))
     documents = lines.groupBy("leaf", "template_id").agg(F.count_distinct("document").alias("documents"))
-    recurring = documents.where(F.col("documents") >= rules.min_documents)
-    return lines, keep(recurring.join(templates.drop("shape").distinct(), ["leaf", "template_id"]))
+    recurring = keep(documents.where(F.col("documents") >= rules.min_documents))
+    texts = templates.select("leaf", F.explode(F.array("general", "own")).alias("template"))
+    return lines, recurring, texts.withColumn("template_id", F.xxhash64("template"))
 
 
-def _shapes(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _shapes(docs: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each distinct sequence of ``tokens`` among the candidates, read from one line, and its ``documents``."""
     shapes = candidates.groupBy(_SHAPE).agg(
         F.count_distinct("document").alias("documents"), F.min(F.struct("document", "line_no")).alias("example")
@@ -120,11 +133,11 @@ def _shapes(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         _lines(), lambda lines: F.transform("wanted", lambda shape: shape.withField("line", lines[shape["line_no"]]))
     )
     found = _texts(docs).join(wanted, "document").select(F.inline(examples)).distinct()
-    return found.select(*_SHAPE, "documents", _tokens(F.col("line")).alias("tokens"))
+    return found.select(*_SHAPE, "documents", _tokens(rules).alias("tokens"))
 
 
 def _templates(shapes: DataFrame, rules: TemplateRules, keep: Materialise) -> DataFrame:
-    """The ``template`` of each shape.
+    """Each shape's ``own`` tokens, the ``general`` template, and how many characters its words have ``covered``.
 
     A token's support is the number of documents that have it in that place of that leaf. If a line must agree
     with others in k tokens, its k-th greatest support tells how many such lines there can be: its ``peers``.
@@ -137,15 +150,18 @@ def _templates(shapes: DataFrame, rules: TemplateRules, keep: Materialise) -> Da
         .groupBy(_SHAPE)
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields"))
     )
-    agreeing = F.greatest(F.ceil(F.size("fields") * rules.similarity), F.lit(rules.leading_tokens + 1))
-    peers = F.sort_array("fields.support", asc=False)[F.least(agreeing, F.size("fields")) - 1]
+    constants = F.filter("fields", lambda own: own["token"] != WILDCARD)
+    leading = F.size(F.filter(constants, lambda own: own["place"] < rules.leading_tokens))
+    agreeing = F.greatest(F.ceil(F.size(constants) * rules.similarity).cast("int"), leading + 1)
+    peers = F.get(F.sort_array(constants["support"], asc=False), F.least(agreeing, F.size(constants)) - 1)
 
     def generalised(peers: Column) -> Column:
         enough = F.least(peers, F.greatest(F.floor(peers / 2) + 1, F.lit(rules.min_documents)))
         return F.transform("fields", lambda own: F.when(own["support"] >= enough, own["token"]).otherwise(WILDCARD))
 
-    templates = voted.select(*_SHAPE, F.array_join(with_value(peers, generalised), " ").alias("template"))
-    return templates.withColumn("template_id", F.xxhash64("template"))
+    general, own = (F.array_join(tokens, " ") for tokens in (with_value(peers, generalised), F.col("fields.token")))
+    templates = voted.select(*_SHAPE, general.alias("general"), own.alias("own"))
+    return templates.withColumn("covered", _in_words(F.col("general")))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -160,8 +176,18 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _tokens(line: Column) -> Column:
-    """A line with nothing but variable tokens, such as a row of figures, keeps them and matches only itself."""
-    masked = F.when(line.rlike(_CONSTANT_TOKEN), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
+def _characters() -> Column:
+    return F.length(F.replace("line", F.lit(" ")))
+
+
+def _in_words(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, _ALL_BUT_WORDS, ""))
+
+
+def _tokens(rules: TemplateRules) -> Column:
+    """A ``line`` with too little in words, such as a row of figures, keeps its variable tokens."""
+    line = F.col("line")
+    is_covered = _in_words(line) >= _characters() * rules.min_coverage
+    masked = F.when(is_covered, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
     spaced = F.when(line.rlike(_NOT_PLAIN), F.regexp_replace(masked, r"[^\S ]", " ")).otherwise(line)
     return F.array_remove(F.split(spaced, " "), "")

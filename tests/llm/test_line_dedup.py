@@ -1,6 +1,9 @@
 """Line templates and their removal. Names and addresses are made up."""
 
-from collections import Counter
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -87,3 +90,61 @@ def test_cleaning_a_table_changes_its_texts_and_no_other_column(spark):
     expected = [*((key, text, None) for key, text in ODD_ROWS), *own]
     assert cleaned.dtypes == docs.dtypes
     assert Counter(values(cleaned, "doc_id", "text", "lang", "row")) == Counter((*row, "clash") for row in expected)
+
+
+def parsed_plainly(texts, rules=TemplateRules()):
+    """Each text without its boilerplate, by a tree of dictionaries that holds every line."""
+
+    def covers(tokens, line):
+        words = [token for token in tokens if any(map(str.isalpha, token)) and not re.search("[0-9@]", token)]
+        return sum(map(len, words)) >= len(line.replace(" ", "")) * rules.min_coverage
+
+    def shape_of(line):
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        masked = ["<*>" if re.search("[0-9@]", token) else token for token in tokens]
+        return tuple(masked if covers(tokens, line) else tokens)
+
+    def leaf_of(shape):
+        return len(shape), shape[: rules.leading_tokens]
+
+    def template_of(line):
+        shape = shape_of(line)
+        votes = {place: tree[leaf_of(shape)][place, token] for place, token in enumerate(shape) if token != "<*>"}
+        needed = max(math.ceil(len(votes) * rules.similarity), 1 + sum(at < rules.leading_tokens for at in votes))
+        peers = min(sorted(votes.values())[-needed:], default=0)
+        enough = min(peers, max(peers // 2 + 1, rules.min_documents))
+        general = tuple(token if votes.get(place, 0) >= enough else "<*>" for place, token in enumerate(shape))
+        return leaf_of(shape), general if covers(general, line) else shape
+
+    tree = defaultdict(Counter)
+    for shape in (shape for text in texts.values() for shape in set(map(shape_of, text.split("\n")))):
+        tree[leaf_of(shape)].update(enumerate(shape))
+    holders = Counter(template for text in texts.values() for template in set(map(template_of, text.split("\n"))))
+
+    def stays(line):
+        return not shape_of(line) or holders[template_of(line)] < rules.min_documents
+
+    return {doc_id: "\n".join(filter(stays, text.split("\n"))) for doc_id, text in texts.items()}
+
+
+def test_lines_that_share_only_wildcards_stay_and_numbered_footers_go(spark):
+    sentences = ["- 这座桥建于1937年，至今仍在使用。", "- 她买了3本关于海洋的书。", "- 会议将在下午4点开始。"]
+    figures = ["1914 12.5 300 4 Berlin", "2020 7.1 45 88 penicillin", "3 9 27 81 cubes"]
+    own = [f"{sentence}\n{row}\nNB: {sentence[2:] * 2}" for sentence, row in zip(sentences, figures)]
+    docs = documents(spark, ((n, f"{text}\n* * *\nPage {n + 1} of 120") for n, text in enumerate(own)))
+    assert values(drop_template_lines(docs), "doc_id", "text") == list(enumerate(own))
+
+
+def test_the_query_equals_a_plain_parser_on_a_corpus_and_on_random_lines_in_many_scripts(spark, tmp_path):
+    draw = random.Random(3)
+    tokens = ["Seite", "страница", "第3页", "页", "صفحة", "12", "7.5", "a@b", "-", "|", "<*>", "é", "一个很长的句子里有1个数字"]
+
+    def random_line():
+        own = [*draw.choice([tokens[:3], tokens[5:8], tokens[8:9], []]), *draw.choices(tokens, k=draw.randrange(4))]
+        return draw.choice([" ", " ", "\t", "  "]).join(own)
+
+    texts = {doc_id: row["text"] for doc_id, row in generated("sf0.01", "documents").items()}
+    texts |= {-number: "\n".join(random_line() for _ in range(6)) for number in range(1, 200)}
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = dict(values(queries.texts_without_boilerplate(spark, str(tmp_path)), "doc_id", "text"))
+    assert cleaned == parsed_plainly(texts)
