@@ -6,7 +6,6 @@ against the rules that one of its tokens points to.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.documents import lower_ascii
 from hirelake.llm.runtime import steps
-from hirelake.sources.scratch import Materialise, materialise
+from hirelake.sources.scratch import materialise
 from hirelake.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,44 +58,29 @@ def judge_urls(pages: DataFrame, learned: DataFrame, sites: Mapping[str, str] |
 
 
 def mine_url_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_urls: int = 10,
-    min_confidence: float = 0.8,
-    basket_tokens: int = 12,
+    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 10, min_confidence: float = 0.8
 ) -> DataFrame:
     """Rules from all rows of ``url`` and ``verdict``: ``tokens``, ``verdict``, ``confidence`` and ``support``.
 
     A rule must hold for the share ``min_support`` of the URLs and for ``min_urls`` of them, and is dropped if it
     is no more confident than the same rule with a token less. ``anchor`` is its token in the inverted index.
 
-    FP-growth lists all 2**n combinations of n tokens that go together, so the combinations found in URLs with more
-    than ``basket_tokens`` frequent tokens are counted level by level instead. The rules are exact and the same for
-    any ``basket_tokens``. Rows with a null teach nothing, and repeated rows count once.
+    Every URL goes through FP-growth, however long it is. That lists all 2**n combinations of n items that go
+    together, so tokens that occur in exactly the same URLs are mined as one item, and its rules are then spelled out
+    with each of them. Rows with a null teach nothing, and repeated rows count once.
     """
     with steps(labelled.sparkSession) as keep:
         distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
         tokens = keep(distinct.select("url", "verdict", F.posexplode(url_tokens()).alias("place", "token")))
         enough = max(min_support * tokens.where(F.col("place") == 0).count(), min_urls, 1)
-        frequent = keep(tokens.groupBy("token").count().where(F.col("count") >= enough))
-        by_url = tokens.join(frequent, "token", "left_semi").groupBy("url", "verdict")
-        gathered = by_url.agg(F.sort_array(F.collect_list("token")).alias("own"))
-        baskets = keep(gathered.select("own", "verdict", (F.size("own") > basket_tokens).alias("is_long")))
-
-        def indexed(rules: DataFrame) -> DataFrame:
-            strong = rules.where((F.col("support") >= enough) & (F.col("confidence") >= min_confidence))
-            by_token = strong.withColumn("token", F.explode("tokens")).join(frequent, "token")
-            return keep(by_token.groupBy(rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("anchor")))
-
-        rules = indexed(_rules_by_fp_growth(baskets.where(~F.col("is_long")), enough, min_confidence))
-        long_urls = baskets.where("is_long").select("own")
-        if not long_urls.isEmpty():
-            counted = indexed(_rules_by_level(baskets, enough, keep))
-            recounted = _fitting(long_urls.distinct(), rules).select("tokens")
-            settled = _fitting(rules.select(F.col("tokens").alias("own")), counted.where(F.col("confidence") == 1))
-            superseded = recounted.union(settled.select("own")).distinct()
-            rules = keep(rules.join(superseded, "tokens", "left_anti").unionByName(counted))
-        return materialise(_without_redundant(rules))
+        urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "url", "verdict")) for seed in range(2)))
+        frequent = tokens.groupBy("token").agg(F.count("*").alias("count"), urls.alias("urls"))
+        together = frequent.where(F.col("count") >= enough).groupBy("count", "urls")
+        items = keep(together.agg(F.min("token").alias("token"), F.collect_list("token").alias("alike")))
+        by_url = tokens.join(items, "token", "left_semi").groupBy("url", "verdict")
+        baskets = keep(by_url.agg(F.collect_list("token").alias("own")).drop("url"))
+        rules = keep(_rules_by_fp_growth(baskets, enough, min_confidence).where(F.col("support") >= enough))
+        return materialise(_spelled_out(_without_redundant(rules), items))
 
 
 def url_part(name: str) -> Column:
@@ -140,51 +124,23 @@ def _rules_by_fp_growth(baskets: DataFrame, enough: float, min_confidence: float
     ).where(F.col("verdict").isin(ALLOW, BLOCK))
 
 
-def _rules_by_level(baskets: DataFrame, enough: float, keep: Materialise) -> DataFrame:
-    """The frequent combinations that a long basket holds, counted over all baskets, one token more at a time.
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once per choice among the ``alike`` tokens of its items. Its rarest token is its ``anchor``."""
 
-    A combination grows no further if its URLs all have one verdict, or if it has the same URLs with a token less:
-    every longer rule would be redundant.
-    """
-    verdicts = (ALLOW, BLOCK)
-    alike = baskets.groupBy("own", "is_long").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in verdicts))
-    holders, levels = alike.withColumn("tokens", F.array().cast("array<string>")), []
-    while not (levels and holders.isEmpty()):
-        later = F.slice("own", F.col("place") + 2, F.size("own"))
-        grown = (
-            holders.select("*", F.posexplode("own").alias("place", "token"))
-            .withColumns({"tokens": F.array_append("tokens", F.col("token")), "own": later})
-            .drop("place", "token")
-        )
-        level = (
-            grown.groupBy("tokens")
-            .agg(F.bool_or("is_long").alias("is_long"), *(F.sum(v).alias(v) for v in verdicts))
-            .where(F.col("is_long") & (F.greatest(*verdicts) >= enough))
-            .withColumn("urls", F.col(ALLOW) + F.col(BLOCK))
-        )
-        levels.append(keep(_narrowing(level, _undecided(levels[-1])) if levels else level))
-        holders = keep(grown.join(_undecided(levels[-1]), "tokens", "left_semi").where(F.size("own") > 0))
-    rules = reduce(DataFrame.unionByName, levels).unpivot(["tokens", "urls"], verdicts, "verdict", "support")
-    return rules.select("tokens", "verdict", (F.col("support") / F.col("urls")).alias("confidence"), "support")
-
-
-def _undecided(level: DataFrame) -> DataFrame:
-    return level.where(F.least(ALLOW, BLOCK) > 0).select("tokens", "urls")
+    def extended(choices: Column, alike: Column) -> Column:
+        return F.flatten(F.transform(choices, lambda own: F.transform(alike, lambda token: F.array_append(own, token))))
 
-
-def _narrowing(level: DataFrame, before: DataFrame) -> DataFrame:
-    """The combinations that, whichever token is left out, give one of ``before`` with more URLs."""
-    compared = level.withColumn("shorter", _with_a_token_less()).join(before.toDF("shorter", "without"), "shorter")
-    narrower = compared.where(F.col("urls") < F.col("without")).groupBy(level.columns).count()
-    return narrower.where(F.col("count") == F.size("tokens")).drop("count")
-
-
-def _with_a_token_less() -> Column:
-    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    by_item = rules.withColumn("token", F.explode("tokens")).join(items, "token").groupBy(rules.columns)
+    rarest_first = by_item.agg(F.sort_array(F.collect_list(F.struct("count", "token", "alike"))).alias("items"))
+    chosen = F.explode(F.aggregate("items.alike", F.array(F.array()).cast("array<array<string>>"), extended))
+    return rarest_first.withColumn("chosen", chosen).select(
+        F.sort_array("chosen").alias("tokens"), "verdict", "confidence", "support", F.col("chosen")[0].alias("anchor")
+    )
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("without"))
-    compared = rules.withColumn("shorter", _with_a_token_less()).join(general, ["shorter", "verdict"])
+    with_a_token_less = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    compared = rules.withColumn("shorter", with_a_token_less).join(general, ["shorter", "verdict"])
     redundant = compared.where(F.col("without") >= F.col("confidence")).select("tokens", "verdict")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")

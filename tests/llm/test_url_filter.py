@@ -1,12 +1,16 @@
 """Site rules and mined association rules. All URLs are made up."""
 
 import random
+import re
 from itertools import combinations
+from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
-from hirelake.llm import queries, queries_sql
+from hirelake.llm import queries, queries_sql, url_filter
 from hirelake.llm.url_filter import judge_urls, mine_url_rules
 from tests.llm.corpus import sql_over, with_clashing_columns
 from tests.support import assert_same_table, data_folder, frame, values
@@ -32,11 +36,11 @@ def examples():
     return [(path, "block" if ({"free", "prize"} <= path) != (draw.random() < 0.03) else "allow") for path in paths]
 
 
-@pytest.fixture(scope="module", params=[12, 2], ids=["all URLs short", "some URLs long"])
-def learned(spark, examples, request):
+@pytest.fixture(scope="module")
+def learned(spark, examples):
     urls = [(f"x:///{'/'.join(sorted(path))}#{number}", verdict) for number, (path, verdict) in enumerate(examples)]
     rows = labelled(spark, [*urls, *urls[:50], (None, "block"), ("x:///free", None)])
-    return mine_url_rules(rows, basket_tokens=request.param)
+    return mine_url_rules(rows)
 
 
 def test_the_rules_equal_a_brute_force_count(learned, examples):
@@ -88,7 +92,7 @@ def test_odd_urls_and_the_longest_site_rule(spark):
 def test_urls_that_share_very_many_tokens_are_mined_without_losing_any(spark):
     words = [first + second for first in "abcdefgh" for second in "abcdefgh"]
     urls = [(f"x:///{'/'.join(words)}#{number}", "block") for number in range(20)]
-    rules = mine_url_rules(labelled(spark, urls), basket_tokens=6)
+    rules = mine_url_rules(labelled(spark, urls))
     assert values(rules, "tokens") == [[f"path:{word}"] for word in words]
 
 
@@ -112,3 +116,32 @@ def test_hosts_paths_and_site_rules_equal_sql(spark, capsys):
     assert set(values(judged.dropna(subset="rule"), "rule", "verdict")) == queries.SITE_RULES.items()
     judged.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def verdict_by_brute_force(url, rules):
+    """Every rule is tried. The most confident one that fits decides, and a tie blocks."""
+    _, *parts, _ = urlsplit(re.sub("[0-9]+", "0", url.lower()))
+    named = zip(("host", "path", "query"), parts)
+    own = {f"{name}:{word}" for name, part in named for word in re.findall("[a-z0]+", part)}
+    fitting = [(confidence, verdict) for tokens, verdict, confidence in rules if own >= set(tokens)]
+    return max(fitting, default=(0, "allow"))[1]
+
+
+def test_the_query_blocks_long_urls_by_rules_from_fp_growth_as_a_brute_force_matcher_does(spark, tmp_path):
+    draw, site = random.Random(5), "https://www.shop.example.com/en/products/item/%s/index.html?utm_source=feed&id=7"
+    paths = [draw.sample(WORDS, 2) for _ in range(300)] + [["casino"], ["library"]] * 12
+    urls = [site % "/".join([*words, str(number)]) for number, words in enumerate(paths)]
+    is_bad = [{*words} in ({"free", "prize"}, {"casino"}) for words in paths]
+    labels = [{"doc_id": number, "quality": int(not bad), "toxic": 0} for number, bad in enumerate(is_bad)]
+    urls += [site % path for path in ("prize/free", "casino/library", "news/help", "unheard")]
+    pages(spark, enumerate(urls)).select("page_id", "url").write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, dict.fromkeys(labels[0], "bigint"), labels).write.parquet(f"{tmp_path}/labels.parquet")
+
+    with (
+        patch.object(FPGrowth, "fit", autospec=True, side_effect=FPGrowth.fit) as mining,
+        patch.object(url_filter, "judge_urls", side_effect=judge_urls) as judging,
+    ):
+        verdicts = [verdict for _, verdict in values(queries.url_verdicts(spark, str(tmp_path)), "page_id", "verdict")]
+    rules = values(judging.call_args.args[1], "tokens", "verdict", "confidence")
+    assert mining.call_count == 1 and verdicts == [verdict_by_brute_force(url, rules) for url in urls]
+    assert [verdict == "block" for verdict in verdicts] == [*is_bad, True, True, False, False]
