@@ -1,12 +1,14 @@
 """Column expressions and joins on tables of documents that several operators share."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import with_value
 from hirelake.operators.groups import first_of_each
+from hirelake.operators.lookups import probably_among, surely_not_among
+from hirelake.sources.scratch import materialise
 
 
 def whole_text() -> Column:
@@ -34,11 +36,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` or a loop in it refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def byte_chunks(content: Column, size: int) -> Column:
     """Binary content as an array of ``offset`` and ``chunk``. Empty content is one empty chunk."""
 
@@ -51,8 +48,16 @@ def byte_chunks(content: Column, size: int) -> Column:
     return with_value(content, cut)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` of ``ids``."""
-    rows = docs.select("doc_id", text_version().alias("version"), F.struct("*").alias("row"))
-    chosen = rows.join(ids.select("doc_id"), "doc_id", "left_semi")
-    return first_of_each(chosen, ["doc_id"], [F.col("version")], 1).select("row.*")
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``doc_id`` that is neither null nor among the ``dropped``.
+
+    Only the rows that a Bloom filter takes for dropped or repeated are shuffled. The others stay where they are.
+    """
+    key = F.col("doc_id").cast("bigint")
+    rows = docs.where(key.isNotNull()).select(key, text_version().alias("version"), F.struct("*").alias("row"))
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select(key, F.lit(False))
+    doubtful = materialise(dropped.select(key, F.lit(True).alias("dropped")).union(repeated))
+    ids, count = doubtful.select("doc_id"), doubtful.count()
+    checked = probably_among(rows, ids, count).join(doubtful.where("dropped"), "doc_id", "left_anti")
+    chosen = first_of_each(checked, ["doc_id"], [F.col("version")], 1)
+    return surely_not_among(rows, ids, count).select("row").union(chosen.select("row")).select("row.*")

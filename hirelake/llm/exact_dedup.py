@@ -6,6 +6,7 @@ tasks and added up. Documents with equal length and fingerprint are then compare
 that would stay. Any that differ from it are grouped and compared again, so a collision costs only time.
 """
 
+from collections.abc import Sequence
 from functools import cache, reduce
 from itertools import accumulate, repeat
 
@@ -14,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.documents import byte_chunks, lower_ascii, text_version, whole_text, with_ids
+from hirelake.llm.documents import byte_chunks, lower_ascii, text_version, whole_text, without_ids
 from hirelake.llm.runtime import prepare, steps
+from hirelake.operators.lookups import probably_among
 from hirelake.sources.scratch import materialise
 
 MODULUS = (1 << 61) - 1
@@ -30,21 +32,27 @@ _CLASS = ["length", "fingerprint"]
 
 
 def exact_duplicates(
-    docs: DataFrame, ignore_case: bool = True, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS
+    docs: DataFrame,
+    ignore_case: bool = True,
+    chunk_bytes: int = CHUNK_BYTES,
+    modulus: int = MODULUS,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """Per document: ``keep_id``, the largest id with an equal text, the ``group_size`` and whether it is ``kept``.
 
     ``ignore_case`` concerns A to Z only, a null text equals an empty one, and long texts are compared to their end.
     Rows without an id are left out. Rows that share an id are one document, with the text whose hash is lowest.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. ``beside`` are short, named values to report too,
+    which are computed while the texts are read for their fingerprints.
     """
     with steps(docs.sparkSession) as keep:
-        pending = everyone = keep(fingerprints(docs, ignore_case, chunk_bytes, modulus))
-        confirmed = []
+        everyone = keep(fingerprints(docs, ignore_case, chunk_bytes, modulus, beside))
+        pending, confirmed = everyone.select(*_ROW, *_CLASS), []
         while not (confirmed and pending.isEmpty()):
             classes = pending.groupBy(_CLASS).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("members"))
-            claims = pending.join(keep(classes.where(F.col("members") > 1)), _CLASS)
-            compared = keep(_compared(claims.join(_contents(docs), _ROW), ignore_case, chunk_bytes))
+            claims = keep(pending.join(keep(classes.where(F.col("members") > 1)), _CLASS))
+            claimed = probably_among(_contents(docs), claims.select("doc_id"), claims.count())
+            compared = keep(_compared(claims.join(claimed, _ROW), ignore_case, chunk_bytes))
             confirmed.append(compared.where("equal").select("doc_id", "keep_id"))
             pending = compared.where(~F.col("equal")).select(*_ROW, *_CLASS)
 
@@ -57,17 +65,22 @@ def exact_duplicates(
                 keep_id.alias("keep_id"),
                 F.coalesce("count", F.lit(1)).alias("group_size"),
                 (keep_id == F.col("doc_id")).alias("kept"),
+                *(["beside.*"] if beside else []),
             )
         )
 
 
 def drop_exact_duplicates(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """One row for each document that ``exact_duplicates`` keeps."""
-    return with_ids(docs, exact_duplicates(docs, ignore_case).where("kept"))
+    return without_ids(docs, exact_duplicates(docs, ignore_case).where(~F.col("kept")))
 
 
 def fingerprints(
-    docs: DataFrame, ignore_case: bool = True, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS
+    docs: DataFrame,
+    ignore_case: bool = True,
+    chunk_bytes: int = CHUNK_BYTES,
+    modulus: int = MODULUS,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """Per document: the ``length`` in bytes and the ``fingerprint``, which does not depend on ``chunk_bytes``."""
     if not (0 < chunk_bytes <= _MAX_CHUNK_BYTES and 1 < modulus <= MODULUS):
@@ -81,25 +94,26 @@ def fingerprints(
         terms = [own * pow(BASE, offset, modulus) % modulus for own, offset in zip(hashes, offsets.to_pylist())]
         return pa.array(terms, pa.int64())
 
-    contents = _contents(docs).withColumn("length", F.length("content"))
-    is_huge = F.col("length") > chunk_bytes
-    small = contents.where(~is_huge).select(*_ROW, "length", shifted_hash("content", F.lit(0)).alias("fingerprint"))
+    carried = [F.struct(*beside).alias("beside")] if beside else []
+    contents = _contents(docs, *carried).withColumn("length", F.length("content"))
+    described, is_huge = contents.drop("content").columns, F.col("length") > chunk_bytes
+    small = contents.where(~is_huge).select(*described, shifted_hash("content", F.lit(0)).alias("fingerprint"))
     huge = (
         contents.where(is_huge)
-        .select(*_ROW, "length", F.inline(byte_chunks(F.col("content"), chunk_bytes)))
+        .select(*described, F.inline(byte_chunks(F.col("content"), chunk_bytes)))
         .repartition("doc_id", "offset")
-        .select(*_ROW, "length", "offset", shifted_hash("chunk", "offset").alias("term"))
+        .select(*described, "offset", shifted_hash("chunk", "offset").alias("term"))
         .distinct()
-        .groupBy(*_ROW, "length")
+        .groupBy(described)
         .agg((F.sum(F.col("term").cast("decimal(20,0)")) % modulus).cast("bigint").alias("fingerprint"))
     )
-    chosen = (F.min_by(name, "version").alias(name) for name in ("version", *_CLASS))
+    chosen = (F.min_by(name, "version").alias(name) for name in small.drop("doc_id").columns)
     return small.union(huge).groupBy("doc_id").agg(*chosen)
 
 
-def _contents(docs: DataFrame) -> DataFrame:
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.select("doc_id", text_version().alias("version"), whole_text().cast("binary").alias("content"))
+def _contents(docs: DataFrame, *others: Column) -> DataFrame:
+    content = whole_text().cast("binary").alias("content")
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_version().alias("version"), content, *others)
 
 
 def _compared(claims: DataFrame, ignore_case: bool, chunk_bytes: int) -> DataFrame:

@@ -3,18 +3,16 @@
 Tokenizer files are read from the folder given, or else from the one in the environment variable ``TOKENIZER_DIR``.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import packing, quality, subwords, url_filter
 from hirelake.llm.alignment import TokenizerPair, align_documents
 from hirelake.llm.decontamination import contamination
-from hirelake.llm.documents import in_fold, text_version, whole_text
+from hirelake.llm.documents import in_fold, lower_ascii, whole_text
 from hirelake.llm.embedding_dedup import embedding_groups
 from hirelake.llm.exact_dedup import exact_duplicates
 from hirelake.llm.katz import fit_katz
@@ -55,15 +53,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays among its copies, and the SHA-256 of its text with A-Z in lower case."""
-
-    @F.arrow_udf("string")
-    def sha256(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in texts.to_pylist()], pa.string())
-
-    docs = read(spark, folder)
-    digests = docs.select("doc_id", text_version().alias("version"), sha256(whole_text().cast("binary")).alias("hex"))
-    per_document = digests.groupBy("doc_id").agg(F.min_by("hex", "version").alias("text_sha256"))
-    return exact_duplicates(docs).join(per_document, "doc_id")
+    return exact_duplicates(read(spark, folder), beside=[F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")])
 
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

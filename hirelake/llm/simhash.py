@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from hirelake.llm.arrays import HASH_SEED, lists_of, offsets_of, spread, text_slices, words_of
 from hirelake.llm.components import component_ids, join_up
-from hirelake.llm.documents import text_version, whole_text, with_ids
+from hirelake.llm.documents import text_version, whole_text, without_ids
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import Materialise, materialise
 
@@ -96,7 +96,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row for each of the ``simhash_groups``: that with the lowest id."""
     groups = simhash_groups(docs, shingle_words, max_distance)
-    return with_ids(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -140,8 +140,10 @@ def hamming_links(
     # Each part probes its own trees and those of the parts before it.
     probes = parts.withColumn("tree_part", F.explode(F.sequence(F.lit(0), "part")))
     if count * len(masks) * _BYTES_PER_NODE <= broadcast_bytes:
-        trees = F.broadcast(trees)
-    searches = probes.repartition("shard", "tree_part").join(trees, ["shard", "tree_part"])
+        searches = probes.repartition("shard", "tree_part", "part").join(F.broadcast(trees), ["shard", "tree_part"])
+    else:
+        copies = trees.join(sizes, "shard").withColumn("part", F.explode(F.sequence("tree_part", F.col("parts") - 1)))
+        searches = probes.join(copies.drop("parts").hint("merge"), ["shard", "tree_part", "part"])
     return searches.mapInArrow(lambda batches: _search_trees(batches, radius), "a bigint, b bigint")
 
 
