@@ -3,19 +3,22 @@
 A filter is a direction; it passes the vectors whose cosine with it exceeds a threshold. The directions form a
 random product code: each is a sum of one short word from each of a few orthogonal subspaces. So millions of them
 need only a few hundred dot products, and all that a vector passes can be listed without trying the others.
-Vectors that share a filter are then compared exactly.
+Vectors that share a filter are then compared exactly. Where near copies crowd a filter, they are first gathered into
+balls, each of which is searched as one vector.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import lists_of, spread
+from hirelake.llm.balls import tight_balls
 from hirelake.llm.components import component_ids, join_up
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.scratch import Materialise, materialise
@@ -25,12 +28,19 @@ MIN_COSINE = 0.93
 # A code has this many directions for each vector that could meet another, and passes this share of all vectors.
 _DIRECTIONS_PER_VECTOR = 500
 _PASSING_SHARE = 0.3
+# For vectors that lean the same way, finer codes are tried: so many times the directions, passing such a share.
+_REFINEMENTS = ((300, 0.15), (100_000, 0.1))
 # With fewer subspaces a vector passes fewer filters, so one is added only when it would need more words than this.
 _MAX_WORDS = 1_024
 _VECTORS_AT_ONCE = 2_048
 _SCOPE = ["label", "dimensions"]
 _BUCKET = [*_SCOPE, "filter"]
 
+# Buckets of up to so many nodes are compared several at a time, in packs of about so many.
+_SMALL_BUCKET, _PACK = 8, 32
+# The rows on the left side of a tile are compared with those on its right.
+_LEFT, _RIGHT, _BOTH = range(3)
+
 
 @dataclass(frozen=True)
 class ProductCodes:
@@ -43,7 +53,32 @@ class ProductCodes:
     repetitions: int
 
     @classmethod
-    def tuned(cls, dimensions: int, vectors: int, min_cosine: float, miss_rate: float) -> "ProductCodes":
+    def fitted(
+        cls, sample: np.ndarray, dimensions: int, vectors: int, min_cosine: float, miss_rate: float
+    ) -> "ProductCodes":
+        """``tuned`` codes, made finer for as long as that saves dot products on ``vectors`` like the unit ``sample``.
+
+        The sample decides only the cost. The chance of a miss is the same for any data.
+        """
+
+        def cost(codes: ProductCodes) -> tuple[float, float]:
+            return codes.repetitions * codes.subspaces * codes.words, codes.meetings(unlinked) * vectors
+
+        unlinked = sample[~np.tril(sample @ sample.T >= min_cosine, -1).any(1)]
+        best = cls.tuned(dimensions, vectors, min_cosine, miss_rate)
+        decoding, comparing = cost(best)
+        for factor, share in _REFINEMENTS:
+            if comparing > decoding:
+                with suppress(ValueError):
+                    finer = cls.tuned(dimensions, vectors * factor, min_cosine, miss_rate, share)
+                    if sum(own := cost(finer)) < decoding + comparing:
+                        best, (decoding, comparing) = finer, own
+        return best
+
+    @classmethod
+    def tuned(
+        cls, dimensions: int, vectors: int, min_cosine: float, miss_rate: float, passing: float = _PASSING_SHARE
+    ) -> "ProductCodes":
         """Codes fine enough that few of so many ``vectors`` meet by chance, and enough of them for ``miss_rate``.
 
         Each code is turned at random, so its chance of catching a pair depends on their angle alone. That chance
@@ -57,13 +92,19 @@ class ProductCodes:
         a = _unit(a)
         b = min_cosine * a + math.sqrt(1 - min_cosine**2) * _unit(aside - a * (a * aside).sum(1, keepdims=True))
         best = (a @ code.subwords(0).T).reshape(len(a), subspaces, words).max(2).sum(1)
-        code = replace(code, threshold=float(np.quantile(best, 1 - _PASSING_SHARE)))
+        code = replace(code, threshold=float(np.quantile(best, 1 - passing)))
         passed = [row + len(a) * direction for row, direction in (code.decode(a), code.decode(b))]
         caught = len(np.unique(np.intersect1d(*passed) % len(a))) / len(a)
         if caught < 0.005:
             raise ValueError(f"a cosine of {min_cosine} is too low to be told from chance by filters")
         return replace(code, repetitions=math.ceil(math.log(miss_rate) / math.log1p(-caught)))
 
+    def meetings(self, units: np.ndarray) -> float:
+        """How many filters two of these unit vectors share on average, judging by the first few codes."""
+        tried = min(self.repetitions, 32)
+        sizes = np.unique(replace(self, repetitions=tried).decode(units)[1], return_counts=True)[1]
+        return (sizes * (sizes - 1)).sum() / max(len(units) * (len(units) - 1), 1) * self.repetitions / tried
+
     def subwords(self, repetition: int) -> np.ndarray:
         """One code's words, subspace by subspace. Any sum of one word per subspace has length 1."""
         random = np.random.default_rng([1, repetition])
@@ -99,12 +140,17 @@ class ProductCodes:
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, miss_rate: float = 1e-4, block_size: int = 512
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    miss_rate: float = 1e-4,
+    block_size: int = 512,
+    sample_size: int = 1_000,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` (the lowest id that links lead to) and whether it is ``kept``.
 
     Rows link if their ``label`` and the length of their ``embedding`` are equal and the cosine, in double precision,
-    is at least ``min_cosine``. No link is false; one at the threshold is missed with probability ``miss_rate``.
+    is at least ``min_cosine``. No link is false; one at the threshold is missed with probability ``miss_rate``. The
+    codes are fitted to ``sample_size`` vectors of the most frequent label, and every vector is decoded.
 
     A null label, or a vector that is null, empty or zero or has a null or non-finite component, links with
     nothing. Rows without an id are left out. Rows that share an id are one row, with one of their vectors.
@@ -123,10 +169,8 @@ def embedding_groups(
         nodes = keep(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         own_vectors = keyed.withColumnRenamed("vec_id", "node").join(nodes, ["node", "digest"]).drop("digest")
         vectors = keep(own_vectors.distinct().withColumn("dimensions", F.size("embedding")))
-        dimensions, count = vectors.groupBy(_SCOPE).count().agg(F.max("dimensions"), F.max("count")).first()
-        codes = ProductCodes.tuned(dimensions or 0, count or 0, min_cosine, miss_rate)
-
-        found = keep(_verified(vectors, _shared_filters(vectors, codes, keep), min_cosine, block_size))
+        entries = keep(_passed_filters(vectors, _codes_for(vectors, min_cosine, miss_rate, sample_size)))
+        found = _links(vectors.withColumn("radius", F.lit(0.0)), entries, min_cosine, block_size, keep)
         links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
         components = component_ids(nodes.select("node", F.col("node").alias("id")), links, keep)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -138,23 +182,65 @@ def embedding_groups(
         return materialise(everyone.withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _shared_filters(vectors: DataFrame, codes: ProductCodes, keep: Materialise) -> DataFrame:
-    """Per ``node``: the sorted ``buckets``, each a ``filter`` and its ``size``, that it shares with others."""
+def _codes_for(vectors: DataFrame, min_cosine: float, miss_rate: float, sample_size: int) -> ProductCodes:
+    scopes = vectors.groupBy(F.xxhash64(*_SCOPE).alias("scope"), "dimensions").count()
+    dimensions, count, largest = scopes.agg(F.max("dimensions"), F.max("count"), F.max_by("scope", "count")).first()
+    if not count:
+        return ProductCodes.tuned(0, 0, min_cosine, miss_rate)
+    drawn = vectors.where(F.xxhash64(*_SCOPE) == largest).orderBy(F.xxhash64("node")).limit(sample_size)
+    sample = _unit(_matrix(drawn.select("embedding").toArrow()["embedding"].combine_chunks()))
+    return ProductCodes.fitted(sample, dimensions, count, min_cosine, miss_rate)
+
+
+def _links(vectors: DataFrame, entries: DataFrame, min_cosine: float, block_size: int, keep: Materialise) -> DataFrame:
+    """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that links connect it with."""
+    buckets = _shared_buckets(entries, keep)
+    crowded = buckets.where(F.col("size") > block_size)
+    if crowded.isEmpty():
+        return keep(_compared(_bucket_tiles(vectors, entries, buckets, block_size), min_cosine))
+
+    fullest = F.max(F.struct("size", "filter"))["filter"].alias("filter")
+    crowds = vectors.join(entries.join(crowded, _BUCKET).groupBy("node").agg(fullest), "node")
+    balls, members = tight_balls(crowds.drop("radius"), _BUCKET, math.acos(min_cosine) / 2, keep)
+    centres = balls.withColumnRenamed("ball", "node").select(vectors.columns)
+    searched = vectors.join(members, "node", "left_anti").union(centres)
+    # A ball passes every filter that one of its members does, so no pair that would have met is lost.
+    renamed = entries.join(members, "node", "left").select(F.coalesce("ball", "node").alias("node"), *_BUCKET)
+    entries = keep(renamed.distinct())
+    found = keep(_compared(_bucket_tiles(searched, entries, _shared_buckets(entries, keep), block_size), min_cosine))
+
+    decided, undecided = found.dropna(subset="links"), found.where(F.col("links").isNull())
+    outward = decided.groupBy(F.col("node").alias("ball")).agg(F.sum("links").alias("outward"))
+    # The member that a ball is named after has been given the ball's links already.
+    shared = F.when(F.col("node") != F.col("ball"), F.coalesce("outward", F.lit(0))).otherwise(0)
+    of_members = members.join(outward, "ball", "left").select("node", F.col("links") + shared, "ball")
+    refined = _compared(_ball_tiles(vectors, members, undecided, block_size, keep), min_cosine)
+    return keep(decided.union(of_members).union(refined))
+
+
+def _passed_filters(vectors: DataFrame, codes: ProductCodes) -> DataFrame:
+    """One row per ``node`` and ``filter`` that it passes."""
 
     @F.arrow_udf("array<bigint>")
     def passed_filters(embeddings: pa.Array) -> pa.Array:
         row, direction = (np.concatenate(column) for column in zip(*_decoded(embeddings, codes)))
         return lists_of(direction[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(embeddings)))
 
-    entries = keep(vectors.select("node", *_SCOPE, F.explode(passed_filters("embedding")).alias("filter")))
+    return vectors.select("node", *_SCOPE, F.explode(passed_filters("embedding")).alias("filter"))
+
+
+def _shared_buckets(entries: DataFrame, keep: Materialise) -> DataFrame:
+    """The buckets with several nodes, each with its ``size`` and the ``pack`` in which it is compared."""
     buckets = entries.groupBy(_BUCKET).agg(
         F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
     # Close vectors pass dozens of filters together. Of the buckets with the same members, one is enough.
     shared = buckets.where(F.col("size") > 1).groupBy(*_SCOPE, "size", "first", "members")
     needed = keep(shared.agg(F.min("filter").alias("filter")).select(*_BUCKET, "size"))
-    in_order = F.sort_array(F.collect_list(F.struct("filter", "size")))
-    return entries.join(needed, _BUCKET).groupBy("node").agg(in_order.alias("buckets"))
+    is_small = F.col("size") <= _SMALL_BUCKET
+    packs = needed.where(is_small).groupBy(_SCOPE).agg(F.ceil(F.sum("size") / _PACK).alias("packs"))
+    pack = F.when(is_small, F.pmod(F.xxhash64("filter"), "packs")).otherwise(F.col("filter"))
+    return needed.join(packs, _SCOPE, "left").select(*_BUCKET, "size", pack.alias("pack"))
 
 
 def _decoded(embeddings: pa.Array, codes: ProductCodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -166,45 +252,77 @@ def _decoded(embeddings: pa.Array, codes: ProductCodes) -> Iterator[tuple[np.nda
             yield rows[row], direction
 
 
-def _verified(vectors: DataFrame, shared: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that they connect it with.
+def _bucket_tiles(vectors: DataFrame, entries: DataFrame, buckets: DataFrame, block_size: int) -> DataFrame:
+    """A bucket is cut into blocks of about ``block_size``, and a tile holds two of them."""
+    in_order = F.sort_array(F.collect_list(F.struct("filter", "size", "pack")))
+    shared = entries.join(buckets, _BUCKET).groupBy("node").agg(in_order.alias("buckets"))
+    blocks, block, other = F.ceil(F.col("bucket.size") / block_size), F.col("block"), F.col("other")
+    placed = vectors.join(shared, "node").select("*", F.posexplode("buckets").alias("place", "bucket"))
+    return _dealt(placed, blocks, blocks).select(
+        F.struct(*_SCOPE, "bucket.pack", F.least(block, other), F.greatest(block, other)).alias("tile"),
+        F.when(block == other, _BOTH).when(block < other, _LEFT).otherwise(_RIGHT).alias("side"),
+        *("bucket.filter", "node", "copies", "embedding", "radius"),
+        F.slice("buckets.filter", 1, F.col("place")).alias("earlier"),
+    )
+
+
+def _ball_tiles(
+    vectors: DataFrame, members: DataFrame, undecided: DataFrame, block_size: int, keep: Materialise
+) -> DataFrame:
+    """The members of each ball that is the ``root`` of undecided pairs, against the members of its partners."""
+    inside = members.select(F.col("ball").alias("node"), F.col("node").alias("member"))
+    own = undecided.select("root", F.col("root").alias("node"), F.lit(_LEFT).alias("side")).distinct()
+    both = own.union(undecided.select("root", "node", F.lit(_RIGHT))).join(inside, "node", "left")
+    rows = keep(both.select("root", "side", F.coalesce("member", "node").alias("node")))
+    counts = (F.ceil(F.count_if(F.col("side") == side) / block_size) for side in (_LEFT, _RIGHT))
+    sized = rows.join(rows.groupBy("root").agg(F.array(*counts).alias("blocks")), "root").join(vectors, "node")
+    blocks = F.when(F.col("side") == _LEFT, F.array("block", "other")).otherwise(F.array("other", "block"))
+    return _dealt(sized, F.col("blocks")[F.col("side")], F.col("blocks")[1 - F.col("side")]).select(
+        F.struct("root", blocks).alias("tile"),
+        *("side", F.col("root").alias("filter"), "node", "copies", "embedding", "radius"),
+        F.array().cast("array<bigint>").alias("earlier"),
+    )
+
+
+def _dealt(rows: DataFrame, blocks: Column, other_blocks: Column) -> DataFrame:
+    """Each row with its own ``block``, once for every ``other`` block that it has to meet."""
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+
 
-    A bucket is cut into blocks of about ``block_size``, and each task compares two blocks. A pair counts only in
-    the first bucket that it shares. Pairs never leave the task.
+def _compared(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The rows of ``_links``, and one with null ``links`` for each pair that the radii leave undecided.
+
+    A pair counts only in the first bucket that it shares, and linked pairs never leave the task.
     """
+    widest = math.acos(min_cosine)
 
     def compare(tile: pa.Table) -> pa.Table:
-        nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
+        nodes, copies, side, bucket, radius = (
+            tile[name].to_numpy() for name in ("node", "copies", "side", "filter", "radius")
+        )
+        left, right = np.flatnonzero(side != _RIGHT), np.flatnonzero(side != _LEFT)
         matrix = _matrix(tile["embedding"].combine_chunks())
         norms = np.linalg.norm(matrix, axis=1)
-        linked = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-        linked &= (block[left, None] != block[right]) | (nodes[left, None] < nodes[right])
-        linked &= ~_met_before(tile["earlier"].combine_chunks(), left, right)
-        a, b = (side[places] for side, places in zip((left, right), np.nonzero(linked)))
+        cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
+        # A cosine changes by no more than its angle does.
+        near = (cosines >= min_cosine - radius[left, None] - radius[right]) & (bucket[left, None] == bucket[right])
+        near &= (side[left, None] != _BOTH) | (nodes[left, None] < nodes[right])
+        if near.any():
+            near &= ~_met_before(tile["earlier"].combine_chunks(), left, right)
+        a, b = (own[places] for own, places in zip((left, right), np.nonzero(near)))
+        angle, reach = np.arccos(cosines[near].clip(-1, 1)), radius[a] + radius[b]
+        linked = (reach == 0) | (angle + reach <= widest)
+
+        weight = copies * (radius > 0)
+        guests, hosts = nodes[np.where(weight[a] < weight[b], [a, b], [b, a])[:, ~linked & (angle - reach <= widest)]]
+        undecided = pa.table({"node": guests, "links": pa.nulls(len(hosts), pa.int64()), "root": hosts})
+        a, b = a[linked], b[linked]
         links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
-        roots = nodes[join_up(np.arange(len(nodes)), a, b)]
-        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
-
-    blocks = F.ceil(F.col("bucket.size") / block_size)
-    placed = (
-        vectors.join(shared, "node")
-        .select("*", F.posexplode("buckets").alias("place", "bucket"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    )
-    tiles = placed.select(
-        *_SCOPE,
-        "bucket.filter",
-        F.least("block", "other").alias("left"),
-        F.greatest("block", "other").alias("right"),
-        "block",
-        "node",
-        "copies",
-        "embedding",
-        F.slice("buckets.filter", 1, F.col("place")).alias("earlier"),
-    )
-    return tiles.groupBy(*_BUCKET, "left", "right").applyInArrow(compare, "node bigint, links bigint, root bigint")
+        counted = pa.table({"node": nodes, "links": links, "root": nodes[join_up(np.arange(len(nodes)), a, b)]})
+        return pa.concat_tables([counted.filter(links > 0), undecided])
+
+    return tiles.groupBy("tile").applyInArrow(compare, "node bigint, links bigint, root bigint")
 
 
 def _met_before(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

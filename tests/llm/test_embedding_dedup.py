@@ -2,14 +2,15 @@
 
 import math
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hirelake.llm import queries, queries_sql
+from hirelake.llm import embedding_dedup, queries, queries_sql
 from hirelake.llm.embedding_dedup import ProductCodes, embedding_groups
-from tests.llm.corpus import sql_over, with_clashing_columns
+from tests.llm.corpus import lowest_reachable, sql_over, with_clashing_columns
 from tests.support import arrow_table, assert_same_table, data_folder, values
 
 EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<double>", "label": "int"}
@@ -60,6 +61,38 @@ def test_groups_and_link_counts_equal_brute_force(spark):
     assert_same_table(found.toArrow(), sql_over(queries_sql.EMBEDDING_DUPLICATE_GROUPS, embeddings=rows))
 
 
+def test_the_query_counts_the_links_in_and_around_tight_crowds_without_comparing_their_members(spark, tmp_path):
+    draw = np.random.default_rng(10)
+    centre = unit(draw.normal(size=(1, 32)))
+    crowds = [at_cosine(own[[0] * 700], 0.997, draw) for own in (centre, at_cosine(centre, 0.935, draw), -centre)]
+    around = [at_cosine(own[[0] * 40], draw.uniform(0.85, 0.98, (40, 1)), draw) for own in (centre, -centre)]
+    vectors = np.vstack([*crowds, crowds[2][:9], *around])
+    rows = table((vec_id, vector, 0) for vec_id, vector in zip(draw.permutation(9_999).tolist(), vectors.tolist()))
+    pq.write_table(rows, tmp_path / "embeddings.parquet")
+    searched, tiles = [], embedding_dedup._bucket_tiles
+
+    def counting_tiles(nodes, *rest):
+        searched.append(nodes.count())
+        return tiles(nodes, *rest)
+
+    with patch.object(embedding_dedup, "_bucket_tiles", counting_tiles):
+        found = values(queries.embedding_duplicate_groups(spark, str(tmp_path)), "vec_id", "n_links", "component_id")
+    assert searched[0] < len(vectors) - 700
+
+    ids, linked = rows["vec_id"].to_numpy(), vectors @ vectors.T >= 0.93
+    lowest = lowest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    assert found == sorted(zip(ids.tolist(), (linked.sum(1) - 1).tolist(), map(lowest.get, ids.tolist())))
+
+
+def test_codes_fitted_to_vectors_that_lean_one_way_compare_few_and_still_find_their_links():
+    draw = np.random.default_rng(11)
+    vectors = unit(np.sqrt(0.3) * unit(draw.normal(size=(600, 64))) + np.sqrt(0.7) * np.eye(64)[0])
+    codes, unseen = ProductCodes.fitted(vectors[:400], 64, 2 * 10**6, 0.93, 1e-4), vectors[400:]
+    assert codes.meetings(unseen) < ProductCodes.tuned(64, 2 * 10**6, 0.93, 1e-4).meetings(unseen) / 3
+    first, second = (set(zip(*codes.decode(side))) for side in (unseen, at_cosine(unseen, 0.93, draw)))
+    assert len({row for row, _ in first & second}) >= 199
+
+
 def test_a_table_of_embeddings_equals_sql(spark):
     folder = data_folder("sf0.01")
     rows = pq.read_table(f"{folder}/embeddings.parquet")
