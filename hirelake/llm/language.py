@@ -3,6 +3,9 @@
 A text is cut into windows of a fixed length that overlap by less than the widest filter, so every run of bytes
 is seen. Each window passes through byte embeddings, filters of several widths, max pooling and a softmax. A
 document's probabilities are the mean of its windows', weighted by their bytes. Nothing is shuffled.
+
+A softmax over the learned languages alone has to name one of them for any text. To filter a corpus, the network
+learns one more class, the background, from made-up windows that are in none of them.
 """
 
 import zlib
@@ -20,6 +23,7 @@ from hirelake.llm.arrays import spread, utf8
 from hirelake.llm.documents import valid_text, whole_text
 from hirelake.llm.runtime import prepare
 from hirelake.llm.training import load_arrays, minimise, sampled, save_arrays
+from hirelake.schemas import ddl
 from hirelake.sources.files import PathArgument
 from hirelake.sources.scratch import scratch_tables
 
@@ -27,14 +31,22 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 MIN_SCORE = 0.5
 
+_GUESS = {"lang_pred": "string", "score": "double", "foreign": "boolean"}
 _SPACE = 32
 # So many windows go through the filters at once; their activations then fit in a processor's cache.
 _BATCH_WINDOWS = 64
 
+# The code points from which made-up scripts take their letters: the alphabets, the CJK ideographs and Hangul.
+_SCRIPTS = [(0x0100, 0x0700), (0x0700, 0x3100), (0x4E00, 0x9F00), (0xAC00, 0xD700)]
+_VOWELS, _CONSONANTS = "aeiouyäö", "bcdfghjklmnpqrstvwxz"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` and the network. Narrow filters are stored as wide ones that end in zeros."""
+    """The learned ``languages`` and the network, which has one more output if it has learned a background.
+
+    Narrow filters are stored as wide ones that end in zeros.
+    """
 
     languages: Sequence[str]
     embeddings: np.ndarray
@@ -59,28 +71,30 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
         learned. Of equally likely languages the first by name wins.
         """
-        return docs.select("doc_id", self._prediction(docs).alias("guess")).select("doc_id", "guess.*")
+        guesses = docs.select("doc_id", self._prediction(docs).alias("guess"))
+        return guesses.select("doc_id", "guess.lang_pred", "guess.score")
 
     def keep_identified(
         self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
     ) -> DataFrame:
         """The rows in one of ``languages``, by default any learned one, with a score of at least ``min_score``.
 
-        A model that learned no language has no grounds to reject a text unless it has no letter.
+        A text that is likelier to be background than to be in any learned language goes whatever its score. Repeated
+        rows are judged alike. A model that learned no language has no grounds to reject a text unless it has no letter.
         """
         if not self.languages:
             return docs.where(_has_letter())
         guess = self._prediction(docs)
         wanted = self.languages if languages is None else languages
-        return docs.where(guess["lang_pred"].isin(*wanted) & (guess["score"] >= min_score))
+        return docs.where(guess["lang_pred"].isin(*wanted) & (guess["score"] >= min_score) & ~guess["foreign"])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row per text and one column per language."""
+        """One row per text and one column per language, followed by one for the background if there is one."""
         data, bounds = _lower_bytes(texts)
         stride = WINDOW_BYTES - self._widest + 1
         text, number = spread(np.diff(bounds) // stride + 1)
         starts = bounds[text] + number * stride - 1
-        votes = np.empty((len(text), len(self.languages)), np.float32)
+        votes = np.empty((len(text), len(self.output_bias)), np.float32)
         for first in range(0, len(text), _BATCH_WINDOWS):
             batch = slice(first, first + _BATCH_WINDOWS)
             windows = _windows(data, starts[batch], bounds[text[batch]], bounds[text[batch] + 1])
@@ -124,16 +138,17 @@ class LanguageModel:
         return hidden, odds / odds.sum(1, keepdims=True)
 
     def _prediction(self, docs: DataFrame) -> Column:
-        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        guess = f"struct<{ddl(_GUESS)}>"
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True)).cast(guess)
         if not self.languages:
             return undetermined
         prepare(docs.sparkSession)
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf(guess)
         def likeliest_language(texts: pa.Array) -> pa.Array:
-            probabilities = self.probabilities(texts)
-            names = pa.array(self.languages).take(probabilities.argmax(1))
-            return pa.StructArray.from_arrays([names, probabilities.max(1)], ["lang_pred", "score"])
+            learned = self.probabilities(texts)[:, : len(self.languages)] + np.finfo(float).tiny
+            names, total = pa.array(self.languages).take(learned.argmax(1)), learned.sum(1)
+            return pa.StructArray.from_arrays([names, learned.max(1) / total, total < 0.5], list(_GUESS))
 
         return F.when(_has_letter(), likeliest_language(valid_text())).otherwise(undetermined)
 
@@ -147,11 +162,13 @@ def fit_language(
     filters_per_width: int = 16,
     embedding_size: int = 6,
     steps: int = 600,
+    background: bool = False,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on at most ``max_documents`` documents, about ``per_language`` of each language.
 
     Each gives ``windows_per_document`` windows from anywhere in its text. Rows without an id, a language or a
-    letter teach nothing, and repeated rows count once.
+    letter teach nothing, and repeated rows count once. With ``background``, the model can tell that a text is in none
+    of its languages; it then takes twice the steps.
     """
     prepare(docs.sparkSession)
 
@@ -171,31 +188,60 @@ def fit_language(
     sample = sample.sort_by("doc_id")
     languages, label = np.unique(sample["label"].to_numpy(), return_inverse=True)
     windows = np.frombuffer(b"".join(sample["windows"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
-
-    random = np.random.default_rng(0)
-    reach = np.repeat(widths, filters_per_width) * embedding_size
+    shape = (np.repeat(widths, filters_per_width), embedding_size)
+    return _trained(languages.tolist(), windows, np.repeat(label, windows_per_document), *shape, steps, background)
+
+
+def _trained(
+    languages: list[str],
+    windows: np.ndarray,
+    labels: np.ndarray,
+    widths: np.ndarray,
+    embedding_size: int,
+    steps: int,
+    background: bool,
+) -> LanguageModel:
+    random, classes, reach = np.random.default_rng(0), len(languages) + background, widths * embedding_size
+    if background and len(windows):
+        made_up = [_in_no_language(window, random) for window in random.choice(windows, len(windows) // 2 + 1)]
+        windows, labels = np.vstack([windows, made_up]), np.append(labels, [len(languages)] * len(made_up))
+        steps *= 2
     in_reach = np.arange(reach.max())[:, None] < reach
     initial = [
         random.normal(0, 0.5, (256, embedding_size)),
         random.normal(0, 1, in_reach.shape) * in_reach / np.sqrt(reach),
         np.zeros(len(reach)),
-        random.normal(0, 0.1, (len(reach), len(languages))),
-        np.zeros(len(languages)),
+        random.normal(0, 0.1, (len(reach), classes)),
+        np.zeros(classes),
     ]
     parameters = [array.astype(np.float32) for array in initial]
-    model = LanguageModel(languages.tolist(), *parameters)
+    model = LanguageModel(languages, *parameters)
 
     def next_gradients() -> list[np.ndarray]:
         # Half of the windows are cut short, so that the network also learns texts of a word or two.
         batch = random.integers(len(windows), size=_BATCH_WINDOWS)
         shown = np.arange(WINDOW_BYTES) < random.integers(4, 2 * WINDOW_BYTES, (_BATCH_WINDOWS, 1))
-        return model.gradients(np.where(shown, windows[batch], _SPACE), label[batch // windows_per_document])
+        return model.gradients(np.where(shown, windows[batch], _SPACE), labels[batch])
 
     if len(windows):
         minimise(parameters, next_gradients, steps, rate=0.03)
     return model
 
 
+def _in_no_language(window: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A window with other letters: those of a random script, random Latin ones, or a pronounceable cipher."""
+    text, kind = window.tobytes().decode(errors="ignore"), random.integers(4)
+    if kind < 2:
+        first = random.integers(*_SCRIPTS[random.integers(len(_SCRIPTS))])
+        drawn = random.integers(*((first, first + 64) if kind else (ord("a"), ord("z") + 1)), len(text))
+        text = "".join(chr(other) if own.isalpha() else own for own, other in zip(text, drawn))
+    else:
+        swapped = "".join("".join(random.permutation(list(letters))) for letters in (_VOWELS, _CONSONANTS))
+        cipher = dict(zip(_VOWELS + _CONSONANTS, swapped))
+        text = "".join(cipher.get(own, swapped[ord(own) % len(swapped)]) if own.isalpha() else own for own in text)
+    return np.frombuffer(text.encode().ljust(WINDOW_BYTES)[:WINDOW_BYTES], np.uint8)
+
+
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 

@@ -83,7 +83,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int = 100_00
 
     Sequence ids are distinct but may have gaps. Only lengths go to the tasks that pack, about
     ``pieces_per_group`` to each. Of equally long pieces, that with the lower ``doc_id`` and ``start`` goes first,
-    so the result does not depend on how the input is partitioned.
+    so the result does not depend on how the input is partitioned. A length that is null, or not from 1 to ``window``,
+    fails the job with a message that says so.
     """
     prepare(pieces.sparkSession)
     given = pieces.drop("sequence_id", "offset")
@@ -125,7 +126,7 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     """The window's number and the offset in it for each length, placed in the given order."""
     open_windows, opened, places = OpenWindows(window), 0, []
     for length in lengths:
-        if not 0 < length <= window:
+        if length is None or not 0 < length <= window:
             raise ValueError(f"a piece of {length} tokens does not fit a window of {window}")
         number, room = open_windows.take_tightest(length) or (opened, window)
         opened += number == opened

@@ -102,3 +102,14 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+# Sentences in languages that the generated tables lack, and keys pressed at random.
+FOREIGN = {
+    "ru": "Вчера вечером мы долго гуляли по набережной и говорили о том, как быстро меняется наш город.",
+    "zh": "昨天晚上我们沿着河边散步了很久，谈论这座城市的变化有多快。",
+    "ar": "مساء أمس مشينا طويلا على ضفة النهر وتحدثنا عن سرعة تغير مدينتنا.",
+    "el": "Χθες το βράδυ περπατήσαμε πολύ δίπλα στο ποτάμι και μιλήσαμε για την πόλη μας.",
+    "fi": "Eilen illalla kävelimme pitkään joen rannalla ja puhuimme siitä, kuinka nopeasti kaupunkimme muuttuu.",
+    "mash": "asdkjh qwpoeiru zxmcnvb lkjhgf poiuytr mnbvcxz qazwsx jkljkl hgfhgf sdfsdf",
+}

@@ -1,6 +1,7 @@
 """The byte network against its definition, and language identification on held-out documents."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,28 @@ def plain_forward(network, window):
     return odds / odds.sum()
 
 
+def plain_probabilities(network, text):
+    data, stride = b" " + text.lower().encode(), WINDOW_BYTES - 2
+    starts = range(0, len(data), stride)
+    votes = [plain_forward(network, data[at : at + WINDOW_BYTES].ljust(WINDOW_BYTES)) for at in starts]
+    return np.average(votes, 0, [min(len(data) - at, stride) for at in starts])
+
+
 def test_batched_windows_equal_a_plain_loop(network):
-    texts, stride = ["", "é", "x" * 61, "y" * 62, text_in("fr")[:9_000]], WINDOW_BYTES - 2
+    texts = ["", "é", "x" * 61, "y" * 62, text_in("fr")[:9_000]]
     for text, found in zip(texts, network.probabilities(pa.array(texts))):
-        data = b" " + text.lower().encode()
-        starts = range(0, len(data), stride)
-        votes = [plain_forward(network, data[at : at + WINDOW_BYTES].ljust(WINDOW_BYTES)) for at in starts]
-        assert found == pytest.approx(np.average(votes, 0, [min(len(data) - at, stride) for at in starts]), abs=1e-6)
+        assert found == pytest.approx(plain_probabilities(network, text), abs=1e-6)
+
+
+def test_predictions_equal_a_plain_loop_from_text_to_result_and_a_tie_goes_to_the_first_name(spark, network):
+    texts = [row["text"][:700] for row in generated("sf0.001", "documents").values()][:30]
+    expected = [plain_probabilities(network, text) for text in texts]
+    docs = documents(spark, enumerate(texts))
+    assert values(network.predictions(docs)) == [
+        (number, network.languages[own.argmax()], pytest.approx(own.max())) for number, own in enumerate(expected)
+    ]
+    undecided = replace(network, output=network.output * 0, output_bias=np.array([0.0, 1.0, 1.0]))
+    assert set(values(undecided.predictions(docs), "lang_pred")) == {"b"}
 
 
 def test_the_gradients_equal_finite_differences(network):

@@ -1,14 +1,18 @@
 """The factorisation machine against its definition, and the classifier on held-out labels."""
 
+import math
 import zlib
+from collections import Counter
 from itertools import combinations
+from operator import eq
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from hirelake.llm import quality, queries
 from hirelake.llm.quality import FactorisationMachine, SparseRows, fit_quality
-from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, lower_words, odd_documents, prose
 from tests.support import data_folder, frame, values
 
 LABELS = {"doc_id": "bigint", "quality": "int"}
@@ -46,6 +50,30 @@ def test_the_gradients_equal_finite_differences(machine):
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def plain_score(machine, text):
+    """From one text to its score, with a loop over all pairs of features."""
+    data, words = text.encode(), lower_words(text)
+    slots = Counter(xxh64_intdigest(word.encode(), 42) % quality.WORD_SLOTS for word in words)
+    kinds, count = [sum(byte in kind for byte in data) for kind in quality._BYTE_KINDS], max(len(words), 1)
+    statistics = [
+        *(math.sqrt(own / max(len(data), 1)) for own in (len(data) - sum(kinds), *kinds)),
+        *map(math.log1p, (len(words), len(data) / count, len(words) / (text.count("\n") + 1))),
+        *(own / count for own in (len(slots), max(slots.values(), default=1) - 1, sum(map(eq, words, words[1:])))),
+    ]
+    features = [(slot, math.sqrt(times / count)) for slot, times in slots.items()]
+    features += enumerate(((statistics - machine.centre) / machine.scale).clip(-6, 6), quality._SLOTS - len(statistics))
+    pairs = (machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(features, 2))
+    return 1 / (1 + math.exp(-machine.bias[0] - sum(machine.weights[i] * x for i, x in features) - sum(pairs)))
+
+
+def test_scores_equal_a_plain_version_from_text_to_result(spark):
+    texts = ["", "A a\tÉ 12!\n?", *(row["text"][:400] for row in list(generated("sf0.001", "documents").values())[:20])]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality(docs, labels(spark, ((number, number % 2) for number in range(12))), steps=5)
+    expected = [plain_score(model.machine, text) for text in texts]
+    assert [score for _, score in values(model.scores(docs))] == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_labels_are_predicted(spark):
     scored, known = by_id(queries.quality_scores(spark, data_folder("sf0.01"))), generated("sf0.01", "labels")
     assert scored.keys() == generated("sf0.01", "documents").keys()
