@@ -44,8 +44,8 @@ def _several(meaning: str) -> dict:
 
 @_command("fit-language")
 def _fit_language(docs: DataFrame, args: Arguments) -> None:
-    """Learn the column lang from the column text."""
-    language.fit_language(docs).save(docs.sparkSession, args.output)
+    """Learn the column lang from the column text, and to tell other languages from these."""
+    language.fit_language(docs, background=True).save(docs.sparkSession, args.output)
 
 
 @_command(
@@ -138,7 +138,7 @@ _REMEDIES = {
 @_command(
     "decontaminate",
     benchmark={"required": True, "help": "a Parquet table of item_id and text"},
-    remedy={"choices": list(_REMEDIES), "default": "cut", "help": "list the passages, cut them or drop their documents"},
+    remedy={"choices": list(_REMEDIES), "default": "cut", "help": "list or cut the passages, or drop their documents"},
     window_words=_number(decontamination.SearchRules.window_words, "consecutive words that count as a leak"),
 )
 def _decontaminate(docs: DataFrame, args: Arguments) -> DataFrame:
@@ -165,7 +165,7 @@ def _group_embeddings(embeddings: DataFrame, args: Arguments) -> DataFrame:
     return embedding_dedup.embedding_groups(embeddings, args.min_cosine)
 
 
-@_command("fit-ngrams", order=_number(2, "words in the longest n-gram"))
+@_command("fit-ngrams", order=_number(3, "words in the longest n-gram"))
 def _fit_ngrams(docs: DataFrame, args: Arguments) -> None:
     """Count a Katz backoff model over all documents."""
     fit_katz(docs, args.output, args.order)

@@ -7,6 +7,9 @@ Small counts are discounted by Good-Turing. ``backoff(h)`` is the mass this free
 shorter context gives to the words never seen after ``h``, so every distribution sums to exactly 1. What the
 unigrams free goes to the unknown word. Nothing is pruned, and no table is broadcast or collected.
 
+There is one table per order. An n-gram's count lies together with its total and backoff weight as a context, so one
+round of lookups serves an order.
+
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. Words are
 told apart by a 64-bit hash and then numbered, frequent ones first, which keeps the shuffled n-grams small.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, words_of
 from hirelake.llm.documents import whole_text
-from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, unpack
+from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, tasks_for, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
@@ -73,33 +76,52 @@ class KatzModel:
         with steps(spark) as keep:
             with steps(spark) as keep_briefly:
                 blocks = keep(self._numbered(keep_briefly(_word_blocks(docs)), keep_briefly))
-            answered = self._with_replies(blocks, lambda block: _ngrams(block, order), keep)
+            longest = self._table(spark, f"order_{order}")
+            answered = self._with_replies(blocks, lambda block: _ngrams(block, order), longest, keep)
             return materialise(answered.mapInArrow(sum_by_document, _SCORES))
 
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """Each word's ``number`` by its ``hash``, which is Spark's ``xxhash64``. The end mark is the empty word."""
+        rows = _as_rows(self._table(spark, "vocabulary"))
+        return rows.select(F.col("keys")[0].alias("hash"), F.col("values")[0].cast("bigint").alias("number"))
+
+    def ngrams(self, spark: SparkSession, order: int) -> DataFrame:
+        """The ``words`` of each n-gram as numbers, its ``count``, and its ``backoff`` weight if it is a context.
+
+        The number 1 stands before the first word of a text.
+        """
+        count, total, backoff = (F.get("values", row) for row in range(3))
+        rows = _as_rows(self._table(spark, f"order_{order}"))
+        return rows.select("keys", count.cast("bigint"), F.when(total > 0, backoff)).toDF("words", "count", "backoff")
+
     def _evaluate(self, ngrams: np.ndarray, block: dict) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each n-gram's last word after the others, and that word's count."""
-        order = len(ngrams)
-        (count,) = self._sharding.answers(ngrams, block[f"counts_{order}"])
-        if order == 1:
-            total, unseen = _total_and_rest(self.tokens, self.freed)
-            word_count = count
-        else:
-            total, backoff = self._sharding.answers(ngrams[:-1], block[f"contexts_{order}"])
-            shorter, word_count = self._evaluate(ngrams[1:], block)
-            unseen = np.where(total > 0, backoff, 1) * shorter
-        seen = _discounted(count, self.discounts[order - 1]) / np.maximum(total, 1)
-        return np.where(count > 0, seen, unseen), word_count
-
-    def _with_replies(self, blocks: DataFrame, ngrams_of: Callable[[dict], np.ndarray], keep: Materialise) -> DataFrame:
-        """The blocks with one more column per table: all that ``_evaluate`` needs for their n-grams."""
-        orders = range(1, len(self.discounts) + 1)
-        wanted = [(f"counts_{n}", slice(-n, None), 1) for n in orders]
-        wanted += [(f"contexts_{n}", slice(-n, -1), 2) for n in orders[1:]]
-        answered = blocks
-        for name, words, width in wanted:
-            table = self._table(blocks.sparkSession, name)
-            replies = self._sharding.look_up(blocks, lambda block, own=words: ngrams_of(block)[own], table, width, keep)
-            answered = answered.join(keep(replies.withColumnRenamed("replies", name)), "block")
+
+        def at_order(order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The same for the last ``order`` words, and the total and weight of the context that is one longer."""
+            keys, context = _wanted(ngrams, order)
+            values = self._sharding.answers(keys, block[f"order_{order}"])
+            count = values[0, : ngrams.shape[1]]
+            if order == 1:
+                (total, unseen), word_count = _total_and_rest(self.tokens, self.freed), count
+            else:
+                shorter, word_count, (total, backoff) = at_order(order - 1)
+                unseen = np.where(total > 0, backoff, 1) * shorter
+            seen = _discounted(count, self.discounts[order - 1]) / np.maximum(total, 1)
+            return np.where(count > 0, seen, unseen), word_count, values[1:].take(context, 1)
+
+        return at_order(len(ngrams))[:2]
+
+    def _with_replies(
+        self, blocks: DataFrame, ngrams_of: Callable[[dict], np.ndarray], longest: DataFrame, keep: Materialise
+    ) -> DataFrame:
+        """The blocks with one more column per order: all that ``_evaluate`` needs. ``longest`` holds only counts."""
+        spark, order = blocks.sparkSession, len(self.discounts)
+        tables = [(self._table(spark, f"order_{n}"), 3) for n in range(1, order)] + [(longest, 1)]
+        answered = blocks.repartition(tasks_for(blocks.count()), "block")
+        for n, (table, width) in reversed(list(enumerate(tables, 1))):
+            replies = self._sharding.look_up(blocks, lambda own, n=n: _wanted(ngrams_of(own), n)[0], table, width, keep)
+            answered = answered.join(keep(replies.withColumnRenamed("replies", f"order_{n}")), "block")
         return answered
 
     def _numbered(self, blocks: DataFrame, keep: Materialise) -> DataFrame:
@@ -114,22 +136,23 @@ class KatzModel:
         replies = self._sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
         return map_blocks(blocks.join(replies, "block"), renumber, blocks.drop("hashes").schema.toDDL())
 
-    def _contexts(self, counts: DataFrame, discounts: list[float], keep: Materialise) -> DataFrame:
-        """The total and the backoff weight of each context in ``counts``, whose n-grams are one word longer."""
+    def _weighted(self, counts: DataFrame, longer: DataFrame, discounts: list[float], keep: Materialise) -> DataFrame:
+        """The model's longest n-grams so far: their ``counts``, and their totals and weights in the ``longer`` ones."""
 
         def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
             ngrams, (count,) = unpack(block["keys"]), unpack(block["values"], np.float64)
             shorter = self._evaluate(ngrams[1:], block)[0]
-            return ngrams[:-1], np.stack([count, count - _discounted(count, discounts), shorter])
+            return ngrams[:-1], np.stack([np.zeros_like(count), count, count - _discounted(count, discounts), shorter])
 
         def weights(_shard: int, sums: np.ndarray) -> np.ndarray:
-            count, freed, covered = sums
-            total, rest = _total_and_rest(count, freed)
-            return np.stack([total, rest / np.maximum(1 - covered, np.finfo(float).eps)])
+            own_count, followers, freed, covered = sums
+            total, rest = _total_and_rest(followers, freed)
+            as_context = np.stack([total, rest / np.maximum(1 - covered, np.finfo(float).eps)]) * (followers > 0)
+            return np.vstack([own_count, as_context])
 
-        blocks = counts.withColumnRenamed("shard", "block")
-        answered = self._with_replies(blocks, lambda block: unpack(block["keys"])[1:], keep)
-        return self._sharding.sum_by_key(answered, entries, weights)
+        blocks = longer.withColumnRenamed("shard", "block")
+        answered = self._with_replies(blocks, lambda block: unpack(block["keys"])[1:], counts, keep)
+        return self._sharding.sum_by_key(answered, entries, weights, onto=counts)
 
     @property
     def _sharding(self) -> Sharding:
@@ -142,7 +165,7 @@ class KatzModel:
 def fit_katz(
     docs: DataFrame,
     folder: PathArgument | None = None,
-    order: int = 2,
+    order: int = 3,
     reliable_above: int = 5,
     tokens_per_shard: int = 1 << 20,
 ) -> KatzModel:
@@ -162,15 +185,18 @@ def fit_katz(
             model = KatzModel(root.path, shards, [], tokens, 0, 0.0)
             blocks = keep(model._numbered(words, keep_briefly)).select("lengths", "tokens")
 
+        counts = None
         for n in range(1, order + 1):
-            counts = write_and_read(_counts(blocks, n, shards), root / f"counts_{n}")
+            counted = _counts(blocks, n, shards)
+            shorter, counts = counts, keep(counted) if n < order else write_and_read(counted, root / f"order_{n}")
             tally = _counts_of_counts(counts, reliable_above + 2)
             discounts = good_turing_discounts(tally[: reliable_above + 2])
             if n == 1:
                 freed = sum(tally[count] * count * (1 - factor) for count, factor in enumerate(discounts))
                 model = replace(model, words=sum(tally), freed=freed)
             else:
-                write_and_read(model._contexts(counts, discounts, keep), root / f"contexts_{n}")
+                with steps(spark) as keep_briefly:
+                    write_and_read(model._weighted(shorter, counts, discounts, keep_briefly), root / f"order_{n - 1}")
             model = replace(model, discounts=[*model.discounts, discounts])
     (root / "model.json").write_text(json.dumps(vars(model)))
     return model
@@ -236,6 +262,30 @@ def _ngrams(block: dict, order: int) -> np.ndarray:
     return np.stack([np.where(place >= back, np.roll(tokens, back), _BEGIN) for back in reversed(range(order))])
 
 
+def _wanted(ngrams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys to look up in one order's table, and where among them the context of each n-gram's last word is.
+
+    In running text that context is what the n-gram before ends in, and so needs no key of its own.
+    """
+    if order == len(ngrams):
+        return ngrams, np.empty(0, np.int64)
+    endings, contexts = ngrams[-order:], ngrams[-order - 1 : -1]
+    is_new, places = (contexts != np.roll(endings, 1, 1)).any(0), np.arange(ngrams.shape[1])
+    context = np.where(is_new, len(places) + np.cumsum(is_new) - 1, np.roll(places, 1))
+    return np.hstack([endings, contexts.compress(is_new, 1)]), context
+
+
+def _as_rows(table: DataFrame) -> DataFrame:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            matrices = unpack(shard["keys"]), unpack(shard["values"], np.float64)
+            lists = [lists_of(own.T.ravel(), np.full(own.shape[1], len(own))) for own in matrices]
+            yield pa.record_batch(lists, ["keys", "values"])
+
+    prepare(table.sparkSession)
+    return table.mapInArrow(entries, "keys array<bigint>, values array<double>")
+
+
 def _counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
         return _ngrams(block, order), np.ones((1, sum(block["lengths"])))

@@ -44,6 +44,11 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.stack(list(by_place.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
 
 
+def tasks_for(blocks: int) -> int:
+    """Into how many partitions to deal so many blocks, so that a task's share does not grow with the corpus."""
+    return blocks // 2 + 1
+
+
 def map_blocks(blocks: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """The rows that a function makes of each block."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -77,8 +82,12 @@ class Sharding:
         blocks: DataFrame,
         entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
         finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums,
+        onto: DataFrame | None = None,
     ) -> DataFrame:
-        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
+        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums.
+
+        They may be added ``onto`` a table of the same sharding, whose values count as the first rows of theirs.
+        """
 
         def send(block: dict) -> Iterator[dict]:
             keys, sums = _summed(*entries_of(block))
@@ -92,8 +101,8 @@ class Sharding:
         parcels = map_blocks(blocks, send, TABLE)
         if self.span > 1:
             relays = _gathered(parcels, F.spark_partition_id() % self.span, "keys", "values")
-            return self._narrowed().sum_by_key(relays, _entries, finish)
-        return parcels.groupBy("shard").applyInArrow(receive, TABLE)
+            return self._narrowed().sum_by_key(relays, _entries, finish, onto)
+        return (parcels if onto is None else parcels.union(onto)).groupBy("shard").applyInArrow(receive, TABLE)
 
     def look_up(
         self, blocks: DataFrame, keys_of: Callable[[dict], np.ndarray], table: DataFrame, width: int, keep: Materialise
@@ -105,13 +114,14 @@ class Sharding:
             for shard, places in self._dealt(keys):
                 yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(places, 1))}
 
-        requests, blocks_per_shard = map_blocks(blocks, ask, _REQUESTS), blocks.count() / self.shards
+        requests, count = map_blocks(blocks, ask, _REQUESTS), blocks.count()
+        blocks_per_shard = count / self.shards
         if self.span > 1:
             replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep)
         else:
             replies = _replied(requests, int(blocks_per_shard / 2) + 1, table, width)
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
-        return replies.repartition("block").groupBy("block").agg(by_shard["values"].alias("replies"))
+        return replies.repartition(tasks_for(count), "block").groupBy("block").agg(by_shard["values"].alias("replies"))
 
     def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """The values for the same keys that a block looked up, in their order. An unknown key has zeros."""
@@ -187,7 +197,9 @@ def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
-    return np.hstack([unpack(parcel, dtype) for parcel in parcels])
+    matrices = [unpack(parcel, dtype) for parcel in parcels]
+    rows = max(map(len, matrices))
+    return np.hstack([own if len(own) == rows else np.pad(own, ((0, rows - len(own)), (0, 0))) for own in matrices])
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from hirelake.llm import parcels, queries
 from hirelake.llm.katz import KatzModel, fit_katz, good_turing_discounts
@@ -66,11 +67,17 @@ def test_a_stored_trigram_model_equals_the_plain_one_whose_distributions_sum_to_
     for context in [(), ("ta",), (BEGIN, BEGIN), ("ta", "ri"), ("always", "the"), ("never", "ta"), ("ta", "never")]:
         assert math.fsum(plain.probability(context, word) for word in [*plain.after[()], UNKNOWN]) == pytest.approx(1)
 
+    model = KatzModel.load(spark, tmp_path)
+    numbers = dict(values(model.vocabulary(spark)))
+    pair = [numbers[np.uint64(xxh64_intdigest(word, 42)).astype(np.int64)] for word in (b"ta", b"ri")]
+    expected = (pair, plain.after[("ta",)]["ri"], pytest.approx(plain.distribution(("ta", "ri"))[1]))
+    assert [row for row in values(model.ngrams(spark, 2)) if row[0] == pair] == [expected]
+
 
 def test_a_corpus_is_scored_by_all_but_its_held_out_documents(spark):
     texts = {doc_id: row["text"] for doc_id, row in generated("sf0.001", "documents").items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    plain = PlainKatz([text for doc_id, text in texts.items() if doc_id not in held_out], 2)
+    plain = PlainKatz([text for doc_id, text in texts.items() if doc_id not in held_out], 3)
     counts, scored = plain.after[()], by_id(queries.language_model_scores(spark, data_folder("sf0.001")))
     total = counts.total()
     assert scored.keys() == texts.keys()
@@ -90,7 +97,7 @@ def test_a_corpus_is_scored_by_all_but_its_held_out_documents(spark):
 
 def test_odd_rows_are_each_counted_and_scored(spark):
     docs, plain = odd_documents(spark), PlainKatz([text for _, text in ODD_ROWS], 2)
-    found = values(fit_katz(docs).scores(docs), "score", "doc_id")
+    found = values(fit_katz(docs, order=2).scores(docs), "score", "doc_id")
     assert [score for score, _ in found] == pytest.approx(sorted(plain.score(text) for _, text in ODD_ROWS), rel=1e-7)
     assert Counter(doc_id for _, doc_id in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
 
