@@ -131,18 +131,18 @@ def _merge(
     on_written([COMPANIES, SKILLS])
 
     grown = StoredStar(transaction.pending)
-    changed, added_links, *_ = concurrently(
+    changed, added_links, _ = concurrently(
         rows.sparkSession,
         lambda: append_postings(transaction, merge.changed_postings(replaced, rows, grown.companies, in_landing_order)),
         lambda: keep(merge.new_links(rows, their_links, grown.skills)),
         lambda: supersede(transaction, replaced),
-        lambda: count_inserted(transaction, arrivals.count - replaced.count()),
     )
     inserted = changed.join(replaced, "job_id", "left_anti")
     concurrently(
         rows.sparkSession,
         lambda: transaction.append(LINKS, added_links.drop("batch_id")),
         lambda: transaction.append(LOAD_CHANGES, merge.batch_changes(reports, inserted, added_links)),
+        lambda: count_inserted(transaction, changed.count() - replaced.count()),
     )
     on_written([POSTINGS, LINKS])
 

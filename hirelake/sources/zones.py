@@ -20,6 +20,8 @@ from hirelake.sources.tables import empty_table
 WRITE_ID = "write_id"
 WRITES = f"array<struct<day: string, {WRITE_ID}: string>>"
 
+_DAYS_PER_MONTH = 31
+
 # A rename mostly waits for the file system, above all on an object store, where it is a copy.
 _MOVES_AT_ONCE = 32
 
@@ -62,8 +64,8 @@ class Zone:
         return lines.select(*schema, malformed.alias("malformed"))
 
     def _read_partitioned(self, reader: DataFrameReader, schema: Schema, days: Collection[str] | None) -> DataFrame:
-        """With the folder columns. Given ``days``, only their months are listed and only their files opened."""
-        folders = self._folders(days, depth=2)
+        """With the folder columns. Given ``days``, only their files are opened; many are listed by the month."""
+        folders = self._folders(days, depth=3 if len(days or ()) <= _DAYS_PER_MONTH else 2)
         if not folders:
             return empty_table(self.spark, schema)
         rows = reader.schema(ddl(schema)).option("basePath", self.root.path).load(folders)
