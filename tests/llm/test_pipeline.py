@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, generated, odd_documents
+from tests.llm.corpus import DOCUMENTS, FOREIGN, documents, generated, odd_documents
 from tests.support import arrow_table, data_folder, values
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -43,6 +43,13 @@ def test_each_kind_of_unwanted_document_goes_and_clean_ones_are_packed(spark, tm
     assert pieces.where("length(ids) <> 4 * length").isEmpty()
 
 
+def test_the_language_stage_drops_unknown_languages_and_keeps_the_known_ones(spark):
+    known = [(doc_id, row["text"], row["lang"]) for doc_id, row in generated("sf0.01", "documents").items()]
+    docs = documents(spark, [*known, *((-number, text) for number, text in enumerate(FOREIGN.values(), 1))])
+    kept = values(STAGES["language_id"](spark, docs, ""), "doc_id")
+    assert min(kept) >= 0 and len(kept) >= 0.99 * len(known)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, tmp_path):
     pq.write_table(pa.table({"doc_id": [4, None], "quality": [None, 0]}), tmp_path / "labels.parquet")
