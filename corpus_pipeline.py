@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return rows of their input with every column, whatever its name. An empty input gives an empty result.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,21 @@ from hirelake.sources.scratch import materialise
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit none of the languages that ``lang`` names."""
-    return fit_language(docs).keep_identified(docs, min_score=MIN_LANGUAGE_SCORE)
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the texts in one of ``languages``, by default in any that ``lang`` names.
+
+    Texts that are null, have no letter or look like none of the learned languages go. Repeated rows are judged alike.
+    """
+    return fit_language(docs, background=True).keep_identified(docs, languages, MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as poor. If none of them has a label to learn from, all stay."""
+    """Drop the documents that score as poor. If none of them has a label to learn from, all stay.
+
+    A null text is scored as an empty one, and repeated rows are judged alike.
+    """
     return fit_document_quality(docs, read(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -40,7 +50,10 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and return its pieces, with their ids, a checksum and their place in a sequence."""
+    """Tokenise every row and return its pieces, with their ids, a checksum and their place in a sequence.
+
+    A null or empty text is the end id alone, and a repeated row is packed each time.
+    """
     pieces = packing.document_pieces(docs, tokenizer_file(BYTE_TOKENIZER), END_ID)
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
