@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, words_of
 from hirelake.llm.documents import whole_text
-from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, tasks_for, unpack
+from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, padded, tasks_for, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
@@ -145,7 +145,7 @@ class KatzModel:
             return ngrams[:-1], np.stack([np.zeros_like(count), count, count - _discounted(count, discounts), shorter])
 
         def weights(_shard: int, sums: np.ndarray) -> np.ndarray:
-            own_count, followers, freed, covered = sums
+            own_count, followers, freed, covered = padded(sums, 4)
             total, rest = _total_and_rest(followers, freed)
             as_context = np.stack([total, rest / np.maximum(1 - covered, np.finfo(float).eps)]) * (followers > 0)
             return np.vstack([own_count, as_context])

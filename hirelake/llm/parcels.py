@@ -44,6 +44,11 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.stack(list(by_place.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
 
 
+def padded(matrix: np.ndarray, rows: int) -> np.ndarray:
+    """The matrix, with zeros for any of so many rows that it lacks."""
+    return matrix if len(matrix) == rows else np.pad(matrix, ((0, rows - len(matrix)), (0, 0)))
+
+
 def tasks_for(blocks: int) -> int:
     """Into how many partitions to deal so many blocks, so that a task's share does not grow with the corpus."""
     return blocks // 2 + 1
@@ -86,7 +91,8 @@ class Sharding:
     ) -> DataFrame:
         """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums.
 
-        They may be added ``onto`` a table of the same sharding, whose values count as the first rows of theirs.
+        They may be added ``onto`` a table of the same sharding, whose values count as the first rows of theirs. A shard
+        that gets nothing else has only those rows.
         """
 
         def send(block: dict) -> Iterator[dict]:
@@ -199,7 +205,7 @@ def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
 def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
     matrices = [unpack(parcel, dtype) for parcel in parcels]
     rows = max(map(len, matrices))
-    return np.hstack([own if len(own) == rows else np.pad(own, ((0, rows - len(own)), (0, 0))) for own in matrices])
+    return np.hstack([padded(matrix, rows) for matrix in matrices])
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
