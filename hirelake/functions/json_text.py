@@ -29,9 +29,9 @@ def depth_change(text: Column) -> Column:
     return opened - closed
 
 
-def quote_count(text: Column) -> Column:
-    """How many quotes of a text begin or end a string."""
-    return F.length(F.regexp_replace(text, r'(?:[^"\\]++|\\[\s\S]?+)++', ""))
+def skeleton(text: Column) -> Column:
+    """Only the brackets of a text, and those of its quotes that begin or end a string."""
+    return F.regexp_replace(text, r'(?:[^"\\\[\]{}]++|\\[\s\S]?+)++', "")
 
 
 def depths_after(pieces: Column) -> Column:

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from hirelake.functions import json_text
 from hirelake.functions.evaluation import once, with_value
 from hirelake.operators.envelopes import HEADER, RECORDS, read_envelope
+from hirelake.session import settings
 from hirelake.sources.scratch import Materialise
 
 _FILE = ["object_key", "landed_at"]
 
+# Spark sizes its buffers for thousands of rows, but here a row holds megabytes. So a task reads one at a time, and an
+# aggregate sorts, which can spill, as soon as it meets a second group.
+_ROW_BY_ROW = {"parquet.block.row.count.limit": 1, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2}
+
 # The depths between two members of the envelope, and between two children of such a member.
 _IN_ENVELOPE, _IN_MEMBER = 1, 2
 
@@ -28,31 +33,34 @@ def envelope_parts(ranges: DataFrame, keep: Materialise) -> DataFrame:
     ``ranges`` is a stored table of ``object_key``, ``landed_at``, the file's ``size``, an ``offset`` to sort by and
     the ``text``, without the comma that follows it. A malformed file gives one row, whose body is malformed too.
     """
-    fragments = keep(ranges.join(keep(_starting_states(ranges)), [*_FILE, "offset"]).select(*_FILE, _fragments()))
+    cut = ranges.join(keep(_starting_states(ranges)), [*_FILE, "offset"]).select(*_FILE, _fragments())
+    fragments = keep_texts(cut, keep)
+    by_part = fragments.join(keep(_places(fragments)), [*_FILE, "offset"]).groupBy(*_FILE, "part", "is_whole")
     in_order = F.sort_array(F.collect_list(F.struct("offset", F.concat("opener", "text", "closer").alias("text"))))
-    parts = keep(
-        fragments.join(keep(_places(fragments)), [*_FILE, "offset"])
-        .groupBy(*_FILE, "part")
-        .agg(F.array_join(in_order["text"], ",").alias("body"), F.bool_and("is_whole").alias("is_whole"))
-    )
+    parts = keep_texts(by_part.agg(F.array_join(in_order["text"], ",").alias("body")), keep)
     headed = F.concat(F.regexp_replace("body", r"\}\s*+\z", ""), "header")
     return parts.join(keep(_verdicts(parts, fragments)), [*_FILE, "part"]).select(
         *_FILE, F.coalesce("instead", headed, "body").alias("body"), "first_record"
     )
 
 
+def keep_texts(rows: DataFrame, keep: Materialise) -> DataFrame:
+    """Store a table of byte ranges or parts so that no task ever holds more than a few of them."""
+    with settings(rows.sparkSession, _ROW_BY_ROW):
+        return keep(rows)
+
+
 def _starting_states(ranges: DataFrame) -> DataFrame:
     """Per range: whether it begins ``in_string`` and at what ``depth``, and whether the ranges add up to the file."""
-    text = F.col("text")
     figures = {
-        "bytes": F.octet_length(text) + 1,
-        "quotes": json_text.quote_count(text),
-        "if_outside": json_text.depth_change(text),
-        "if_inside": json_text.depth_change(F.concat(F.lit('"'), text)),
+        "quotes": F.regexp_count("skeleton", F.lit('"')),
+        "if_outside": json_text.depth_change(F.col("skeleton")),
+        "if_inside": json_text.depth_change(F.concat(F.lit('"'), "skeleton")),
     }
     change = F.when(F.col("in_string"), F.col("if_inside")).otherwise(F.col("if_outside"))
     return (
-        ranges.select(*_FILE, "offset", "size", *(figure.alias(name) for name, figure in figures.items()))
+        ranges.withColumns({"bytes": F.octet_length("text") + 1, "skeleton": json_text.skeleton(F.col("text"))})
+        .withColumns(figures)
         .withColumn("in_string", _sum_before("quotes") % 2 == 1)
         .withColumn("depth", _sum_before(change))
         .withColumn("is_whole", F.sum("bytes").over(_whole_file()) == F.col("size") + 1)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.envelope_parts import envelope_parts
+from hirelake.operators.envelope_parts import envelope_parts, keep_texts
 from hirelake.schemas import DELIVERY_PLACE, LANDED_FILES, Schema, ddl
 from hirelake.session import settings
 from hirelake.sources.files import Location, PathArgument, literal_path
@@ -84,9 +84,8 @@ class LandedFiles:
         # The ranges then depend on nothing but the file, and so does the digest of its parts.
         sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes}
         with settings(self.root.spark, {f"spark.sql.files.{name}": size for name, size in sizes.items()}):
-            ranges = keep(self._byte_ranges(split_bytes))
-        parts = envelope_parts(ranges, keep).withColumn("stored_at", F.xxhash64("object_key"))
-        return small.unionByName(parts)
+            ranges = keep_texts(self._byte_ranges(split_bytes), keep)
+        return small.unionByName(envelope_parts(ranges, keep).withColumn("stored_at", F.xxhash64("object_key")))
 
     def ingested(self) -> DataFrame:
         """The envelopes that the ingest job wrote. They count as landed at the time of their run."""
