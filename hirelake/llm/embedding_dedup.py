@@ -194,26 +194,26 @@ def _codes_for(vectors: DataFrame, min_cosine: float, miss_rate: float, sample_s
 
 def _links(vectors: DataFrame, entries: DataFrame, min_cosine: float, block_size: int, keep: Materialise) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that links connect it with."""
-    buckets = _shared_buckets(entries, keep)
-    crowded = buckets.where(F.col("size") > block_size)
+    shared = _in_shared_buckets(entries, keep)
+    crowded = shared.where(F.col("size") > block_size)
     if crowded.isEmpty():
-        return keep(_compared(_bucket_tiles(vectors, entries, buckets, block_size), min_cosine))
+        return keep(_compared(_bucket_tiles(vectors, shared, block_size), min_cosine))
 
     fullest = F.max(F.struct("size", "filter"))["filter"].alias("filter")
-    crowds = vectors.join(entries.join(crowded, _BUCKET).groupBy("node").agg(fullest), "node")
+    crowds = vectors.join(crowded.groupBy("node").agg(fullest), "node")
     balls, members = tight_balls(crowds.drop("radius"), _BUCKET, math.acos(min_cosine) / 2, keep)
     centres = balls.withColumnRenamed("ball", "node").select(vectors.columns)
     searched = vectors.join(members, "node", "left_anti").union(centres)
     # A ball passes every filter that one of its members does, so no pair that would have met is lost.
-    renamed = entries.join(members, "node", "left").select(F.coalesce("ball", "node").alias("node"), *_BUCKET)
-    entries = keep(renamed.distinct())
-    found = keep(_compared(_bucket_tiles(searched, entries, _shared_buckets(entries, keep), block_size), min_cosine))
+    of_balls = shared.join(members, "node").select("ball", *_BUCKET).distinct()
+    renamed = keep(shared.join(members, "node", "left_anti").select("node", *_BUCKET).union(of_balls))
+    found = keep(_compared(_bucket_tiles(searched, _in_shared_buckets(renamed, keep), block_size), min_cosine))
 
     decided, undecided = found.dropna(subset="links"), found.where(F.col("links").isNull())
     outward = decided.groupBy(F.col("node").alias("ball")).agg(F.sum("links").alias("outward"))
     # The member that a ball is named after has been given the ball's links already.
-    shared = F.when(F.col("node") != F.col("ball"), F.coalesce("outward", F.lit(0))).otherwise(0)
-    of_members = members.join(outward, "ball", "left").select("node", F.col("links") + shared, "ball")
+    inherited = F.when(F.col("node") != F.col("ball"), F.coalesce("outward", F.lit(0))).otherwise(0)
+    of_members = members.join(outward, "ball", "left").select("node", F.col("links") + inherited, "ball")
     refined = _compared(_ball_tiles(vectors, members, undecided, block_size, keep), min_cosine)
     return keep(decided.union(of_members).union(refined))
 
@@ -229,8 +229,8 @@ def _passed_filters(vectors: DataFrame, codes: ProductCodes) -> DataFrame:
     return vectors.select("node", *_SCOPE, F.explode(passed_filters("embedding")).alias("filter"))
 
 
-def _shared_buckets(entries: DataFrame, keep: Materialise) -> DataFrame:
-    """The buckets with several nodes, each with its ``size`` and the ``pack`` in which it is compared."""
+def _in_shared_buckets(entries: DataFrame, keep: Materialise) -> DataFrame:
+    """The entries whose bucket has other nodes too, with its ``size`` and the ``pack`` in which it is compared."""
     buckets = entries.groupBy(_BUCKET).agg(
         F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
@@ -240,7 +240,8 @@ def _shared_buckets(entries: DataFrame, keep: Materialise) -> DataFrame:
     is_small = F.col("size") <= _SMALL_BUCKET
     packs = needed.where(is_small).groupBy(_SCOPE).agg(F.ceil(F.sum("size") / _PACK).alias("packs"))
     pack = F.when(is_small, F.pmod(F.xxhash64("filter"), "packs")).otherwise(F.col("filter"))
-    return needed.join(packs, _SCOPE, "left").select(*_BUCKET, "size", pack.alias("pack"))
+    packed = needed.join(packs, _SCOPE, "left").select(*_BUCKET, "size", pack.alias("pack"))
+    return keep(entries.join(keep(packed), _BUCKET))
 
 
 def _decoded(embeddings: pa.Array, codes: ProductCodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -252,10 +253,10 @@ def _decoded(embeddings: pa.Array, codes: ProductCodes) -> Iterator[tuple[np.nda
             yield rows[row], direction
 
 
-def _bucket_tiles(vectors: DataFrame, entries: DataFrame, buckets: DataFrame, block_size: int) -> DataFrame:
+def _bucket_tiles(vectors: DataFrame, entries: DataFrame, block_size: int) -> DataFrame:
     """A bucket is cut into blocks of about ``block_size``, and a tile holds two of them."""
     in_order = F.sort_array(F.collect_list(F.struct("filter", "size", "pack")))
-    shared = entries.join(buckets, _BUCKET).groupBy("node").agg(in_order.alias("buckets"))
+    shared = entries.groupBy("node").agg(in_order.alias("buckets"))
     blocks, block, other = F.ceil(F.col("bucket.size") / block_size), F.col("block"), F.col("other")
     placed = vectors.join(shared, "node").select("*", F.posexplode("buckets").alias("place", "bucket"))
     return _dealt(placed, blocks, blocks).select(
