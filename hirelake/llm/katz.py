@@ -5,33 +5,40 @@
 
 Small counts are discounted by Good-Turing. ``backoff(h)`` is the mass this frees, divided by the mass that the
 shorter context gives to the words never seen after ``h``, so every distribution sums to exactly 1. What the
-unigrams free goes to the unknown word. Nothing is pruned, and no table is broadcast or collected.
+unigrams free goes to the unknown word. Nothing is pruned.
 
-There is one table per order. An n-gram's count lies together with its total and backoff weight as a context, so one
-round of lookups serves an order.
+One table holds the counts of the longest n-grams, laid out so that a single lookup also gives those of all their
+endings; see ``endings``. Another holds the total and the backoff weight of every context.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. Words are
 told apart by a 64-bit hash and then numbered, frequent ones first, which keeps the shuffled n-grams small.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.arrays import hashed_words, lists_of, spread, text_slices, words_of
+from hirelake.llm.arrays import hashed_words, lists_of, offsets_of, text_slices, words_of
 from hirelake.llm.documents import whole_text
+from hirelake.llm.endings import CROWDS, Crowds
 from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, padded, tasks_for, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
 
 _BEGIN, _FIRST_WORD = 1, 2
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+# A block's figures per document, and what it still needs of the ``waiting`` tokens that are not in its ``score`` yet.
+_SCORES = (
+    "doc_id array<bigint>, n_tokens array<bigint>, n_known array<bigint>, base_score array<double>, score array<double>"
+)
+_COUNTED = f"{_SCORES}, block bigint, waiting array<bigint>, counts binary, wanted binary, contexts binary"
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class KatzModel:
     """Where the tables lie, and the few figures that go with them.
 
     ``discounts[n - 1][c]`` is the factor for an n-gram seen c times; the last one holds for all higher counts.
-    ``tokens`` and ``words`` count all and distinct training tokens, and ``freed`` is what the unigrams give up.
+    ``tokens`` and ``words`` count all and distinct training tokens.
     """
 
     folder: str
@@ -47,38 +54,25 @@ class KatzModel:
     discounts: list[list[float]]
     tokens: int
     words: int
-    freed: float
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathArgument) -> "KatzModel":
         """The model that ``fit_katz`` stored in a folder."""
         return cls(**json.loads((Location.of(spark, folder) / "model.json").read_text()) | {"folder": str(folder)})
 
-    def scores(self, docs: DataFrame) -> DataFrame:
+    def scores(self, docs: DataFrame, passes: int = 2) -> DataFrame:
         """For every row, repeated or without an id: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one unigrams, for comparison. A null or blank text
         is its end mark alone. A model without training text knows no word and gives every text the score 0.
         Other columns are ignored, and an empty table gives no rows.
-        """
-        spark = prepare(docs.sparkSession)
-        order = len(self.discounts)
-
-        def sum_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch.to_pylist()):
-                probability, count = self._evaluate(_ngrams(block, order), block)
-                lengths = np.array(block["lengths"], np.int64)
-                per_token = (count > 0, np.log10((count + 1) / (self.tokens + self.words + 1)), np.log10(probability))
-                known, base, score = (np.bincount(spread(lengths)[0], values) for values in per_token)
-                columns = [pa.array(block["doc_ids"], pa.int64()), lengths, known.astype(np.int64), base, score]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-        with steps(spark) as keep:
-            with steps(spark) as keep_briefly:
-                blocks = keep(self._numbered(keep_briefly(_word_blocks(docs)), keep_briefly))
-            longest = self._table(spark, f"order_{order}")
-            answered = self._with_replies(blocks, lambda block: _ngrams(block, order), longest, keep)
-            return materialise(answered.mapInArrow(sum_by_document, _SCORES))
+        The rows are dealt by their ids over some ``passes``, which divides the scratch space by as much and changes no
+        result. Each pass reads the documents and the model, so the documents should be a stored table.
+        """
+        crowds = Crowds.from_table(self._table(prepare(docs.sparkSession), "crowds", CROWDS))
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        return reduce(DataFrame.union, [self._scored(docs.where(turn == number), crowds) for number in range(passes)])
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """Each word's ``number`` by its ``hash``, which is Spark's ``xxhash64``. The end mark is the empty word."""
@@ -90,76 +84,84 @@ class KatzModel:
 
         The number 1 stands before the first word of a text.
         """
-        count, total, backoff = (F.get("values", row) for row in range(3))
-        rows = _as_rows(self._table(spark, f"order_{order}"))
-        return rows.select("keys", count.cast("bigint"), F.when(total > 0, backoff)).toDF("words", "count", "backoff")
-
-    def _evaluate(self, ngrams: np.ndarray, block: dict) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each n-gram's last word after the others, and that word's count."""
-
-        def at_order(order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The same for the last ``order`` words, and the total and weight of the context that is one longer."""
-            keys, context = _wanted(ngrams, order)
-            values = self._sharding.answers(keys, block[f"order_{order}"])
-            count = values[0, : ngrams.shape[1]]
-            if order == 1:
-                (total, unseen), word_count = _total_and_rest(self.tokens, self.freed), count
-            else:
-                shorter, word_count, (total, backoff) = at_order(order - 1)
-                unseen = np.where(total > 0, backoff, 1) * shorter
-            seen = _discounted(count, self.discounts[order - 1]) / np.maximum(total, 1)
-            return np.where(count > 0, seen, unseen), word_count, values[1:].take(context, 1)
-
-        return at_order(len(ngrams))[:2]
-
-    def _with_replies(
-        self, blocks: DataFrame, ngrams_of: Callable[[dict], np.ndarray], longest: DataFrame, keep: Materialise
-    ) -> DataFrame:
-        """The blocks with one more column per order: all that ``_evaluate`` needs. ``longest`` holds only counts."""
-        spark, order = blocks.sparkSession, len(self.discounts)
-        tables = [(self._table(spark, f"order_{n}"), 3) for n in range(1, order)] + [(longest, 1)]
-        answered = blocks.repartition(tasks_for(blocks.count()), "block")
-        for n, (table, width) in reversed(list(enumerate(tables, 1))):
-            replies = self._sharding.look_up(blocks, lambda own, n=n: _wanted(ngrams_of(own), n)[0], table, width, keep)
-            answered = answered.join(keep(replies.withColumnRenamed("replies", f"order_{n}")), "block")
-        return answered
-
-    def _numbered(self, blocks: DataFrame, keep: Materialise) -> DataFrame:
-        """Word blocks with the vocabulary's numbers as ``tokens``, and 0 for an unknown word."""
-
-        def renumber(block: dict) -> list[dict]:
-            numbers = self._sharding.answers(unpack(block["hashes"]), block["replies"])[0].astype(np.int64)
-            return [block | {"tokens": pack(numbers[unpack(block["tokens"])])}]
-
-        vocabulary = self._table(blocks.sparkSession, "vocabulary")
-        hashes = blocks.select("block", "hashes")
-        replies = self._sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
-        return map_blocks(blocks.join(replies, "block"), renumber, blocks.drop("hashes").schema.toDDL())
-
-    def _weighted(self, counts: DataFrame, longer: DataFrame, discounts: list[float], keep: Materialise) -> DataFrame:
-        """The model's longest n-grams so far: their ``counts``, and their totals and weights in the ``longer`` ones."""
-
-        def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
-            ngrams, (count,) = unpack(block["keys"]), unpack(block["values"], np.float64)
-            shorter = self._evaluate(ngrams[1:], block)[0]
-            return ngrams[:-1], np.stack([np.zeros_like(count), count, count - _discounted(count, discounts), shorter])
-
-        def weights(_shard: int, sums: np.ndarray) -> np.ndarray:
-            own_count, followers, freed, covered = padded(sums, 4)
-            total, rest = _total_and_rest(followers, freed)
-            as_context = np.stack([total, rest / np.maximum(1 - covered, np.finfo(float).eps)]) * (followers > 0)
-            return np.vstack([own_count, as_context])
-
-        blocks = longer.withColumnRenamed("shard", "block")
-        answered = self._with_replies(blocks, lambda block: unpack(block["keys"])[1:], counts, keep)
-        return self._sharding.sum_by_key(answered, entries, weights, onto=counts)
-
-    @property
-    def _sharding(self) -> Sharding:
-        return Sharding.of(self.shards)
-
-    def _table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.schema(TABLE).parquet(f"{self.folder}/{name}")
+        words = F.reverse(F.slice("keys", 1, order)).alias("words")
+        count = F.sum(F.col("values")[0]).cast("bigint").alias("count")
+        contexts = _as_rows(self._table(spark, "contexts")).where(F.size(F.array_remove("keys", 0)) == order)
+        weights = contexts.select(words, F.col("values")[1].alias("backoff"))
+        return _as_rows(self._table(spark, "ngrams")).groupBy(words).agg(count).join(weights, "words", "left")
+
+    def _scored(self, docs: DataFrame, crowds: Crowds) -> DataFrame:
+        """One round of lookups gives all counts, and a second, smaller one the weights that these call for."""
+        spark, order, sharding = docs.sparkSession, len(self.discounts), Sharding.of(self.shards, crowds.home)
+
+        def of_all_endings(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return np.stack([runs.per_ngram(runs.in_all, counts.size) for runs in crowds.runs(ngrams, counts[0])])
+
+        def with_counts(block: dict) -> list[dict]:
+            ngrams = _ngrams(block, order)
+            return [self._counted(block, ngrams, sharding.answers(ngrams, block["replies"]))]
+
+        def with_weights(block: dict) -> list[dict]:
+            weights = sharding.answers(unpack(block["contexts"]), block["replies"])
+            probability = self._evaluate(unpack(block["counts"], np.float64), unpack(block["wanted"]) > 0, weights)
+            rest = np.add.reduceat(np.log10(probability), offsets_of(block["waiting"])[:-1])
+            return [block | {"score": rest + block["score"]}]
+
+        vocabulary, ngrams, contexts = (self._table(spark, name) for name in ("vocabulary", "ngrams", "contexts"))
+        with steps(spark) as keep:
+            with steps(spark) as keep_briefly:
+                blocks = keep(_numbered(keep_briefly(_word_blocks(docs)), vocabulary, self.shards, keep_briefly))
+            counts = sharding.look_up(blocks, lambda block: _ngrams(block, order), ngrams, 1, keep, of_all_endings)
+            counted = keep(map_blocks(_with_replies(blocks, counts), with_counts, _COUNTED))
+            asking = counted.select("block", "contexts")
+            weights = sharding.look_up(asking, lambda block: unpack(block["contexts"]), contexts, 2, keep)
+            scored = map_blocks(_with_replies(counted, weights), with_weights, _SCORES)
+            return materialise(scored.select(F.inline(F.arrays_zip(*scored.columns))))
+
+    def _counted(self, block: dict, ngrams: np.ndarray, counts: np.ndarray) -> dict:
+        """A block as ``_COUNTED``, given each token's counts for all orders.
+
+        A context was seen as often as the same ending of the token before. If the n-gram's own count is discounted, the
+        context frees something and this is its total. The other tokens, and the first of each text, wait for the
+        figures of those seen ``contexts`` that their recursion reaches.
+        """
+        lengths, order = np.array(block["lengths"]), len(ngrams)
+        starts, kept = offsets_of(lengths)[:-1], _discounted(counts[-1], self.discounts[-1])
+        is_first = ngrams[1] == _BEGIN if order > 1 else np.ones(len(kept), bool)
+        waits = is_first | (kept == counts[-1])
+        settled = np.divide(kept, np.roll(counts[order - 2], 1), out=np.ones_like(kept), where=~waits)
+
+        at = np.flatnonzero(waits)
+        own = counts.take(at, 1)
+        reached = padded(own[1:], order) == 0
+        wanted = reached[1:] & (is_first[at] | (counts[:-1].take(at - 1, 1) > 0))
+        contexts = [_contexts(ngrams, length, at[chosen]) for length, chosen in enumerate([[0], *wanted])]
+        return {
+            "block": block["block"],
+            "doc_id": block["doc_ids"],
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(counts[0] > 0, starts),
+            "base_score": np.add.reduceat(np.log10((counts[0] + 1) / (self.tokens + self.words + 1)), starts),
+            "score": np.add.reduceat(np.log10(settled), starts),
+            "waiting": np.add.reduceat(waits, starts),
+            "counts": pack(own * reached),
+            "wanted": pack(wanted.astype(np.int64)),
+            "contexts": pack(np.hstack(contexts)),
+        }
+
+    def _evaluate(self, counts: np.ndarray, wanted: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each token's probability. ``weights`` are those of the empty context, and then of the ``wanted`` ones."""
+        if len(counts) == 1:
+            (total, backoff), shorter = weights, 1
+        else:
+            figures, split = np.zeros((2, counts.shape[1])), weights.shape[1] - np.count_nonzero(wanted[-1])
+            figures[:, wanted[-1]] = weights[:, split:]
+            (total, backoff), shorter = figures, self._evaluate(counts[:-1], wanted[:-1], weights[:, :split])
+        seen = _discounted(counts[-1], self.discounts[len(counts) - 1]) / np.maximum(total, 1)
+        return np.where(counts[-1] > 0, seen, np.where(total > 0, backoff, 1) * shorter)
+
+    def _table(self, spark: SparkSession, name: str, schema: str = TABLE) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
 
 def fit_katz(
@@ -181,23 +183,19 @@ def fit_katz(
             words = keep_briefly(_word_blocks(docs))
             tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
             shards = max(tokens // tokens_per_shard + 1, spark.sparkContext.defaultParallelism)
-            write_and_read(_vocabulary(words, shards), root / "vocabulary")
-            model = KatzModel(root.path, shards, [], tokens, 0, 0.0)
-            blocks = keep(model._numbered(words, keep_briefly)).select("lengths", "tokens")
-
-        counts = None
-        for n in range(1, order + 1):
-            counted = _counts(blocks, n, shards)
-            shorter, counts = counts, keep(counted) if n < order else write_and_read(counted, root / f"order_{n}")
-            tally = _counts_of_counts(counts, reliable_above + 2)
-            discounts = good_turing_discounts(tally[: reliable_above + 2])
-            if n == 1:
-                freed = sum(tally[count] * count * (1 - factor) for count, factor in enumerate(discounts))
-                model = replace(model, words=sum(tally), freed=freed)
-            else:
-                with steps(spark) as keep_briefly:
-                    write_and_read(model._weighted(shorter, counts, discounts, keep_briefly), root / f"order_{n - 1}")
-            model = replace(model, discounts=[*model.discounts, discounts])
+            vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
+            blocks = keep(_numbered(words, vocabulary, shards, keep_briefly)).select("lengths", "tokens")
+        # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
+        top = reliable_above + 2
+        crowds = Crowds.find(blocks, lambda block: _ngrams(block, order)[:-1], tokens, shards, top)
+        sharding = Sharding.of(shards, crowds.home)
+        ngrams = write_and_read(_counts(blocks, order, sharding), root / "ngrams")
+
+    with steps(spark):
+        crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
+        write_and_read(crowds.as_table(spark), root / "crowds")
+        write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
+    model = KatzModel(root.path, shards, discounts, tokens, distinct_words)
     (root / "model.json").write_text(json.dumps(vars(model)))
     return model
 
@@ -220,10 +218,9 @@ def _discounted(count: np.ndarray, factors: list[float]) -> np.ndarray:
     return count * np.take(factors, count.astype(np.int64), mode="clip")
 
 
-def _total_and_rest(count: np.ndarray | int, freed: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+def _total(count: np.ndarray | int, freed: np.ndarray | float) -> np.ndarray:
     """A context that frees nothing counts one more event, so that no word after it is impossible."""
-    extra = freed == 0
-    return count + extra, (freed + extra) / (count + extra)
+    return count + (freed == 0)
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -250,29 +247,42 @@ def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
         return unpack(block["hashes"]), np.bincount(unpack(block["tokens"])[0])[None]
 
-    def numbers(shard: int, counts: np.ndarray) -> np.ndarray:
+    def numbers(shard: int, _hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _FIRST_WORD + shard + float(shards) * np.argsort(np.argsort(-counts, kind="stable"))
 
     return Sharding.of(shards).sum_by_key(blocks.select("hashes", "tokens"), entries, numbers)
 
 
-def _ngrams(block: dict, order: int) -> np.ndarray:
-    """The n-gram that ends in each token. Begin marks stand before a text's first word."""
-    tokens, place = unpack(block["tokens"])[0], spread(np.array(block["lengths"]))[1]
-    return np.stack([np.where(place >= back, np.roll(tokens, back), _BEGIN) for back in reversed(range(order))])
+def _numbered(blocks: DataFrame, vocabulary: DataFrame, shards: int, keep: Materialise) -> DataFrame:
+    """Word blocks with the vocabulary's numbers as ``tokens``, and 0 for an unknown word."""
+    sharding = Sharding.of(shards)
 
+    def renumber(block: dict) -> list[dict]:
+        numbers = sharding.answers(unpack(block["hashes"]), block["replies"])[0].astype(np.int64)
+        return [block | {"tokens": pack(numbers[unpack(block["tokens"])])}]
 
-def _wanted(ngrams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys to look up in one order's table, and where among them the context of each n-gram's last word is.
+    hashes = blocks.select("block", "hashes")
+    replies = sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
+    return map_blocks(_with_replies(blocks, replies), renumber, blocks.drop("hashes").schema.toDDL())
 
-    In running text that context is what the n-gram before ends in, and so needs no key of its own.
-    """
-    if order == len(ngrams):
-        return ngrams, np.empty(0, np.int64)
-    endings, contexts = ngrams[-order:], ngrams[-order - 1 : -1]
-    is_new, places = (contexts != np.roll(endings, 1, 1)).any(0), np.arange(ngrams.shape[1])
-    context = np.where(is_new, len(places) + np.cumsum(is_new) - 1, np.roll(places, 1))
-    return np.hstack([endings, contexts.compress(is_new, 1)]), context
+
+def _with_replies(blocks: DataFrame, replies: DataFrame) -> DataFrame:
+    """Both sides are dealt alike, and a merge holds only one of their large rows at a time."""
+    return blocks.repartition(tasks_for(blocks.count()), "block").join(replies.hint("merge"), "block")
+
+
+def _ngrams(block: dict, order: int) -> np.ndarray:
+    """The n-gram that ends in each token, its last word first. Begin marks stand before a text's first word."""
+    ngrams, starts = padded(unpack(block["tokens"]), order), offsets_of(block["lengths"])[:-1]
+    for back in range(1, order):
+        ngrams[back, 1:] = ngrams[back - 1, :-1]
+        ngrams[back, starts] = _BEGIN
+    return ngrams
+
+
+def _contexts(ngrams: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
+    """So many words before the last of some n-grams. Zeros fill up the keys, as no seen context has an unknown word."""
+    return padded(ngrams[1 : 1 + length].take(chosen, 1), max(len(ngrams) - 1, 1))
 
 
 def _as_rows(table: DataFrame) -> DataFrame:
@@ -286,19 +296,78 @@ def _as_rows(table: DataFrame) -> DataFrame:
     return table.mapInArrow(entries, "keys array<bigint>, values array<double>")
 
 
-def _counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _counts(blocks: DataFrame, order: int, sharding: Sharding) -> DataFrame:
     def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
         return _ngrams(block, order), np.ones((1, sum(block["lengths"])))
 
-    return Sharding.of(shards).sum_by_key(blocks, entries)
+    return sharding.sum_by_key(blocks, entries)
+
 
+def _tallied(
+    ngrams: DataFrame, crowds: Crowds, order: int, top: int, tokens: int
+) -> tuple[Crowds, list[list[float]], int, float]:
+    """The crowds with their figures, the discounts, the number of distinct words and the empty context's total.
 
-def _counts_of_counts(counts: DataFrame, top: int) -> list[int]:
-    """How many n-grams were seen 0, 1, ... times, the last figure being for ``top`` times or more."""
+    Each shard tells how many n-grams of each ``length`` and ``count``, up to ``top``, follow each ``crowd`` or none.
+    Under the count 0 it tells how often it saw the crowd itself. So the sums are a few rows per crowd.
+    """
 
-    def tally(shard: dict) -> list[dict]:
-        seen = np.minimum(unpack(shard["values"], np.float64)[0], top).astype(np.int64)
-        return [{"tally": np.bincount(seen, minlength=top + 1)}]
+    def tally(shard: dict) -> Iterator[dict]:
+        keys, (counts,) = unpack(shard["keys"]), unpack(shard["values"], np.float64)
+        for length, (starts, sums, _, crowd) in enumerate(crowds.runs(keys, counts), 1):
+            apart, whole = np.flatnonzero(crowd >= 0), np.flatnonzero(crowd < 0)
+            yield {"length": length, "crowd": crowd[apart], "count": np.zeros_like(apart), "amount": sums[apart]}
+            context = crowds.places(keys[1:length].take(starts[whole], 1))
+            amounts = np.bincount((context + 1) * (top + 1) + np.minimum(sums[whole], top).astype(np.int64))
+            row, count = np.divmod(np.flatnonzero(amounts), top + 1)
+            yield {"length": length, "crowd": row - 1, "count": count, "amount": amounts[amounts > 0].astype(float)}
+
+    lists = map_blocks(ngrams, tally, "length int, crowd array<bigint>, count array<bigint>, amount array<double>")
+    rows = lists.select("length", F.inline(F.arrays_zip("crowd", "count", "amount")))
+    summed = rows.groupBy("length", "crowd", "count").sum("amount").toArrow()
+    length, crowd, count, amount = (column.to_numpy() for column in summed.columns)
+
+    def per_crowd(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(crowd + 1, amount * chosen, len(crowds.hashes) + 1)[1:]
+
+    tallies = [np.bincount(count, amount * (count > 0) * (length == n), top + 1) for n in range(1, order + 1)]
+    discounts = [good_turing_discounts(own[:top].tolist()) for own in tallies]
+    frees, counts = np.array(discounts)[length - 1, np.minimum(count, top - 1)] < 1, per_crowd(count == 0)
+    words = int(tallies[0].sum() + np.count_nonzero((length == 1) & (count == 0)))
+    total = _total(tokens, amount[frees & (length == 1)].sum())
+    return Crowds(crowds.hashes, counts, _total(counts, per_crowd(frees))), discounts, words, total
+
+
+def _weights(
+    ngrams: DataFrame, crowds: Crowds, discounts: list[list[float]], empty_total: float, sharding: Sharding
+) -> DataFrame:
+    """The total and the backoff weight of the contexts of all lengths, from one exchange.
+
+    Each n-gram tells its context its count, what it frees, and the discounted count of its shorter ending. The total
+    that the latter must be divided by is that of a crowd, or stands before the context in the same shard. A crowded
+    n-gram frees nothing, and each of its shards tells a share.
+    """
 
-    tallies = map_blocks(counts.select("values"), tally, "tally array<bigint>")
-    return [total or 0 for total in tallies.agg(*(F.sum(F.col("tally")[count]) for count in range(top + 1))).first()]
+    def entries(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        keys, (counts,) = unpack(shard["keys"]), unpack(shard["values"], np.float64)
+        contexts, figures, shorter = [], [], np.zeros_like(counts)
+        for length, runs in enumerate(crowds.runs(keys, counts)):
+            kept, share = _discounted(runs.in_all, discounts[length]), runs.here / runs.in_all
+            contexts.append(_contexts(keys, length, runs.starts))
+            figures.append(np.stack([runs.here, runs.in_all - kept, share * shorter.take(runs.starts)]))
+            shorter = runs.per_ngram(kept, len(counts))
+        return np.hstack(contexts), np.hstack(figures)
+
+    def normalised(_shard: int, contexts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        (followers, freed, covered), lengths = sums, np.count_nonzero(contexts, axis=0)
+        total, shorter = _total(followers, freed), np.full(len(lengths), float(empty_total))
+        for length in range(2, len(contexts) + 1):
+            own = np.flatnonzero(lengths == length)
+            before = np.maximum.accumulate(np.arange(len(lengths)) * (lengths == length - 1))
+            crowd = crowds.places(contexts[: length - 1].take(own, 1))
+            shorter[own] = total[before[own]]
+            shorter[own[crowd >= 0]] = crowds.totals[crowd[crowd >= 0]]
+        rest = (total - followers + freed) / total
+        return np.stack([total, rest / np.maximum((shorter - covered) / shorter, np.finfo(float).eps)])
+
+    return sharding.sum_by_key(ngrams, entries, normalised)

@@ -7,12 +7,14 @@ travels once per block. A table has one row per shard, with ``keys`` and ``value
 With very many shards such parcels would shrink to single keys. So no block addresses more than ``FAN_OUT``
 receivers: it sends to ranges of shards, where *relays* merge the parcels of many blocks and pass them on.
 
-Keys and values are matrices with one column per entry: keys of 64-bit integers, which must not be negative if
-they have several parts, and values of doubles.
+Keys and values are matrices with one column per entry: keys of 64-bit integers and values of doubles. A shard's keys
+are sorted by their first part, then by their second, and so on.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,39 @@ _REPLIES = "shard bigint, block bigint, values binary"
 
 FAN_OUT = 1_024
 
+# Turns a shard's sorted keys and their values into the values to reply with.
+Derive = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_SHAPE = struct.Struct("<BI")
+
+# Zero hashes to zero, so without a seed a key would not differ from the same one after a leading zero.
+_SEED = 1 << 62
+
+# Keys are hashed so many at a time, which keeps the steps in the processor's cache.
+_STRIDE = 1 << 15
+
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 8-byte numbers. Equal places of all numbers are put together, as most of them are zero."""
-    by_place = np.ascontiguousarray(matrix).view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
-    return bytes([len(matrix)]) + zstandard.compress(np.ascontiguousarray(by_place), 1)
+    """Compress a matrix of 8-byte numbers. Equal places of a row's numbers go together, unless all are zero."""
+    cells = np.ascontiguousarray(matrix).view(np.uint64)
+    used = np.bitwise_or.reduce(cells, axis=1).view(np.uint8).reshape(-1, 8) != 0
+    by_place = cells.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)[used]
+    return _SHAPE.pack(*matrix.shape) + np.packbits(used).tobytes() + zstandard.compress(by_place.tobytes(), 1)
 
 
 def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The matrix that was packed."""
-    by_place = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    return np.stack(list(by_place.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
+    rows, columns = _SHAPE.unpack_from(packed)
+    used = np.unpackbits(np.frombuffer(packed, np.uint8, rows, _SHAPE.size)).reshape(rows, 8).view(bool)
+    by_place = np.frombuffer(zstandard.decompress(packed[_SHAPE.size + rows :]), np.uint8)
+    cells = np.zeros((rows, columns, 8), np.uint8)
+    cells.transpose(0, 2, 1)[used] = by_place.reshape(np.count_nonzero(used), columns)
+    return cells.view(dtype)[:, :, 0]
+
+
+def key_hashes(keys: Iterable[np.ndarray], so_far: np.ndarray | int = _SEED) -> np.ndarray:
+    """A 64-bit hash of each key. It is made part by part, and may go on from the hashes of earlier parts."""
+    return reduce(lambda mixed, part: scrambled(mixed + part), keys, so_far)
 
 
 def padded(matrix: np.ndarray, rows: int) -> np.ndarray:
@@ -68,76 +92,114 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[dict], Iterable[dict]], sch
 
 @dataclass(frozen=True)
 class Sharding:
-    """How keys reach the ``shards`` that own them. A parcel goes to a range of ``span`` shards."""
+    """How keys reach the ``shards`` that own them. A parcel goes to a range of ``span`` shards.
+
+    Keys for which ``home`` gives the same hash lie in the same shard.
+    """
 
     shards: int
     span: int
     fan_out: int
+    home: Callable[[np.ndarray], np.ndarray]
 
     @classmethod
-    def of(cls, shards: int, fan_out: int = FAN_OUT) -> "Sharding":
+    def of(
+        cls, shards: int, home: Callable[[np.ndarray], np.ndarray] = key_hashes, fan_out: int = FAN_OUT
+    ) -> "Sharding":
         """The sharding with as few levels of relays as the fan-out allows."""
         span = 1
         while span * fan_out < shards:
             span *= fan_out
-        return cls(shards, span, fan_out)
+        return cls(shards, span, fan_out, home)
 
     def sum_by_key(
         self,
         blocks: DataFrame,
         entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
-        finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums,
-        onto: DataFrame | None = None,
+        finish: Callable[[int, np.ndarray, np.ndarray], np.ndarray] = lambda shard, keys, sums: sums,
     ) -> DataFrame:
-        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums.
-
-        They may be added ``onto`` a table of the same sharding, whose values count as the first rows of theirs. A shard
-        that gets nothing else has only those rows.
-        """
+        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
 
         def send(block: dict) -> Iterator[dict]:
-            keys, sums = _summed(*entries_of(block))
-            for shard, places in self._dealt(keys):
-                yield {"shard": shard, "keys": pack(keys.take(places, 1)), "values": pack(sums.take(places, 1))}
+            keys, values = entries_of(block)
+            receivers, place = self._dealt(keys)
+            sums = np.split(_sums(place, values), np.cumsum([len(own) for own in receivers.values()]), axis=1)
+            for (shard, own), own_sums in zip(receivers.items(), sums):
+                yield {"shard": shard, "keys": pack(keys.take(own, 1)), "values": pack(own_sums)}
 
         def receive(parcels: pa.Table) -> pa.Table:
-            shard, (keys, sums) = parcels["shard"][0].as_py(), _summed(*_entries(parcels.to_pydict()))
-            return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, sums))]})
+            shard, (keys, values) = parcels["shard"][0].as_py(), _entries(parcels.to_pydict())
+            firsts, place = _distinct(keys)
+            keys, values = keys.take(firsts, 1), _sums(place, values)
+            return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, keys, values))]})
 
         parcels = map_blocks(blocks, send, TABLE)
         if self.span > 1:
             relays = _gathered(parcels, F.spark_partition_id() % self.span, "keys", "values")
-            return self._narrowed().sum_by_key(relays, _entries, finish, onto)
-        return (parcels if onto is None else parcels.union(onto)).groupBy("shard").applyInArrow(receive, TABLE)
+            return self._narrowed().sum_by_key(relays, _entries, finish)
+        return parcels.repartition(tasks_for(self.shards), "shard").groupBy("shard").applyInArrow(receive, TABLE)
 
     def look_up(
-        self, blocks: DataFrame, keys_of: Callable[[dict], np.ndarray], table: DataFrame, width: int, keep: Materialise
+        self,
+        blocks: DataFrame,
+        keys_of: Callable[[dict], np.ndarray],
+        table: DataFrame,
+        width: int,
+        keep: Materialise,
+        derive: Derive | None = None,
     ) -> DataFrame:
-        """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads."""
+        """Per ``block``, the ``replies`` of a table with ``width`` values per key, which ``answers`` reads.
+
+        ``derive`` sees a whole shard, in which the unknown keys that were asked for have zeros.
+        """
 
         def ask(block: dict) -> Iterator[dict]:
-            keys = _distinct(keys_of(block))[0]
-            for shard, places in self._dealt(keys):
-                yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(places, 1))}
+            keys = keys_of(block)
+            for shard, own in self._dealt(keys)[0].items():
+                yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(own, 1))}
 
         requests, count = map_blocks(blocks, ask, _REQUESTS), blocks.count()
         blocks_per_shard = count / self.shards
         if self.span > 1:
-            replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep)
+            replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep, derive)
         else:
-            replies = _replied(requests, int(blocks_per_shard / 2) + 1, table, width)
+            replies = self._replied(requests, int(blocks_per_shard / 2) + 1, table, width, derive)
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
         return replies.repartition(tasks_for(count), "block").groupBy("block").agg(by_shard["values"].alias("replies"))
 
     def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """The values for the same keys that a block looked up, in their order. An unknown key has zeros."""
-        distinct, place = _distinct(keys)
-        received = _joined(replies, np.float64)
-        values = np.empty_like(received)
-        values[:, np.concatenate([places for _, places in self._dealt(distinct)])] = received
-        return values.take(place, 1)
+        place = self._dealt(keys)[1]
+        return _joined(replies, np.float64).take(place, 1)
 
-    def _relayed(self, requests: DataFrame, lanes: int, table: DataFrame, width: int, keep: Materialise) -> DataFrame:
+    def _replied(
+        self, requests: DataFrame, lanes: int, table: DataFrame, width: int, derive: Derive | None
+    ) -> DataFrame:
+        """When many blocks ask a small table, they queue in several lanes, each with its own copy of the shard."""
+
+        def reply(queue: pa.Table, stored: pa.Table) -> pa.Table:
+            asked = [unpack(keys) for keys in queue["keys"].to_pylist()]
+            keys = np.hstack(asked + [unpack(keys) for keys in stored["keys"].to_pylist()])
+            firsts, place = _distinct(keys)
+            places = np.split(place, np.cumsum([part.shape[1] for part in asked], dtype=np.int64))
+            values = np.zeros((width, len(firsts)))
+            if len(stored):
+                values[:, places[-1]] = _joined(stored["values"].to_pylist(), np.float64)
+            if derive:
+                values = derive(keys.take(firsts, 1), values)
+            packed = pa.array([pack(values.take(wanted, 1)) for wanted in places[:-1]], pa.binary())
+            return queue.select(["shard", "block"]).append_column("values", packed)
+
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        queues, copies = (
+            side.repartition(tasks_for(self.shards * lanes), "shard", "lane").groupBy("shard", "lane")
+            for side in (requests.withColumn("lane", _lane(lanes)), table.withColumn("lane", every_lane))
+        )
+        return queues.cogroup(copies).applyInArrow(reply, _REPLIES)
+
+    def _relayed(
+        self, requests: DataFrame, lanes: int, table: DataFrame, width: int, keep: Materialise, derive: Derive | None
+    ) -> DataFrame:
         """A relay is a block too: it looks up all the keys that it was asked for, and hands the values back."""
 
         def keys_of(relay: dict) -> np.ndarray:
@@ -151,40 +213,19 @@ class Sharding:
 
         gathered = _gathered(requests.withColumn("asker", F.col("block")), _lane(lanes), "asker", "keys")
         relays = keep(gathered.withColumn("block", F.col("shard") * lanes + F.col("lane")))
-        onward = self._narrowed().look_up(relays, keys_of, table, width, keep)
+        onward = self._narrowed().look_up(relays, keys_of, table, width, keep, derive)
         return map_blocks(relays.join(onward, "block"), hand_back, _REPLIES)
 
     def _narrowed(self) -> "Sharding":
         return replace(self, span=self.span // self.fan_out)
 
-    def _dealt(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """In rising order, each range of shards that owns any of the keys, with their places."""
-        mixed = np.zeros(keys.shape[1], np.int64)
-        for part in keys:
-            mixed = scrambled(mixed + part)
-        owner = (mixed % self.shards // self.span).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(owner, kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-            yield int(owner[places[0]]), places
-
-
-def _replied(requests: DataFrame, lanes: int, table: DataFrame, width: int) -> DataFrame:
-    """When many blocks ask a small table, they queue in several lanes, each with its own copy of the shard."""
-
-    def reply(queue: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = [unpack(keys) for keys in queue["keys"].to_pylist()]
-        held = [unpack(keys) for keys in stored["keys"].to_pylist()]
-        keys, place = _distinct(np.hstack(asked + held))
-        places = np.split(place, np.cumsum([part.shape[1] for part in asked], dtype=np.int64))
-        values = np.zeros((width, keys.shape[1]))
-        if held:
-            values[:, places[-1]] = _joined(stored["values"].to_pylist(), np.float64)
-        packed = pa.array([pack(values.take(wanted, 1)) for wanted in places[:-1]], pa.binary())
-        return queue.select(["shard", "block"]).append_column("values", packed)
-
-    queues = requests.withColumn("lane", _lane(lanes)).groupBy("shard", "lane")
-    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("shard", "lane")
-    return queues.cogroup(copies).applyInArrow(reply, _REPLIES)
+    def _dealt(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """Where the distinct keys of each range of shards are, in rising order, and each key's place among them."""
+        strides = range(0, keys.shape[1], _STRIDE)
+        owner = np.concatenate([self.home(keys[:, at : at + _STRIDE]) % self.shards // self.span for at in strides])
+        firsts, place = _distinct([owner, *keys])
+        shares = np.split(firsts, np.flatnonzero(np.diff(owner.take(firsts))) + 1)
+        return {int(owner[own[0]]): own for own in shares}, place
 
 
 def _lane(lanes: int) -> Column:
@@ -203,34 +244,48 @@ def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
-    matrices = [unpack(parcel, dtype) for parcel in parcels]
-    rows = max(map(len, matrices))
-    return np.hstack([padded(matrix, rows) for matrix in matrices])
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in sorted order, and the place of each key among them."""
-    firsts, place = _ranked(keys[0])
-    distinct = firsts[None]
-    for part in keys[1:]:
-        span = int(part.max()) + 1
-        codes, place = _ranked(place * span + part)
-        distinct = np.vstack([distinct.take(codes // span, 1), codes % span])
-    return distinct, place
-
-
-def _ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse. If the places fit into the numbers' spare bits, one plain sort gives both."""
-    bits = len(numbers).bit_length()
-    if numbers.min() < 0 or numbers.max() >> (63 - bits):
-        return np.unique(numbers, return_inverse=True)
-    tagged = np.sort(numbers << bits | np.arange(len(numbers)))
-    ordered, came_from = tagged >> bits, tagged & ((1 << bits) - 1)
-    is_first, place = np.diff(ordered, prepend=-1) != 0, np.empty_like(numbers)
-    place[came_from] = np.cumsum(is_first) - 1
-    return ordered[is_first], place
-
-
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = _distinct(keys)
-    return distinct, np.stack([np.bincount(place, row) for row in values])
+    return np.hstack([unpack(parcel, dtype) for parcel in parcels])
+
+
+def _sums(place: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(place, row) for row in values])
+
+
+def _distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, in the order of the keys, and the place of each key among these.
+
+    This is a radix sort whose digits leave room for a position, so that a plain sort of numbers does each round.
+    """
+    positions = np.arange(len(keys[0]), dtype=np.uint64)
+    bits, order = len(positions).bit_length(), None
+    digits = list(_digits(keys, 64 - bits))
+    for digit in digits:
+        tagged = digit.copy() if order is None else digit.take(order)
+        tagged <<= bits
+        tagged |= positions
+        tagged.sort()
+        tagged &= (1 << bits) - 1
+        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
+    differs = np.zeros(len(order), bool)
+    for digit in digits:
+        ordered = digit.take(order)
+        differs[1:] |= ordered[1:] != ordered[:-1]
+    place = np.empty_like(order)
+    place[order] = np.cumsum(differs)
+    differs[0] = True
+    return order.compress(differs), place
+
+
+def _digits(keys: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits in use of all parts as digits of ``width`` bits, the lowest first. A digit may have more bits on top."""
+    digit, filled = np.zeros(len(keys[0]), np.uint64), 0
+    for part in reversed(keys):
+        rest = part.view(np.uint64)
+        bits = int(rest.max()).bit_length()
+        digit |= rest << filled
+        while filled + bits > width:
+            yield digit
+            rest, bits, filled = rest >> (width - filled), bits - (width - filled), 0
+            digit = rest
+        filled += bits
+    yield digit

@@ -74,6 +74,20 @@ def test_a_stored_trigram_model_equals_the_plain_one_whose_distributions_sum_to_
     assert [row for row in values(model.ngrams(spark, 2)) if row[0] == pair] == [expected]
 
 
+@pytest.mark.parametrize(("order", "passes"), [(1, 1), (3, 3), (4, 1)])
+def test_a_phrase_in_a_third_of_all_places_crowds_no_shard_and_changes_no_score(spark, tmp_path, order, passes):
+    training = [" ".join(f"w{seed}-{at % 50} w{at % 7} of the" for at in range(60)) for seed in range(20)]
+    training += [prose(seed, 100) for seed in range(10)]
+    tested = [training[0], prose(99, 200), "w1 of the of of the the w3-4 w4 of never of the", "of", ""]
+    model = fit_katz(documents(spark, enumerate(training)).repartition(3), tmp_path, order, tokens_per_shard=300)
+    scores = values(model.scores(documents(spark, enumerate(tested)), passes), "doc_id", "score")
+    plain = PlainKatz(training, order)
+    assert [score for _, score in scores] == pytest.approx(list(map(plain.score, tested)), rel=1e-9)
+    for table in ("ngrams", "contexts"):
+        shards = values(spark.read.parquet(str(tmp_path / table)), "keys")
+        assert max(parcels.unpack(keys).shape[1] for keys in shards) < 2 * 300
+
+
 def test_a_corpus_is_scored_by_all_but_its_held_out_documents(spark):
     texts = {doc_id: row["text"] for doc_id, row in generated("sf0.001", "documents").items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
@@ -131,3 +145,5 @@ def test_parcels_keep_every_bit():
     numbers = np.random.default_rng(5).integers(-(2**63), 2**63, (3, 50))
     assert np.array_equal(parcels.unpack(parcels.pack(numbers[:, ::2])), numbers[:, ::2])
     assert np.array_equal(parcels.unpack(parcels.pack(numbers / 7), np.float64), numbers / 7)
+    for plain in (np.zeros((2, 5), np.int64), numbers[:0], numbers & 0xFF00FF):
+        assert np.array_equal(parcels.unpack(parcels.pack(plain)), plain)
