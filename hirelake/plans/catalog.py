@@ -10,7 +10,7 @@ from hirelake.operators import reports, trends
 from hirelake.operators.envelopes import files_under, first_deliveries, open_envelopes
 from hirelake.plans.monitoring import lake_metrics
 from hirelake.plans.reporting import SALARY_BY_LEVEL, SKILL_DEMAND, TRENDS, trend_history
-from hirelake.schemas import DELIVERY_PLACE, LANDED_FILES
+from hirelake.schemas import LANDED_FILES
 from hirelake.sources.lake import Lake
 from hirelake.star import POSTINGS, StarSchema
 
@@ -44,13 +44,20 @@ def views(
     }
 
 
-def lake_views(lake: Lake, raw_days: Collection[str] | None = None) -> dict[str, DataFrame]:
+def lake_views(
+    lake: Lake, raw_days: Collection[str] | None = None, split_bytes: int | None = None
+) -> dict[str, DataFrame]:
     """``views`` of a lake as it now stands, with its stored reports, insights, job logs and metrics.
 
     Filters on ``year``, ``month`` and ``day`` prune the curated zones; ``raw_days`` prunes the raw one.
+
+    Given ``split_bytes``, larger raw files are split at once. ``raw_envelopes`` then has several rows for each, with
+    the same header and the records from ``first_record`` on, so that a file of any size can be queried.
     """
     zones = (lake.raw.read(raw_days), lake.processed.read(), lake.features.read())
     named = views(*zones, lake.warehouse.star(), trend_history(lake.trends))
+    if split_bytes:
+        named["raw_envelopes"] = _raw_view(lake.raw.files(days=raw_days).in_parts(split_bytes))
     named["metric_points"] = lake_metrics(lake)
     for snapshot in (store.snapshot() for store in lake.stores()):
         named |= {name: snapshot.read(name) for name in snapshot.tables if name != POSTINGS}
@@ -67,7 +74,7 @@ def register(named: Mapping[str, DataFrame], aliases: Mapping[str, str] | None =
 def _raw_view(landed: DataFrame) -> DataFrame:
     record = ", ".join(f"{name}: string" for name in RAW_RECORD_FIELDS)
     return (
-        open_envelopes(first_deliveries(files_under(landed)).drop(*DELIVERY_PLACE))
+        open_envelopes(first_deliveries(files_under(landed)).drop("stored_at"))
         .withColumnsRenamed({"search_query": "query", "search_location": "location", "declared_count": "count"})
         .withColumn("json_records", F.col("records"))
         .withColumn("records", F.transform("records", lambda value: value.try_cast(f"struct<{record}>")))

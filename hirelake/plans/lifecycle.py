@@ -1,5 +1,7 @@
 """Housekeeping of the lake. Both jobs publish a new copy and leave their input as it is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from hirelake.schemas import DAY_FOLDER, FEATURE_POSTINGS
 from hirelake.session import concurrently
 from hirelake.sources.files import PathArgument
 from hirelake.sources.lake import Lake
+from hirelake.sources.landed import SPLIT_BYTES
 from hirelake.sources.scratch import scratch_tables
 from hirelake.sources.store import TableStore
-from hirelake.sources.zones import CuratedZone, Zone
+from hirelake.sources.zones import CuratedZone, RawZone, Zone
 
 RETAINED_LAKE = "lake"
 INVENTORY = "inventory"
@@ -28,18 +31,48 @@ def apply_retention(
     The lake is at ``target.folder(RETAINED_LAKE)``. To expire folders in place instead, hand the expired
     rows of ``operators.retention.inventory`` to the storage system's own lifecycle rules.
     """
+    folders = inventory(landed, processed, features, retention)
+    return _publish_live(landed, processed, features, folders, target, retention)
+
+
+def retain_lake(lake: Lake, target: TableStore, retention: Retention, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``apply_retention`` for a lake's own zones. Raw files of any size are kept verbatim, large ones in ranges."""
+    files, curated = lake.raw.files(), (lake.processed.read(), lake.features.read())
+
+    def copy_large_files(zone: RawZone) -> None:
+        if files.any_large(split_bytes):
+            files.keep_ranges(split_bytes, lambda ranges: zone.archive_ranges(_live_raw(ranges, retention)))
+
+    folders = inventory(files.whole(), *curated, retention)
+    return _publish_live(files.small(split_bytes), *curated, folders, target, retention, copy_large_files)
+
+
+def _publish_live(
+    landed: DataFrame,
+    processed: DataFrame,
+    features: DataFrame,
+    folders: DataFrame,
+    target: TableStore,
+    retention: Retention,
+    complete_raw: Callable[[RawZone], None] = lambda zone: None,
+) -> DataFrame:
     live = ~F.col("expired")
-    raw_files = dated_raw_files(landed, retention).where(live).withColumns(day_folder_of("zone_date"))
     with target.transaction() as transaction:
         lake = Lake(target.spark, transaction.replace_folder(RETAINED_LAKE))
-        folders, *_ = concurrently(
+        stored, *_ = concurrently(
             target.spark,
-            lambda: transaction.replace(INVENTORY, inventory(landed, processed, features, retention)),
-            lambda: lake.raw.archive(raw_files),
+            lambda: transaction.replace(INVENTORY, folders),
+            lambda: lake.raw.archive(_live_raw(landed, retention)),
             lambda: lake.processed.copy_in(dated_postings(processed, retention).where(live)),
             lambda: lake.features.copy_in(dated_postings(features, retention).where(live)),
         )
-    return folders
+        # This comes last, as byte ranges are written under session settings that would not suit the other tables.
+        complete_raw(lake.raw)
+    return stored
+
+
+def _live_raw(landed: DataFrame, retention: Retention) -> DataFrame:
+    return dated_raw_files(landed, retention).where(~F.col("expired")).withColumns(day_folder_of("zone_date"))
 
 
 def compact_features(json_zone: PathArgument, target: TableStore) -> DataFrame:

@@ -29,6 +29,9 @@ LANDED_FILES = {"object_key": "string", "landed_at": "timestamp", "body": "strin
 # file comes in several rows, whose bodies are envelopes with the records from ``first_record`` on.
 DELIVERY_PLACE = {"stored_at": "bigint", "first_record": "int"}
 
+# A stretch of a large file of ``size`` bytes, without the comma that parts it from the one with the next ``offset``.
+BYTE_RANGE = {"object_key": "string", "landed_at": "timestamp", "size": "bigint", "offset": "bigint", "text": "string"}
+
 DEDUP_INDEX = {"fingerprint": "string", "kept_at": "timestamp"}
 
 POSTING = {

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.envelope_parts import envelope_parts, keep_texts
-from hirelake.schemas import DELIVERY_PLACE, LANDED_FILES, Schema, ddl
+from hirelake.schemas import BYTE_RANGE, DELIVERY_PLACE, LANDED_FILES, Schema, ddl
 from hirelake.session import settings
 from hirelake.sources.files import Location, PathArgument, literal_path
 from hirelake.sources.scratch import Materialise, materialise
@@ -23,6 +23,7 @@ LISTED_FILE = {"file": "string", "modified_at": "timestamp", "length": "bigint"}
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _PLACED = LANDED_FILES | DELIVERY_PLACE
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_landed(spark: SparkSession, folder: PathArgument) -> DataFrame:
@@ -40,7 +41,8 @@ class LandedFiles:
     """The files below some ``folders`` of a zone. They are of three kinds.
 
     ``*.json``: one envelope, as other tools deliver it, which landed when it was last modified. ``*.txt``: JSON lines
-    from the ingest job, one envelope with its ``object_key`` per line. ``*.parquet``: archived files.
+    from the ingest job, one envelope with its ``object_key`` per line. ``*.parquet``: archived files, each in one row
+    or, if large, in byte ranges.
     """
 
     root: Location
@@ -67,7 +69,23 @@ class LandedFiles:
 
     def whole(self) -> DataFrame:
         """One row per delivery, with its body verbatim and no further column."""
-        return self._json_files().union(self.ingested()).union(self._archived()).select(*LANDED_FILES)
+        return self._in_rows(True).union(_reassembled(self._archived_ranges()))
+
+    def small(self, split_bytes: int) -> DataFrame:
+        """Like ``whole``, without the files that ``keep_ranges`` gives."""
+        return self._in_rows(F.col("length") <= split_bytes)
+
+    def keep_ranges(self, split_bytes: int, keep: Materialise) -> DataFrame:
+        """Have ``keep`` store each ``BYTE_RANGE`` of the JSON files over ``split_bytes``, and of those archived so."""
+        # The ranges then depend on nothing but the file, and so does the digest of its parts.
+        sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes}
+        with settings(self.root.spark, {f"spark.sql.files.{name}": size for name, size in sizes.items()}):
+            return keep_texts(self._byte_ranges(split_bytes).union(self._archived_ranges()), keep)
+
+    def any_large(self, split_bytes: int) -> bool:
+        """Whether ``keep_ranges`` has anything to store. No body is read."""
+        large = self._json_files(F.col("length") > split_bytes)
+        return not large.select("landed_at").union(self._archived_ranges().select("landed_at")).isEmpty()
 
     def in_parts(self, split_bytes: int = SPLIT_BYTES, keep: Materialise = materialise) -> DataFrame:
         """All files as the jobs take them: with their places, and of any size. See ``json_in_parts``."""
@@ -79,12 +97,9 @@ class LandedFiles:
         The listed length decides which way a file takes, so each is read once.
         """
         small = self._json_files(F.col("length") <= split_bytes)
-        if self._json_files(F.col("length") > split_bytes).isEmpty():
+        if not self.any_large(split_bytes):
             return small
-        # The ranges then depend on nothing but the file, and so does the digest of its parts.
-        sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes}
-        with settings(self.root.spark, {f"spark.sql.files.{name}": size for name, size in sizes.items()}):
-            ranges = keep_texts(self._byte_ranges(split_bytes), keep)
+        ranges = self.keep_ranges(split_bytes, keep)
         return small.unionByName(envelope_parts(ranges, keep).withColumn("stored_at", F.xxhash64("object_key")))
 
     def ingested(self) -> DataFrame:
@@ -96,10 +111,19 @@ class LandedFiles:
         keyed = lines.select("*", F.json_tuple(header, "object_key", "ingested_at").alias("object_key", "ingested_at"))
         return keyed.withColumn("landed_at", F.col("ingested_at").try_cast("timestamp")).select(*_PLACED)
 
+    def _in_rows(self, json_files: Column | bool) -> DataFrame:
+        return self._json_files(json_files).union(self.ingested()).union(self._archived()).select(*LANDED_FILES)
+
     def _archived(self) -> DataFrame:
         if not self.folders:
             return empty_table(self.root.spark, _PLACED)
-        return with_places(self._scan("parquet", "*.parquet", LANDED_FILES))
+        rows = with_places(self._scan("parquet", "*.parquet", LANDED_FILES | BYTE_RANGE))
+        return rows.where(F.col("offset").isNull()).select(*_PLACED)
+
+    def _archived_ranges(self) -> DataFrame:
+        if not self.folders:
+            return empty_table(self.root.spark, BYTE_RANGE)
+        return self._scan("parquet", "*.parquet", BYTE_RANGE).where(F.col("offset").isNotNull())
 
     def _json_files(self, chosen: Column | bool = True) -> DataFrame:
         if not self.folders:
@@ -142,5 +166,14 @@ class LandedFiles:
         return F.substr(path, F.lit(len(self.root.qualified()) + 2))
 
 
+def _reassembled(ranges: DataFrame) -> DataFrame:
+    """The text reader skips a byte order mark of three bytes and a last comma. The size tells if they were there."""
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], ",")
+    files = ranges.groupBy("object_key", "landed_at", "size").agg(text.alias("text"))
+    missing = F.col("size") - F.octet_length("text")
+    body = F.concat_ws("", F.when(missing >= 3, _BYTE_ORDER_MARK), "text", F.when(missing % 3 == 1, ","))
+    return files.select("object_key", "landed_at", body.alias("body"))
+
+
 def _placed(files: DataFrame, *identity: str) -> DataFrame:
     return files.withColumns({"stored_at": F.xxhash64(*identity), "first_record": F.lit(0)})

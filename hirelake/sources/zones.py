@@ -10,7 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.schemas import DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Schema, ddl
+from hirelake.operators.lookups import probably_among
+from hirelake.schemas import BYTE_RANGE, DAY_FOLDER, LANDED_FILES, RAW_PREFIX, ROW_KEY, Schema, ddl
+from hirelake.session import setting
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.landed import LandedFiles
 from hirelake.sources.scratch import scratch_tables
@@ -20,8 +22,14 @@ from hirelake.sources.tables import empty_table
 WRITE_ID = "write_id"
 WRITES = f"array<struct<day: string, {WRITE_ID}: string>>"
 
+# Chosen rows go to their day folder in files of about so many.
+ROWS_PER_FILE = 100_000
+
 _DAYS_PER_MONTH = 31
 
+# Without this, Spark shuffles both sides of a join again although they are dealt alike by some of its keys.
+_JOIN_AS_DEALT = ("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
 # A rename mostly waits for the file system, above all on an object store, where it is a copy.
 _MOVES_AT_ONCE = 32
 
@@ -145,14 +153,41 @@ class CuratedZone(Zone):
                 held = self.read(days).select(ROW_KEY).join(rows.select("batch_id").distinct(), "batch_id")
                 rows = rows.join(keep(held), ROW_KEY, "left_anti")
             self._write(complete(rows.hint("rebalance", *DAY_FOLDER)))
-        writes = F.collect_set(F.struct(day_label().alias("day"), WRITE_ID))
-        per_batch = self._with_write_ids(days).groupBy("batch_id")
-        return per_batch.agg(F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), writes.alias("writes"))
+        return self._batches(days)
+
+    def append_chosen(self, rows: DataFrame, chosen: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+        """``append`` for those of the ``rows`` whose key and day folder are among the distinct ``chosen`` ones.
+
+        However many these are, a text moves once: rows and keys are dealt alike to the files that they are meant for,
+        and meet there. A Bloom filter holds back most other rows, and a large day or batch is spread over many files.
+        """
+        keys, is_new = chosen.select(*DAY_FOLDER, *ROW_KEY), self.is_empty()
+        per_day = dict(keys.groupBy(day_label()).count().collect())
+        days, count = None if is_new else list(per_day), sum(per_day.values())
+        if not count:
+            return self._batches(days)
+        files = F.map_from_arrays(F.lit(list(per_day)), F.lit([own // rows_per_file + 1 for own in per_day.values()]))
+        file = F.pmod(F.xxhash64(*ROW_KEY), files[day_label()])
+        tasks = max(count // rows_per_file + 1, self.spark.sparkContext.defaultParallelism)
+
+        def dealt(table: DataFrame) -> DataFrame:
+            return table.withColumn("file", file).repartition(tasks, *DAY_FOLDER, "file")
+
+        with scratch_tables(self.spark) as keep, setting(self.spark, *_JOIN_AS_DEALT):
+            if not is_new:
+                keys = keep(keys.join(self.read(days), ROW_KEY, "left_anti"))
+            self._write(dealt(probably_among(rows, keys, count)).join(dealt(keys), [*DAY_FOLDER, "file", *ROW_KEY]))
+        return self._batches(days)
 
     def copy_in(self, rows: DataFrame) -> None:
         """Store the rows as they are, repeats included, in few large files per day."""
         self._write(rows.hint("rebalance", *DAY_FOLDER))
 
+    def _batches(self, days: Collection[str] | None) -> DataFrame:
+        writes = F.collect_set(F.struct(day_label().alias("day"), WRITE_ID))
+        per_batch = self._with_write_ids(days).groupBy("batch_id")
+        return per_batch.agg(F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), writes.alias("writes"))
+
     def _with_write_ids(self, days: Collection[str] | None) -> DataFrame:
         return self._read_partitioned(self.spark.read.format("parquet"), {**self.schema, WRITE_ID: "string"}, days)
 
@@ -187,3 +222,9 @@ class RawZone(Zone):
         with self._staging() as folder:
             rows = files.select(*LANDED_FILES, *DAY_FOLDER).hint("rebalance", *DAY_FOLDER)
             rows.write.partitionBy(*DAY_FOLDER).parquet(folder, compression="zstd")
+
+    def archive_ranges(self, ranges: DataFrame) -> DataFrame:
+        """``archive`` for large files, from within ``LandedFiles.keep_ranges``. Each task writes the ranges it has."""
+        with self._staging() as folder:
+            ranges.select(*BYTE_RANGE, *DAY_FOLDER).write.partitionBy(*DAY_FOLDER).parquet(folder, compression="zstd")
+        return ranges

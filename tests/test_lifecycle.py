@@ -3,8 +3,11 @@
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from hirelake.operators.retention import Retention
-from hirelake.plans.lifecycle import COMPACTED_ZONE, RETAINED_LAKE, apply_retention, compact_features
+from hirelake.plans.catalog import lake_views
+from hirelake.plans.lifecycle import COMPACTED_ZONE, RETAINED_LAKE, apply_retention, compact_features, retain_lake
 from hirelake.schemas import FEATURE_POSTINGS, LANDED_FILES, PROCESSED_POSTINGS
 from hirelake.sources.lake import Lake
 from hirelake.sources.zones import CuratedZone
@@ -26,6 +29,30 @@ def test_the_retained_lake_holds_every_live_folder_whole_and_no_expired_one(spar
         assert values(zone.read(), "batch_id") == ["on the limit"] * 2
 
 
+def test_large_raw_files_are_retained_verbatim_in_ranges_and_can_still_be_queried(spark, lake, store):
+    records = [{"id": number, "title": f'Analyst, "é{number}"'} for number in range(600)]
+    large = raw_file("large", records, query="at the end")
+    # Corrupted on purpose: a byte order mark in front, and cut off after a comma.
+    broken = raw_file("broken", []) | {"body": "\ufeff" + large["body"].rpartition(",")[0] + ","}
+    files = [raw_file("expired", records, day(-3)), broken, large, raw_file("small", records[:1])]
+    for file in files:
+        path = Path(lake.raw.root.path, file["object_key"].removeprefix("raw/"))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["body"].encode())
+
+    folders = retain_lake(lake, store, Retention(day(0).date(), raw_days=2), split_bytes=8_000)
+    assert values(folders, "files", "expired") == [(1, True), (3, False)]
+    retained = Lake(spark, store.folder(RETAINED_LAKE))
+    assert values(retained.raw.read()) == values(lake.raw.read())[1:]
+    assert values(retained.raw.files().small(8_000), "object_key") == [files[-1]["object_key"]]
+
+    envelopes = lake_views(retained, split_bytes=8_000)["raw_envelopes"]
+    assert values(envelopes.where("malformed"), "object_key") == [broken["object_key"]]
+    parts = values(envelopes.where("query = 'at the end'").select("first_record", F.col("records")["title"]))
+    found = [record for first, titles in parts for record in enumerate(titles, first)]
+    assert len(parts) > 2 and found == [(record["id"], record["title"]) for record in records]
+
+
 def test_compaction_keeps_values_and_a_rerun_adds_no_rows(spark, store, tmp_path):
     row = {"batch_id": "b", "record_pos": 0, "landed_at": "2025-01-15T06:00:00.123456Z", "title": "", "skills": []}
     other = {"batch_id": "b", "record_pos": 1, "salary_avg": 0.1 + 0.2, "skills": ["sql", None]}

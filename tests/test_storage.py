@@ -14,7 +14,7 @@ from hirelake.functions.times import day_folder_of
 from hirelake.schemas import LANDED_FILES, PROCESSED_POSTINGS
 from hirelake.session import setting
 from hirelake.sources.files import Location
-from hirelake.sources.scratch import scratch_tables, shared_folder
+from hirelake.sources.scratch import materialise, scratch_tables, shared_folder
 from hirelake.sources.store import ConcurrentWriteError
 from hirelake.sources.zones import WRITE_ID, days_between
 from tests.support import Stopped, batch, day, frame, plan_of, raw_file, stop, values
@@ -117,6 +117,24 @@ def test_an_append_that_is_killed_is_finished_by_the_next_which_lists_the_writes
     assert lake.processed.read_writes(placed.select(F.inline("writes"))).count() == 30
 
 
+def test_chosen_rows_cross_one_exchange_and_a_large_batch_fills_many_files(spark, lake, written_plans):
+    rows = materialise(frame(spark, PROCESSED_POSTINGS, batch("large", [{}] * 900) + batch("small", [{}] * 9, day(1))))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        for step in (6, 3):
+            placed = lake.processed.append_chosen(rows, rows.where(F.col("record_pos") % step == 0), rows_per_file=40)
+    expected = values(rows.where("record_pos % 3 = 0"))
+    assert values(lake.processed.read()) == expected
+    assert values(placed.select("batch_id", "rows", F.size("writes"))) == [("large", 300, 2), ("small", 3, 2)]
+    files = [len(list(Path(lake.processed.root.path).glob(f"*/*/day={own}/*/*.parquet"))) for own in (15, 16)]
+    assert files[0] > 4 and files[1] == 2
+
+    # One exchange each for the rows and the keys, and one that builds the Bloom filter.
+    exchanges = [line for line in written_plans[-1].splitlines() if " Exchange " in line]
+    assert "SortMergeJoin" in written_plans[-1] and len(exchanges) == 3
+    assert sum("hashpartitioning(year" in line for line in exchanges) == 2
+    assert lake.processed.append_chosen(rows, rows.limit(0)).isEmpty()
+
+
 def test_a_write_joins_a_day_in_one_move_and_is_read_back_by_its_partition(spark, lake):
     lake.processed.append(frame(spark, PROCESSED_POSTINGS, batch("early", [{}])))
     with setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
