@@ -96,11 +96,18 @@ class Crowds:
     def runs(self, ngrams: np.ndarray, counts: np.ndarray) -> Iterator[Runs]:
         """The endings of a shard's sorted n-grams, from single words to the n-grams themselves."""
         begins, so_far = np.arange(len(counts)) == 0, np.concatenate([[0], np.cumsum(counts)])
+        ends_in_crowd = np.ones(len(counts), bool)
         for length, part in enumerate(ngrams[:-1], 1):
             begins[1:] |= part[1:] != part[:-1]
             starts = np.flatnonzero(begins)
-            here, crowd = np.diff(so_far.take(starts), append=so_far[-1]), self.places(ngrams[:length].take(starts, 1))
+            here, crowd = np.diff(so_far.take(starts), append=so_far[-1]), np.full(len(starts), -1)
+            # No ending is more frequent than its own shorter ones.
+            possible = np.flatnonzero(ends_in_crowd.take(starts))
+            crowd[possible] = self.places(ngrams[:length].take(starts.take(possible), 1))
             in_all = here.copy()
             in_all[crowd >= 0] = self.counts[crowd[crowd >= 0]]
-            yield Runs(starts, here, in_all, crowd)
+            runs = Runs(starts, here, in_all, crowd)
+            yield runs
+            if length < len(ngrams) - 1:
+                ends_in_crowd = runs.per_ngram(crowd >= 0, len(counts))
         yield Runs(np.arange(len(counts)), counts, counts, np.full(len(counts), -1))

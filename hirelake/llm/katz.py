@@ -32,6 +32,11 @@ from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
 
+ORDER = 3
+RELIABLE_ABOVE = 5
+TOKENS_PER_SHARD = 1 << 20
+PASSES = 2
+
 _BEGIN, _FIRST_WORD = 1, 2
 
 # A block's figures per document, and what it still needs of the ``waiting`` tokens that are not in its ``score`` yet.
@@ -60,7 +65,7 @@ class KatzModel:
         """The model that ``fit_katz`` stored in a folder."""
         return cls(**json.loads((Location.of(spark, folder) / "model.json").read_text()) | {"folder": str(folder)})
 
-    def scores(self, docs: DataFrame, passes: int = 2) -> DataFrame:
+    def scores(self, docs: DataFrame, passes: int = PASSES) -> DataFrame:
         """For every row, repeated or without an id: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one unigrams, for comparison. A null or blank text
@@ -70,9 +75,11 @@ class KatzModel:
         The rows are dealt by their ids over some ``passes``, which divides the scratch space by as much and changes no
         result. Each pass reads the documents and the model, so the documents should be a stored table.
         """
-        crowds = Crowds.from_table(self._table(prepare(docs.sparkSession), "crowds", CROWDS))
-        turn = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-        return reduce(DataFrame.union, [self._scored(docs.where(turn == number), crowds) for number in range(passes)])
+        spark, turn, parts = prepare(docs.sparkSession), F.pmod(F.xxhash64("doc_id"), F.lit(passes)), []
+        for number in range(passes):
+            with steps(spark) as keep:
+                parts.append(self._scored(self._blocks(docs.where(turn == number), keep)))
+        return reduce(DataFrame.union, parts)
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """Each word's ``number`` by its ``hash``, which is Spark's ``xxhash64``. The end mark is the empty word."""
@@ -90,9 +97,16 @@ class KatzModel:
         weights = contexts.select(words, F.col("values")[1].alias("backoff"))
         return _as_rows(self._table(spark, "ngrams")).groupBy(words).agg(count).join(weights, "words", "left")
 
-    def _scored(self, docs: DataFrame, crowds: Crowds) -> DataFrame:
+    def _blocks(self, docs: DataFrame, keep: Materialise) -> DataFrame:
+        vocabulary = self._table(docs.sparkSession, "vocabulary")
+        with steps(docs.sparkSession) as keep_briefly:
+            return keep(_numbered(keep_briefly(_word_blocks(docs)), vocabulary, self.shards, keep_briefly))
+
+    def _scored(self, blocks: DataFrame) -> DataFrame:
         """One round of lookups gives all counts, and a second, smaller one the weights that these call for."""
-        spark, order, sharding = docs.sparkSession, len(self.discounts), Sharding.of(self.shards, crowds.home)
+        spark, order = blocks.sparkSession, len(self.discounts)
+        crowds = Crowds.from_table(self._table(spark, "crowds", CROWDS))
+        sharding = Sharding.of(self.shards, crowds.home)
 
         def of_all_endings(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
             return np.stack([runs.per_ngram(runs.in_all, counts.size) for runs in crowds.runs(ngrams, counts[0])])
@@ -107,10 +121,8 @@ class KatzModel:
             rest = np.add.reduceat(np.log10(probability), offsets_of(block["waiting"])[:-1])
             return [block | {"score": rest + block["score"]}]
 
-        vocabulary, ngrams, contexts = (self._table(spark, name) for name in ("vocabulary", "ngrams", "contexts"))
+        ngrams, contexts = self._table(spark, "ngrams"), self._table(spark, "contexts")
         with steps(spark) as keep:
-            with steps(spark) as keep_briefly:
-                blocks = keep(_numbered(keep_briefly(_word_blocks(docs)), vocabulary, self.shards, keep_briefly))
             counts = sharding.look_up(blocks, lambda block: _ngrams(block, order), ngrams, 1, keep, of_all_endings)
             counted = keep(map_blocks(_with_replies(blocks, counts), with_counts, _COUNTED))
             asking = counted.select("block", "contexts")
@@ -167,37 +179,54 @@ class KatzModel:
 def fit_katz(
     docs: DataFrame,
     folder: PathArgument | None = None,
-    order: int = 3,
-    reliable_above: int = 5,
-    tokens_per_shard: int = 1 << 20,
+    order: int = ORDER,
+    reliable_above: int = RELIABLE_ABOVE,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> KatzModel:
     """Count every n-gram of every row up to ``order`` words and store the model in a new ``folder``.
 
     Counts above ``reliable_above`` are not discounted. A repeated row counts each time, and a null text is empty.
     The tables get one shard per ``tokens_per_shard`` training tokens, which bounds what a task holds.
     """
-    spark = prepare(docs.sparkSession)
+    with steps(prepare(docs.sparkSession)) as keep:
+        return _fitted(docs, folder, order, reliable_above, tokens_per_shard, keep)[0]
+
+
+def fit_and_score(
+    training: DataFrame, others: DataFrame, folder: PathArgument | None = None, order: int = ORDER, passes: int = PASSES
+) -> tuple[KatzModel, DataFrame]:
+    """``fit_katz`` on the ``training`` rows, and the ``scores`` of these and the ``others``. Each text is read once."""
+    with steps(prepare(training.sparkSession)) as keep:
+        model, blocks = _fitted(training, folder, order, RELIABLE_ABOVE, TOKENS_PER_SHARD, keep)
+        blocks = blocks.unionByName(model._blocks(others, keep).withColumn("block", -1 - F.col("block")))
+        turn = F.pmod(F.xxhash64("block"), F.lit(passes))
+        return model, reduce(DataFrame.union, [model._scored(blocks.where(turn == number)) for number in range(passes)])
+
+
+def _fitted(
+    docs: DataFrame, folder: PathArgument | None, order: int, reliable_above: int, per_shard: int, keep: Materialise
+) -> tuple[KatzModel, DataFrame]:
+    """The stored model, and the numbered blocks of its training text."""
+    spark = docs.sparkSession
     root = work_folder(spark, "katz") if folder is None else Location.of(spark, folder)
-    with steps(spark) as keep:
-        with steps(spark) as keep_briefly:
-            words = keep_briefly(_word_blocks(docs))
-            tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
-            shards = max(tokens // tokens_per_shard + 1, spark.sparkContext.defaultParallelism)
-            vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
-            blocks = keep(_numbered(words, vocabulary, shards, keep_briefly)).select("lengths", "tokens")
-        # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
-        top = reliable_above + 2
-        crowds = Crowds.find(blocks, lambda block: _ngrams(block, order)[:-1], tokens, shards, top)
-        sharding = Sharding.of(shards, crowds.home)
-        ngrams = write_and_read(_counts(blocks, order, sharding), root / "ngrams")
-
-    with steps(spark):
-        crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
-        write_and_read(crowds.as_table(spark), root / "crowds")
-        write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
+    with steps(spark) as keep_briefly:
+        words = keep_briefly(_word_blocks(docs))
+        tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
+        shards = max(tokens // per_shard + 1, spark.sparkContext.defaultParallelism)
+        vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
+        blocks = keep(_numbered(words, vocabulary, shards, keep_briefly))
+
+    # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
+    top, texts = reliable_above + 2, blocks.select("lengths", "tokens")
+    crowds = Crowds.find(texts, lambda block: _ngrams(block, order)[:-1], tokens, shards, top)
+    sharding = Sharding.of(shards, crowds.home)
+    ngrams = write_and_read(_counts(texts, order, sharding), root / "ngrams")
+    crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
+    write_and_read(crowds.as_table(spark), root / "crowds")
+    write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
     model = KatzModel(root.path, shards, discounts, tokens, distinct_words)
     (root / "model.json").write_text(json.dumps(vars(model)))
-    return model
+    return model, blocks
 
 
 def good_turing_discounts(tally: list[int]) -> list[float]:

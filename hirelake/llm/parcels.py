@@ -221,12 +221,15 @@ class Sharding:
 
     def _dealt(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
         """Where the distinct keys of each range of shards are, in rising order, and each key's place among them."""
-        strides = range(0, keys.shape[1], _STRIDE)
-        owner = np.concatenate([self.home(keys[:, at : at + _STRIDE]) % self.shards // self.span for at in strides])
+        owner = np.concatenate([self._owners(keys[:, at : at + _STRIDE]) for at in range(0, keys.shape[1], _STRIDE)])
         firsts, place = _distinct([owner, *keys])
         shares = np.split(firsts, np.flatnonzero(np.diff(owner.take(firsts))) + 1)
         return {int(owner[own[0]]): own for own in shares}, place
 
+    def _owners(self, keys: np.ndarray) -> np.ndarray:
+        """The upper half of a hash, as a fraction of the number of shards, names a shard without a division."""
+        return ((self.home(keys).view(np.uint64) >> 32) * self.shards >> 32) // self.span
+
 
 def _lane(lanes: int) -> Column:
     return F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
@@ -258,16 +261,18 @@ def _distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """
     positions = np.arange(len(keys[0]), dtype=np.uint64)
     bits, order = len(positions).bit_length(), None
-    digits = list(_digits(keys, 64 - bits))
-    for digit in digits:
+    *lower, highest = _digits(keys, 64 - bits)
+    differs = np.zeros(len(positions), bool)
+    for digit in (*lower, highest):
         tagged = digit.copy() if order is None else digit.take(order)
         tagged <<= bits
         tagged |= positions
         tagged.sort()
+        if digit is highest:
+            differs[1:] = (tagged[1:] ^ tagged[:-1]) >= (1 << bits)
         tagged &= (1 << bits) - 1
         order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
-    differs = np.zeros(len(order), bool)
-    for digit in digits:
+    for digit in lower:
         ordered = digit.take(order)
         differs[1:] |= ordered[1:] != ordered[:-1]
     place = np.empty_like(order)

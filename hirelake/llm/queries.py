@@ -15,7 +15,7 @@ from hirelake.llm.decontamination import contamination
 from hirelake.llm.documents import in_fold, lower_ascii, whole_text
 from hirelake.llm.embedding_dedup import embedding_groups
 from hirelake.llm.exact_dedup import exact_duplicates
-from hirelake.llm.katz import fit_katz
+from hirelake.llm.katz import fit_and_score
 from hirelake.llm.language import fit_language
 from hirelake.llm.line_dedup import drop_template_lines
 from hirelake.llm.simhash import simhash_groups
@@ -95,9 +95,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a Katz model of all but one seventh of them."""
     docs, held_out = read(spark, folder), in_fold(7, 2)
-    model = fit_katz(docs.where(~held_out))
+    model, scores = fit_and_score(docs.where(~held_out), docs.where(held_out))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return model.scores(docs).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from hirelake.llm import parcels, queries
-from hirelake.llm.katz import KatzModel, fit_katz, good_turing_discounts
+from hirelake.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts
 from hirelake.llm.parcels import Sharding
 from hirelake.llm.runtime import prepare, steps
 from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, lower_words, odd_documents, prose
@@ -84,8 +84,9 @@ def test_a_phrase_in_a_third_of_all_places_crowds_no_shard_and_changes_no_score(
     plain = PlainKatz(training, order)
     assert [score for _, score in scores] == pytest.approx(list(map(plain.score, tested)), rel=1e-9)
     for table in ("ngrams", "contexts"):
-        shards = values(spark.read.parquet(str(tmp_path / table)), "keys")
-        assert max(parcels.unpack(keys).shape[1] for keys in shards) < 2 * 300
+        sizes = [parcels.unpack(keys).shape[1] for keys in values(spark.read.parquet(str(tmp_path / table)), "keys")]
+        # A token has a context of every length, so even an average shard of these can exceed the tokens per shard.
+        assert max(sizes) < 2 * max(300, np.mean(sizes))
 
 
 def test_a_corpus_is_scored_by_all_but_its_held_out_documents(spark):
@@ -116,6 +117,13 @@ def test_odd_rows_are_each_counted_and_scored(spark):
     assert Counter(doc_id for _, doc_id in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
 
 
+def test_odd_training_rows_are_scored_from_the_blocks_that_were_counted(spark):
+    plain = PlainKatz([text for _, text in ODD_ROWS], 3)
+    found = values(fit_and_score(odd_documents(spark), documents(spark, []))[1], "score", "doc_id")
+    assert [score for score, _ in found] == pytest.approx(sorted(plain.score(text) for _, text in ODD_ROWS), rel=1e-7)
+    assert Counter(doc_id for _, doc_id in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+
+
 @pytest.mark.parametrize("sharding", [Sharding.of(2), Sharding.of(11, fan_out=3)], ids=["lanes", "relays"])
 def test_sums_and_lookups_are_exact_through_several_lanes_and_levels_of_relays(spark, sharding):
     def keys_of(block):
