@@ -8,6 +8,7 @@ and its figures are in a small table that every task gets.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ CROWDS = "hash bigint, count double, total double"
 MAX_CROWDS = 1 << 17
 
 _CROWDS_PER_SHARD = 4
+_MAX_SLOT_BITS = 19
 
 
 class Runs(NamedTuple):
@@ -85,13 +87,16 @@ class Crowds:
         """The hash of each n-gram's shortest ending that is not crowded, or else of the whole n-gram."""
         mixed, pending = key_hashes(ngrams[:1]), np.arange(ngrams.shape[1])
         for part in ngrams[1:]:
-            pending = pending.compress(self.hashes.get_indexer(mixed.take(pending)) >= 0)
+            pending = pending.compress(self._is_crowded(mixed.take(pending)))
             mixed[pending] = key_hashes([part.take(pending)], mixed.take(pending))
         return mixed
 
     def places(self, endings: np.ndarray) -> np.ndarray:
         """Where each of some endings of one length is in this table, or -1."""
-        return self.hashes.get_indexer(np.broadcast_to(key_hashes(endings), endings.shape[1]))
+        hashes, places = np.broadcast_to(key_hashes(endings), endings.shape[1]), np.full(endings.shape[1], -1)
+        crowded = np.flatnonzero(self._is_crowded(hashes))
+        places[crowded] = self.hashes.get_indexer(hashes[crowded])
+        return places
 
     def runs(self, ngrams: np.ndarray, counts: np.ndarray) -> Iterator[Runs]:
         """The endings of a shard's sorted n-grams, from single words to the n-grams themselves."""
@@ -110,4 +115,22 @@ class Crowds:
             yield runs
             if length < len(ngrams) - 1:
                 ends_in_crowd = runs.per_ngram(crowd >= 0, len(counts))
-        yield Runs(np.arange(len(counts)), counts, counts, np.full(len(counts), -1))
+        yield Runs(np.arange(len(counts)), counts, counts, np.broadcast_to(-1, len(counts)))
+
+    def _is_crowded(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes & (len(self._layers[0]) - 1)
+        return reduce(np.logical_or, (layer.take(slots) == hashes for layer in self._layers))
+
+    @cached_property
+    def _layers(self) -> list[np.ndarray]:
+        """Each hash in the slot that its lowest bits name, in as many layers as those that share a slot need.
+
+        A free slot holds a number with other lowest bits, which no hash that leads there can equal.
+        """
+        size, rest, layers = 1 << min(len(self.hashes).bit_length() + 5, _MAX_SLOT_BITS), self.hashes.to_numpy(), []
+        while len(rest) or not layers:
+            layer, slots = ~np.arange(size), rest & (size - 1)
+            layer[slots] = rest
+            layers.append(layer)
+            rest = rest[layer[slots] != rest]
+        return layers

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import hashed_words, lists_of, offsets_of, text_slices, words_of
 from hirelake.llm.documents import whole_text
 from hirelake.llm.endings import CROWDS, Crowds
-from hirelake.llm.parcels import TABLE, Sharding, map_blocks, pack, padded, tasks_for, unpack
+from hirelake.llm.parcels import TABLE, Sharding, columns, map_blocks, pack, padded, tasks_for, unpack
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
@@ -144,7 +144,7 @@ class KatzModel:
         settled = np.divide(kept, np.roll(counts[order - 2], 1), out=np.ones_like(kept), where=~waits)
 
         at = np.flatnonzero(waits)
-        own = counts.take(at, 1)
+        own = columns(counts, at)
         reached = padded(own[1:], order) == 0
         wanted = reached[1:] & (is_first[at] | (counts[:-1].take(at - 1, 1) > 0))
         contexts = [_contexts(ngrams, length, at[chosen]) for length, chosen in enumerate([[0], *wanted])]
@@ -288,7 +288,7 @@ def _numbered(blocks: DataFrame, vocabulary: DataFrame, shards: int, keep: Mater
 
     def renumber(block: dict) -> list[dict]:
         numbers = sharding.answers(unpack(block["hashes"]), block["replies"])[0].astype(np.int64)
-        return [block | {"tokens": pack(numbers[unpack(block["tokens"])])}]
+        return [block | {"tokens": pack(columns(numbers, unpack(block["tokens"])))}]
 
     hashes = blocks.select("block", "hashes")
     replies = sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
@@ -302,7 +302,9 @@ def _with_replies(blocks: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _ngrams(block: dict, order: int) -> np.ndarray:
     """The n-gram that ends in each token, its last word first. Begin marks stand before a text's first word."""
-    ngrams, starts = padded(unpack(block["tokens"]), order), offsets_of(block["lengths"])[:-1]
+    (tokens,), starts = unpack(block["tokens"]), offsets_of(block["lengths"])[:-1]
+    ngrams = np.empty((order, len(tokens)), np.int64)
+    ngrams[0] = tokens
     for back in range(1, order):
         ngrams[back, 1:] = ngrams[back - 1, :-1]
         ngrams[back, starts] = _BEGIN
@@ -311,7 +313,7 @@ def _ngrams(block: dict, order: int) -> np.ndarray:
 
 def _contexts(ngrams: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
     """So many words before the last of some n-grams. Zeros fill up the keys, as no seen context has an unknown word."""
-    return padded(ngrams[1 : 1 + length].take(chosen, 1), max(len(ngrams) - 1, 1))
+    return padded(columns(ngrams[1 : 1 + length], chosen), max(len(ngrams) - 1, 1))
 
 
 def _as_rows(table: DataFrame) -> DataFrame:
@@ -346,7 +348,7 @@ def _tallied(
         for length, (starts, sums, _, crowd) in enumerate(crowds.runs(keys, counts), 1):
             apart, whole = np.flatnonzero(crowd >= 0), np.flatnonzero(crowd < 0)
             yield {"length": length, "crowd": crowd[apart], "count": np.zeros_like(apart), "amount": sums[apart]}
-            context = crowds.places(keys[1:length].take(starts[whole], 1))
+            context = crowds.places(columns(keys[1:length], starts[whole]))
             amounts = np.bincount((context + 1) * (top + 1) + np.minimum(sums[whole], top).astype(np.int64))
             row, count = np.divmod(np.flatnonzero(amounts), top + 1)
             yield {"length": length, "crowd": row - 1, "count": count, "amount": amounts[amounts > 0].astype(float)}
@@ -383,9 +385,9 @@ def _weights(
         for length, runs in enumerate(crowds.runs(keys, counts)):
             kept, share = _discounted(runs.in_all, discounts[length]), runs.here / runs.in_all
             contexts.append(_contexts(keys, length, runs.starts))
-            figures.append(np.stack([runs.here, runs.in_all - kept, share * shorter.take(runs.starts)]))
+            figures.append([runs.here, runs.in_all - kept, share * columns(shorter, runs.starts)])
             shorter = runs.per_ngram(kept, len(counts))
-        return np.hstack(contexts), np.hstack(figures)
+        return np.hstack(contexts), np.block([list(row) for row in zip(*figures)])
 
     def normalised(_shard: int, contexts: np.ndarray, sums: np.ndarray) -> np.ndarray:
         (followers, freed, covered), lengths = sums, np.count_nonzero(contexts, axis=0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirelake.llm.arrays import scrambled
+from hirelake.llm.arrays import offsets_of, scrambled
 from hirelake.sources.scratch import Materialise
 
 TABLE = "shard bigint, keys binary, values binary"
@@ -41,8 +41,8 @@ _SHAPE = struct.Struct("<BI")
 # Zero hashes to zero, so without a seed a key would not differ from the same one after a leading zero.
 _SEED = 1 << 62
 
-# Keys are hashed so many at a time, which keeps the steps in the processor's cache.
-_STRIDE = 1 << 15
+# Keys are hashed and cut into digits so many at a time, which keeps the steps in the processor's cache.
+_STRIDE = 30_000
 
 
 def pack(matrix: np.ndarray) -> bytes:
@@ -50,17 +50,12 @@ def pack(matrix: np.ndarray) -> bytes:
     cells = np.ascontiguousarray(matrix).view(np.uint64)
     used = np.bitwise_or.reduce(cells, axis=1).view(np.uint8).reshape(-1, 8) != 0
     by_place = cells.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)[used]
-    return _SHAPE.pack(*matrix.shape) + np.packbits(used).tobytes() + zstandard.compress(by_place.tobytes(), 1)
+    return _SHAPE.pack(*matrix.shape) + np.packbits(used).tobytes() + zstandard.compress(by_place.ravel(), 1)
 
 
 def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The matrix that was packed."""
-    rows, columns = _SHAPE.unpack_from(packed)
-    used = np.unpackbits(np.frombuffer(packed, np.uint8, rows, _SHAPE.size)).reshape(rows, 8).view(bool)
-    by_place = np.frombuffer(zstandard.decompress(packed[_SHAPE.size + rows :]), np.uint8)
-    cells = np.zeros((rows, columns, 8), np.uint8)
-    cells.transpose(0, 2, 1)[used] = by_place.reshape(np.count_nonzero(used), columns)
-    return cells.view(dtype)[:, :, 0]
+    return _joined([packed], dtype)
 
 
 def key_hashes(keys: Iterable[np.ndarray], so_far: np.ndarray | int = _SEED) -> np.ndarray:
@@ -73,6 +68,11 @@ def padded(matrix: np.ndarray, rows: int) -> np.ndarray:
     return matrix if len(matrix) == rows else np.pad(matrix, ((0, rows - len(matrix)), (0, 0)))
 
 
+def columns(matrix: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The entries at some places that are known to exist, which spares testing each of them."""
+    return matrix.take(places, -1, out, "clip")
+
+
 def tasks_for(blocks: int) -> int:
     """Into how many partitions to deal so many blocks, so that a task's share does not grow with the corpus."""
     return blocks // 2 + 1
@@ -125,12 +125,12 @@ class Sharding:
             receivers, place = self._dealt(keys)
             sums = np.split(_sums(place, values), np.cumsum([len(own) for own in receivers.values()]), axis=1)
             for (shard, own), own_sums in zip(receivers.items(), sums):
-                yield {"shard": shard, "keys": pack(keys.take(own, 1)), "values": pack(own_sums)}
+                yield {"shard": shard, "keys": pack(columns(keys, own)), "values": pack(own_sums)}
 
         def receive(parcels: pa.Table) -> pa.Table:
             shard, (keys, values) = parcels["shard"][0].as_py(), _entries(parcels.to_pydict())
             firsts, place = _distinct(keys)
-            keys, values = keys.take(firsts, 1), _sums(place, values)
+            keys, values = columns(keys, firsts), _sums(place, values)
             return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, keys, values))]})
 
         parcels = map_blocks(blocks, send, TABLE)
@@ -156,7 +156,7 @@ class Sharding:
         def ask(block: dict) -> Iterator[dict]:
             keys = keys_of(block)
             for shard, own in self._dealt(keys)[0].items():
-                yield {"shard": shard, "block": block["block"], "keys": pack(keys.take(own, 1))}
+                yield {"shard": shard, "block": block["block"], "keys": pack(columns(keys, own))}
 
         requests, count = map_blocks(blocks, ask, _REQUESTS), blocks.count()
         blocks_per_shard = count / self.shards
@@ -170,7 +170,7 @@ class Sharding:
     def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """The values for the same keys that a block looked up, in their order. An unknown key has zeros."""
         place = self._dealt(keys)[1]
-        return _joined(replies, np.float64).take(place, 1)
+        return columns(_joined(replies, np.float64), place)
 
     def _replied(
         self, requests: DataFrame, lanes: int, table: DataFrame, width: int, derive: Derive | None
@@ -178,16 +178,17 @@ class Sharding:
         """When many blocks ask a small table, they queue in several lanes, each with its own copy of the shard."""
 
         def reply(queue: pa.Table, stored: pa.Table) -> pa.Table:
-            asked = [unpack(keys) for keys in queue["keys"].to_pylist()]
-            keys = np.hstack(asked + [unpack(keys) for keys in stored["keys"].to_pylist()])
+            asked = queue["keys"].to_pylist()
+            keys = _joined(asked + stored["keys"].to_pylist())
             firsts, place = _distinct(keys)
-            places = np.split(place, np.cumsum([part.shape[1] for part in asked], dtype=np.int64))
+            places = np.split(place, _bounds(asked)[1:])
             values = np.zeros((width, len(firsts)))
             if len(stored):
-                values[:, places[-1]] = _joined(stored["values"].to_pylist(), np.float64)
+                for row, known in zip(values, _joined(stored["values"].to_pylist(), np.float64)):
+                    row[places[-1]] = known
             if derive:
-                values = derive(keys.take(firsts, 1), values)
-            packed = pa.array([pack(values.take(wanted, 1)) for wanted in places[:-1]], pa.binary())
+                values = derive(columns(keys, firsts), values)
+            packed = pa.array([pack(columns(values, wanted)) for wanted in places[:-1]], pa.binary())
             return queue.select(["shard", "block"]).append_column("values", packed)
 
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
@@ -207,7 +208,7 @@ class Sharding:
 
         def hand_back(relay: dict) -> Iterator[dict]:
             values = self._narrowed().answers(keys_of(relay), relay["replies"])
-            ends = np.cumsum([unpack(keys).shape[1] for keys in relay["keys"]])
+            ends = _bounds(relay["keys"])[1:]
             for asker, own in zip(relay["asker"], np.split(values, ends, axis=1)):
                 yield {"shard": relay["shard"], "block": asker, "values": pack(own)}
 
@@ -221,7 +222,9 @@ class Sharding:
 
     def _dealt(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
         """Where the distinct keys of each range of shards are, in rising order, and each key's place among them."""
-        owner = np.concatenate([self._owners(keys[:, at : at + _STRIDE]) for at in range(0, keys.shape[1], _STRIDE)])
+        owner = np.empty(keys.shape[1], np.uint64)
+        for at in _strides(len(owner)):
+            owner[at] = self._owners(keys[:, at])
         firsts, place = _distinct([owner, *keys])
         shares = np.split(firsts, np.flatnonzero(np.diff(owner.take(firsts))) + 1)
         return {int(owner[own[0]]): own for own in shares}, place
@@ -246,51 +249,72 @@ def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
     return _joined(parcels["keys"]), _joined(parcels["values"], np.float64)
 
 
+def _bounds(parcels: list[bytes]) -> np.ndarray:
+    """Where the columns of each parcel start when they lie side by side, and where the last ones end."""
+    return offsets_of([_SHAPE.unpack_from(parcel)[1] for parcel in parcels])
+
+
 def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
-    return np.hstack([unpack(parcel, dtype) for parcel in parcels])
+    """The matrices of some parcels side by side, each unpacked straight into its place."""
+    rows, bounds = _SHAPE.unpack_from(parcels[0])[0], _bounds(parcels)
+    cells = np.zeros((rows, bounds[-1], 8), np.uint8)
+    for parcel, start, end in zip(parcels, bounds, bounds[1:]):
+        used = np.unpackbits(np.frombuffer(parcel, np.uint8, rows, _SHAPE.size)).reshape(rows, 8).view(bool)
+        by_place = np.frombuffer(zstandard.decompress(memoryview(parcel)[_SHAPE.size + rows :]), np.uint8)
+        cells[:, start:end].transpose(0, 2, 1)[used] = by_place.reshape(np.count_nonzero(used), end - start)
+    return cells.view(dtype)[:, :, 0]
 
 
 def _sums(place: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(place, row) for row in values])
 
 
+def _strides(keys: int) -> Iterator[slice]:
+    return (slice(at, at + _STRIDE) for at in range(0, keys, _STRIDE))
+
+
 def _distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first occurs, in the order of the keys, and the place of each key among these.
 
-    This is a radix sort whose digits leave room for a position, so that a plain sort of numbers does each round.
+    This is a radix sort whose digits leave room for a position, so that a plain sort of numbers does each step.
+    Following the positions back through the steps then gives every digit in the final order.
     """
     positions = np.arange(len(keys[0]), dtype=np.uint64)
-    bits, order = len(positions).bit_length(), None
-    *lower, highest = _digits(keys, 64 - bits)
-    differs = np.zeros(len(positions), bool)
-    for digit in (*lower, highest):
-        tagged = digit.copy() if order is None else digit.take(order)
+    bits, order = len(positions).bit_length(), np.empty(len(positions), np.int64)
+    digits, mask = list(_digits(keys, 64 - bits)), (1 << bits) - 1
+    for step in range(len(digits)):
+        tagged = digits[step]
         tagged <<= bits
         tagged |= positions
         tagged.sort()
-        if digit is highest:
-            differs[1:] = (tagged[1:] ^ tagged[:-1]) >= (1 << bits)
-        tagged &= (1 << bits) - 1
-        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
-    for digit in lower:
-        ordered = digit.take(order)
-        differs[1:] |= ordered[1:] != ordered[:-1]
-    place = np.empty_like(order)
-    place[order] = np.cumsum(differs)
+        np.bitwise_and(tagged.view(np.int64), mask, out=order)
+        digits[step + 1 :] = [columns(higher, order) for higher in digits[step + 1 :]]
+
+    tagged >>= bits
+    differs = np.concatenate([[False], tagged[1:] != tagged[:-1]])
+    for lower in reversed(digits[:-1]):
+        columns(lower, order, out=tagged)
+        np.bitwise_and(tagged.view(np.int64), mask, out=order)
+        tagged >>= bits
+        differs[1:] |= tagged[1:] != tagged[:-1]
+
+    # Fresh memory costs more than these steps do, so the spent arrays are filled again.
+    place, ranks = positions.view(np.int64), tagged.view(np.int64)
+    place[:] = differs
+    place[order] = np.cumsum(place, out=ranks)
     differs[0] = True
     return order.compress(differs), place
 
 
 def _digits(keys: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
     """The bits in use of all parts as digits of ``width`` bits, the lowest first. A digit may have more bits on top."""
-    digit, filled = np.zeros(len(keys[0]), np.uint64), 0
-    for part in reversed(keys):
-        rest = part.view(np.uint64)
-        bits = int(rest.max()).bit_length()
-        digit |= rest << filled
-        while filled + bits > width:
-            yield digit
-            rest, bits, filled = rest >> (width - filled), bits - (width - filled), 0
-            digit = rest
-        filled += bits
-    yield digit
+    parts = [part.view(np.uint64) for part in reversed(keys)]
+    bounds = offsets_of([int(part.max()).bit_length() for part in parts]).tolist()
+    for low in range(0, max(bounds[-1], 1), width):
+        spans = zip(parts, bounds, bounds[1:])
+        inside = [(part, start - low) for part, start, end in spans if start < low + width and end > low]
+        digit = np.zeros(len(parts[0]), np.uint64)
+        for at in _strides(len(digit)):
+            for part, shift in inside:
+                digit[at] |= part[at] << shift if shift >= 0 else part[at] >> -shift
+        yield digit

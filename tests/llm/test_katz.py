@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from xxhash import xxh64_intdigest
 
 from hirelake.llm import parcels, queries
+from hirelake.llm.endings import Crowds
 from hirelake.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts
 from hirelake.llm.parcels import Sharding
 from hirelake.llm.runtime import prepare, steps
@@ -155,3 +157,24 @@ def test_parcels_keep_every_bit():
     assert np.array_equal(parcels.unpack(parcels.pack(numbers / 7), np.float64), numbers / 7)
     for plain in (np.zeros((2, 5), np.int64), numbers[:0], numbers & 0xFF00FF):
         assert np.array_equal(parcels.unpack(parcels.pack(plain)), plain)
+
+
+@pytest.mark.parametrize("size", [1, 2, 70_000])
+@pytest.mark.parametrize("widths", [[0], [3], [64], [23, 0, 24], [22, 22, 22], [47, 47], [64, 1, 64, 64]], ids=str)
+def test_keys_of_any_width_are_answered_by_their_rank_among_the_distinct_ones(widths, size):
+    random = np.random.default_rng(size)
+    # Parts that differ in a single bit expose any bit that is lost between two digits of the sort.
+    choices = [np.array([0, *(1 << bit for bit in range(width))], np.uint64) for width in widths]
+    keys = np.stack([random.choice(own, size) for own in choices])
+    distinct, ranks = np.unique(keys, axis=1, return_inverse=True)
+    replies = [parcels.pack(part[None]) for part in np.array_split(np.arange(distinct.shape[1], dtype=float), 3)]
+    assert np.array_equal(Sharding.of(1).answers(keys.view(np.int64), replies)[0], ranks)
+
+
+@pytest.mark.parametrize("crowded", [0, 1, 100_000])
+def test_exactly_the_crowded_endings_are_found_however_many_share_a_slot(crowded):
+    words = np.arange(200_000)
+    crowds = Crowds(pd.Index(parcels.key_hashes([words[:crowded]])), np.zeros(crowded), np.zeros(crowded))
+    assert np.array_equal(crowds.places(words[None]), np.where(words < crowded, words, -1))
+    homes = np.where(words < crowded, parcels.key_hashes([words, words + 1]), parcels.key_hashes([words]))
+    assert np.array_equal(crowds.home(np.stack([words, words + 1])), homes)
