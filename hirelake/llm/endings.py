@@ -117,6 +117,21 @@ class Crowds:
                 ends_in_crowd = runs.per_ngram(crowd >= 0, len(counts))
         yield Runs(np.arange(len(counts)), counts, counts, np.broadcast_to(-1, len(counts)))
 
+    def sightings(self, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each ending of a shard's sorted n-grams was seen, one row per length.
+
+        No shard knows this of a crowded ending, so a negative number names its place in this table instead.
+        """
+        runs = self.runs(ngrams, counts[0])
+        return np.stack([own.per_ngram(np.where(own.crowd < 0, own.here, ~own.crowd), counts.size) for own in runs])
+
+    def filled_in(self, sightings: np.ndarray) -> np.ndarray:
+        """Overwrite the negative numbers among some ``sightings`` with the counts of their crowds."""
+        for row in sightings[:-1]:
+            crowded = np.flatnonzero(row < 0)
+            row[crowded] = self.counts.take(~row.take(crowded).astype(np.int64))
+        return sightings
+
     def _is_crowded(self, hashes: np.ndarray) -> np.ndarray:
         slots = hashes & (len(self._layers[0]) - 1)
         return reduce(np.logical_or, (layer.take(slots) == hashes for layer in self._layers))

@@ -17,7 +17,7 @@ told apart by a 64-bit hash and then numbered, frequent ones first, which keeps
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,7 @@ class KatzModel:
         spark, turn, parts = prepare(docs.sparkSession), F.pmod(F.xxhash64("doc_id"), F.lit(passes)), []
         for number in range(passes):
             with steps(spark) as keep:
-                parts.append(self._scored(self._blocks(docs.where(turn == number), keep)))
+                parts.append(self._scored(self._looked_up(docs.where(turn == number), keep)))
         return reduce(DataFrame.union, parts)
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
@@ -97,23 +97,30 @@ class KatzModel:
         weights = contexts.select(words, F.col("values")[1].alias("backoff"))
         return _as_rows(self._table(spark, "ngrams")).groupBy(words).agg(count).join(weights, "words", "left")
 
-    def _blocks(self, docs: DataFrame, keep: Materialise) -> DataFrame:
-        vocabulary = self._table(docs.sparkSession, "vocabulary")
-        with steps(docs.sparkSession) as keep_briefly:
-            return keep(_numbered(keep_briefly(_word_blocks(docs)), vocabulary, self.shards, keep_briefly))
-
-    def _scored(self, blocks: DataFrame) -> DataFrame:
-        """One round of lookups gives all counts, and a second, smaller one the weights that these call for."""
-        spark, order = blocks.sparkSession, len(self.discounts)
-        crowds = Crowds.from_table(self._table(spark, "crowds", CROWDS))
+    def _looked_up(self, docs: DataFrame, keep: Materialise) -> DataFrame:
+        """The documents as ``_COUNTED`` blocks. One round of lookups gives the counts of all orders."""
+        spark, crowds = docs.sparkSession, self._crowds(docs.sparkSession)
+        vocabulary, ngrams = self._table(spark, "vocabulary"), self._table(spark, "ngrams")
+        sharding, keys_of = Sharding.of(self.shards, crowds.home), partial(_ngrams, order=len(self.discounts))
+        with steps(spark) as keep_blocks:
+            with steps(spark) as keep_words:
+                blocks = keep_blocks(_numbered(keep_words(_word_blocks(docs)), vocabulary, self.shards, keep_words))
+            replies = sharding.look_up(blocks, keys_of, ngrams, 1, keep_blocks, crowds.sightings)
+            return keep(self._with_counts(blocks, replies, crowds))
+
+    def _with_counts(self, blocks: DataFrame, replies: DataFrame, crowds: Crowds) -> DataFrame:
         sharding = Sharding.of(self.shards, crowds.home)
 
-        def of_all_endings(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-            return np.stack([runs.per_ngram(runs.in_all, counts.size) for runs in crowds.runs(ngrams, counts[0])])
+        def counted(block: dict) -> list[dict]:
+            ngrams = _ngrams(block, len(self.discounts))
+            return [self._counted(block, ngrams, crowds.filled_in(sharding.answers(ngrams, block["replies"])))]
+
+        return map_blocks(_with_replies(blocks, replies), counted, _COUNTED)
 
-        def with_counts(block: dict) -> list[dict]:
-            ngrams = _ngrams(block, order)
-            return [self._counted(block, ngrams, sharding.answers(ngrams, block["replies"]))]
+    def _scored(self, counted: DataFrame) -> DataFrame:
+        """A second, smaller round of lookups gives the weights that the counts call for."""
+        spark, asking = counted.sparkSession, counted.select("block", "contexts")
+        sharding, contexts = Sharding.of(self.shards, self._crowds(spark).home), self._table(spark, "contexts")
 
         def with_weights(block: dict) -> list[dict]:
             weights = sharding.answers(unpack(block["contexts"]), block["replies"])
@@ -121,11 +128,7 @@ class KatzModel:
             rest = np.add.reduceat(np.log10(probability), offsets_of(block["waiting"])[:-1])
             return [block | {"score": rest + block["score"]}]
 
-        ngrams, contexts = self._table(spark, "ngrams"), self._table(spark, "contexts")
         with steps(spark) as keep:
-            counts = sharding.look_up(blocks, lambda block: _ngrams(block, order), ngrams, 1, keep, of_all_endings)
-            counted = keep(map_blocks(_with_replies(blocks, counts), with_counts, _COUNTED))
-            asking = counted.select("block", "contexts")
             weights = sharding.look_up(asking, lambda block: unpack(block["contexts"]), contexts, 2, keep)
             scored = map_blocks(_with_replies(counted, weights), with_weights, _SCORES)
             return materialise(scored.select(F.inline(F.arrays_zip(*scored.columns))))
@@ -172,6 +175,9 @@ class KatzModel:
         seen = _discounted(counts[-1], self.discounts[len(counts) - 1]) / np.maximum(total, 1)
         return np.where(counts[-1] > 0, seen, np.where(total > 0, backoff, 1) * shorter)
 
+    def _crowds(self, spark: SparkSession) -> Crowds:
+        return Crowds.from_table(self._table(spark, "crowds", CROWDS))
+
     def _table(self, spark: SparkSession, name: str, schema: str = TABLE) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
@@ -188,45 +194,64 @@ def fit_katz(
     Counts above ``reliable_above`` are not discounted. A repeated row counts each time, and a null text is empty.
     The tables get one shard per ``tokens_per_shard`` training tokens, which bounds what a task holds.
     """
-    with steps(prepare(docs.sparkSession)) as keep:
-        return _fitted(docs, folder, order, reliable_above, tokens_per_shard, keep)[0]
+    return _fitted(docs, folder, order, reliable_above, tokens_per_shard)[0]
 
 
 def fit_and_score(
-    training: DataFrame, others: DataFrame, folder: PathArgument | None = None, order: int = ORDER, passes: int = PASSES
+    training: DataFrame, others: DataFrame, folder: PathArgument | None = None, order: int = ORDER
 ) -> tuple[KatzModel, DataFrame]:
-    """``fit_katz`` on the ``training`` rows, and the ``scores`` of these and the ``others``. Each text is read once."""
+    """``fit_katz`` on the ``training`` rows, and the ``scores`` of these and the ``others``.
+
+    Each text is read once, and the exchange that counts the training text also tells each of its tokens its counts.
+    The others are looked up in one pass. Where they are the larger part, ``scores`` needs less scratch space.
+    """
     with steps(prepare(training.sparkSession)) as keep:
-        model, blocks = _fitted(training, folder, order, RELIABLE_ABOVE, TOKENS_PER_SHARD, keep)
-        blocks = blocks.unionByName(model._blocks(others, keep).withColumn("block", -1 - F.col("block")))
-        turn = F.pmod(F.xxhash64("block"), F.lit(passes))
-        return model, reduce(DataFrame.union, [model._scored(blocks.where(turn == number)) for number in range(passes)])
+        model, counted = _fitted(training, folder, order, RELIABLE_ABOVE, TOKENS_PER_SHARD, keep)
+        looked_up = model._looked_up(others, keep).withColumn("block", -1 - F.col("block"))
+        return model, model._scored(counted.unionByName(looked_up))
 
 
 def _fitted(
-    docs: DataFrame, folder: PathArgument | None, order: int, reliable_above: int, per_shard: int, keep: Materialise
-) -> tuple[KatzModel, DataFrame]:
-    """The stored model, and the numbered blocks of its training text."""
-    spark = docs.sparkSession
+    docs: DataFrame,
+    folder: PathArgument | None,
+    order: int,
+    reliable_above: int,
+    per_shard: int,
+    keep: Materialise | None = None,
+) -> tuple[KatzModel, DataFrame | None]:
+    """The stored model and, given a way to ``keep`` them, the ``_COUNTED`` blocks of its training text."""
+    spark = prepare(docs.sparkSession)
     root = work_folder(spark, "katz") if folder is None else Location.of(spark, folder)
-    with steps(spark) as keep_briefly:
-        words = keep_briefly(_word_blocks(docs))
-        tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
-        shards = max(tokens // per_shard + 1, spark.sparkContext.defaultParallelism)
-        vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
-        blocks = keep(_numbered(words, vocabulary, shards, keep_briefly))
-
-    # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
-    top, texts = reliable_above + 2, blocks.select("lengths", "tokens")
-    crowds = Crowds.find(texts, lambda block: _ngrams(block, order)[:-1], tokens, shards, top)
-    sharding = Sharding.of(shards, crowds.home)
-    ngrams = write_and_read(_counts(texts, order, sharding), root / "ngrams")
-    crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
-    write_and_read(crowds.as_table(spark), root / "crowds")
-    write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
-    model = KatzModel(root.path, shards, discounts, tokens, distinct_words)
+
+    def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        return _ngrams(block, order), np.ones((1, sum(block["lengths"])))
+
+    with steps(spark) as keep_blocks:
+        with steps(spark) as keep_words:
+            words = keep_words(_word_blocks(docs))
+            tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
+            shards = max(tokens // per_shard + 1, spark.sparkContext.defaultParallelism)
+            vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
+            blocks = keep_blocks(_numbered(words, vocabulary, shards, keep_words))
+
+        # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
+        top, texts = reliable_above + 2, blocks.select("block", "lengths", "tokens")
+        crowds = Crowds.find(texts, lambda block: _ngrams(block, order)[:-1], tokens, shards, top)
+        sharding = Sharding.of(shards, crowds.home)
+        if keep:
+            summed, replies = sharding.sum_and_reply(texts, entries, 1, keep_blocks, crowds.sightings)
+        else:
+            summed, replies = sharding.sum_by_key(texts, entries), None
+        ngrams = write_and_read(summed, root / "ngrams")
+        crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
+        model = KatzModel(root.path, shards, discounts, tokens, distinct_words)
+        counted = keep(model._with_counts(blocks, replies, crowds)) if keep else None
+
+    with steps(spark):
+        write_and_read(crowds.as_table(spark), root / "crowds")
+        write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
     (root / "model.json").write_text(json.dumps(vars(model)))
-    return model, blocks
+    return model, counted
 
 
 def good_turing_discounts(tally: list[int]) -> list[float]:
@@ -327,13 +352,6 @@ def _as_rows(table: DataFrame) -> DataFrame:
     return table.mapInArrow(entries, "keys array<bigint>, values array<double>")
 
 
-def _counts(blocks: DataFrame, order: int, sharding: Sharding) -> DataFrame:
-    def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
-        return _ngrams(block, order), np.ones((1, sum(block["lengths"])))
-
-    return sharding.sum_by_key(blocks, entries)
-
-
 def _tallied(
     ngrams: DataFrame, crowds: Crowds, order: int, top: int, tokens: int
 ) -> tuple[Crowds, list[list[float]], int, float]:

@@ -30,6 +30,7 @@ from hirelake.sources.scratch import Materialise
 TABLE = "shard bigint, keys binary, values binary"
 _REQUESTS = "shard bigint, block bigint, keys binary"
 _REPLIES = "shard bigint, block bigint, values binary"
+_ANSWERED = f"{TABLE}, senders array<bigint>, replies array<binary>"
 
 FAN_OUT = 1_024
 
@@ -120,25 +121,48 @@ class Sharding:
     ) -> DataFrame:
         """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
 
-        def send(block: dict) -> Iterator[dict]:
-            keys, values = entries_of(block)
-            receivers, place = self._dealt(keys)
-            sums = np.split(_sums(place, values), np.cumsum([len(own) for own in receivers.values()]), axis=1)
-            for (shard, own), own_sums in zip(receivers.items(), sums):
-                yield {"shard": shard, "keys": pack(columns(keys, own)), "values": pack(own_sums)}
-
         def receive(parcels: pa.Table) -> pa.Table:
-            shard, (keys, values) = parcels["shard"][0].as_py(), _entries(parcels.to_pydict())
-            firsts, place = _distinct(keys)
-            keys, values = columns(keys, firsts), _sums(place, values)
-            return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, keys, values))]})
+            shard, (keys, sums, _) = parcels["shard"][0].as_py(), _summed(parcels.to_pydict())
+            return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, keys, sums))]})
 
-        parcels = map_blocks(blocks, send, TABLE)
+        parcels = map_blocks(blocks, lambda block: self._parcels(*entries_of(block)), TABLE)
         if self.span > 1:
             relays = _gathered(parcels, F.spark_partition_id() % self.span, "keys", "values")
             return self._narrowed().sum_by_key(relays, _entries, finish)
         return parcels.repartition(tasks_for(self.shards), "shard").groupBy("shard").applyInArrow(receive, TABLE)
 
+    def sum_and_reply(
+        self,
+        blocks: DataFrame,
+        entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
+        width: int,
+        keep: Materialise,
+        derive: Derive,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The table of ``sum_by_key``, and the replies that ``look_up`` gives for each block's own keys in it.
+
+        A shard that gets its parcels straight from the blocks takes them as requests too, so the keys travel once.
+        """
+        if self.span > 1:
+            table = keep(self.sum_by_key(blocks, entries_of))
+            return table, self.look_up(blocks, lambda block: entries_of(block)[0], table, width, keep, derive)
+
+        def send(block: dict) -> Iterator[dict]:
+            return (parcel | {"block": block["block"]} for parcel in self._parcels(*entries_of(block)))
+
+        def receive(received: pa.Table) -> pa.Table:
+            parcels = received.to_pydict()
+            keys, sums, place = _summed(parcels)
+            values = derive(keys, sums)
+            replies = [pack(columns(values, own)) for own in np.split(place, _bounds(parcels["keys"])[1:-1])]
+            shard = {"shard": parcels["shard"][:1], "keys": [pack(keys)], "values": [pack(sums)]}
+            return pa.table(shard | {"senders": [parcels["block"]], "replies": [replies]})
+
+        sent = map_blocks(blocks, send, f"{TABLE}, block bigint").repartition(tasks_for(self.shards), "shard")
+        answered = keep(sent.groupBy("shard").applyInArrow(receive, _ANSWERED))
+        replies = answered.select("shard", F.inline(F.arrays_zip("senders", "replies")).alias("block", "values"))
+        return answered.select("shard", "keys", "values"), _per_block(replies, blocks.count())
+
     def look_up(
         self,
         blocks: DataFrame,
@@ -164,8 +188,7 @@ class Sharding:
             replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep, derive)
         else:
             replies = self._replied(requests, int(blocks_per_shard / 2) + 1, table, width, derive)
-        by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
-        return replies.repartition(tasks_for(count), "block").groupBy("block").agg(by_shard["values"].alias("replies"))
+        return _per_block(replies, count)
 
     def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """The values for the same keys that a block looked up, in their order. An unknown key has zeros."""
@@ -220,6 +243,13 @@ class Sharding:
     def _narrowed(self) -> "Sharding":
         return replace(self, span=self.span // self.fan_out)
 
+    def _parcels(self, keys: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+        """For each range of shards, its distinct keys and the sums of their values."""
+        receivers, place = self._dealt(keys)
+        sums = np.split(_sums(place, values), np.cumsum([len(own) for own in receivers.values()]), axis=1)
+        for (shard, own), own_sums in zip(receivers.items(), sums):
+            yield {"shard": shard, "keys": pack(columns(keys, own)), "values": pack(own_sums)}
+
     def _dealt(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
         """Where the distinct keys of each range of shards are, in rising order, and each key's place among them."""
         owner = np.empty(keys.shape[1], np.uint64)
@@ -245,6 +275,18 @@ def _gathered(parcels: DataFrame, lane: Column, *columns: str) -> DataFrame:
     return relays.select("shard", "lane", *(f"parcels.{name}" for name in columns))
 
 
+def _per_block(replies: DataFrame, blocks: int) -> DataFrame:
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
+    return replies.repartition(tasks_for(blocks), "block").groupBy("block").agg(by_shard["values"].alias("replies"))
+
+
+def _summed(parcels: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some parcels, the sums of their values, and the place of each entry among them."""
+    keys = _joined(parcels["keys"])
+    firsts, place = _distinct(keys)
+    return columns(keys, firsts), _sums(place, _joined(parcels["values"], np.float64)), place
+
+
 def _entries(parcels: dict) -> tuple[np.ndarray, np.ndarray]:
     return _joined(parcels["keys"]), _joined(parcels["values"], np.float64)
 

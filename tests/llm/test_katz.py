@@ -144,6 +144,29 @@ def test_sums_and_lookups_are_exact_through_several_lanes_and_levels_of_relays(s
         assert found.tolist() == [counts[key] for key in zip(*keys_of(block))]
 
 
+@pytest.mark.parametrize("sharding", [Sharding.of(3), Sharding.of(5, fan_out=3)], ids=["direct", "relays"])
+def test_blocks_that_are_summed_learn_the_totals_of_their_own_keys(spark, sharding):
+    def entries_of(block):
+        return np.random.default_rng(block["block"]).integers(0, 5, (2, 9)), np.ones((1, 9))
+
+    blocks = prepare(spark).range(8, numPartitions=3).toDF("block")
+    with steps(spark) as keep:
+        table, replies = sharding.sum_and_reply(blocks, entries_of, 1, keep, lambda keys, sums: 10 * sums + keys[0])
+        shards, replies = values(table, "keys", "values"), dict(values(replies))
+    counts = Counter(key for block in dicts(blocks) for key in zip(*entries_of(block)[0]))
+    stored = [zip(zip(*parcels.unpack(keys)), parcels.unpack(sums, np.float64)[0]) for keys, sums in shards]
+    assert sorted(entry for shard in stored for entry in shard) == sorted(counts.items())
+    for block in dicts(blocks):
+        keys, _ = entries_of(block)
+        (found,) = sharding.answers(keys, replies[block["block"]])
+        assert found.tolist() == [10 * counts[key] + key[0] for key in zip(*keys)]
+
+
+def test_without_training_rows_the_others_are_still_scored(spark):
+    _, scores = fit_and_score(documents(spark, []), documents(spark, [(1, "some text")]))
+    assert values(scores) == [(1, 3, 0, 0, 0)]
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     empty = documents(spark, [])
     model = fit_katz(empty)
