@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import hashed_words, lists_of, offsets_of, text_slices, words_of
 from hirelake.llm.documents import whole_text
 from hirelake.llm.endings import CROWDS, Crowds
-from hirelake.llm.parcels import TABLE, Sharding, columns, map_blocks, pack, padded, tasks_for, unpack
+from hirelake.llm.parcels import LARGE_ROWS, TABLE, Sharding, columns, map_blocks, pack, padded, unpack, with_replies
 from hirelake.llm.runtime import prepare, steps
 from hirelake.sources.files import Location, PathArgument
 from hirelake.sources.scratch import Materialise, materialise, work_folder, write_and_read
@@ -77,7 +77,7 @@ class KatzModel:
         """
         spark, turn, parts = prepare(docs.sparkSession), F.pmod(F.xxhash64("doc_id"), F.lit(passes)), []
         for number in range(passes):
-            with steps(spark) as keep:
+            with steps(spark, **LARGE_ROWS) as keep:
                 parts.append(self._scored(self._looked_up(docs.where(turn == number), keep)))
         return reduce(DataFrame.union, parts)
 
@@ -102,8 +102,8 @@ class KatzModel:
         spark, crowds = docs.sparkSession, self._crowds(docs.sparkSession)
         vocabulary, ngrams = self._table(spark, "vocabulary"), self._table(spark, "ngrams")
         sharding, keys_of = Sharding.of(self.shards, crowds.home), partial(_ngrams, order=len(self.discounts))
-        with steps(spark) as keep_blocks:
-            with steps(spark) as keep_words:
+        with steps(spark, **LARGE_ROWS) as keep_blocks:
+            with steps(spark, **LARGE_ROWS) as keep_words:
                 blocks = keep_blocks(_numbered(keep_words(_word_blocks(docs)), vocabulary, self.shards, keep_words))
             replies = sharding.look_up(blocks, keys_of, ngrams, 1, keep_blocks, crowds.sightings)
             return keep(self._with_counts(blocks, replies, crowds))
@@ -115,7 +115,7 @@ class KatzModel:
             ngrams = _ngrams(block, len(self.discounts))
             return [self._counted(block, ngrams, crowds.filled_in(sharding.answers(ngrams, block["replies"])))]
 
-        return map_blocks(_with_replies(blocks, replies), counted, _COUNTED)
+        return map_blocks(with_replies(blocks, replies), counted, _COUNTED)
 
     def _scored(self, counted: DataFrame) -> DataFrame:
         """A second, smaller round of lookups gives the weights that the counts call for."""
@@ -128,9 +128,9 @@ class KatzModel:
             rest = np.add.reduceat(np.log10(probability), offsets_of(block["waiting"])[:-1])
             return [block | {"score": rest + block["score"]}]
 
-        with steps(spark) as keep:
+        with steps(spark, **LARGE_ROWS) as keep:
             weights = sharding.look_up(asking, lambda block: unpack(block["contexts"]), contexts, 2, keep)
-            scored = map_blocks(_with_replies(counted, weights), with_weights, _SCORES)
+            scored = map_blocks(with_replies(counted, weights), with_weights, _SCORES)
             return materialise(scored.select(F.inline(F.arrays_zip(*scored.columns))))
 
     def _counted(self, block: dict, ngrams: np.ndarray, counts: np.ndarray) -> dict:
@@ -205,7 +205,7 @@ def fit_and_score(
     Each text is read once, and the exchange that counts the training text also tells each of its tokens its counts.
     The others are looked up in one pass. Where they are the larger part, ``scores`` needs less scratch space.
     """
-    with steps(prepare(training.sparkSession)) as keep:
+    with steps(prepare(training.sparkSession), **LARGE_ROWS) as keep:
         model, counted = _fitted(training, folder, order, RELIABLE_ABOVE, TOKENS_PER_SHARD, keep)
         looked_up = model._looked_up(others, keep).withColumn("block", -1 - F.col("block"))
         return model, model._scored(counted.unionByName(looked_up))
@@ -226,12 +226,12 @@ def _fitted(
     def entries(block: dict) -> tuple[np.ndarray, np.ndarray]:
         return _ngrams(block, order), np.ones((1, sum(block["lengths"])))
 
-    with steps(spark) as keep_blocks:
-        with steps(spark) as keep_words:
+    with steps(spark, **LARGE_ROWS) as keep_blocks:
+        with steps(spark, **LARGE_ROWS) as keep_words:
             words = keep_words(_word_blocks(docs))
             tokens = words.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
             shards = max(tokens // per_shard + 1, spark.sparkContext.defaultParallelism)
-            vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary")
+            vocabulary = write_and_read(_vocabulary(words, shards), root / "vocabulary", **LARGE_ROWS)
             blocks = keep_blocks(_numbered(words, vocabulary, shards, keep_words))
 
         # Good-Turing does not tell apart counts from here on, so it needs no exact count of a crowded ending.
@@ -242,14 +242,14 @@ def _fitted(
             summed, replies = sharding.sum_and_reply(texts, entries, 1, keep_blocks, crowds.sightings)
         else:
             summed, replies = sharding.sum_by_key(texts, entries), None
-        ngrams = write_and_read(summed, root / "ngrams")
+        ngrams = write_and_read(summed, root / "ngrams", **LARGE_ROWS)
         crowds, discounts, distinct_words, total = _tallied(ngrams, crowds, order, top, tokens)
         model = KatzModel(root.path, shards, discounts, tokens, distinct_words)
         counted = keep(model._with_counts(blocks, replies, crowds)) if keep else None
 
     with steps(spark):
         write_and_read(crowds.as_table(spark), root / "crowds")
-        write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts")
+        write_and_read(_weights(ngrams, crowds, discounts, total, sharding), root / "contexts", **LARGE_ROWS)
     (root / "model.json").write_text(json.dumps(vars(model)))
     return model, counted
 
@@ -289,6 +289,8 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             per_document = {"doc_ids": rows["doc_id"], "lengths": lengths + 1}
             lists = {name: lists_of(column, [len(rows)]) for name, column in per_document.items()}
             yield pa.record_batch(lists | {"hashes": [pack(hashes[None])], "tokens": [pack(tokens[None])]})
+        # The worker lives on for the later steps, whose numpy arrays cannot use what Arrow's pool holds back.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     blocks = texts.mapInArrow(split, "doc_ids array<bigint>, lengths array<bigint>, hashes binary, tokens binary")
@@ -304,7 +306,7 @@ def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     def numbers(shard: int, _hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _FIRST_WORD + shard + float(shards) * np.argsort(np.argsort(-counts, kind="stable"))
 
-    return Sharding.of(shards).sum_by_key(blocks.select("hashes", "tokens"), entries, numbers)
+    return Sharding.of(shards).sum_by_key(blocks.select("block", "hashes", "tokens"), entries, numbers)
 
 
 def _numbered(blocks: DataFrame, vocabulary: DataFrame, shards: int, keep: Materialise) -> DataFrame:
@@ -317,12 +319,7 @@ def _numbered(blocks: DataFrame, vocabulary: DataFrame, shards: int, keep: Mater
 
     hashes = blocks.select("block", "hashes")
     replies = sharding.look_up(hashes, lambda block: unpack(block["hashes"]), vocabulary, 1, keep)
-    return map_blocks(_with_replies(blocks, replies), renumber, blocks.drop("hashes").schema.toDDL())
-
-
-def _with_replies(blocks: DataFrame, replies: DataFrame) -> DataFrame:
-    """Both sides are dealt alike, and a merge holds only one of their large rows at a time."""
-    return blocks.repartition(tasks_for(blocks.count()), "block").join(replies.hint("merge"), "block")
+    return map_blocks(with_replies(blocks, replies), renumber, blocks.drop("hashes").schema.toDDL())
 
 
 def _ngrams(block: dict, order: int) -> np.ndarray:
@@ -399,13 +396,19 @@ def _weights(
 
     def entries(shard: dict) -> tuple[np.ndarray, np.ndarray]:
         keys, (counts,) = unpack(shard["keys"]), unpack(shard["values"], np.float64)
-        contexts, figures, shorter = [], [], np.zeros_like(counts)
-        for length, runs in enumerate(crowds.runs(keys, counts)):
-            kept, share = _discounted(runs.in_all, discounts[length]), runs.here / runs.in_all
-            contexts.append(_contexts(keys, length, runs.starts))
-            figures.append([runs.here, runs.in_all - kept, share * columns(shorter, runs.starts)])
+        endings, shorter = list(crowds.runs(keys, counts)), np.zeros_like(counts)
+        bounds = offsets_of([len(runs.starts) for runs in endings])
+        contexts, figures = np.zeros((max(len(keys) - 1, 1), bounds[-1]), np.int64), np.empty((3, bounds[-1]))
+        for length, runs in enumerate(endings):
+            own, kept = slice(*bounds[length : length + 2]), _discounted(runs.in_all, discounts[length])
+            for row, part in zip(contexts, keys[1 : 1 + length]):
+                columns(part, runs.starts, out=row[own])
+            figures[0, own] = runs.here
+            np.subtract(runs.in_all, kept, out=figures[1, own])
+            np.divide(runs.here, runs.in_all, out=figures[2, own])
+            figures[2, own] *= columns(shorter, runs.starts)
             shorter = runs.per_ngram(kept, len(counts))
-        return np.hstack(contexts), np.block([list(row) for row in zip(*figures)])
+        return contexts, figures
 
     def normalised(_shard: int, contexts: np.ndarray, sums: np.ndarray) -> np.ndarray:
         (followers, freed, covered), lengths = sums, np.count_nonzero(contexts, axis=0)
@@ -419,4 +422,4 @@ def _weights(
         rest = (total - followers + freed) / total
         return np.stack([total, rest / np.maximum((shorter - covered) / shorter, np.finfo(float).eps)])
 
-    return sharding.sum_by_key(ngrams, entries, normalised)
+    return sharding.sum_by_key(ngrams.withColumnRenamed("shard", "block"), entries, normalised)

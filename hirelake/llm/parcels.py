@@ -5,12 +5,14 @@ the input, sends each shard one compressed *parcel* with its distinct keys there
 travels once per block. A table has one row per shard, with ``keys`` and ``values``.
 
 With very many shards such parcels would shrink to single keys. So no block addresses more than ``FAN_OUT``
-receivers: it sends to ranges of shards, where *relays* merge the parcels of many blocks and pass them on.
+receivers: it sends to ranges of shards, where *relays* merge the parcels of many blocks and pass them on. A range has
+as many relays as it takes for each to hold about one block's worth of keys.
 
 Keys and values are matrices with one column per entry: keys of 64-bit integers and values of doubles. A shard's keys
 are sorted by their first part, then by their second, and so on.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -32,7 +34,19 @@ _REQUESTS = "shard bigint, block bigint, keys binary"
 _REPLIES = "shard bigint, block bigint, values binary"
 _ANSWERED = f"{TABLE}, senders array<bigint>, replies array<binary>"
 
-FAN_OUT = 1_024
+# A block of a million keys still puts hundreds into each of so many parcels, and a relay would sort them all again.
+FAN_OUT = 4_096
+
+# Options for writing rows of megabytes that are compressed already. Left to itself, Parquet first looks at the size of
+# a page or row group after a hundred rows, and its writer and reader each hold several copies of them all.
+LARGE_ROWS = {
+    "compression": "uncompressed",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 # Turns a shard's sorted keys and their values into the values to reply with.
 Derive = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -91,6 +105,11 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[dict], Iterable[dict]], sch
     return blocks.mapInArrow(each_block, schema)
 
 
+def with_replies(blocks: DataFrame, replies: DataFrame) -> DataFrame:
+    """Both sides are dealt alike, and a merge holds only one of their large rows at a time."""
+    return blocks.repartition(tasks_for(blocks.count()), "block").join(replies.hint("merge"), "block")
+
+
 @dataclass(frozen=True)
 class Sharding:
     """How keys reach the ``shards`` that own them. A parcel goes to a range of ``span`` shards.
@@ -107,11 +126,15 @@ class Sharding:
     def of(
         cls, shards: int, home: Callable[[np.ndarray], np.ndarray] = key_hashes, fan_out: int = FAN_OUT
     ) -> "Sharding":
-        """The sharding with as few levels of relays as the fan-out allows."""
-        span = 1
-        while span * fan_out < shards:
-            span *= fan_out
-        return cls(shards, span, fan_out, home)
+        """The sharding with as few levels of relays as the fan-out allows.
+
+        All levels fan out alike, so that a relay gets many small parcels, whose sizes even out.
+        """
+        levels = 0
+        while fan_out ** (levels + 1) < shards:
+            levels += 1
+        even = min(math.ceil(shards ** (1 / (levels + 1))), fan_out)
+        return cls(shards, even**levels, even, home)
 
     def sum_by_key(
         self,
@@ -119,17 +142,20 @@ class Sharding:
         entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]],
         finish: Callable[[int, np.ndarray, np.ndarray], np.ndarray] = lambda shard, keys, sums: sums,
     ) -> DataFrame:
-        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums."""
+        """A table of the blocks' keys and the sums of their values, or of what ``finish`` makes of a shard's sums.
+
+        Here and in the lookups, each block has a number of its own in ``block``.
+        """
 
         def receive(parcels: pa.Table) -> pa.Table:
             shard, (keys, sums, _) = parcels["shard"][0].as_py(), _summed(parcels.to_pydict())
             return pa.table({"shard": [shard], "keys": [pack(keys)], "values": [pack(finish(shard, keys, sums))]})
 
-        parcels = map_blocks(blocks, lambda block: self._parcels(*entries_of(block)), TABLE)
+        parcels = self._sent(blocks, entries_of)
         if self.span > 1:
-            relays = _gathered(parcels, F.spark_partition_id() % self.span, "keys", "values")
-            return self._narrowed().sum_by_key(relays, _entries, finish)
-        return parcels.repartition(tasks_for(self.shards), "shard").groupBy("shard").applyInArrow(receive, TABLE)
+            parcels = self._passed_on(parcels, blocks.count())
+        by_shard = parcels.drop("block").repartition(tasks_for(self.shards), "shard").groupBy("shard")
+        return by_shard.applyInArrow(receive, TABLE)
 
     def sum_and_reply(
         self,
@@ -147,9 +173,6 @@ class Sharding:
             table = keep(self.sum_by_key(blocks, entries_of))
             return table, self.look_up(blocks, lambda block: entries_of(block)[0], table, width, keep, derive)
 
-        def send(block: dict) -> Iterator[dict]:
-            return (parcel | {"block": block["block"]} for parcel in self._parcels(*entries_of(block)))
-
         def receive(received: pa.Table) -> pa.Table:
             parcels = received.to_pydict()
             keys, sums, place = _summed(parcels)
@@ -158,7 +181,7 @@ class Sharding:
             shard = {"shard": parcels["shard"][:1], "keys": [pack(keys)], "values": [pack(sums)]}
             return pa.table(shard | {"senders": [parcels["block"]], "replies": [replies]})
 
-        sent = map_blocks(blocks, send, f"{TABLE}, block bigint").repartition(tasks_for(self.shards), "shard")
+        sent = self._sent(blocks, entries_of).repartition(tasks_for(self.shards), "shard")
         answered = keep(sent.groupBy("shard").applyInArrow(receive, _ANSWERED))
         replies = answered.select("shard", F.inline(F.arrays_zip("senders", "replies")).alias("block", "values"))
         return answered.select("shard", "keys", "values"), _per_block(replies, blocks.count())
@@ -183,11 +206,10 @@ class Sharding:
                 yield {"shard": shard, "block": block["block"], "keys": pack(columns(keys, own))}
 
         requests, count = map_blocks(blocks, ask, _REQUESTS), blocks.count()
-        blocks_per_shard = count / self.shards
         if self.span > 1:
-            replies = self._relayed(requests, int(blocks_per_shard * self.span) + 1, table, width, keep, derive)
+            replies = self._relayed(requests, count, table, width, keep, derive)
         else:
-            replies = self._replied(requests, int(blocks_per_shard / 2) + 1, table, width, derive)
+            replies = self._replied(requests, count // (2 * self.shards) + 1, table, width, derive)
         return _per_block(replies, count)
 
     def answers(self, keys: np.ndarray, replies: list[bytes]) -> np.ndarray:
@@ -222,7 +244,7 @@ class Sharding:
         return queues.cogroup(copies).applyInArrow(reply, _REPLIES)
 
     def _relayed(
-        self, requests: DataFrame, lanes: int, table: DataFrame, width: int, keep: Materialise, derive: Derive | None
+        self, requests: DataFrame, blocks: int, table: DataFrame, width: int, keep: Materialise, derive: Derive | None
     ) -> DataFrame:
         """A relay is a block too: it looks up all the keys that it was asked for, and hands the values back."""
 
@@ -235,10 +257,30 @@ class Sharding:
             for asker, own in zip(relay["asker"], np.split(values, ends, axis=1)):
                 yield {"shard": relay["shard"], "block": asker, "values": pack(own)}
 
-        gathered = _gathered(requests.withColumn("asker", F.col("block")), _lane(lanes), "asker", "keys")
-        relays = keep(gathered.withColumn("block", F.col("shard") * lanes + F.col("lane")))
+        relays = keep(self._relays(requests.withColumn("asker", F.col("block")), blocks, "asker", "keys"))
         onward = self._narrowed().look_up(relays, keys_of, table, width, keep, derive)
-        return map_blocks(relays.join(onward, "block"), hand_back, _REPLIES)
+        return map_blocks(with_replies(relays, onward), hand_back, _REPLIES)
+
+    def _sent(self, blocks: DataFrame, entries_of: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        def send(block: dict) -> Iterator[dict]:
+            return (parcel | {"block": block["block"]} for parcel in self._parcels(*entries_of(block)))
+
+        return map_blocks(blocks, send, f"{TABLE}, block bigint")
+
+    def _passed_on(self, parcels: DataFrame, blocks: int) -> DataFrame:
+        """What the parcels of so many blocks have become after the last level of relays."""
+        if self.span == 1:
+            return parcels
+        onward = self._narrowed()
+        return onward._passed_on(onward._sent(self._relays(parcels, blocks, "keys", "values"), _entries), blocks)
+
+    def _relays(self, parcels: DataFrame, blocks: int, *columns: str) -> DataFrame:
+        """About as many new blocks as sent the parcels, each with the columns of some for one range as lists."""
+        lanes = blocks * self.span // self.shards + 1
+        dealt = parcels.withColumn("block", F.col("shard") * lanes + _lane(lanes))
+        by_relay = dealt.repartition(tasks_for(blocks), "block").groupBy("block", "shard")
+        relays = by_relay.agg(F.collect_list(F.struct(*columns)).alias("parcels"))
+        return relays.select("block", "shard", *(f"parcels.{name}" for name in columns))
 
     def _narrowed(self) -> "Sharding":
         return replace(self, span=self.span // self.fan_out)
@@ -268,13 +310,6 @@ def _lane(lanes: int) -> Column:
     return F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
 
 
-def _gathered(parcels: DataFrame, lane: Column, *columns: str) -> DataFrame:
-    """One row per range of shards and lane, with the columns of its parcels as lists."""
-    by_relay = parcels.withColumn("lane", lane).repartition("shard", "lane").groupBy("shard", "lane")
-    relays = by_relay.agg(F.collect_list(F.struct(*columns)).alias("parcels"))
-    return relays.select("shard", "lane", *(f"parcels.{name}" for name in columns))
-
-
 def _per_block(replies: DataFrame, blocks: int) -> DataFrame:
     by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))
     return replies.repartition(tasks_for(blocks), "block").groupBy("block").agg(by_shard["values"].alias("replies"))
@@ -308,7 +343,10 @@ def _joined(parcels: list[bytes], dtype: type = np.int64) -> np.ndarray:
 
 
 def _sums(place: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(place, row) for row in values])
+    sums = np.empty((len(values), place.max() + 1))
+    for own, row in zip(sums, values):
+        own[:] = np.bincount(place, row)
+    return sums
 
 
 def _strides(keys: int) -> Iterator[slice]:

@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -15,6 +16,8 @@ from hirelake.llm.endings import Crowds
 from hirelake.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts
 from hirelake.llm.parcels import Sharding
 from hirelake.llm.runtime import prepare, steps
+from hirelake.sources.files import Location
+from hirelake.sources.scratch import write_and_read
 from tests.llm.corpus import ODD_ROWS, by_id, documents, generated, lower_words, odd_documents, prose
 from tests.support import data_folder, dicts, values
 
@@ -162,6 +165,27 @@ def test_blocks_that_are_summed_learn_the_totals_of_their_own_keys(spark, shardi
         assert found.tolist() == [10 * counts[key] + key[0] for key in zip(*keys)]
 
 
+def test_a_relay_holds_few_blocks_worth_of_keys_however_many_blocks_share_a_partition(spark):
+    def home(keys):
+        if keys.shape[1] > 400:
+            raise MemoryError(f"{keys.shape[1]} keys at once")
+        return parcels.key_hashes(keys)
+
+    def entries_of(block):
+        return 100 * block["block"] + np.arange(100)[None], np.ones((1, 100))
+
+    blocks = prepare(spark).range(24, numPartitions=1).toDF("block")
+    shards = values(Sharding.of(24, home, fan_out=16).sum_by_key(blocks, entries_of), "keys")
+    assert sorted(key for keys in shards for key in parcels.unpack(keys)[0]) == list(range(2_400))
+
+
+def test_rows_of_megabytes_are_stored_in_groups_of_one_or_two(spark, tmp_path):
+    rows = spark.range(8, numPartitions=1).selectExpr("binary(repeat(string(id), 3000000)) AS keys")
+    write_and_read(rows, Location.of(spark, tmp_path / "rows"), **parcels.LARGE_ROWS)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("rows/*.parquet"))
+    assert stored.num_rows == 8 and all(stored.row_group(n).num_rows <= 2 for n in range(stored.num_row_groups))
+
+
 def test_without_training_rows_the_others_are_still_scored(spark):
     _, scores = fit_and_score(documents(spark, []), documents(spark, [(1, "some text")]))
     assert values(scores) == [(1, 3, 0, 0, 0)]
