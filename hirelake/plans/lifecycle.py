@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.times import day_folder_of
-from hirelake.operators.groups import join_groups, without_copies
+from hirelake.operators.groups import join_groups, without_redeliveries
 from hirelake.operators.retention import Retention, dated_postings, dated_raw_files, inventory
 from hirelake.schemas import DAY_FOLDER, FEATURE_POSTINGS
 from hirelake.session import concurrently
@@ -82,10 +82,10 @@ def compact_features(json_zone: PathArgument, target: TableStore) -> DataFrame:
     where it takes the place of an earlier one.
     """
     spark = target.spark
-    with scratch_tables(spark) as keep, target.transaction() as transaction:
+    with scratch_tables(spark, compression="zstd") as keep, target.transaction() as transaction:
         lines = keep(Zone(spark, json_zone).read_json_lines(FEATURE_POSTINGS))
         zone = CuratedZone(spark, transaction.replace_folder(COMPACTED_ZONE), FEATURE_POSTINGS)
-        zone.copy_in(without_copies(lines.where(~F.col("malformed"))))
+        zone.copy_in(without_redeliveries(lines.where(~F.col("malformed")), keep))
         return transaction.replace(COMPACTION_REPORT, _compaction_report(lines, zone.read()))
 
 
